@@ -1,0 +1,55 @@
+"""Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme spelt out, so that it means the same on every machine."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in ``folder``; none if it is missing."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+
+
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files at or under ``path`` are added, removed or rewritten."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    summary = filesystem.getContentSummary(hadoop_path)
+    modified = filesystem.getFileStatus(hadoop_path).getModificationTime()
+    return f"{qualified(spark, path)} {summary.getFileCount()} {summary.getLength()} {modified}"
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that goes away when the application ends. An existing path is refused."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if filesystem.exists(hadoop_path):
+        raise FileExistsError(folder)
+    filesystem.mkdirs(hadoop_path)
+    filesystem.deleteOnExit(hadoop_path)
