@@ -12,6 +12,7 @@ from fundflow.functions.periods import year_and_quarter
 from fundflow.functions.probability import binomial_mean_deviation
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import top_k
+from fundflow.sources.scratch import materialize
 
 
 def stances(activity: DataFrame) -> DataFrame:
@@ -34,14 +35,14 @@ def consensus_picks(activity: DataFrame, companies: DataFrame, k: int = 10) -> D
     margin = F.col("margin")
     leaning = _votes(stances(activity)).where(margin != 0).select("*", direction(margin))
     picks = top_k(leaning, ["period", "direction"], [F.abs(margin).desc(), "symbol"], k, "pick_rank")
-    return with_industry(picks, companies).select(
+    return with_industry(picks, companies, costly=True).select(
         *year_and_quarter(), "symbol", "direction", "pick_rank", "n_buyers", "n_sellers", "industry"
     )
 
 
 def contrarian_funds(activity: DataFrame) -> DataFrame:
     """How often each fund sides with, or against, the majority of the other funds in a stock and quarter."""
-    own = stances(activity)
+    own = materialize(stances(activity).drop("net_shares"))
     with_votes = lookup(own, _votes(own).select("symbol", "period", "margin"), ["symbol", "period"], "inner")
     agreement = (F.col("margin") - F.col("stance")) * F.col("stance")
     tallies = with_votes.groupBy("fund_code").agg(
@@ -59,7 +60,7 @@ def stock_herding(activity: DataFrame, min_funds: int = 5) -> DataFrame:
     ``observed_gap`` is how far a stock's share of buyers lies from the whole market's in that quarter.
     ``expected_gap`` is how far it would lie on average if its funds chose independently.
     """
-    votes = _votes(stances(activity))
+    votes = materialize(_votes(stances(activity)).select("symbol", "period", "n_funds", "n_buyers"))
     market = votes.groupBy("period").agg((F.sum("n_buyers") / F.sum("n_funds")).alias("market_ratio"))
     n_funds, market_ratio = F.col("n_funds"), F.col("market_ratio")
     return lookup(votes.where(n_funds >= min_funds), market, ["period"], "inner").select(

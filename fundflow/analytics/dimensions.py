@@ -1,7 +1,8 @@
 """Labelling trades with their fund and company.
 
 Stored dimensions may list a key many times and disagree with themselves. Each is reduced to one row per
-key before it is joined, so a label never multiplies a trade.
+key before it is joined, so a label never multiplies a trade. ``costly`` marks rows that are already the
+result of a shuffle; see :func:`fundflow.operators.joins.lookup`.
 """
 
 from __future__ import annotations
@@ -31,20 +32,20 @@ def known_industries(companies: DataFrame) -> DataFrame:
     return companies.dropna(subset="industry").groupBy("symbol").agg(F.min("industry").alias("industry"))
 
 
-def with_fund_name(rows: DataFrame, funds: DataFrame) -> DataFrame:
+def with_fund_name(rows: DataFrame, funds: DataFrame, costly: bool = False) -> DataFrame:
     """Add ``fund``, null for a code that the directory does not name."""
-    return lookup(rows, fund_names(funds), ["fund_code"])
+    return lookup(rows, fund_names(funds), ["fund_code"], costly=costly)
 
 
-def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def with_industry(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
     """Add ``industry``, ``Unknown`` for a symbol without one."""
-    return lookup(rows, known_industries(companies), ["symbol"]).fillna({"industry": UNKNOWN})
+    return lookup(rows, known_industries(companies), ["symbol"], costly=costly).fillna({"industry": UNKNOWN})
 
 
-def with_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def with_company(rows: DataFrame, companies: DataFrame, costly: bool = False) -> DataFrame:
     """Add ``company_name``, which may be null, and ``industry`` and ``sub_industry``, or ``Unknown``."""
     company = one_row_per_symbol(companies).withColumnRenamed("name", "company_name")
-    return lookup(rows, company, ["symbol"]).fillna(UNKNOWN, ["industry", "sub_industry"])
+    return lookup(rows, company, ["symbol"], costly=costly).fillna(UNKNOWN, ["industry", "sub_industry"])
 
 
 def labelled_trades(activity: DataFrame, funds: DataFrame, companies: DataFrame) -> DataFrame:

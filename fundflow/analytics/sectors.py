@@ -44,7 +44,7 @@ def industry_breakdown(
 ) -> DataFrame:
     """Shares traded per sub-industry, and their fraction of the industry's."""
     by_symbol = only(activity, "fund_code", fund_codes).groupBy("symbol").agg(total_shares(), n_trades())
-    groups = with_company(by_symbol, companies).groupBy("industry", "sub_industry")
+    groups = with_company(by_symbol, companies, costly=True).groupBy("industry", "sub_industry")
     totals = groups.agg(F.sum("total_shares").alias("total_shares"), F.sum("n_trades").alias("n_trades"))
     industry_shares = F.sum("total_shares").over(Window.partitionBy("industry"))
     return totals.withColumn("industry_fraction", F.try_divide("total_shares", industry_shares))
@@ -90,7 +90,8 @@ def industry_rollup(activity: DataFrame, companies: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("buy_shares", "sell_shares", "n_trades")]
 
     stocks = trades.groupBy("symbol", "year").agg(buy_shares(), sell_shares(), n_trades())
-    totals = _drill_down(with_company(stocks, companies)).agg(*sums, F.count_distinct("symbol").alias("n_symbols"))
+    stocks = with_company(stocks, companies, costly=True)
+    totals = _drill_down(stocks).agg(*sums, F.count_distinct("symbol").alias("n_symbols"))
     traders = with_company(trades.select("symbol", "year", "fund_code"), companies).select(*cell, "fund_code")
     fund_counts = _drill_down(traders.distinct()).agg(F.count_distinct("fund_code").alias("n_funds"))
 

@@ -26,7 +26,7 @@ def top_funds_per_symbol(
     activity: DataFrame, funds: DataFrame, symbols: Collection[str] | None = None, k: int = 3
 ) -> DataFrame:
     """The ``k`` funds that traded the most shares of each stock; ties to the smaller code."""
-    named = with_fund_name(_top_traders(only(activity, "symbol", symbols), k), funds)
+    named = with_fund_name(_top_traders(only(activity, "symbol", symbols), k), funds, costly=True)
     return named.select(*_PAIR, "fund", "fund_rank", "total_shares", "n_trades")
 
 

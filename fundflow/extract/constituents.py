@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
-from fundflow.extract.html_tables import with_table_grid
+from fundflow.extract.html_tables import spread_for_parsing, with_table_grid
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import first_per_key
 
@@ -53,7 +53,7 @@ def all_versions(index_pages: DataFrame, table_sources: DataFrame) -> DataFrame:
 
 def _parse(fetches: DataFrame, table_sources: DataFrame) -> DataFrame:
     """Read each page's configured table into a ``header`` and a ``body`` of rows."""
-    configured = lookup(fetches, table_sources, ["list_name"], "inner")
+    configured = lookup(spread_for_parsing(fetches), table_sources, ["list_name"], "inner")
     pages = with_table_grid(configured.drop("url", "status", "succeeded"))
     return pages.withColumns(
         {

@@ -1,8 +1,8 @@
 """Reading the tables of an HTML page into arrays of cells.
 
-Directory and index pages are hand-edited markup, with entities, comments, omitted end tags and spanning
-cells, which Spark's functions cannot read reliably. This step therefore uses the standard library's
-tolerant parser, on Arrow batches inside the executors. What the cells mean is decided afterwards, in Spark.
+Directory and index pages are hand-edited markup, with entities, comments, omitted end tags, nesting and
+spanning cells, which Spark's functions cannot follow. This one step therefore runs in Python, on Arrow
+batches inside the executors. What the cells mean is decided afterwards, in Spark.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,120 +19,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-# The HTML standard's upper limits for colspan and rowspan.
-_MAX_COLSPAN, _MAX_ROWSPAN = 1000, 65534
+from fundflow.operators.sizing import spread
 
+# Splits a page at its markup. Tags give their name and attributes; comments and scripts give nothing.
+# Only a few tags matter here, which makes this several times faster than ``html.parser``.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z) | (?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z) | [!?][^>]*>?
+           | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# The HTML standard's limit, which keeps a stray number from making a row endless.
+_MAX_COLSPAN = 1000
+_COMPRESSED_BYTES_PER_TASK = 128 << 10
+
 _DATA_CELL = pa.struct({"text": pa.string(), "link_text": pa.string(), "href": pa.string()})
 
 
-@dataclass
-class _Cell:
+@dataclass(slots=True)
+class _Element:
+    """A cell or a link, with the text nodes inside it. A cell also knows its first link."""
+
     tag: str
-    colspan: int
-    rowspan: int
+    attributes: str
     nodes: list[str] = field(default_factory=list)
-    # These describe the cell's first link. ``link_nodes`` is None until one is met.
-    link_nodes: list[str] | None = None
-    href: str | None = None
-    in_link: bool = False
+    link: _Element | None = None
+
+    def attribute(self, wanted: str) -> str | None:
+        """An attribute's value. Only complete entities are decoded, since ``&reg=1`` is part of an address."""
+        for name, *value in _ATTRIBUTE.findall(self.attributes):
+            if name.lower() == wanted:
+                return re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), "".join(value))
+        return None
 
+    def span(self, direction: str) -> int:
+        """How many rows or columns a cell covers. Anything but a positive number means one."""
+        digits = self.attributes and re.match(r"\s*0*([1-9][0-9]{0,8})", self.attribute(direction) or "")
+        return int(digits[1]) if digits else 1
 
-@dataclass
+
+@dataclass(slots=True)
 class _Table:
+    """A table's rows so far, and the row, cell and link that are still open."""
+
     hidden: bool = False
     has_text: bool = False
-    rows: list[list[_Cell]] = field(default_factory=list)
-    in_row: bool = False
-    cell: _Cell | None = None
-
-
-class _Page(HTMLParser):
-    """The tables and rows of one document, each in the order of their opening tags."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.tables: list[_Table] = []
-        self.rows: list[list[_Cell]] = []
-        # The bottom entry takes rows that stand outside any table.
-        self._open = [_Table()]
-        self._node: list[str] = []
-        self.feed(html)
-        self.close()
-        self._end_node()
-
-    def handle_data(self, data):
-        self._node.append(data)
-
-    def handle_comment(self, data):
-        self._end_node()
-
-    def handle_starttag(self, tag, attrs):
-        self._end_node()
-        table = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
-        if tag == "table":
-            self.tables.append(_Table(hidden=bool(_HIDDEN.search(attributes.get("style", "")))))
-            self._open.append(self.tables[-1])
-        elif tag == "tr":
-            self._start_row(table)
-        elif tag in ("td", "th"):
-            if not table.in_row:
-                self._start_row(table)
-            colspan = _span(attributes.get("colspan"), _MAX_COLSPAN)
-            table.cell = _Cell(tag, colspan, _span(attributes.get("rowspan"), _MAX_ROWSPAN))
-            table.rows[-1].append(table.cell)
-        elif tag == "a" and table.cell and table.cell.link_nodes is None:
-            table.cell.link_nodes, table.cell.href, table.cell.in_link = [], attributes.get("href"), True
-
-    def handle_endtag(self, tag):
-        if tag in ("script", "style"):
-            self._node.clear()
-        self._end_node()
-        table = self._open[-1]
+    rows: list[list[_Element]] = field(default_factory=list)
+    row: list[_Element] | None = None
+    cell: _Element | None = None
+    link: _Element | None = None
+
+    def take_tag(self, tag: str, attributes: str, page_rows: list[list[_Element]]) -> None:
+        """A cell ends with the next cell or with its row, so end tags may be missing."""
+        if tag == "tr" or (self.row is None and tag in ("td", "th")):
+            self.row, self.cell, self.link = [], None, None
+            self.rows.append(self.row)
+            page_rows.append(self.row)
         if tag in ("td", "th"):
-            table.cell = None
-        elif tag == "tr":
-            table.cell, table.in_row = None, False
-        elif tag == "a" and table.cell:
-            table.cell.in_link = False
-        elif tag == "table" and len(self._open) > 1:
-            self._open.pop()
-
-    def _start_row(self, table: _Table) -> None:
-        table.cell, table.in_row = None, True
-        table.rows.append([])
-        self.rows.append(table.rows[-1])
-
-    def _end_node(self) -> None:
-        """Hand the text since the last tag to every table and cell that encloses it."""
-        if not self._node:
-            return
-        text = "".join(self._node)
-        self._node.clear()
-        for table in self._open:
-            table.has_text = table.has_text or bool(text.strip())
-            if table.cell:
-                table.cell.nodes.append(text)
-                if table.cell.in_link:
-                    table.cell.link_nodes.append(text)
-
-
-def _span(attribute: str | None, limit: int) -> int:
-    digits = attribute and re.match(r"\s*0*([1-9][0-9]{0,8})", attribute)
-    return min(int(digits[1]), limit) if digits else 1
-
-
-def data_cells(html: str) -> list[list[dict]]:
-    """The ``td`` cells of every row of the page. Text nodes are stripped and joined with no separator."""
-
-    def text(nodes: list[str] | None) -> str | None:
-        return None if nodes is None else "".join(node.strip() for node in nodes)
-
-    return [
-        [{"text": text(c.nodes), "link_text": text(c.link_nodes), "href": c.href} for c in row if c.tag == "td"]
-        for row in _Page(html).rows
-    ]
+            self.cell, self.link = _Element(tag, attributes), None
+            self.row.append(self.cell)
+        elif tag in ("/td", "/th"):
+            self.cell = self.link = None
+        elif tag == "/tr":
+            self.row = self.cell = self.link = None
+        elif tag == "a" and self.cell and not self.cell.link:
+            self.cell.link = self.link = _Element(tag, attributes)
+        elif tag == "/a":
+            self.link = None
+
+    def take_text(self, text: str) -> None:
+        """Add a text node to whatever is open."""
+        self.has_text = self.has_text or bool(text.strip())
+        if self.cell:
+            self.cell.nodes.append(text)
+        if self.link:
+            self.link.nodes.append(text)
+
+
+def _read_page(html: str) -> tuple[list[_Table], list[list[_Element]]]:
+    """The page's tables and all its rows, each in the order of their opening tags."""
+    tables, rows = [], []
+    # The outermost entry takes rows that stand outside any table.
+    enclosing = [_Table()]
+    pieces = _MARKUP.split(html)
+    for name, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
+        tag = (name or "").lower()
+        if tag == "table":
+            style = _Element(tag, attributes).attribute("style") or ""
+            tables.append(_Table(hidden=bool(_HIDDEN.search(style))))
+            enclosing.append(tables[-1])
+        elif tag == "/table" and len(enclosing) > 1:
+            enclosing.pop()
+        else:
+            enclosing[-1].take_tag(tag, attributes, rows)
+        if text:
+            for table in enclosing:
+                table.take_text(unescape(text))
+    return tables, rows
+
+
+def data_cells(html: str) -> list[list[tuple[str, str | None, str | None]]]:
+    """For every row of the page, its ``td`` cells: their text, and their first link's text and address.
+
+    Text nodes are stripped one by one and joined with no separator.
+    """
+
+    def text(element: _Element) -> str:
+        return "".join(map(str.strip, element.nodes))
+
+    def describe(cell: _Element) -> tuple[str, str | None, str | None]:
+        return text(cell), cell.link and text(cell.link), cell.link and cell.link.attribute("href")
+
+    _, rows = _read_page(html)
+    return [[describe(cell) for cell in row if cell.tag == "td"] for row in rows]
 
 
 def table_grid(html: str, index: int) -> list[list[str | None]] | None:
@@ -140,23 +140,29 @@ def table_grid(html: str, index: int) -> list[list[str | None]] | None:
 
     A spanning cell fills every position it covers. White space is collapsed, and an empty cell is None.
     """
-    tables = [table for table in _Page(html).tables if table.has_text and not table.hidden]
-    if not 0 <= index < len(tables):
+    tables, _ = _read_page(html)
+    shown = [table for table in tables if table.has_text and not table.hidden]
+    if not 0 <= index < len(shown):
         return None
-    rows = tables[index].rows
-    grid: list[dict[int, str | None]] = [{} for _ in rows]
-    for top, row in enumerate(rows):
+    grid: list[dict[int, str | None]] = [{} for _ in shown[index].rows]
+    for top, row in enumerate(shown[index].rows):
         left = 0
         for cell in row:
             while left in grid[top]:
                 left += 1
             value = " ".join("".join(cell.nodes).split()) or None
-            for covered in grid[top : top + cell.rowspan]:
-                for column in range(left, left + cell.colspan):
+            columns = range(left, left + min(cell.span("colspan"), _MAX_COLSPAN))
+            for covered in grid[top : top + cell.span("rowspan")]:
+                for column in columns:
                     covered.setdefault(column, value)
     return [[values.get(column) for column in range(1 + max(values, default=-1))] for values in grid]
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Let a modest crawl use all cores. Markup compresses so well that Spark would give it to one task."""
+    return spread(pages, "fetch_id", _COMPRESSED_BYTES_PER_TASK)
+
+
 def with_data_cells(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``rows``, its :func:`data_cells`."""
     return _parse_pages(pages, data_cells, [], pa.field("rows", pa.list_(pa.list_(_DATA_CELL))))
@@ -176,7 +182,7 @@ def _parse_pages(pages: DataFrame, parse: Callable, arguments: list[str], result
             parsed = [None if html is None else parse(html, *rest) for html, *rest in calls]
             yield batch.drop_columns("html").append_column(result, pa.array(parsed, result.type))
 
-    # The parser travels with the task, so executors need not have this package installed.
+    # This module travels with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = StructType([*pages.drop("html").schema, StructField(result.name, from_arrow_type(result.type))])
     return pages.mapInArrow(parse_batches, schema)

@@ -100,8 +100,9 @@ def _link_to_first(entries: DataFrame, clue: list[str], rule: str) -> DataFrame:
 def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
     """The name is part of every token, so only the codes that share it are compared."""
     codes = namesakes.select(F.col("id").alias("fund_code"), "node", "manager_name").distinct()
-    trades = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "inner")
-    members = materialize(trades.select(F.col("node").alias("owner"), "manager_name", "symbol").distinct())
+    traded = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "left_semi")
+    named = lookup(traded.distinct(), codes, ["fund_code"], "inner", costly=True)
+    members = materialize(named.select(F.col("node").alias("owner"), "manager_name", "symbol"))
     owners, pairs = similar_crowds(members, MIN_TRADE_SIMILARITY)
     links = owners.select("owner", "representative").union(pairs.select("owner", "other"))
     return links.withColumn("rule", F.lit("trades"))

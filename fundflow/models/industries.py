@@ -22,7 +22,8 @@ SMOOTHING = 30
 def infer_industries(activity: DataFrame, companies: DataFrame) -> DataFrame:
     """Every traded symbol's ``known_industry``, if any, and ``predicted_industry`` with its ``confidence``."""
     labels = known_industries(companies).withColumnRenamed("industry", "known_industry")
-    holdings = materialize(lookup(valid_trades(activity).select("fund_code", "symbol").distinct(), labels, ["symbol"]))
+    traded = valid_trades(activity).select("fund_code", "symbol").distinct()
+    holdings = materialize(lookup(traded, labels, ["symbol"], costly=True))
     symbols = holdings.select("symbol", "known_industry").distinct()
     industry = F.col("known_industry").alias("industry")
     market = materialize(symbols.dropna().groupBy(industry).agg(F.count("*").alias("in_market")))

@@ -111,7 +111,7 @@ def _slice_busy_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     slices = F.ceil(F.col("n_links") / joins.ROWS_PER_SLICE)
     for kind in links.columns:
         of_kind = busy.where(F.col("kind") == kind).select("code", slices).toDF(kind, f"{kind}_slices")
-        links = lookup(links, materialize(of_kind), [kind]).fillna({f"{kind}_slices": 1})
+        links = lookup(links, of_kind, [kind]).fillna({f"{kind}_slices": 1})
     return links
 
 

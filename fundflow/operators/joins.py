@@ -1,91 +1,114 @@
-"""Joins that stay balanced when one fund or stock holds a large share of the rows."""
+"""Joins that stay balanced when one fund or stock holds a large share of the rows.
+
+Both joins here count the keys of their left side first. The left rows of a heavy key are then dealt over
+several slices, and its right rows are copied to each of them. All other rows are joined as usual.
+Keys must have the same types on both sides.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.operators.sizing import fits_broadcast
 from fundflow.session import shuffle_partitions
+from fundflow.sources.scratch import materialize
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_SLICE = 200_000
-# Bound on the broadcast list of split keys. Keys beyond it are joined unsplit, with the same result, and
-# none of them can hold more than 1 / MAX_SPLIT_KEYS of the rows.
-MAX_SPLIT_KEYS = 50_000
+# No key with fewer rows than this is split.
+ROWS_PER_SLICE = 100_000
+# In a many-to-many join a task's work is the product of its two sides, so slices are much thinner.
+ROWS_PER_PAIR_SLICE = 500
 # Slices land on tasks by hash, so it takes a few per task to spread a key evenly. More would gain nothing.
-MAX_SLICES_PER_TASK = 4
+SLICES_PER_TASK = 4
+# At most this many counts are ever fetched or broadcast, however many keys there are.
+MAX_COUNTS = 1 << 16
 # A stream's keys cannot be counted in advance, so all of them are split this many ways.
 STREAM_SLICES = 16
-# In a many-to-many join a task's work is the product of its two sides, so slices are much thinner.
-ROWS_PER_PAIR_SLICE = 500
-
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which for a scan comes from its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """Join ``facts``, whose keys may be badly skewed or null, to a ``dimension`` with few rows per key.
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    A dimension known to be small is broadcast. Any other is stored and measured, and only if it really is
+    too large are the facts counted and shuffled. That reads them twice, so ``costly`` ones are stored first.
 
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts``, whose keys may be badly skewed, to a ``dimension`` with few rows per key.
-
-    A dimension that is small enough is broadcast. Beyond that, the keys of ``facts`` are counted, the rows
-    of each heavy key (the null key too) are dealt over several tasks, and only those keys' dimension rows
-    are copied. That reads ``facts`` twice, so materialize it first if it is expensive.
-
-    The keys have the same types on both sides. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    if not fits_broadcast(dimension):
+        dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
-    dealt, copied = _slice(facts, dimension, keys, ROWS_PER_SLICE)
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
+    if facts.isStreaming:
+        sides = _slice(facts, dimension, keys, F.lit(STREAM_SLICES))
+    else:
+        facts = materialize(facts) if costly else facts
+        # Keys are counted in hash buckets, which costs little even when nearly all of them are distinct.
+        bucket = F.pmod(F.xxhash64(*keys), MAX_COUNTS)
+        counts = _largest_counts(facts, bucket)
+        slice_rows = max(ROWS_PER_SLICE, sum(counts.values()) // _most_slices(facts))
+        sides = _slice_heavy(facts, dimension, keys, bucket, counts, slice_rows)
+    return sides.left.join(sides.right, sides.on, how).drop("_slice")
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join two sides that may both have many rows per key, splitting big keys over several tasks.
 
-    ``left`` should be the side with more rows per key. It is read twice.
-    """
-    dealt, copied = _slice(left, right, keys, ROWS_PER_PAIR_SLICE)
-    on = [*keys, "_slice"]
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two sides that may both have many rows per key. ``left`` has more, and is read twice."""
+    key = F.xxhash64(*keys)
+    counts = _largest_counts(left, key, above=ROWS_PER_PAIR_SLICE)
+    sides = _slice_heavy(left, right, keys, key, counts, ROWS_PER_PAIR_SLICE)
     # The output can dwarf the input, so the task count is fixed rather than adapted to the input's size.
-    return dealt.repartition(shuffle_partitions(left.sparkSession), *on).join(copied, on).drop("_slice")
+    tasks = _most_slices(left) if counts else shuffle_partitions(left.sparkSession)
+    return sides.left.repartition(tasks, *sides.on).join(sides.right, sides.on).drop("_slice")
+
+
+class _Sides(NamedTuple):
+    left: DataFrame
+    right: DataFrame
+    on: list[str]
+
+
+def _most_slices(rows: DataFrame) -> int:
+    """Also keeps a slice at least twice as large as an average bucket, so that even keys are not split."""
+    return min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COUNTS // 2)
 
 
-def _slice(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``_slice``: each row of ``left`` goes to one slice of its key, each row of ``right`` to all."""
+def _largest_counts(rows: DataFrame, group: Column, above: int = 0) -> dict[int, int]:
+    """The row counts of up to ``MAX_COUNTS`` values of ``group``. A value left out is merely not split."""
+    counts = rows.groupBy(group.alias("group")).count().where(F.col("count") > above)
+    largest = counts.orderBy(F.desc("count")).limit(MAX_COUNTS).toArrow()
+    return dict(zip(largest["group"].to_pylist(), largest["count"].to_pylist()))
+
+
+def _slice_heavy(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group: Column,
+    counts: Mapping[int, int],
+    slice_rows: int,
+) -> _Sides:
+    """Slice each value of ``group`` that has more than ``slice_rows`` rows, and leave the others whole."""
+    most = _most_slices(left)
+    heavy = {value: min(math.ceil(n / slice_rows), most) for value, n in counts.items() if n > slice_rows}
+    if not heavy:
+        return _Sides(left, right, list(keys))
+    plan = left.sparkSession.createDataFrame(pa.table({"_group": [*heavy], "_slices": [*heavy.values()]}))
+    left = left.withColumn("_group", group).join(F.broadcast(plan), "_group", "left").drop("_group")
+    right = right.withColumn("_group", group).join(F.broadcast(plan), "_group", "left").drop("_group")
+    return _slice(left, right, keys, F.coalesce("_slices", F.lit(1)))
+
+
+def _slice(left: DataFrame, right: DataFrame, keys: Sequence[str], slices: Column) -> _Sides:
+    """Add ``_slice``: each left row goes to one of its ``slices``, and each right row to all of them."""
     # A retried task must choose as it did before, so the choice is a hash and not random. The partition
     # number is mixed in to part identical rows.
-    choice = F.xxhash64(*left.columns, F.spark_partition_id())
-    if left.isStreaming:
-        slices = F.lit(STREAM_SLICES).cast("bigint")
-    else:
-        heavy = F.broadcast(_heavy_keys(left, keys, slice_rows))
-        left, right = (
-            side.withColumn("_key", F.xxhash64(*keys)).join(heavy, "_key", "left").drop("_key")
-            for side in (left, right)
-        )
-        slices = F.coalesce("_slices", F.lit(1))
-    dealt = left.withColumn("_slice", F.pmod(choice, slices))
-    copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices"), copied.drop("_slices")
-
-
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """The hashes of the keys with more than ``slice_rows`` rows, each with its number of slices."""
-    most_slices = MAX_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(F.col("count") > slice_rows)
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_SPLIT_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / slice_rows), F.lit(most_slices)).alias("_slices"))
-    )
+    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), slices))
+    copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+    return _Sides(dealt.drop("_slices"), copied.drop("_slices"), [*keys, "_slice"])

@@ -71,7 +71,7 @@ def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
         & suffices(_most_shared_by_signature())
         & ((size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other"))))
     )
-    candidates = meetings.select("owner", "other", "size", "other_size").distinct()
+    candidates = materialize(meetings.select("owner", "other", "size", "other_size").distinct())
     pairs = _count_shared(candidates, members, members).where(suffices(F.col("n_shared")))
     return pairs.select("owner", "other", "n_shared", (size + other_size - F.col("n_shared")).alias("n_union"))
 
@@ -84,14 +84,20 @@ def covered_sets(probes: DataFrame, members: DataFrame, min_fraction: float, min
     """
     token, (above, below) = _token_columns(probes), _as_ratio(min_fraction)
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * above / below))
-    # Each token joined beyond the shortest safe prefix entitles us to demand one more meeting.
-    extra = F.floor(needed / 5)
-    prefixes = _rarest_first(probes, members).where(F.col("remaining") >= needed - extra)
-    holders = members.withColumnRenamed("owner", "other")
-    meetings = pair_join(holders, prefixes.where(F.col("size") >= min_shared), token)
-    met = meetings.where(F.col("owner") != F.col("other")).groupBy("owner", "other", "size").count()
-    candidates = met.where(F.col("count") > extra).drop("count")
-    return _count_shared(candidates, probes, members).where(F.col("n_shared") >= needed)
+    # Each token joined beyond the shortest safe prefix entitles us to demand one more meeting, which weeds
+    # out the pairs that met by chance.
+    extra = F.least(F.ceil(needed / 8), needed - 1)
+    in_prefix = F.col("remaining") >= needed - extra
+
+    ordered = _rarest_first(probes, members).where(F.col("size") >= min_shared)
+    meetings = pair_join(members.withColumnRenamed("owner", "other"), ordered.where(in_prefix), token)
+    pair = ["owner", "other", "size"]
+    met = meetings.where(F.col("owner") != F.col("other")).groupBy(*pair).agg(F.count("*").alias("n_shared"))
+    candidates = materialize(met.where(F.col("n_shared") > extra))
+
+    rest = _count_shared(candidates.select(*pair), ordered.where(~in_prefix).select("owner", *token), members)
+    totals = candidates.unionByName(rest).groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
+    return totals.where(F.col("n_shared") >= needed)
 
 
 def _token_columns(members: DataFrame) -> list[str]:
@@ -145,7 +151,7 @@ def _most_shared_by_signature() -> Column:
 
 def _count_shared(candidates: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` to each candidate: how many tokens of ``owner`` the ``other`` holds as well."""
-    asked = lookup(sets, materialize(candidates), ["owner"], "inner")
+    asked = lookup(sets, candidates, ["owner"], "inner")
     held = members.withColumnRenamed("owner", "other")
-    shared = asked.join(held, ["other", *_token_columns(sets)])
+    shared = asked.join(held, held.columns)
     return shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))

@@ -47,7 +47,7 @@ def unmatched_symbols(activity: DataFrame, companies: DataFrame) -> DataFrame:
         F.count("*").alias("n_candidates"), F.when(F.count("*") == 1, F.min("symbol")).alias("suggested_symbol")
     )
     unmatched = traded.join(listed, "symbol", "left_anti").select("*", _bare_symbol())
-    return lookup(unmatched, spellings, ["bare"]).drop("bare").fillna({"n_candidates": 0})
+    return lookup(unmatched, spellings, ["bare"], costly=True).drop("bare").fillna({"n_candidates": 0})
 
 
 def profile(rows: DataFrame, table_name: str, references: Mapping[str, DataFrame] | None = None) -> DataFrame:

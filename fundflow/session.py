@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Join without sorting wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every expression takes longer than running a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fundflow.operators.joins import estimated_bytes
+from fundflow.operators.sizing import useful_tasks
 from fundflow.schemas import Table
 from fundflow.session import default_settings, is_local
 from fundflow.sources.tables import Inputs
@@ -87,8 +87,7 @@ class StreamRunner:
     def _replay_folder(self, rows: DataFrame, table: Table) -> str:
         spark, name = self.warehouse.spark, f"replayed_{table.name}"
         if not self.warehouse.exists(name):
-            by_size = math.ceil(estimated_bytes(rows) / MIN_BATCHES / _SMALLEST_REPLAY_FILE)
-            n_files = MIN_BATCHES * min(by_size, spark.sparkContext.defaultParallelism)
+            n_files = MIN_BATCHES * useful_tasks(rows, MIN_BATCHES * _SMALLEST_REPLAY_FILE)
             per_file = math.ceil(rows.count() / n_files)
             with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
                 self.warehouse.replace(name, rows)
