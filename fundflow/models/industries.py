@@ -32,7 +32,8 @@ def infer_industries(activity: DataFrame, companies: DataFrame) -> DataFrame:
     is_own = F.col("known_industry").eqNullSafe(F.col("industry")).cast("int")
     prior = F.try_divide(F.col("in_market") - is_own, n_labelled - F.col("known_industry").isNotNull().cast("int"))
     clues = _clues(holdings, symbols, market).withColumn("prior", prior).where(F.col("prior") > 0)
-    log_odds = F.log("prior") + F.sum(F.log1p((F.col("in_fund") - is_own) / (SMOOTHING * F.col("prior"))))
+    other_stocks = F.greatest(F.col("in_fund") - is_own, F.lit(0))
+    log_odds = F.log("prior") + F.sum(F.log1p(other_stocks / (SMOOTHING * F.col("prior"))))
     scores = clues.groupBy("symbol", "industry", "prior").agg(log_odds.alias("score"))
     return symbols.join(_best_guess(scores), "symbol", "left")
 
