@@ -25,6 +25,23 @@ def cumulative_position(activity: DataFrame, fund_codes: Collection[str] | None
     return years.withColumn("cumulative_net_shares", F.sum("net_shares").over(so_far))
 
 
+def portfolio_adjustments(activity: DataFrame) -> DataFrame:
+    """How each fund changed course in each quarter, counting the stocks that it bought or sold on balance.
+
+    A stock is new if the fund never moved it before. Otherwise the move continues or reverses its last one.
+    """
+    side = F.signum("net_shares")
+    agreement = side * F.lag(side).over(Window.partitionBy(*_POSITION).orderBy("period"))
+    moves = quarterly_nets(activity).where(side != 0).withColumn("agreement", agreement)
+    return moves.groupBy("fund_code", *year_and_quarter()).agg(
+        F.count_if(side > 0).alias("n_bought"),
+        F.count_if(side < 0).alias("n_sold"),
+        F.count_if(F.col("agreement").isNull()).alias("n_new"),
+        F.count_if(F.col("agreement") > 0).alias("n_continued"),
+        F.count_if(F.col("agreement") < 0).alias("n_reversed"),
+    )
+
+
 def trading_streaks(activity: DataFrame, min_quarters: int = 4) -> DataFrame:
     """Unbroken runs of net buying or net selling, and whether the very next quarter went the other way."""
     history = Window.partitionBy(*_POSITION).orderBy("period")

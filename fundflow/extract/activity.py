@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.extract.fetches import best_fetch, mark_fetches
+from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.functions.markup import between, every_second, pieces_after
 from fundflow.functions.measures import SIDES
 from fundflow.functions.numbers import share_count
@@ -58,26 +58,32 @@ def keep_requested(pages: DataFrame, funds: DataFrame) -> DataFrame:
     return pages.join(requests(funds).hint("merge"), list(REQUEST_KEY))
 
 
-def parse_pages(activity_pages: DataFrame, with_labels: bool = False) -> DataFrame:
-    """Replace the ``html`` of each fetch, in a batch or a stream, by what can be read from it.
+def parse_pages(activity_pages: DataFrame, with_cells: bool = False) -> DataFrame:
+    """Replace the ``html`` of each fetch, in a batch or a stream, by what can be trusted on it.
 
     ``sections`` holds the sections before the first bad one, ``n_sections`` counts all of them, and
-    ``fault`` says what is wrong with the fetch or with its first bad section.
+    ``fault`` says what is wrong with the fetch or with its first bad section. ``with_cells`` keeps the text
+    of each section's cells as well.
     """
+    salvaged = {
+        "sections": F.slice("sections", 1, "n_good"),
+        "n_sections": F.size("sections"),
+        "fault": F.coalesce("fault", F.get("faults", "n_good")),
+    }
+    return _read_pages(activity_pages, with_cells).withColumns(salvaged).drop("faults", "n_good")
+
+
+def _read_pages(activity_pages: DataFrame, with_cells: bool) -> DataFrame:
+    """Each fetch with all its ``sections``, their ``faults``, and ``n_good``: how many precede the first."""
     texts = pieces_after(F.coalesce("html", F.lit("")), SECTION_START)
-    read = mark_fetches(activity_pages).withColumn(
-        "sections", F.transform(texts, lambda text: _read_section(text, with_labels))
+    is_bad = F.transform("faults", F.isnotnull)
+    return (
+        mark_fetches(activity_pages)
+        .withColumn("sections", F.transform(texts, lambda text: _read_section(text, with_cells)))
+        .withColumn("faults", F.transform("sections", _section_fault))
+        .withColumn("n_good", F.array_position(F.array_append(is_bad, True), True) - 1)
+        .drop("url", "status", "html")
     )
-    checked = read.withColumn("faults", F.transform("sections", _section_fault))
-    first_bad = F.array_position(F.transform("faults", F.isnotnull), True)
-    n_good = F.when(first_bad > 0, first_bad - 1).otherwise(F.size("sections"))
-    return checked.withColumns(
-        {
-            "sections": F.slice("sections", 1, n_good),
-            "n_sections": F.size("sections"),
-            "fault": F.coalesce("fault", F.get("faults", first_bad - 1)),
-        }
-    ).drop("url", "status", "html", "faults")
 
 
 def _marker(template: str, column: str) -> Column:
@@ -85,7 +91,7 @@ def _marker(template: str, column: str) -> Column:
     return F.concat(F.lit(before), F.col(column), F.lit(after))
 
 
-def _read_section(text: Column, with_labels: bool) -> Column:
+def _read_section(text: Column, with_cells: bool) -> Column:
     """A section's period and its trades as parallel arrays. A value that cannot be read is null."""
     quarter, year = F.substring(text, QUARTER_OFFSET, 1), F.substring(text, YEAR_OFFSET, 4)
     cells = between(text, _marker(CELL_START, "side"), CELL_END)
@@ -93,8 +99,8 @@ def _read_section(text: Column, with_labels: bool) -> Column:
         F.when(quarter.isin("1", "2", "3", "4"), quarter.try_cast("int")).alias("quarter"),
         F.when(year.rlike("[0-9]{4}"), year.try_cast("int")).alias("year"),
         between(text, _marker(SYMBOL_START, "fund_code"), SYMBOL_END).alias("symbols"),
-        F.transform(every_second(cells, 1), share_count).alias("shares"),
-        *([every_second(cells, 0).alias("labels")] if with_labels else []),
+        F.transform(every_second(cells), share_count).alias("shares"),
+        *([cells.alias("cells")] if with_cells else []),
     )
 
 
@@ -106,12 +112,17 @@ def _section_fault(section: Column) -> Column:
     )
 
 
-def latest_pages(activity_pages: DataFrame, funds: DataFrame, with_labels: bool = False) -> DataFrame:
+def latest_pages(activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False) -> DataFrame:
     """The best fetch, parsed, of every page that a load for ``funds`` asks for and the crawl has tried."""
-    parsed = parse_pages(activity_pages.where(is_loadable_page()), with_labels)
+    parsed = parse_pages(activity_pages.where(is_loadable_page()), with_cells)
     return keep_requested(best_fetch(parsed, REQUEST_KEY), funds)
 
 
+def history_pages(activity_pages: DataFrame) -> DataFrame:
+    """Every successful fetch of any fund's history, parsed, whatever its page and whether or not it is stored."""
+    return parse_pages(activity_pages.where(is_success() & is_history_page()))
+
+
 def trades(pages: DataFrame, *extra: Column | str) -> DataFrame:
     """The ``activity`` rows of the parsed ``pages``, repeats included, followed by any ``extra`` columns."""
     # A plain explode makes the optimizer add a "not empty" filter, which would parse every page twice.
@@ -128,8 +139,8 @@ def trades(pages: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def trade_label() -> Column:
-    """An extra column for :func:`trades`: the action label. The pages must be parsed ``with_labels``."""
-    return F.col("section.labels")[F.col("trade_pos")].alias("label")
+    """An extra column for :func:`trades`: the action label. The pages must be parsed ``with_cells``."""
+    return F.get("section.cells", 2 * F.col("trade_pos")).alias("label")
 
 
 def page_totals() -> list[Column]:
@@ -163,3 +174,32 @@ def rejects(pages: DataFrame) -> DataFrame:
     is_first = F.col("section_pos") == F.col("first_skipped")
     reason = F.when(is_first, F.col("fault")).otherwise("after_bad_section")
     return skipped.select(*REQUEST_KEY, "section_pos", "fetch_id", reason.alias("reason"))
+
+
+def section_rows(activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False) -> DataFrame:
+    """Every ``section`` of the pages that a load reads, good or bad, with its own ``fault`` and ``is_loaded``."""
+    read = _read_pages(activity_pages.where(is_loadable_page()), with_cells)
+    pages = keep_requested(best_fetch(read, REQUEST_KEY), funds)
+    index = F.col("index")
+    return pages.select("*", F.posexplode("sections").alias("index", "section")).select(
+        *REQUEST_KEY,
+        (index + 1).alias("section_pos"),
+        "section",
+        F.get("faults", index).alias("fault"),
+        (index < F.col("n_good")).alias("is_loaded"),
+    )
+
+
+def raw_trades(sections: DataFrame) -> DataFrame:
+    """The links and cells of :func:`section_rows` ``with_cells``, paired by position and padded with nulls."""
+    pairs = F.posexplode(F.arrays_zip("section.symbols", "section.shares")).alias("trade_pos", "pair")
+    return sections.select("*", pairs).select(
+        *REQUEST_KEY,
+        "section_pos",
+        "trade_pos",
+        F.get("section.symbols", "trade_pos").alias("symbol"),
+        trade_label(),
+        F.get("section.cells", 2 * F.col("trade_pos") + 1).alias("count_text"),
+        F.get("section.shares", "trade_pos").alias("share_change"),
+        "is_loaded",
+    )

@@ -70,6 +70,11 @@ def _position_of(column: str) -> Column:
     return F.nullif(F.array_position(is_match, True), F.lit(0)).cast("int")
 
 
+def _with_positions(pages: DataFrame) -> DataFrame:
+    """Add each company column's position under that column's name, once per page rather than per row."""
+    return pages.withColumns({column: _position_of(column) for column in HEADERS})
+
+
 def column_values(column: str) -> Column:
     """All values that a parsed page holds for one company column."""
     return F.transform("body", lambda cells: F.try_element_at(cells, _position_of(column)))
@@ -82,9 +87,18 @@ def table_rows(pages: DataFrame) -> DataFrame:
     return rows.select(*PAGE_KEY, "row_pos", "header", F.concat("cells", padding).alias("cells"))
 
 
+def header_usage(pages: DataFrame) -> DataFrame:
+    """Per list and ``title``: the company column that it feeds, if any, and on how many pages with rows."""
+    located = _with_positions(pages.where(F.size("body") > 0))
+    titles = located.select(*PAGE_KEY, *HEADERS, F.posexplode("header").alias("index", "title"))
+    feeds = F.coalesce(*(F.when(F.col(column) == F.col("index") + 1, column) for column in HEADERS))
+    uses = titles.groupBy("list_name", "title", feeds.alias("column_name"))
+    return uses.agg(F.count_distinct("page").alias("n_pages"))
+
+
 def stacked_rows(pages: DataFrame) -> DataFrame:
     """The body rows of all lists under the warehouse's column names. An absent column is null."""
-    located = pages.withColumns({column: _position_of(column) for column in HEADERS})
+    located = _with_positions(pages)
     rows = located.select(*PAGE_KEY, "source_rank", *HEADERS, F.posexplode("body").alias("row_pos", "cells"))
     values = [F.try_element_at("cells", F.col(column)).alias(column) for column in HEADERS]
     return rows.select("source_rank", *PAGE_KEY, "row_pos", *values)

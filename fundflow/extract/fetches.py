@@ -34,3 +34,9 @@ def mark_fetches(pages: DataFrame) -> DataFrame:
 def best_fetch(fetches: DataFrame, page_key: Sequence[str]) -> DataFrame:
     """One of the marked ``fetches`` per page: the latest success or, failing that, the latest failure."""
     return first_per_key(fetches, page_key, [F.desc(name) for name in ("succeeded", *FETCH_ORDER)])
+
+
+def page_inventory(pages: DataFrame, page_key: Sequence[str]) -> DataFrame:
+    """The :func:`best_fetch` of every page, with the length of its body in place of the body."""
+    measured = mark_fetches(pages).withColumn("n_chars", F.length("html").cast("bigint")).drop("html")
+    return best_fetch(measured, page_key).select("url", "fetch_id", "fetched_at", "status", "n_chars", "fault")

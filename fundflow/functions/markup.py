@@ -25,9 +25,9 @@ def pieces_after(text: Column, marker: str) -> Column:
     return F.filter(F.split(text, _literally(marker)), lambda _, position: position > 0)
 
 
-def every_second(items: Column, first: int) -> Column:
-    """The elements at the positions ``first`` (0 or 1), ``first + 2`` and so on."""
-    return F.filter(items, lambda _, position: position % 2 == first)
+def every_second(items: Column) -> Column:
+    """The second element, the fourth and so on."""
+    return F.filter(items, lambda _, position: position % 2 == 1)
 
 
 def link_code(href: Column) -> Column:

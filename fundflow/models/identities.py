@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.analytics.funds import trade_counts
+from fundflow.analytics.funds import fund_summary, trade_counts
 from fundflow.analytics.trades import valid_trades
 from fundflow.functions.names import code_stem, label_names, plain_label
 from fundflow.operators.graphs import both_ways, connected_components
@@ -57,6 +57,18 @@ def resolve_identities(entries: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def manager_quarterly_activity(identities: DataFrame, activity: DataFrame) -> DataFrame:
+    """Buying and selling per manager and real quarter, over all the manager's codes in ``identities``.
+
+    A code that no directory has ever listed is a manager of its own, without a name.
+    """
+    codes = identities.select(F.col("id").alias("fund_code"), "manager_id", "canonical_fund").distinct()
+    quarters = lookup(fund_summary(activity), codes, ["fund_code"], costly=True)
+    manager = F.coalesce("manager_id", _code_node("fund_code")).alias("manager_id")
+    sums = [F.sum(name).alias(name) for name in ("buy_shares", "sell_shares", "n_trades")]
+    return quarters.groupBy(manager, "canonical_fund", "year", "quarter").agg(F.count("*").alias("n_codes"), *sums)
+
+
 def _code_node(code: str) -> Column:
     return F.concat(F.lit("code:"), code)
 

@@ -38,6 +38,18 @@ def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.repeated_pages(inputs.activity_pages, inputs.funds)
 
 
+def torn_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund histories loaded from pages fetched days apart, which may miss or double trades at page breaks."""
+    inputs = Inputs(spark, data_dir)
+    return crawl.torn_histories(inputs.activity_pages, inputs.funds)
+
+
+def unlisted_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds with saved trades that no load takes, because they are missing from the stored directory."""
+    inputs = Inputs(spark, data_dir)
+    return crawl.unlisted_funds(inputs.activity_pages, inputs.funds)
+
+
 def distinct_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries left after a company load, with their spellings, to spot synonyms still to unify."""
     inputs = Inputs(spark, data_dir)

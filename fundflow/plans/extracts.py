@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundflow.extract import activity, constituents, directory
+from fundflow.extract.fetches import best_fetch, page_inventory
+from fundflow.operators.merges import stack
 from fundflow.operators.ranking import number_rows
-from fundflow.schemas import FETCH_ORDER
+from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, INDEX_PAGES, MANAGER_PAGES, REQUEST_KEY
 from fundflow.sources.scratch import materialize
 from fundflow.sources.tables import Inputs
 
@@ -18,6 +21,15 @@ def request_manifest(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOS
     return activity.requests(Inputs(spark, data_dir).funds).withColumn("url", activity.request_url(host))
 
 
+def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page that the crawl has tried, with the one fetch of it that a load would read."""
+    inputs = Inputs(spark, data_dir)
+    feeds = (MANAGER_PAGES, directory.PAGE_KEY), (INDEX_PAGES, constituents.PAGE_KEY), (ACTIVITY_PAGES, REQUEST_KEY)
+    return stack(
+        *(page_inventory(inputs.read(feed), key).select(F.lit(feed.name).alias("source"), "*") for feed, key in feeds)
+    )
+
+
 def manager_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row of the manager pages as label, link code, portfolio value and stock count."""
     return directory.link_rows(directory.latest_pages(Inputs(spark, data_dir).manager_pages)).drop(*FETCH_ORDER)
@@ -36,3 +48,36 @@ def stacked_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(constituents.stacked_rows(pages))
     numbered = number_rows(rows, constituents.PRECEDENCE, "ordinal", start=0)
     return numbered.select("ordinal", *rows.columns).drop("source_rank")
+
+
+def header_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which header of each index list feeds which company column, to spot one that has been reworded."""
+    inputs = Inputs(spark, data_dir)
+    return constituents.header_usage(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
+
+
+def company_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list, page and row from which the company load takes each symbol, in that list's own wording."""
+    inputs = Inputs(spark, data_dir)
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources)
+    return constituents.winning_rows(pages).drop("source_rank")
+
+
+def activity_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarter section that the activity load meets: its period, what it holds and whether it is loaded."""
+    inputs = Inputs(spark, data_dir)
+    sections = activity.section_rows(inputs.activity_pages, inputs.funds)
+    sizes = F.size("section.symbols").alias("n_symbols"), F.size("section.shares").alias("n_counts")
+    return sections.select("*", "section.year", "section.quarter", *sizes).drop("section")
+
+
+def section_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade in those sections as it is written, skipped ones too, to see why a section was rejected."""
+    inputs = Inputs(spark, data_dir)
+    return activity.raw_trades(activity.section_rows(inputs.activity_pages, inputs.funds, with_cells=True))
+
+
+def page_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trades on the latest saved pages, of any fund and beyond the page limit, each with its fetch."""
+    pages = best_fetch(activity.history_pages(Inputs(spark, data_dir).activity_pages), REQUEST_KEY)
+    return activity.trades(pages, "page", "fetch_id", "fetched_at")

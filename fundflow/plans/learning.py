@@ -64,5 +64,11 @@ def resolve_fund_identities(spark: SparkSession, data_dir: str, warehouse_dir: s
     return Warehouse(spark, warehouse_dir).replace("fund_identities", resolved)
 
 
+def manager_quarterly_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Resolve fund identities, then report each manager's trading per quarter across all its codes."""
+    resolved = resolve_fund_identities(spark, data_dir, warehouse_dir)
+    return identities.manager_quarterly_activity(resolved, Inputs(spark, data_dir).activity)
+
+
 def _report_quality(warehouse: Warehouse, name: str, quality: DataFrame) -> None:
     log.info("Held-out quality of %s: %s", name, warehouse.replace(f"{name}_quality", quality).first().asDict())

@@ -38,6 +38,14 @@ from fundflow.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def create_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Create the missing warehouse tables, with the stored rows if the input has any, and report on all three."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for table in CORE_TABLES:
+        inputs.working_copy(table, warehouse)
+    return _census(warehouse)
+
+
 def load_funds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the fund directory from its saved pages. If they yield no fund, the stored rows stay."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
@@ -91,11 +99,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
             warehouse.replace(table.name, checked(warehouse, table, extract(inputs, warehouse)), token)
 
     warehouse.register_views(*(table.name for table in CORE_TABLES))
-    return stack(
-        _census(warehouse, FUNDS, "id"),
-        _census(warehouse, COMPANIES, "symbol"),
-        _census(warehouse, ACTIVITY, "fund_code", total_shares()),
-    )
+    return _census(warehouse)
 
 
 def load_activity_from_files(
@@ -129,7 +133,11 @@ def _refresh_funds(inputs: Inputs, warehouse: Warehouse, token: str | None = Non
         warehouse.replace(FUNDS.name, checked(warehouse, FUNDS, fresh), token)
 
 
-def _census(warehouse: Warehouse, table: Table, key: str, *more: Column) -> DataFrame:
-    name = F.lit(table.name).alias("table_name")
-    counts = F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys")
-    return warehouse.read(table.name).agg(name, *counts, *more)
+def _census(warehouse: Warehouse) -> DataFrame:
+    """Each core table's rows and distinct keys and, for activity, its shares."""
+
+    def count(table: Table, key: str, *more: Column) -> DataFrame:
+        counts = F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys")
+        return warehouse.read(table.name).agg(F.lit(table.name).alias("table_name"), *counts, *more)
+
+    return stack(count(FUNDS, "id"), count(COMPANIES, "symbol"), count(ACTIVITY, "fund_code", total_shares()))

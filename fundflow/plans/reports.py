@@ -60,7 +60,7 @@ def unusual_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions opened, added to, reduced and closed per fund and quarter, from the labels on saved pages."""
     inputs = Inputs(spark, data_dir)
-    pages = activity.latest_pages(inputs.activity_pages, inputs.funds, with_labels=True)
+    pages = activity.latest_pages(inputs.activity_pages, inputs.funds, with_cells=True)
     return funds.position_actions(activity.trades(pages, activity.trade_label()))
 
 
@@ -125,6 +125,11 @@ def cumulative_position(spark: SparkSession, data_dir: str, fund_codes: Selectio
     return positions.cumulative_position(Inputs(spark, data_dir).activity, fund_codes)
 
 
+def portfolio_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fund adjusts its portfolio each quarter: stocks it takes up, keeps moving, or turns around on."""
+    return positions.portfolio_adjustments(Inputs(spark, data_dir).activity)
+
+
 def trading_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds that kept building or unwinding a position for a year or more, and whether they then reversed."""
     return positions.trading_streaks(Inputs(spark, data_dir).activity)

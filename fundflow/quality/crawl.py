@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity
-from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
+from fundflow.extract.fetches import best_fetch, mark_fetches
 from fundflow.functions.measures import sum_or_zero
 from fundflow.schemas import FETCH_ORDER, REQUEST_KEY
 
@@ -28,11 +28,16 @@ def refetch_list(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
     return needed.withColumn("reason", reason).dropna(subset="reason")
 
 
+def _pages_with_trades(activity_pages: DataFrame) -> DataFrame:
+    """The best fetch of each page, if it has trades, reduced to their count and sum before the shuffle."""
+    parsed = activity.history_pages(activity_pages)
+    totals = parsed.select(*REQUEST_KEY, "succeeded", *FETCH_ORDER, *activity.page_totals())
+    return best_fetch(totals, REQUEST_KEY).where(F.col("n_trades") > 0)
+
+
 def page_cap_losses(activity_pages: DataFrame) -> DataFrame:
     """The histories with trades on or beyond the last page that a load reads, and what lies beyond it."""
-    saved = activity_pages.where(is_success() & activity.is_history_page() & (F.col("page") >= 0))
-    totals = activity.parse_pages(saved).select(*REQUEST_KEY, "succeeded", *FETCH_ORDER, *activity.page_totals())
-    pages = best_fetch(totals, REQUEST_KEY).where(F.col("n_trades") > 0)
+    pages = _pages_with_trades(activity_pages.where(F.col("page") >= 0))
     beyond = F.col("page") >= activity.PAGES_PER_SIDE
     histories = pages.groupBy(*_HISTORY).agg(
         sum_or_zero(F.when(~beyond, F.col("n_trades"))).alias("n_within"),
@@ -51,3 +56,31 @@ def repeated_pages(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
     first_page = F.min("page").over(Window.partitionBy(*_HISTORY, "content")).alias("first_page")
     compared = pages.where(F.col("n_trades") > 0).select(*REQUEST_KEY, first_page, "n_trades", "total_shares")
     return compared.where(F.col("page") > F.col("first_page"))
+
+
+def torn_histories(activity_pages: DataFrame, funds: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Loaded histories whose pages with trades were fetched more than ``max_hours`` apart.
+
+    A trade reported in between pushes others onto the next page, so the load may miss or double those.
+    """
+    loaded = activity.keep_requested(_pages_with_trades(activity_pages.where(activity.is_loadable_page())), funds)
+    histories = loaded.groupBy(*_HISTORY).agg(
+        F.count("*").alias("n_pages"),
+        F.sum("n_trades").alias("n_trades"),
+        F.min("fetched_at").alias("oldest_fetch"),
+        F.max("fetched_at").alias("newest_fetch"),
+    )
+    apart = F.unix_micros("newest_fetch") - F.unix_micros("oldest_fetch")
+    return histories.where(apart > max_hours * 3_600_000_000)
+
+
+def unlisted_funds(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
+    """Funds whose saved pages hold trades that no load takes, because the directory lacks their code."""
+    pages = _pages_with_trades(activity_pages.where(activity.is_loadable_page()))
+    crawled = pages.groupBy("fund_code").agg(
+        F.count("*").alias("n_pages"),
+        F.sum("n_trades").alias("n_trades"),
+        F.sum("total_shares").alias("total_shares"),
+        F.max("fetched_at").alias("newest_fetch"),
+    )
+    return crawled.join(funds.select(F.col("id").alias("fund_code")).distinct(), "fund_code", "left_anti")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity
-from fundflow.extract.fetches import is_success
 from fundflow.schemas import FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
 from fundflow.sources.warehouse import Warehouse
 from fundflow.streaming.runner import StreamRunner
@@ -38,8 +37,7 @@ def live_trades(warehouse: Warehouse) -> DataFrame:
 
 def track_sightings(runner: StreamRunner, landing: DataFrame) -> None:
     """Keep in ``trade_sightings`` when each trade was first and last shown, and whether its amount moved."""
-    parsed = activity.parse_pages(landing.where(is_success() & activity.is_history_page()))
-    fetches = _with_trades_summed(parsed).dropDuplicates(["fetch_id"])
+    fetches = _with_trades_summed(activity.history_pages(landing)).dropDuplicates(["fetch_id"])
     sightings = fetches.select("fund_code", F.col("side").alias("transaction_type"), *FETCH_ORDER, F.inline("trades"))
     order = F.struct(*FETCH_ORDER)
     histories = sightings.groupBy(*TRADE_KEY).agg(

@@ -91,7 +91,13 @@ def _activity_pages(dice: random.Random) -> list[tuple]:
             for page in dice.choices(range(-1, 7), k=12):
                 html = shared if dice.random() < 0.3 else body(fund, side)
                 fetches.append(activity_fetch(fund=fund, side=side, page=page, **_response(dice, html)))
-    return fetches + [activity_fetch("", "F20", side, page) for side in ("buy", "sell") for page in range(5)]
+    complete_visit = [activity_fetch("", "F20", side, page) for side in ("buy", "sell") for page in range(5)]
+    days_apart = [
+        activity_fetch(heading(4, 2023) + trade_row("ZQ", page, fund), fund, page=page, minute=page * minutes)
+        for fund, minutes in [("F21", 1440), ("F22", 1441), ("F23", 9000)]
+        for page in (0, 1)
+    ]
+    return fetches + complete_visit + days_apart
 
 
 def _manager_pages(dice: random.Random) -> list[tuple]:

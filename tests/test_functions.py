@@ -43,14 +43,7 @@ def test_pieces_after_drops_the_preamble_but_not_an_empty_last_piece(spark):
 
 
 def test_every_second(spark):
-    both = evaluate(
-        spark,
-        lambda items: F.array(markup.every_second(items, 0), markup.every_second(items, 1)),
-        "items array<int>",
-        [0, 1, 2, 3, 4],
-        [],
-    )
-    assert both == [[[0, 2, 4], [1, 3]], [[], []]]
+    assert evaluate(spark, markup.every_second, "items array<int>", [0, 1, 2, 3, 4], []) == [[1, 3], []]
 
 
 def test_link_code(spark):

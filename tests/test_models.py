@@ -208,3 +208,12 @@ def test_identities_follow_the_evidence_and_keep_namesakes_apart(spark, tmp_path
     assert by_code["CY3"][3:] == ("Q7", "Cy Bay - Nut Advisers", ["trades"], 2, 3, 7)
     assert by_code[None][3:] == ("EO1", "Eva Oak - Yew Partners", ["manager_name"], 1, 0, 1)
     assert by_code["BA2"].evidence == ["label", "similar_code"]
+
+
+def test_a_managers_history_is_joined_across_its_codes(spark, tmp_path):
+    activity = [trade("AL1", "A", 5), trade("AL1b", "B", 2, "sell"), trade("UNLISTED", "A", 1), trade(None, "A")]
+    funds = [("AL1", "Alder Trust"), ("AL1", "Alder Trust II"), ("AL1b", "Alder Partners")]
+    assert rows_of(learning.manager_quarterly_activity(spark, write_inputs(tmp_path, funds=funds, activity=activity))) == [
+        ("code:AL1", "Alder Trust", 2023, 1, 2, 5, 2, 2),
+        ("code:UNLISTED", None, 2023, 1, 1, 1, 0, 1),
+    ]
