@@ -10,7 +10,7 @@ from fundflow.functions.measures import BUY, net_shares
 from fundflow.operators.baskets import frequent_pairs
 from fundflow.operators.graphs import both_ways, connected_components, degrees, dense_core, mutual_scores
 from fundflow.operators.joins import lookup, pair_join
-from fundflow.operators.overlap import covered_sets, similar_crowds
+from fundflow.operators.overlap import closest_sets, collapse_equal_sets, covered_sets, similar_sets
 from fundflow.operators.ranking import top_k
 from fundflow.sources.scratch import materialize
 
@@ -19,10 +19,10 @@ def _similarity() -> Column:
     return (F.col("n_shared") / F.col("n_union")).alias("similarity")
 
 
-def _alike_portfolios(activity: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Every fund with the representative of its set of traded stocks, and the similar pairs of those."""
+def _portfolios(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every fund with the representative of its set of traded stocks, and those representatives' sets."""
     traded = valid_trades(activity).select(F.col("fund_code").alias("owner"), "symbol")
-    return similar_crowds(materialize(traded.distinct()), min_similarity)
+    return collapse_equal_sets(materialize(traded.distinct()))
 
 
 def _with_own_crowd(links: DataFrame, funds: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def _with_own_crowd(links: DataFrame, funds: DataFrame) -> DataFrame:
 
 def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """All pairs of funds for which the stocks both traded are ``min_similarity`` of those either traded."""
-    funds, links = _alike_portfolios(activity, min_similarity)
-    pairs = materialize(_with_own_crowd(links, funds))
+    funds, portfolios = _portfolios(activity)
+    pairs = materialize(_with_own_crowd(similar_sets(portfolios, min_similarity), funds))
     for end in ("owner", "other"):
         pairs = pair_join(funds.select("owner", "representative").toDF(f"{end}_fund", end), pairs, [end])
     once = (F.col("owner") != F.col("other")) | (F.col("owner_fund") < F.col("other_fund"))
@@ -49,8 +49,8 @@ def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame
 
 def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
     """Each fund's ``k`` most similar other funds, as far as they reach ``min_similarity``."""
-    funds, links = _alike_portfolios(activity, min_similarity)
-    reachable = materialize(_with_own_crowd(both_ways(links, "owner", "other"), funds))
+    funds, portfolios = _portfolios(activity)
+    reachable = materialize(_with_own_crowd(closest_sets(portfolios, min_similarity, k), funds))
     closest_first = [F.desc("similarity"), "neighbour"]
 
     # Funds with equal sets share one shortlist. It has a spare entry, since a fund may find itself on it.
@@ -66,8 +66,8 @@ def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3)
 
 def fund_families(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Funds grouped by chains of :func:`similar_funds`. A family is named after its smallest code."""
-    funds, links = _alike_portfolios(activity, min_similarity)
-    links = materialize(links.select("owner", "other"))
+    funds, portfolios = _portfolios(activity)
+    links = materialize(similar_sets(portfolios, min_similarity).select("owner", "other"))
     crowds = funds.where(F.col("owner") == F.col("representative")).select("owner", "n_equal")
 
     outward = lookup(both_ways(links, "owner", "other"), crowds.toDF("other", "n_other"), ["other"], "inner")

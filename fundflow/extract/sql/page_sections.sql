@@ -16,7 +16,7 @@ WITH fetches AS (
     SELECT *, list_transform(list_filter(cells, lambda cell, i: i % 2 = 0),
                              lambda cell: trim(replace(cell, ',', ''), ' ')) AS counts
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN len(symbols) <> len(counts) THEN 'length_mismatch'
         WHEN len(list_filter(counts, lambda n: NOT regexp_full_match(n, '[+-]?[0-9]+')
@@ -26,4 +26,4 @@ WITH fetches AS (
     FROM counted
 )
 SELECT *, min(section_pos) FILTER (fault IS NOT NULL) OVER (PARTITION BY fetch_id) AS first_bad
-FROM judged
+FROM checked

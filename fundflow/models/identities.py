@@ -21,7 +21,8 @@ from fundflow.analytics.trades import valid_trades
 from fundflow.functions.names import code_stem, label_names, plain_label
 from fundflow.operators.graphs import both_ways, connected_components
 from fundflow.operators.joins import lookup
-from fundflow.operators.overlap import similar_crowds
+from fundflow.operators.merges import stack
+from fundflow.operators.overlap import collapse_equal_sets, similar_sets
 from fundflow.operators.ranking import first_per_key
 from fundflow.sources.scratch import materialize
 
@@ -52,9 +53,9 @@ def resolve_identities(entries: DataFrame, activity: DataFrame) -> DataFrame:
         .fillna({"n_trades": 0})
     )
     resolved = lookup(described, nodes.drop("id"), ["node"], "inner")
-    return lookup(resolved, _managers(resolved, nodes), ["manager_id"], "inner").select(
-        "id", "fund", "manager_id", "canonical_id", "canonical_fund", "evidence", "n_codes", "n_trades", "manager_trades"
-    )
+    names = ["id", "fund", "manager_id", "canonical_id", "canonical_fund"]
+    with_manager = lookup(resolved, _managers(resolved, nodes), ["manager_id"], "inner")
+    return with_manager.select(*names, "evidence", "n_codes", "n_trades", "manager_trades")
 
 
 def manager_quarterly_activity(identities: DataFrame, activity: DataFrame) -> DataFrame:
@@ -94,14 +95,15 @@ def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
     contested = materialize(claims.where("is_contested").select("manager_name"))
 
     coded_names = named.dropna(subset="stem").withColumn("name", F.explode("names"))
-    links = (
-        _link_to_first(named, ["label"], "label")
-        .union(_link_to_first(coded_names, ["name", "stem"], "similar_code"))
-        .union(_link_to_first(lookup(named, contested, ["manager_name"], "left_anti"), ["manager_name"], "manager_name"))
-    )
+    uncontested = lookup(named, contested, ["manager_name"], "left_anti")
+    links = [
+        _link_to_first(named, ["label"], "label"),
+        _link_to_first(coded_names, ["name", "stem"], "similar_code"),
+        _link_to_first(uncontested, ["manager_name"], "manager_name"),
+    ]
     if not contested.isEmpty():
-        links = links.union(_link_by_trades(lookup(named, contested, ["manager_name"], "left_semi"), activity))
-    return links.where(F.col("node") != F.col("other")).distinct()
+        links.append(_link_by_trades(lookup(named, contested, ["manager_name"], "left_semi"), activity))
+    return stack(*links).where(F.col("node") != F.col("other")).distinct()
 
 
 def _link_to_first(entries: DataFrame, clue: list[str], rule: str) -> DataFrame:
@@ -115,8 +117,9 @@ def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
     traded = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "left_semi")
     named = lookup(traded.distinct(), codes, ["fund_code"], "inner", costly=True)
     members = materialize(named.select(F.col("node").alias("owner"), "manager_name", "symbol"))
-    owners, pairs = similar_crowds(members, MIN_TRADE_SIMILARITY)
-    links = owners.select("owner", "representative").union(pairs.select("owner", "other"))
+    owners, distinct_sets = collapse_equal_sets(members)
+    alike = similar_sets(distinct_sets, MIN_TRADE_SIMILARITY).select("owner", "other")
+    links = alike.union(owners.select("owner", "representative")).toDF("node", "other")
     return links.withColumn("rule", F.lit("trades"))
 
 

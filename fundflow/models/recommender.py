@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundflow.analytics.trades import latest_period, valid_trades
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import number_within, top_k
+from fundflow.session import shuffle_partitions
 from fundflow.sources.scratch import materialize
 
 PEER_GROUPS = 12
@@ -106,5 +107,5 @@ def _places_to_read(funds: DataFrame, k: int) -> DataFrame:
     readers = funds.withColumn("group", F.explode(F.array_append("groups", _MARKET)))
     stretches = readers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_TASK))))
     places = F.sequence("first", F.least(F.col("first") + PLACES_PER_TASK - 1, last))
-    spread = stretches.repartition("fund_code", "first")
+    spread = stretches.repartition(shuffle_partitions(funds.sparkSession), "fund_code", "first")
     return spread.select("fund_code", "group", F.explode(places).alias("position"))

@@ -1,7 +1,7 @@
 """Exact joins between sets that overlap, without comparing every set with every other.
 
-A set is given as rows: an ``owner`` and one token, made of the remaining columns. It is never gathered
-into an array, so it may be of any size.
+A set is given as distinct rows: an ``owner`` and one token, made of the remaining columns. It may be of any
+size. The rows are read several times, so they should come from a stored table.
 
 The method is prefix filtering (Bayardo, Ma and Srikant 2007; Xiao, Wang, Lin and Yu 2008). With each set's
 tokens ordered rarest first, two sets that share n tokens must already meet at a token that has at least
@@ -16,76 +16,95 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.operators.graphs import both_ways
 from fundflow.operators.joins import lookup, pair_join
-from fundflow.operators.ranking import number_within
+from fundflow.operators.ranking import number_within, top_k
 from fundflow.sources.scratch import materialize
 
 # Each set is summarised in this many 64-bit words, which rule out most chance meetings inside the join.
 SIGNATURE_WORDS = 4
+# A set of up to this many tokens has few enough subsets to list.
+SMALL_SET = 6
 
 _WORDS = [f"word{index}" for index in range(SIGNATURE_WORDS)]
 
 
-def similar_crowds(members: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """The :func:`equal_sets` of ``members``, and the :func:`similar_sets` among their representatives.
+def collapse_equal_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let the smallest owner of each set stand for all, so that a crowd of equal sets does not cost its square.
 
-    Comparing only representatives keeps a crowd of equal sets from costing the square of its size.
+    Returns every ``owner`` with its set's ``size``, its ``representative`` and the ``n_equal`` owners of that
+    set; and the rows of the representatives alone. Sets are told apart by their size and a 128-bit hash.
     """
-    owners = materialize(equal_sets(members))
-    represented = owners.where(F.col("owner") != F.col("representative")).select("owner")
-    return owners, similar_sets(lookup(members, represented, ["owner"], "left_anti"), min_similarity)
-
-
-def equal_sets(members: DataFrame) -> DataFrame:
-    """Each owner with its set's ``size``, the ``n_equal`` owners of that set, and their ``representative``.
-
-    The representative is the smallest of those owners. Sets are told apart by their size and a 128-bit hash.
-    """
-    token = _token_columns(members)
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *token)).alias(f"hash{seed}") for seed in (0, 1)]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *_token(members))).alias(f"hash{seed}") for seed in (0, 1)]
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), *hashes)
-    content = ["size", "hash0", "hash1"]
+    content = sets.drop("owner").columns
     crowds = sets.groupBy(*content).agg(F.min("owner").alias("representative"), F.count("*").alias("n_equal"))
-    return lookup(sets, crowds, content, "inner").select("owner", "size", "representative", "n_equal")
+    owners = materialize(lookup(sets, crowds, content, "inner").select("owner", "size", "representative", "n_equal"))
+    represented = owners.where(F.col("owner") != F.col("representative")).select("owner")
+    return owners, lookup(members, represented, ["owner"], "left_anti")
 
 
-def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
+def similar_sets(members: DataFrame, min_similarity: float, larger_than: int = 0) -> DataFrame:
     """Every pair of owners, once, whose shared tokens are at least ``min_similarity`` of all their tokens.
 
-    Columns: ``owner``, ``other``, ``n_shared`` and ``n_union``. ``members`` is read several times.
+    One of the two sets must be ``larger_than`` that many tokens.
+    Columns: ``owner``, ``other``, ``n_shared`` and ``n_union``.
     """
-    token, (above, below) = _token_columns(members), _as_ratio(min_similarity)
+    token, (above, below) = _token(members), _as_ratio(min_similarity)
+    size, other_size, remaining = F.col("size"), F.col("other_size"), F.col("remaining")
     ordered = _rarest_first(members, members, *_signature(token)).where(F.col("frequency") > 1).drop("frequency")
-    size, remaining, other_size = F.col("size"), F.col("remaining"), F.col("other_size")
 
-    def suffices(n_shared: Column) -> Column:
-        return n_shared * (above + below) >= (size + other_size) * above
-
-    # A set needs the fewest shared tokens from a larger one of its own size, and from a smaller one inside it.
+    # As the smaller of a pair, a set needs fewest shared tokens if the other is no larger. As the larger, it
+    # needs fewest if the other lies inside it.
     as_smaller = ordered.where(remaining * (above + below) >= 2 * size * above)
-    as_larger = ordered.where(remaining * below >= size * above).withColumnsRenamed(
+    as_larger = ordered.where((remaining * below >= size * above) & (size > larger_than)).withColumnsRenamed(
         {"owner": "other", **{name: f"other_{name}" for name in ("size", "remaining", *_WORDS)}}
     )
     meetings = pair_join(as_larger, as_smaller, token).where(
-        suffices(F.least("remaining", "other_remaining"))
-        & suffices(_most_shared_by_signature())
+        _is_similar(F.least("remaining", "other_remaining"), min_similarity)
+        & _is_similar(_most_shared_by_signature(), min_similarity)
         & ((size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other"))))
     )
     candidates = materialize(meetings.select("owner", "other", "size", "other_size").distinct())
-    pairs = _count_shared(candidates, members, members).where(suffices(F.col("n_shared")))
-    return pairs.select("owner", "other", "n_shared", (size + other_size - F.col("n_shared")).alias("n_union"))
+    return _keep_similar(_count_shared(candidates, members, members), min_similarity)
+
+
+def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame:
+    """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold its ``k`` most similar others.
+
+    Ties go to the smaller ``other``. Small sets are similar as soon as they share one or two popular tokens, so
+    their pairs are not listed. Among the holders of a given subset the smallest sets are the most similar to
+    any other holder, and so each subset offers only those.
+    """
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    small = lookup(members, sizes.where(F.col("size") <= SMALL_SET), ["owner"], "inner")
+    subsets = materialize(
+        small.groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list(F.struct(*_token(members)))).alias("tokens"))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), (2 ** F.col("size") - 1).cast("int"))))
+        .select(F.filter("tokens", lambda _, bit: F.getbit("mask", bit) == 1).alias("subset"), "owner", "size")
+    )
+    offers = top_k(subsets, ["subset"], ["size", "owner"], k + 1).drop("rank").toDF("subset", "other", "other_size")
+    among_small = (
+        lookup(subsets, offers, ["subset"], "inner")
+        .where(F.col("owner") != F.col("other"))
+        .groupBy("owner", "other", "size", "other_size")
+        .agg(F.max(F.size("subset")).alias("n_shared"))
+    )
+    with_large = both_ways(similar_sets(members, min_similarity, SMALL_SET), "owner", "other")
+    return with_large.unionByName(_keep_similar(among_small, min_similarity))
 
 
 def covered_sets(probes: DataFrame, members: DataFrame, min_fraction: float, min_shared: int) -> DataFrame:
     """Every set of ``probes`` with every other owner in ``members`` who holds enough of its tokens.
 
     Enough is at least ``min_shared`` tokens and at least ``min_fraction`` of the probing set.
-    Columns: ``owner``, ``other``, ``size`` and ``n_shared``. Both inputs are read several times.
+    Columns: ``owner``, ``other``, ``size`` and ``n_shared``.
     """
-    token, (above, below) = _token_columns(probes), _as_ratio(min_fraction)
+    token, (above, below) = _token(probes), _as_ratio(min_fraction)
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * above / below))
-    # Each token joined beyond the shortest safe prefix entitles us to demand one more meeting, which weeds
-    # out the pairs that met by chance.
+    # Each token joined beyond the shortest safe prefix allows us to demand one more meeting, which weeds out
+    # the pairs that met by chance.
     extra = F.least(F.ceil(needed / 8), needed - 1)
     in_prefix = F.col("remaining") >= needed - extra
 
@@ -100,8 +119,8 @@ def covered_sets(probes: DataFrame, members: DataFrame, min_fraction: float, min
     return totals.where(F.col("n_shared") >= needed)
 
 
-def _token_columns(members: DataFrame) -> list[str]:
-    return [name for name in members.columns if name != "owner"]
+def _token(members: DataFrame) -> list[str]:
+    return members.drop("owner").columns
 
 
 def _as_ratio(threshold: float) -> tuple[int, int]:
@@ -111,8 +130,15 @@ def _as_ratio(threshold: float) -> tuple[int, int]:
     return Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
 
-def _frequencies(members: DataFrame) -> DataFrame:
-    return members.groupBy(*_token_columns(members)).agg(F.count("*").alias("frequency"))
+def _is_similar(n_shared: Column, min_similarity: float) -> Column:
+    """Whether sets of ``size`` and ``other_size`` are similar if they share that many tokens."""
+    above, below = _as_ratio(min_similarity)
+    return n_shared * (above + below) >= (F.col("size") + F.col("other_size")) * above
+
+
+def _keep_similar(counted: DataFrame, min_similarity: float) -> DataFrame:
+    n_union = (F.col("size") + F.col("other_size") - F.col("n_shared")).alias("n_union")
+    return counted.where(_is_similar(F.col("n_shared"), min_similarity)).select("owner", "other", "n_shared", n_union)
 
 
 def _rarest_first(sets: DataFrame, members: DataFrame, *totals: Column) -> DataFrame:
@@ -120,8 +146,8 @@ def _rarest_first(sets: DataFrame, members: DataFrame, *totals: Column) -> DataF
 
     Adds the token's ``frequency``, the set's ``size``, and ``remaining``: the tokens from this one on.
     """
-    token = _token_columns(sets)
-    counted = lookup(sets, _frequencies(members), token)
+    token = _token(sets)
+    counted = lookup(sets, members.groupBy(*token).agg(F.count("*").alias("frequency")), token)
     placed = number_within(counted, ["owner"], [F.asc_nulls_first("frequency"), *token], *totals)
     return (
         placed.dropna(subset="frequency")
@@ -150,8 +176,7 @@ def _most_shared_by_signature() -> Column:
 
 
 def _count_shared(candidates: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``n_shared`` to each candidate: how many tokens of ``owner`` the ``other`` holds as well."""
-    asked = lookup(sets, candidates, ["owner"], "inner")
+    """Add ``n_shared`` to the candidates that share any: how many tokens of ``owner`` the ``other`` holds too."""
     held = members.withColumnRenamed("owner", "other")
-    shared = asked.join(held, held.columns)
+    shared = lookup(sets, candidates, ["owner"], "inner").join(held, held.columns)
     return shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))

@@ -48,7 +48,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", start: in
     for index, first_serial, n_rows in sorted(extents):
         shifts[index] = start - first_serial
         start += n_rows
-    shift = F.lit(shifts).cast("array<bigint>")[F.col("_range")]
+    shift = F.expr(f"array({', '.join(map(str, shifts))})")[F.col("_range")]
     return ranged.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
 
 

@@ -40,7 +40,7 @@ def recommend_stocks(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def infer_missing_industry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write ``inferred_industries``: the industry of every traded stock, judged by the funds that trade it."""
+    """Write ``inferred_industries``: the industry of every traded stock, going by the funds that trade it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     inferred = industries.infer_industries(inputs.activity, inputs.companies)
     inferred = warehouse.replace("inferred_industries", inferred)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fundflow.extract.activity import PAGES_PER_SIDE, is_loadable_page
 from fundflow.extract.fetches import is_success
 from fundflow.functions.measures import SIDES, sum_or_zero
-from fundflow.operators.joins import lookup
 from fundflow.operators.merges import stack
 from fundflow.schemas import FETCH_ORDER, FETCH_RECOVERIES
 from fundflow.streaming.runner import StreamRunner
@@ -46,7 +45,7 @@ def track_health(runner: StreamRunner, feeds: Mapping[str, DataFrame]) -> None:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select("source", F.col("window.start").alias("hour_start"), *measures)
     )
-    runner.start(CRAWL_HEALTH, hours, "complete", lambda rows, _: runner.warehouse.replace(CRAWL_HEALTH, rows))
+    runner.keep_replaced(CRAWL_HEALTH, hours)
 
 
 def track_visits(runner: StreamRunner, landing: DataFrame) -> None:
@@ -71,7 +70,7 @@ def track_visits(runner: StreamRunner, landing: DataFrame) -> None:
         .withColumn("complete", F.col("n_pages_ok") == len(needed))
         .drop("session_window")
     )
-    runner.start(CRAWL_VISITS, visits, "complete", lambda rows, _: runner.warehouse.replace(CRAWL_VISITS, rows))
+    runner.keep_replaced(CRAWL_VISITS, visits)
 
 
 def track_recoveries(runner: StreamRunner, landing: DataFrame) -> None:
@@ -85,7 +84,7 @@ def track_recoveries(runner: StreamRunner, landing: DataFrame) -> None:
     def store(batch: DataFrame, batch_id: int) -> None:
         warehouse.append(FETCH_LOG, batch, token=f"batch{batch_id}")
         touched = _by_slot(batch).select("url", "slot").distinct()
-        affected = lookup(_by_slot(warehouse.read(FETCH_LOG)), touched, touched.columns, "left_semi")
+        affected = _by_slot(warehouse.read(FETCH_LOG)).join(touched, touched.columns, "left_semi")
         warehouse.upsert(FETCH_RECOVERIES, _recoveries(affected).withColumn("revision", F.lit(batch_id)))
 
     runner.start(FETCH_RECOVERIES.name, landing.select("url", "status", *FETCH_ORDER), "append", store)

@@ -48,7 +48,7 @@ def track_sightings(runner: StreamRunner, landing: DataFrame) -> None:
         F.count("*").alias("n_sightings"),
         (F.min("share_change") != F.max("share_change")).alias("amended"),
     )
-    runner.start(TRADE_SIGHTINGS.name, histories, "update", lambda rows, _: runner.warehouse.upsert(TRADE_SIGHTINGS, rows))
+    runner.keep_upserted(TRADE_SIGHTINGS, histories)
 
 
 def _with_trades_summed(pages: DataFrame) -> DataFrame:

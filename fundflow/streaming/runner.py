@@ -71,11 +71,19 @@ class StreamRunner:
         with default_settings(spark, settings):
             self._queries.append(writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}"))
 
+    def keep_replaced(self, name: str, aggregate: DataFrame) -> None:
+        """Replace the table ``name`` by the whole of a streaming ``aggregate`` after each batch."""
+        self.start(name, aggregate, "complete", lambda rows, _: self.warehouse.replace(name, rows))
+
+    def keep_upserted(self, table: Table, aggregate: DataFrame) -> None:
+        """Upsert into ``table`` the groups of a streaming ``aggregate`` that each batch has changed."""
+        self.start(table.name, aggregate, "update", lambda rows, _: self.warehouse.upsert(table, rows))
+
     def wait(self) -> None:
         """Block until all started streams have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self._queries]):
-                pass
+            while self._queries:
+                self._queries = [query for query in self._queries if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
 

@@ -34,7 +34,7 @@ def track_sector_flow(runner: StreamRunner, arriving: DataFrame, companies: Data
     A stream cannot count distinct values. Instead, a fund's first buy or sell in an industry and quarter
     adds a marker row, without an amount, and the markers are counted.
     """
-    warehouse, cell, side = runner.warehouse, ["industry", "year", "quarter"], F.col("transaction_type")
+    cell, side = ["industry", "year", "quarter"], F.col("transaction_type")
     trades = with_industry(valid_trades(arriving), companies)
     markers = trades.select(*cell, side, "fund_code").dropDuplicates()
     rows = trades.select(*cell, side, "share_change").unionByName(markers, allowMissingColumns=True)
@@ -47,7 +47,7 @@ def track_sector_flow(runner: StreamRunner, arriving: DataFrame, companies: Data
     )
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(QUARANTINE, batch, token=f"batch{batch_id}")
+        runner.warehouse.append(QUARANTINE, batch, token=f"batch{batch_id}")
 
-    runner.start(SECTOR_FLOW, flows, "complete", lambda totals, _: warehouse.replace(SECTOR_FLOW, totals))
+    runner.keep_replaced(SECTOR_FLOW, flows)
     runner.start(QUARANTINE, invalid_trades(arriving), "append", quarantine)

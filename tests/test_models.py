@@ -34,13 +34,17 @@ def awkward(spark, tmp_path_factory) -> Inputs:
     return Inputs(spark, write_awkward_inputs(tmp_path_factory.mktemp("awkward")))
 
 
+def by_fund(result) -> pd.DataFrame:
+    return result.toPandas().set_index("fund_code").sort_index()
+
+
 def assert_same_numbers(first, second):
     assert rows_of(first) == [pytest.approx(row, abs=1e-6) for row in rows_of(second)]
     assert not first.isEmpty()
 
 
 def test_styles_are_tight_clusters_around_their_true_means(spark, warehouse, sample, trades):
-    found = learning.fund_style_clusters(spark, sample, warehouse.root).toPandas().set_index("fund_code").sort_index()
+    found = by_fund(learning.fund_style_clusters(spark, sample, warehouse.root))
     shares = trades.fillna("Unknown").pivot_table("traded", "fund_code", "known_industry", "sum", fill_value=0)
     profiles = shares.div(shares.sum(axis=1), axis=0)
     means = profiles.groupby(found.cluster).mean()
@@ -89,7 +93,7 @@ def test_the_sides_of_the_test_quarter_do_not_reach_the_model(awkward):
 
 
 def test_forecasts_beat_the_lifetime_average(spark, warehouse, sample, trades):
-    found = learning.forecast_fund_activity(spark, sample, warehouse.root).toPandas().set_index("fund_code").sort_index()
+    found = by_fund(learning.forecast_fund_activity(spark, sample, warehouse.root))
     latest = trades.period.max()
     earlier = trades[trades.period < latest].groupby("fund_code").period
     actual = trades[trades.period == latest].fund_code.value_counts().reindex(earlier.size().index, fill_value=0)
@@ -103,7 +107,9 @@ def test_forecasts_beat_the_lifetime_average(spark, warehouse, sample, trades):
 
 def test_the_trades_of_the_test_quarter_do_not_reach_the_forecast(awkward):
     busier = awkward.activity.union(awkward.activity.where("year = 2023 AND quarter = 4"))
-    assert_same_numbers(*(forecast.forecast_fund_activity(rows).drop("actual_trades") for rows in (awkward.activity, busier)))
+    assert_same_numbers(
+        *(forecast.forecast_fund_activity(rows).drop("actual_trades") for rows in (awkward.activity, busier))
+    )
 
 
 def test_recommendations_are_new_to_the_fund_and_hit_as_often_as_popular_stocks(spark, warehouse, sample, trades):
@@ -213,7 +219,8 @@ def test_identities_follow_the_evidence_and_keep_namesakes_apart(spark, tmp_path
 def test_a_managers_history_is_joined_across_its_codes(spark, tmp_path):
     activity = [trade("AL1", "A", 5), trade("AL1b", "B", 2, "sell"), trade("UNLISTED", "A", 1), trade(None, "A")]
     funds = [("AL1", "Alder Trust"), ("AL1", "Alder Trust II"), ("AL1b", "Alder Partners")]
-    assert rows_of(learning.manager_quarterly_activity(spark, write_inputs(tmp_path, funds=funds, activity=activity))) == [
+    data_dir = write_inputs(tmp_path, funds=funds, activity=activity)
+    assert rows_of(learning.manager_quarterly_activity(spark, data_dir)) == [
         ("code:AL1", "Alder Trust", 2023, 1, 2, 5, 2, 2),
         ("code:UNLISTED", None, 2023, 1, 1, 1, 0, 1),
     ]

@@ -63,7 +63,8 @@ def test_spread_moves_only_inputs_of_middling_size(spark):
     tiny, middling, large = (spark.range(n) for n in (10, 100_000, 10**12))
     assert sizing.spread(tiny, "id", 1000) is tiny
     assert sizing.spread(large, "id", 1000) is large
-    assert sizing.spread(middling.coalesce(1), "id", 1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    assert sizing.spread(middling.coalesce(1), "id", 1000).rdd.getNumPartitions() == cores
 
 
 def test_number_rows_has_no_gaps_even_among_equal_rows(strained):
@@ -133,9 +134,26 @@ def test_covered_sets_finds_every_pair(strained, sets, percent, min_shared):
 
 def test_a_crowd_of_equal_sets_is_never_paired_up(spark):
     members = spark.range(50_000).select(F.col("id").alias("owner"), F.explode(F.lit([1, 2])).alias("token"))
-    owners, pairs = overlap.similar_crowds(members, 0.5)
+    owners, distinct_sets = overlap.collapse_equal_sets(members)
     assert rows_of(owners.select("representative", "n_equal").distinct()) == [(0, 50_000)]
-    assert pairs.isEmpty()
+    assert rows_of(distinct_sets) == [(0, 1), (0, 2)]
+
+
+def test_closest_sets_holds_each_owners_most_similar(strained, sets):
+    def best_three(pairs):
+        ranked = sorted(pairs, key=lambda pair: (pair[0], -pair[2] / pair[3], pair[1]))
+        return [list(own)[:3] for _, own in itertools.groupby(ranked, lambda pair: pair[0])]
+
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.permutations(sets, 2))
+    similar = {row for row in sizes if 10 * row[2] >= 3 * row[3]}
+    found = rows_of(overlap.closest_sets(members_of(strained, sets), 0.3, k=3))
+    assert set(found) < similar
+    assert best_three(found) == best_three(similar)
+
+
+def test_small_sets_with_one_popular_token_are_not_all_paired(spark):
+    members = spark.range(20_000).selectExpr("id AS owner", "explode(array(-1L, id)) AS token")
+    assert overlap.closest_sets(members, 0.3, k=5).count() == 6 * 20_000 - 6
 
 
 @pytest.mark.parametrize(("wide_basket", "min_owners"), [(0, 3), (6, 5), (6, 1)])

@@ -28,7 +28,12 @@ from tests.support import (
 HEADER = ("Symbol", "Security", "GICS Sector", "GICS Sub-Industry")
 OVER_LONG = "ELEVENCHARS"
 
-STORED_TRADES = [trade("AL", "AAA", 1), trade("AL", "AAA", 2), trade("AL", "OLD", year=2010), trade("AL", "X", year=None)]
+STORED_TRADES = [
+    trade("AL", "AAA", 1),
+    trade("AL", "AAA", 2),
+    trade("AL", "OLD", year=2010),
+    trade("AL", "UNDATED", year=None),
+]
 FRESH_TRADES = [trade("AL", "AAA", 5), trade("AL", "AAA", 5), trade("AL", OVER_LONG, 7)]
 TABLES = {
     "funds": [("AL", "Old Alder"), ("GO", "Gone")],

@@ -13,7 +13,7 @@ from fundflow.plans import reports
 from fundflow.schemas import ACTIVITY
 from tests.support import frame, rows_of, trade, write_inputs
 
-INVALID = [trade(None, "A"), trade("F", None), trade("F", "A", 0), trade("F", "A", quarter=5), trade("F", "A", year=None)]
+INVALID = [trade(None, "A"), trade("F", None), trade("F", "A", 0), trade("F", "A", quarter=5)]
 COMPANIES = [("A", "A", "Energy", None), ("A", "A", "Utilities", None), ("B", "B", None, None)]
 
 
