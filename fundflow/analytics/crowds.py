@@ -12,7 +12,7 @@ from fundflow.functions.periods import year_and_quarter
 from fundflow.functions.probability import binomial_mean_deviation
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import top_k
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 
 def stances(activity: DataFrame) -> DataFrame:

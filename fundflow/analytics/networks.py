@@ -12,7 +12,7 @@ from fundflow.operators.graphs import both_ways, connected_components, degrees,
 from fundflow.operators.joins import lookup, pair_join
 from fundflow.operators.overlap import closest_sets, collapse_equal_sets, covered_sets, similar_sets
 from fundflow.operators.ranking import top_k
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 
 def _similarity() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,10 +48,10 @@ def content_stamp(spark: SparkSession, path: str) -> str:
     return f"{qualified(spark, path)} {summary.getFileCount()} {summary.getLength()} {modified}"
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when the application ends. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in ``parent``. That folder alone is removed when the application ends."""
+    folder = f"{parent}/fundflow-{uuid.uuid4().hex}"
     filesystem, hadoop_path = _resolve(spark, folder)
-    if filesystem.exists(hadoop_path):
-        raise FileExistsError(folder)
     filesystem.mkdirs(hadoop_path)
     filesystem.deleteOnExit(hadoop_path)
+    return folder

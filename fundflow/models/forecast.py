@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.trades import latest_period, valid_trades
 from fundflow.functions.measures import n_trades, sum_or_zero
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # The features are a fund's mean number of trades over this many recent quarters.
 SPANS = (1, 2, 4, 8)

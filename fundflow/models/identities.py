@@ -24,7 +24,7 @@ from fundflow.operators.joins import lookup
 from fundflow.operators.merges import stack
 from fundflow.operators.overlap import collapse_equal_sets, similar_sets
 from fundflow.operators.ranking import first_per_key
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 MIN_TRADE_SIMILARITY = 0.5
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundflow.analytics.dimensions import known_industries
 from fundflow.analytics.trades import valid_trades
 from fundflow.operators.joins import lookup
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # Each fund's mix of industries is blended with this many stocks' worth of the market's mix.
 SMOOTHING = 30

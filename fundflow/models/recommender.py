@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fundflow.analytics.trades import latest_period, valid_trades
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import number_within, top_k
+from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
-from fundflow.sources.scratch import materialize
 
 PEER_GROUPS = 12
 # How often funds are reassigned after the groups have been seeded.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundflow.analytics.sectors import fund_specialization
 from fundflow.analytics.trades import valid_trades
 from fundflow.operators.joins import lookup
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # Industries are the dimensions of a dense vector. Far more than this means the column holds something else.
 MAX_INDUSTRIES = 10_000

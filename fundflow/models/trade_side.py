@@ -12,7 +12,7 @@ from fundflow.analytics.crowds import stances
 from fundflow.analytics.dimensions import with_industry
 from fundflow.analytics.trades import latest_period, valid_trades
 from fundflow.operators.joins import lookup
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 FEATURES = ("last_stance", "stance_before_last", "is_new", "is_held", "symbol_lean", "industry_lean")
 # A crowd's lean is averaged with this many neutral votes, so that one or two funds do not make a trend.

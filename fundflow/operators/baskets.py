@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import lookup, pair_join
 from fundflow.operators.ranking import top_k
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # Up to this size it is cheaper to list a basket's pairs than to ask about them. Results do not depend on it.
 WIDE_BASKET = 128

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators import joins
 from fundflow.operators.joins import lookup
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # One pass of mutual reinforcement multiplies scores by at most the number of links, so a double can take
 # this many passes before it has to be scaled back.

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.sizing import fits_broadcast
+from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
-from fundflow.sources.scratch import materialize
 
 # No key with fewer rows than this is split.
 ROWS_PER_SLICE = 100_000

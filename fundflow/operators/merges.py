@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import lookup
+from fundflow.scratch import materialize
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -22,11 +23,15 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> D
     return fresh.unionByName(kept)
 
 
-def with_origin(merged: DataFrame, stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add to the result of :func:`replace_groups` each row's ``origin``: kept, replaced or inserted."""
-    was_stored = stored.select(*key).distinct().withColumn("origin", F.lit("replaced"))
-    origins = fresh.select(*key).distinct().join(was_stored, list(key), "left").fillna({"origin": "inserted"})
-    return lookup(merged, origins, key).fillna({"origin": "kept"}).select(*merged.columns, "origin")
+def replace_groups_with_origin(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`replace_groups`, with each row's ``origin``: kept, replaced or (having a new key) inserted."""
+    fresh_keys = fresh.select(*key).distinct().withColumn("origin", F.lit("replaced"))
+    # One pass over the stored rows tells both which of them stay and which fresh keys were there before.
+    marked = materialize(lookup(stored, fresh_keys, key).fillna({"origin": "kept"}))
+    is_kept = F.col("origin") == "kept"
+    replaced_keys = marked.where(~is_kept).select(*key, "origin").distinct()
+    arrivals = lookup(fresh, replaced_keys, key).fillna({"origin": "inserted"})
+    return marked.where(is_kept).unionByName(materialize(arrivals)).select(*stored.columns, "origin")
 
 
 def upsert_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:

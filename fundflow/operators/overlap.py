@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundflow.operators.graphs import both_ways
 from fundflow.operators.joins import lookup, pair_join
 from fundflow.operators.ranking import number_within, top_k
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # Each set is summarised in this many 64-bit words, which rule out most chance meetings inside the join.
 SIGNATURE_WORDS = 4

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import number_within
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 # Positive 64-bit values fall into at most 64 times this many bands.
 BANDS_PER_DOUBLING = 2

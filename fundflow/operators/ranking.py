@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import lookup
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 Order = Sequence[Column | str]
 

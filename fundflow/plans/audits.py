@@ -9,7 +9,7 @@ from fundflow.operators.merges import stack
 from fundflow.plans.intake import write_rejects
 from fundflow.quality import changes, constraints, crawl, lists, stored
 from fundflow.schemas import ACTIVITY, CORE_TABLES
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from fundflow.extract.fetches import best_fetch, page_inventory
 from fundflow.operators.merges import stack
 from fundflow.operators.ranking import number_rows
 from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, INDEX_PAGES, MANAGER_PAGES, REQUEST_KEY
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 
 DEFAULT_HOST = "https://filings.example"

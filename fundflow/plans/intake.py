@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fundflow.extract import activity, constituents, directory
 from fundflow.quality.constraints import violations
 from fundflow.schemas import ACTIVITY, COMPANIES, FUNDS, Table
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 

@@ -30,8 +30,8 @@ from fundflow.schemas import (
     TABLE_SOURCES,
     Table,
 )
+from fundflow.scratch import materialize, scratch_folder
 from fundflow.sources import page_files
-from fundflow.sources.scratch import materialize, scratch_folder
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 

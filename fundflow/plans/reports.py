@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.analytics import crowds, funds, networks, positions, sectors, sketches, stocks
 from fundflow.extract import activity, constituents, directory
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 

@@ -14,7 +14,7 @@ from fundflow.extract import activity
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.plans.intake import checked, write_rejects
 from fundflow.schemas import ACTIVITY, FUNDS, LOADED_PAGES, REQUEST_KEY
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 

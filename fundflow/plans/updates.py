@@ -13,11 +13,11 @@ from fundflow.analytics.funds import fund_summary
 from fundflow.functions.measures import total_shares
 from fundflow.functions.periods import QUARTERS_PER_YEAR, is_dated, period
 from fundflow.operators.joins import lookup
-from fundflow.operators.merges import replace_groups, stack, upsert_rows, with_origin
+from fundflow.operators.merges import replace_groups, replace_groups_with_origin, stack, upsert_rows
 from fundflow.plans.intake import checked, extract_companies, extract_trades
 from fundflow.quality.stored import company_versions
 from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, TRADE_KEY
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 
@@ -33,8 +33,9 @@ def merge_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored, fresh = inputs.working_copy(ACTIVITY, warehouse), extract_trades(inputs, warehouse)
-    merged = warehouse.replace(ACTIVITY.name, replace_groups(stored, fresh, TRADE_KEY))
-    return with_origin(merged, stored, fresh, TRADE_KEY)
+    merged = replace_groups_with_origin(stored, fresh, TRADE_KEY)
+    warehouse.replace(ACTIVITY.name, merged)
+    return merged
 
 
 def refresh_fund_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from fundflow.functions.measures import sum_or_zero
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import number_within
 from fundflow.schemas import FETCH_ORDER, TRADE_KEY
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 
 
 def activity_reconciliation(stored: DataFrame, fresh: DataFrame) -> DataFrame:

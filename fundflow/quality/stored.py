@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,8 @@ def company_versions(companies: DataFrame) -> DataFrame:
 
 def _bare_symbol() -> Column:
     """A ticker's ASCII letters and digits, in upper case; null if it has none."""
-    return F.nullif(F.upper(F.regexp_replace("symbol", "[^A-Za-z0-9]", "")), F.lit("")).alias("bare")
+    capitals = F.translate("symbol", string.ascii_lowercase, string.ascii_uppercase)
+    return F.nullif(F.regexp_replace(capitals, "[^A-Z0-9]", ""), F.lit("")).alias("bare")
 
 
 def unmatched_symbols(activity: DataFrame, companies: DataFrame) -> DataFrame:

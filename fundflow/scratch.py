@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow import filesystem
 from fundflow.session import is_local
-from fundflow.sources import filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/fundflow-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

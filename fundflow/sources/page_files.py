@@ -17,9 +17,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow import filesystem
 from fundflow.schemas import PAGE_LISTING
 from fundflow.session import shuffle_partitions
-from fundflow.sources import filesystem
 
 # How many documents a task holds in memory at once while reading.
 FILES_PER_BATCH = 256

@@ -7,8 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow import schemas
+from fundflow import filesystem
 from fundflow.schemas import Table
-from fundflow.sources import filesystem
 from fundflow.sources.warehouse import Warehouse
 
 

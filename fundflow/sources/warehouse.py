@@ -20,10 +20,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow import filesystem
 from fundflow.operators.ranking import first_per_key
 from fundflow.schemas import DECLARED, Table
-from fundflow.sources import filesystem
-from fundflow.sources.scratch import scratch_folder
+from fundflow.scratch import scratch_folder
 
 # An upserted table is rewritten whole once a reader would have to merge this many writes.
 MAX_UPSERT_PARTS = 16

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.operators import baskets, graphs, joins, overlap, quantiles, ranking, sizing
-from fundflow.sources.scratch import materialize
+from fundflow.scratch import materialize
 from tests.support import in_order, physical_plan, rows_of
 
 

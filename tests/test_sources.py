@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow import scratch
 from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, FUNDS
-from fundflow.sources import page_files, scratch
+from fundflow.sources import page_files
 from fundflow.sources import warehouse as warehouse_module
 from fundflow.sources.database import Database, PublishError
 from fundflow.sources.tables import Inputs
