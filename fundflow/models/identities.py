@@ -32,29 +32,16 @@ MIN_TRADE_SIMILARITY = 0.5
 def resolve_identities(entries: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per distinct ``(id, fund)`` of ``entries``, which also carry ``fetched_at``, null if unknown.
 
-    ``manager_id`` is equal for all entries of one manager. ``canonical_id`` is that manager's most traded
-    code and ``canonical_fund`` its latest label. ``evidence`` names the rules that link the entry's code (or,
-    without one, its label) to another. ``n_trades`` counts the trades under the entry's own code, and
-    ``manager_trades`` those under all the manager's ``n_codes``.
+    ``canonical_id`` is the manager's most traded code and ``canonical_fund`` that code's latest label.
+    ``manager_id`` is ``code:`` and that code or, for a manager without any, ``label:`` and a label. ``evidence``
+    names the rules that link the entry's code (or, without one, its label) to another. ``n_trades`` counts the
+    trades under the entry's own code, and ``manager_trades`` those under all the manager's ``n_codes``.
     """
     described = materialize(_describe(entries))
-    links = materialize(_links(described, activity))
-    evidence = both_ways(links, "node", "other").groupBy("node").agg(
-        F.sort_array(F.collect_set("rule")).alias("evidence")
-    )
-    traded = trade_counts(activity).select(_code_node("fund_code").alias("node"), "n_trades")
-    nodes = materialize(
-        described.select("node", "id")
-        .distinct()
-        .join(connected_components(links.drop("rule")), "node", "left")
-        .join(evidence, "node", "left")
-        .join(traded, "node", "left")
-        .withColumns({"manager_id": F.coalesce("component", "node"), "evidence": F.coalesce("evidence", F.array())})
-        .fillna({"n_trades": 0})
-    )
+    nodes = materialize(_grouped_nodes(described, activity))
     resolved = lookup(described, nodes.drop("id"), ["node"], "inner")
     names = ["id", "fund", "manager_id", "canonical_id", "canonical_fund"]
-    with_manager = lookup(resolved, _managers(resolved, nodes), ["manager_id"], "inner")
+    with_manager = lookup(resolved, _managers(resolved, nodes), ["component"], "inner")
     return with_manager.select(*names, "evidence", "n_codes", "n_trades", "manager_trades")
 
 
@@ -88,6 +75,22 @@ def _describe(entries: DataFrame) -> DataFrame:
     return described.dropna(subset="node").withColumn("manager_name", F.get("names", 0))
 
 
+def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each node with its ``component`` of linked nodes, its ``evidence`` and its ``n_trades``."""
+    links = materialize(_links(described, activity))
+    rules = F.sort_array(F.collect_set("rule")).alias("evidence")
+    traded = trade_counts(activity).select(_code_node("fund_code").alias("node"), "n_trades")
+    unlinked = {"component": F.col("node"), "evidence": F.array(), "n_trades": F.lit(0)}
+    return (
+        described.select("node", "id")
+        .distinct()
+        .join(connected_components(links.drop("rule")), "node", "left")
+        .join(both_ways(links, "node", "other").groupBy("node").agg(rules), "node", "left")
+        .join(traded, "node", "left")
+        .withColumns({name: F.coalesce(name, default) for name, default in unlinked.items()})
+    )
+
+
 def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
     """Pairs of different nodes, ``node`` and ``other``, with the ``rule`` that links them."""
     named = described.dropna(subset="manager_name")
@@ -124,9 +127,8 @@ def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _managers(resolved: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each component's canonical entry and totals."""
     preference = [F.desc("n_trades"), F.asc_nulls_last("id"), F.desc("last_seen"), F.asc_nulls_last("fund")]
-    canonical = first_per_key(resolved, ["manager_id"], preference).select(
-        "manager_id", F.col("id").alias("canonical_id"), F.col("fund").alias("canonical_fund")
-    )
-    totals = nodes.groupBy("manager_id").agg(F.count("id").alias("n_codes"), F.sum("n_trades").alias("manager_trades"))
-    return canonical.join(totals, "manager_id")
+    canonical = first_per_key(resolved, ["component"], preference).select("component", "node", "id", "fund")
+    totals = nodes.groupBy("component").agg(F.count("id").alias("n_codes"), F.sum("n_trades").alias("manager_trades"))
+    return canonical.toDF("component", "manager_id", "canonical_id", "canonical_fund").join(totals, "component")

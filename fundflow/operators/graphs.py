@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators import joins
-from fundflow.operators.joins import lookup
+from fundflow.operators.joins import Slicing, lookup
+from fundflow.operators.merges import stack
 from fundflow.scratch import materialize
 
 # One pass of mutual reinforcement multiplies scores by at most the number of links, so a double can take
@@ -18,8 +18,8 @@ PASSES_PER_SCALING = 5
 
 def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Every edge as it is and with its ends swapped, in one pass over ``edges``."""
-    ends = [F.struct(F.col(a).alias(first), F.col(b).alias(second)) for a, b in ((first, second), (second, first))]
-    return edges.select(F.inline(F.array(*ends)), *edges.drop(first, second).columns)
+    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    return edges.select(F.inline(F.array(F.struct(first, second), swapped)), *edges.drop(first, second).columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,9 +57,8 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def degrees(links: DataFrame) -> DataFrame:
     """The nodes of a bipartite graph: ``kind`` (the name of its column), ``code`` and ``n_links``."""
-    return links.unpivot([], links.columns, "kind", "code").groupBy("kind", "code").agg(
-        F.count("*").alias("n_links")
-    )
+    ends = links.unpivot([], links.columns, "kind", "code")
+    return ends.groupBy("kind", "code").agg(F.count("*").alias("n_links"))
 
 
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
@@ -87,47 +86,30 @@ def mutual_scores(links: DataFrame, passes: int) -> DataFrame:
     if passes < 1:
         raise ValueError("mutual reinforcement needs at least one pass")
     hub, authority = links.columns
-    nodes = materialize(degrees(links))
-    sliced = materialize(_slice_busy_nodes(links, nodes))
-
-    hubs = sliced.select(hub, f"{hub}_slices").distinct().withColumn("score", F.lit(1.0))
-    for done in range(passes - 1):
-        hubs = _pass_on(_pass_on(hubs, sliced, hub, authority), sliced, authority, hub)
-        if (done + 1) % PASSES_PER_SCALING == 0:
-            hubs = _scaled(hubs)
-    authorities = _scaled(_pass_on(hubs, sliced, hub, authority))
-    hubs = _scaled(_pass_on(authorities, sliced, authority, hub))
-
-    hub_scores, authority_scores = (
-        scores.select(F.lit(kind).alias("kind"), F.col(kind).alias("code"), "score")
-        for kind, scores in ((hub, hubs), (authority, authorities))
-    )
-    return nodes.join(hub_scores.unionByName(authority_scores), ["kind", "code"])
-
-
-def _slice_busy_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add, for each end of a link, over how many tasks that node's links are to be dealt."""
-    busy = nodes.where(F.col("n_links") > joins.ROWS_PER_SLICE)
-    slices = F.ceil(F.col("n_links") / joins.ROWS_PER_SLICE)
-    for kind in links.columns:
-        of_kind = busy.where(F.col("kind") == kind).select("code", slices).toDF(kind, f"{kind}_slices")
-        links = lookup(links, of_kind, [kind]).fillna({f"{kind}_slices": 1})
-    return links
-
-
-def _pass_on(scores: DataFrame, sliced: DataFrame, source: str, target: str) -> DataFrame:
-    """Give each ``target`` node the sum of its neighbours' scores.
-
-    The links' side of the join is the same in every pass, so Spark shuffles it once and reuses that.
-    """
-    slices = F.col(f"{source}_slices")
-    dealt = sliced.withColumn("slice", F.pmod(F.xxhash64(target), slices))
-    copies = scores.select(source, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "score")
-    received = dealt.join(copies.hint("shuffle_hash"), [source, "slice"])
-    return received.groupBy(target, f"{target}_slices").agg(F.sum("score").alias("score"))
+    slicings = {kind: Slicing.by_rows(links, [kind]) for kind in links.columns}
+
+    def pass_on(scores: DataFrame, source: str, target: str) -> DataFrame:
+        # The links' side of this join is the same in every pass, so Spark shuffles it once and reuses that.
+        received = slicings[source].join(links, scores.hint("shuffle_hash"))
+        return received.groupBy(target).agg(F.sum("score").alias("score"))
+
+    authorities = links.groupBy(authority).agg(F.count("*").cast("double").alias("score"))
+    for done in range(1, passes):
+        if done % PASSES_PER_SCALING == 0:
+            authorities = _scaled(authorities)
+        authorities = pass_on(pass_on(authorities, authority, hub), hub, authority)
+    authorities = _scaled(authorities)
+    hubs = _scaled(pass_on(authorities, authority, hub))
+
+    scores = [
+        side.toDF("code", "score").withColumn("kind", F.lit(kind))
+        for kind, side in ((hub, hubs), (authority, authorities))
+    ]
+    return degrees(links).join(stack(*scores), ["kind", "code"])
 
 
 def _scaled(scores: DataFrame) -> DataFrame:
+    """``scores`` stored, and divided by their sum."""
     stored = materialize(scores)
     total = stored.agg(F.sum("score")).first()[0]
     return stored.withColumn("score", F.col("score") / F.lit(total).cast("double"))

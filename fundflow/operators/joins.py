@@ -1,15 +1,18 @@
 """Joins that stay balanced when one fund or stock holds a large share of the rows.
 
-Both joins here count the keys of their left side first. The left rows of a heavy key are then dealt over
-several slices, and its right rows are copied to each of them. All other rows are joined as usual.
-Keys must have the same types on both sides.
+They count the keys of their left side first. The left rows of a heavy key are then dealt over several slices,
+and its right rows are copied to each of those. All other rows are joined as usual. Keys must have the same
+types on both sides.
+
+Spark's adaptive skew join is no substitute: it gives up when the other side ends in an aggregate or a window,
+which nearly every dimension here does.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,8 +39,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed or null, to a ``dimension`` with few rows per key.
 
-    A dimension known to be small is broadcast. Any other is stored and measured, and only if it really is
-    too large are the facts counted and shuffled. That reads them twice, so ``costly`` ones are stored first.
+    A dimension known to be small is broadcast. Any other is stored and measured, and only if it really is too
+    large are the facts counted and shuffled. That reads them twice, so ``costly`` ones are stored first.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
@@ -45,33 +48,67 @@ def lookup(
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
-
     if facts.isStreaming:
-        sides = _slice(facts, dimension, keys, F.lit(STREAM_SLICES))
-    else:
-        facts = materialize(facts) if costly else facts
-        # Keys are counted in hash buckets, which costs little even when nearly all of them are distinct.
-        bucket = F.pmod(F.xxhash64(*keys), MAX_COUNTS)
-        counts = _largest_counts(facts, bucket)
-        slice_rows = max(ROWS_PER_SLICE, sum(counts.values()) // _most_slices(facts))
-        sides = _slice_heavy(facts, dimension, keys, bucket, counts, slice_rows)
-    return sides.left.join(sides.right, sides.on, how).drop("_slice")
+        return Slicing(keys, usual=STREAM_SLICES).join(facts, dimension, how)
+    facts = materialize(facts) if costly else facts
+    return Slicing.by_rows(facts, keys).join(facts, dimension, how)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two sides that may both have many rows per key. ``left`` has more, and is read twice."""
-    key = F.xxhash64(*keys)
-    counts = _largest_counts(left, key, above=ROWS_PER_PAIR_SLICE)
-    sides = _slice_heavy(left, right, keys, key, counts, ROWS_PER_PAIR_SLICE)
+    slicing = Slicing.by_pairs(left, keys)
     # The output can dwarf the input, so the task count is fixed rather than adapted to the input's size.
-    tasks = _most_slices(left) if counts else shuffle_partitions(left.sparkSession)
-    return sides.left.repartition(tasks, *sides.on).join(sides.right, sides.on).drop("_slice")
+    tasks = shuffle_partitions(left.sparkSession) if slicing.heavy is None else _most_slices(left)
+    return slicing.join(left, right, tasks=tasks)
+
 
+@dataclass(frozen=True)
+class Slicing:
+    """Into how many slices each key is split. One that is worked out once can serve many joins.
 
-class _Sides(NamedTuple):
-    left: DataFrame
-    right: DataFrame
-    on: list[str]
+    ``heavy`` gives the number for some values of ``group``, a hash of the keys. The rest have the ``usual``.
+    """
+
+    keys: Sequence[str]
+    group: Column | None = None
+    heavy: DataFrame | None = None
+    usual: int = 1
+
+    @classmethod
+    def by_rows(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
+        """Split the keys that hold a sizeable part of one task's share of ``rows``."""
+        # Keys are counted in hash buckets, which costs little even when nearly all of them are distinct.
+        bucket = F.pmod(F.xxhash64(*keys), MAX_COUNTS)
+        counts = _largest_counts(rows, bucket)
+        slice_rows = max(ROWS_PER_SLICE, sum(counts.values()) // _most_slices(rows))
+        return cls(keys, bucket, _slices_needed(rows, counts, slice_rows))
+
+    @classmethod
+    def by_pairs(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
+        """Split every key that could make many pairs, however small its share of ``rows``."""
+        key = F.xxhash64(*keys)
+        counts = _largest_counts(rows, key, above=ROWS_PER_PAIR_SLICE)
+        return cls(keys, key, _slices_needed(rows, counts, ROWS_PER_PAIR_SLICE))
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
+        """Join slice by slice, each left row going to one slice of its key and each right row to all."""
+        on = list(self.keys)
+        if self.heavy is not None or self.usual > 1:
+            # A retried task must choose as it did before, so the choice is a hash and not random. The partition
+            # number is mixed in to part identical rows.
+            one = F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), "_slices")
+            every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+            left, right, on = self._with_slice(left, one), self._with_slice(right, every), [*on, "_slice"]
+        if tasks:
+            left = left.repartition(tasks, *on)
+        return left.join(right, on, how).drop("_slice")
+
+    def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
+        slices = F.lit(self.usual).cast("bigint")
+        if self.heavy is not None:
+            rows = rows.withColumn("_group", self.group).join(F.broadcast(self.heavy), "_group", "left")
+            slices = F.coalesce("_slices", slices)
+        return rows.withColumn("_slices", slices).withColumn("_slice", choice).drop("_group", "_slices")
 
 
 def _most_slices(rows: DataFrame) -> int:
@@ -86,29 +123,10 @@ def _largest_counts(rows: DataFrame, group: Column, above: int = 0) -> dict[int,
     return dict(zip(largest["group"].to_pylist(), largest["count"].to_pylist()))
 
 
-def _slice_heavy(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    group: Column,
-    counts: Mapping[int, int],
-    slice_rows: int,
-) -> _Sides:
-    """Slice each value of ``group`` that has more than ``slice_rows`` rows, and leave the others whole."""
-    most = _most_slices(left)
-    heavy = {value: min(math.ceil(n / slice_rows), most) for value, n in counts.items() if n > slice_rows}
+def _slices_needed(rows: DataFrame, counts: Mapping[int, int], slice_rows: int) -> DataFrame | None:
+    """The groups with more than ``slice_rows`` rows and their numbers of slices; None if there are none."""
+    most = _most_slices(rows)
+    heavy = {group: min(math.ceil(n / slice_rows), most) for group, n in counts.items() if n > slice_rows}
     if not heavy:
-        return _Sides(left, right, list(keys))
-    plan = left.sparkSession.createDataFrame(pa.table({"_group": [*heavy], "_slices": [*heavy.values()]}))
-    left = left.withColumn("_group", group).join(F.broadcast(plan), "_group", "left").drop("_group")
-    right = right.withColumn("_group", group).join(F.broadcast(plan), "_group", "left").drop("_group")
-    return _slice(left, right, keys, F.coalesce("_slices", F.lit(1)))
-
-
-def _slice(left: DataFrame, right: DataFrame, keys: Sequence[str], slices: Column) -> _Sides:
-    """Add ``_slice``: each left row goes to one of its ``slices``, and each right row to all of them."""
-    # A retried task must choose as it did before, so the choice is a hash and not random. The partition
-    # number is mixed in to part identical rows.
-    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), slices))
-    copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
-    return _Sides(dealt.drop("_slices"), copied.drop("_slices"), [*keys, "_slice"])
+        return None
+    return rows.sparkSession.createDataFrame(pa.table({"_group": list(heavy), "_slices": list(heavy.values())}))
