@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundflow.analytics.dimensions import with_industry
 from fundflow.analytics.trades import valid_trades
 from fundflow.functions.measures import n_trades
+from fundflow.scratch import materialize
+from fundflow.session import default_settings
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.
 FUND_SKETCH_BITS = 14
@@ -19,13 +21,17 @@ QUANTILE_ACCURACY = 2_000
 # 3.5 / SYMBOL_COUNTERS of all trades.
 SYMBOL_COUNTERS = 10_000
 
+# A task that meets more groups than this stops holding a sketch for each and sorts all its rows instead.
+# Spark's own limit of 128 is below the number of industries times quarters.
+SKETCHES_IN_MEMORY = 1_024
+
 TRADE_SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def fund_sketches(activity: DataFrame, companies: DataFrame) -> DataFrame:
     """Per industry and quarter: the number of trades and a sketch of the funds that made them."""
     groups = with_industry(valid_trades(activity), companies).groupBy("industry", "year", "quarter")
-    return groups.agg(n_trades(), F.hll_sketch_agg("fund_code", FUND_SKETCH_BITS).alias("funds"))
+    return _sketch(groups, n_trades(), F.hll_sketch_agg("fund_code", FUND_SKETCH_BITS).alias("funds"))
 
 
 def approx_active_funds(sketches: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def approx_trade_size_quantiles(activity: DataFrame, companies: DataFrame) -> Da
     """Typical and extreme trade sizes per industry, year and side. The count and the maximum are exact."""
     quantiles = F.percentile_approx("share_change", list(TRADE_SIZE_QUANTILES.values()), QUANTILE_ACCURACY)
     groups = with_industry(valid_trades(activity), companies).groupBy("industry", "year", "transaction_type")
-    sizes = groups.agg(n_trades(), F.max("share_change").alias("max_shares"), quantiles.alias("quantiles"))
+    sizes = _sketch(groups, n_trades(), F.max("share_change").alias("max_shares"), quantiles.alias("quantiles"))
     named = {name: F.col("quantiles")[index] for index, name in enumerate(TRADE_SIZE_QUANTILES)}
     return sizes.withColumns(named).drop("quantiles")
 
@@ -64,3 +70,10 @@ def approx_most_traded(activity: DataFrame, min_fraction: float = 0.005) -> Data
     years = valid_trades(activity).groupBy("year").agg(frequent.alias("top"), F.count("*").alias("year_trades"))
     listed = years.select("year", F.inline("top").alias("symbol", "approx_trades"), "year_trades")
     return listed.where(F.col("approx_trades") >= (min_fraction - error) * F.col("year_trades"))
+
+
+def _sketch(groups: GroupedData, *aggregates: Column) -> DataFrame:
+    sketches = groups.agg(*aggregates)
+    setting = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(SKETCHES_IN_MEMORY)}
+    with default_settings(sketches.sparkSession, setting):
+        return materialize(sketches)

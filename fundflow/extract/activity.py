@@ -1,116 +1,15 @@
-"""Trades from the saved pages of each fund's buys and sells.
-
-A page is a run of sections, one per quarter. In a section every trade has a link that names its symbol and
-two cells classed by the side: an action label and a share count. Symbols and counts pair up by position, so
-a section in which they do not add up cannot be trusted, and neither can the rest of its page.
-
-These pages are most of a crawl's bytes. They are machine-written, so Spark's string functions can read them
-in the scan itself: no page body is shuffled or handed to Python.
-"""
+"""Trades from the saved pages of each fund's buys and sells, and an account of what is skipped."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
-from fundflow.functions.markup import between, every_second, pieces_after
-from fundflow.functions.measures import SIDES
-from fundflow.functions.numbers import share_count
+from fundflow.extract.fetches import best_fetch, is_success
+from fundflow.extract.manifest import is_history_page, is_loadable_page, keep_requested
+from fundflow.extract.sections import parse_pages, read_sections
 from fundflow.schemas import REQUEST_KEY
 
-PAGES_PER_SIDE = 5
-
-# The trade site's address format, and the markers and offsets (from 1) of its page layout.
-REQUEST_PATH = "/m/m_activity.php?m=%s&typ=%s&L=%s&o=a"
-SECTION_START = 'colspan="5"><b>'
-QUARTER_OFFSET, YEAR_OFFSET = 2, 16
-SYMBOL_START, SYMBOL_END = "/m/hist/hist.php?f={}&s=", '" title="Holding/activity history'
-CELL_START, CELL_END = '<td class="{}">', "</td>"
-
-
-def requests(funds: DataFrame) -> DataFrame:
-    """The pages that a load needs: the first ``PAGES_PER_SIDE`` of each side, for every distinct fund id."""
-    codes = funds.select(F.col("id").alias("fund_code")).dropna().distinct()
-    sides = codes.withColumn("side", F.explode(F.lit(list(SIDES))))
-    return sides.withColumn("page", F.explode(F.lit(list(range(PAGES_PER_SIDE)))))
-
-
-def request_url(host: str) -> Column:
-    """The address of a request. The site takes fund codes as they are, without URL-encoding."""
-    path = F.format_string(REQUEST_PATH, "fund_code", F.substring("side", 1, 1), "page")
-    return F.concat(F.lit(host), path)
-
-
-def is_history_page() -> Column:
-    """Whether a fetch is of some fund's buys or sells, on whatever page."""
-    return F.col("fund_code").isNotNull() & F.col("side").isin(*SIDES)
-
-
-def is_loadable_page() -> Column:
-    """Whether a load would ask for this page, provided that its fund is in the directory."""
-    return is_history_page() & F.col("page").between(0, PAGES_PER_SIDE - 1)
-
-
-def keep_requested(pages: DataFrame, funds: DataFrame) -> DataFrame:
-    """Those of ``pages``, which hold one row per request, that a load for ``funds`` asks for."""
-    # Choosing a fetch leaves the pages partitioned and sorted by request, so a merge join moves none again.
-    return pages.join(requests(funds).hint("merge"), list(REQUEST_KEY))
-
-
-def parse_pages(activity_pages: DataFrame, with_cells: bool = False) -> DataFrame:
-    """Replace the ``html`` of each fetch, in a batch or a stream, by what can be trusted on it.
-
-    ``sections`` holds the sections before the first bad one, ``n_sections`` counts all of them, and
-    ``fault`` says what is wrong with the fetch or with its first bad section. ``with_cells`` keeps the text
-    of each section's cells as well.
-    """
-    salvaged = {
-        "sections": F.slice("sections", 1, "n_good"),
-        "n_sections": F.size("sections"),
-        "fault": F.coalesce("fault", F.get("faults", "n_good")),
-    }
-    return _read_pages(activity_pages, with_cells).withColumns(salvaged).drop("faults", "n_good")
-
-
-def _read_pages(activity_pages: DataFrame, with_cells: bool) -> DataFrame:
-    """Each fetch with all its ``sections``, their ``faults``, and ``n_good``: how many precede the first."""
-    texts = pieces_after(F.coalesce("html", F.lit("")), SECTION_START)
-    is_bad = F.transform("faults", F.isnotnull)
-    return (
-        mark_fetches(activity_pages)
-        .withColumn("sections", F.transform(texts, lambda text: _read_section(text, with_cells)))
-        .withColumn("faults", F.transform("sections", _section_fault))
-        .withColumn("n_good", F.array_position(F.array_append(is_bad, True), True) - 1)
-        .drop("url", "status", "html")
-    )
-
-
-def _marker(template: str, column: str) -> Column:
-    before, after = template.split("{}")
-    return F.concat(F.lit(before), F.col(column), F.lit(after))
-
-
-def _read_section(text: Column, with_cells: bool) -> Column:
-    """A section's period and its trades as parallel arrays. A value that cannot be read is null."""
-    quarter, year = F.substring(text, QUARTER_OFFSET, 1), F.substring(text, YEAR_OFFSET, 4)
-    cells = between(text, _marker(CELL_START, "side"), CELL_END)
-    return F.struct(
-        F.when(quarter.isin("1", "2", "3", "4"), quarter.try_cast("int")).alias("quarter"),
-        F.when(year.rlike("[0-9]{4}"), year.try_cast("int")).alias("year"),
-        between(text, _marker(SYMBOL_START, "fund_code"), SYMBOL_END).alias("symbols"),
-        F.transform(every_second(cells), share_count).alias("shares"),
-        *([cells.alias("cells")] if with_cells else []),
-    )
-
-
-def _section_fault(section: Column) -> Column:
-    return (
-        F.when(F.size(section["symbols"]) != F.size(section["shares"]), "length_mismatch")
-        .when(F.exists(section["shares"], F.isnull), "bad_number")
-        .when(section["quarter"].isNull() | section["year"].isNull(), "bad_period")
-    )
-
 
 def latest_pages(activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False) -> DataFrame:
     """The best fetch, parsed, of every page that a load for ``funds`` asks for and the crawl has tried."""
@@ -178,7 +77,7 @@ def rejects(pages: DataFrame) -> DataFrame:
 
 def section_rows(activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False) -> DataFrame:
     """Every ``section`` of the pages that a load reads, good or bad, with its own ``fault`` and ``is_loaded``."""
-    read = _read_pages(activity_pages.where(is_loadable_page()), with_cells)
+    read = read_sections(activity_pages.where(is_loadable_page()), with_cells)
     pages = keep_requested(best_fetch(read, REQUEST_KEY), funds)
     index = F.col("index")
     return pages.select("*", F.posexplode("sections").alias("index", "section")).select(

@@ -66,18 +66,14 @@ def _propose(contents: DataFrame, items: DataFrame, min_owners: int) -> DataFram
 
 def _ask_owners_set_aside(proposed: DataFrame, contents: DataFrame, items: DataFrame) -> DataFrame:
     """Count each proposed pair among the owners that were set aside for either of its items."""
-    questions = proposed.select(*_PAIR)
+    pairs = proposed.select(*_PAIR)
     for item in _PAIR:
-        questions = lookup(questions, items.toDF(item, f"aside_{item}"), [item], "inner")
-    owners = F.explode(F.array_union("aside_item_a", "aside_item_b")).alias("owner")
-    with_first = lookup(
-        questions.select(*_PAIR, owners),
-        contents.withColumnRenamed("item", "item_a"),
-        ["owner", "item_a"],
-        "inner",
-    )
-    with_both = with_first.join(contents.withColumnRenamed("item", "item_b"), [*_BASKET, "item_b"])
-    return _count(with_both.groupBy(*_PAIR))
+        pairs = lookup(pairs, items.toDF(item, f"aside_{item}"), [item], "inner")
+    questions = pairs.select(*_PAIR, F.explode(F.array_union("aside_item_a", "aside_item_b")).alias("owner"))
+    set_aside = lookup(contents, items.select(F.explode("aside").alias("owner")).distinct(), ["owner"], "left_semi")
+    has_first, has_second = (set_aside.withColumnRenamed("item", item) for item in _PAIR)
+    with_first = lookup(questions, has_first, ["owner", "item_a"], "inner", costly=True)
+    return _count(with_first.join(has_second, [*_BASKET, "item_b"]).groupBy(*_PAIR))
 
 
 def _count(pairs: GroupedData) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity, constituents, directory
+from fundflow.extract import activity, constituents, directory, manifest
 from fundflow.extract.fetches import best_fetch, page_inventory
 from fundflow.operators.merges import stack
 from fundflow.operators.ranking import number_rows
@@ -18,7 +18,7 @@ DEFAULT_HOST = "https://filings.example"
 
 def request_manifest(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """The ten page addresses that a crawl must fetch for every stored fund."""
-    return activity.requests(Inputs(spark, data_dir).funds).withColumn("url", activity.request_url(host))
+    return manifest.requests(Inputs(spark, data_dir).funds).withColumn("url", manifest.request_url(host))
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:

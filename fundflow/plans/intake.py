@@ -43,10 +43,15 @@ def write_rejects(warehouse: Warehouse, table: Table, rejects: DataFrame) -> Dat
     return warehouse.replace(f"{table.name}_rejects", rejects)
 
 
-def checked(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Record in ``TABLE_violations`` where ``rows`` break the table's constraints, and return them all."""
+def write_violations(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Record in ``TABLE_violations`` where ``rows`` break the table's constraints, and warn if they do."""
     name = f"{table.name}_violations"
     n_values = warehouse.replace(name, violations(rows, table)).count()
     if n_values:
         log.warning("%d values break the constraints of %s; see the table %s.", n_values, table.name, name)
-    return rows
+
+
+def check_and_replace(warehouse: Warehouse, table: Table, rows: DataFrame, token: str | None = None) -> DataFrame:
+    """Report any violations, then make ``rows`` the table all the same. Returns them as read back."""
+    write_violations(warehouse, table, rows)
+    return warehouse.replace(table.name, rows, token)

@@ -12,11 +12,19 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity
+from fundflow.extract import activity, manifest
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
+from fundflow.extract.sections import parse_pages
 from fundflow.functions.measures import total_shares
 from fundflow.operators.merges import stack
-from fundflow.plans.intake import checked, extract_companies, extract_funds, extract_trades, write_rejects
+from fundflow.plans.intake import (
+    check_and_replace,
+    extract_companies,
+    extract_funds,
+    extract_trades,
+    write_rejects,
+    write_violations,
+)
 from fundflow.schemas import (
     ACTIVITY,
     ACTIVITY_PAGES,
@@ -57,13 +65,13 @@ def load_funds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the companies table by one row for each symbol on the saved index lists."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return warehouse.replace(COMPANIES.name, checked(warehouse, COMPANIES, extract_companies(inputs, warehouse)))
+    return check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse))
 
 
 def load_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the activity table by the trades on the saved pages of every stored fund."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return warehouse.replace(ACTIVITY.name, checked(warehouse, ACTIVITY, extract_trades(inputs, warehouse)))
+    return check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse))
 
 
 def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -75,7 +83,9 @@ def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_di
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     inputs.working_copy(COMPANIES, warehouse)
     warehouse.create(*CORE_TABLES)
-    warehouse.append(COMPANIES.name, checked(warehouse, COMPANIES, extract_companies(inputs, warehouse)))
+    fresh = extract_companies(inputs, warehouse)
+    write_violations(warehouse, COMPANIES, fresh)
+    warehouse.append(COMPANIES.name, fresh)
     return warehouse.read(COMPANIES.name)
 
 
@@ -91,12 +101,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     token = inputs.fingerprint(MANAGER_PAGES)
     if not warehouse.holds(FUNDS.name, token):
         _refresh_funds(inputs, warehouse, token)
-    for table, extract, token in (
-        (COMPANIES, extract_companies, inputs.fingerprint(INDEX_PAGES, TABLE_SOURCES)),
-        (ACTIVITY, extract_trades, f"{inputs.fingerprint(ACTIVITY_PAGES)}_{warehouse.revision(FUNDS.name)}"),
-    ):
-        if not warehouse.holds(table.name, token):
-            warehouse.replace(table.name, checked(warehouse, table, extract(inputs, warehouse)), token)
+    token = inputs.fingerprint(INDEX_PAGES, TABLE_SOURCES)
+    if not warehouse.holds(COMPANIES.name, token):
+        check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse), token)
+    token = f"{inputs.fingerprint(ACTIVITY_PAGES)}_{warehouse.revision(FUNDS.name)}"
+    if not warehouse.holds(ACTIVITY.name, token):
+        check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse), token)
 
     warehouse.register_views(*(table.name for table in CORE_TABLES))
     return _census(warehouse)
@@ -115,13 +125,13 @@ def load_activity_from_files(
         good = mark_fetches(inputs.activity_pages.where(is_success()).dropna(subset="fund_code"))
         page_files.save_pages(best_fetch(good, REQUEST_KEY), folder)
 
-    wanted = activity.keep_requested(page_files.read_listing(spark, folder), inputs.stored(FUNDS, warehouse))
+    wanted = manifest.keep_requested(page_files.read_listing(spark, folder), inputs.stored(FUNDS, warehouse))
     documents = page_files.read_pages(wanted, folder).withColumns(
         {"status": F.lit(HTTPStatus.OK.value), "n_chars": F.length("html").cast("bigint")}
     )
-    pages = materialize(activity.parse_pages(documents))
+    pages = materialize(parse_pages(documents))
     write_rejects(warehouse, ACTIVITY, activity.rejects(pages))
-    warehouse.replace(ACTIVITY.name, checked(warehouse, ACTIVITY, activity.trades(pages)))
+    check_and_replace(warehouse, ACTIVITY, activity.trades(pages))
     return pages.select(*PAGE_LISTING.columns, "n_chars", *activity.page_totals())
 
 
@@ -130,7 +140,7 @@ def _refresh_funds(inputs: Inputs, warehouse: Warehouse, token: str | None = Non
     if fresh.isEmpty():
         log.warning("The manager pages list no fund; keeping the stored directory.")
     else:
-        warehouse.replace(FUNDS.name, checked(warehouse, FUNDS, fresh), token)
+        check_and_replace(warehouse, FUNDS, fresh, token)
 
 
 def _census(warehouse: Warehouse) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity
+from fundflow.extract import activity, manifest
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
-from fundflow.plans.intake import checked, write_rejects
+from fundflow.extract.sections import parse_pages
+from fundflow.plans.intake import check_and_replace, write_rejects
 from fundflow.schemas import ACTIVITY, FUNDS, LOADED_PAGES, REQUEST_KEY
 from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
@@ -35,8 +36,8 @@ def load_activity_in_steps(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.create(LOADED_PAGES)
-    good = inputs.activity_pages.where(is_success() & activity.is_loadable_page())
-    chosen = activity.keep_requested(best_fetch(mark_fetches(good), REQUEST_KEY), inputs.stored(FUNDS, warehouse))
+    good = inputs.activity_pages.where(is_success() & manifest.is_loadable_page())
+    chosen = manifest.keep_requested(best_fetch(mark_fetches(good), REQUEST_KEY), inputs.stored(FUNDS, warehouse))
     chosen = materialize(chosen.select(*_FETCH_KEY))
 
     record = warehouse.read(LOADED_PAGES.name)
@@ -45,7 +46,7 @@ def load_activity_in_steps(
     ranges = _id_ranges(pending, steps)
     for low, high in ranges[:stop_after]:
         in_range = F.col("fetch_id").between(low, high)
-        pages = best_fetch(activity.parse_pages(good.where(in_range)), REQUEST_KEY)
+        pages = best_fetch(parse_pages(good.where(in_range)), REQUEST_KEY)
         finished = pages.join(pending.where(in_range), _FETCH_KEY).withColumn("attempt", F.lit(attempt))
         warehouse.upsert(LOADED_PAGES, finished)
 
@@ -80,4 +81,4 @@ def _publish(warehouse: Warehouse, loaded: DataFrame, chosen: DataFrame) -> None
     if not warehouse.holds(ACTIVITY.name, token):
         pages = materialize(loaded)
         write_rejects(warehouse, ACTIVITY, activity.rejects(pages))
-        warehouse.replace(ACTIVITY.name, checked(warehouse, ACTIVITY, activity.trades(pages)), token)
+        check_and_replace(warehouse, ACTIVITY, activity.trades(pages), token)

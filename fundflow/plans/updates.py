@@ -14,7 +14,7 @@ from fundflow.functions.measures import total_shares
 from fundflow.functions.periods import QUARTERS_PER_YEAR, is_dated, period
 from fundflow.operators.joins import lookup
 from fundflow.operators.merges import replace_groups, replace_groups_with_origin, stack, upsert_rows
-from fundflow.plans.intake import checked, extract_companies, extract_trades
+from fundflow.plans.intake import check_and_replace, extract_companies, extract_trades
 from fundflow.quality.stored import company_versions
 from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, TRADE_KEY
 from fundflow.scratch import materialize
@@ -61,7 +61,7 @@ def upsert_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = one_row_per_symbol(inputs.working_copy(COMPANIES, warehouse))
     outcomes = materialize(upsert_rows(stored, extract_companies(inputs, warehouse), ["symbol"]))
-    warehouse.replace(COMPANIES.name, checked(warehouse, COMPANIES, outcomes))
+    check_and_replace(warehouse, COMPANIES, outcomes)
     return outcomes
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity
+from fundflow.extract import activity, manifest
 from fundflow.extract.fetches import best_fetch, mark_fetches
 from fundflow.functions.measures import sum_or_zero
 from fundflow.schemas import FETCH_ORDER, REQUEST_KEY
@@ -15,7 +15,7 @@ _HISTORY = ["fund_code", "side"]
 
 def refetch_list(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
     """The requests without a usable page, why (``never_fetched``, ``http_status``, ``no_body``) and the last try."""
-    marked = mark_fetches(activity_pages.where(activity.is_loadable_page()))
+    marked = mark_fetches(activity_pages.where(manifest.is_loadable_page()))
     fetches, order = marked.drop("url", "html").distinct(), F.struct(*FETCH_ORDER)
     tried = fetches.groupBy(*REQUEST_KEY).agg(
         F.max_by("fault", F.struct("succeeded", order)).alias("reason"),
@@ -23,7 +23,7 @@ def refetch_list(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
         F.max_by("status", order).alias("last_status"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    needed = activity.requests(funds).join(tried, list(REQUEST_KEY), "left").fillna({"n_fetches": 0})
+    needed = manifest.requests(funds).join(tried, list(REQUEST_KEY), "left").fillna({"n_fetches": 0})
     reason = F.when(F.col("n_fetches") == 0, "never_fetched").otherwise(F.col("reason"))
     return needed.withColumn("reason", reason).dropna(subset="reason")
 
@@ -38,14 +38,14 @@ def _pages_with_trades(activity_pages: DataFrame) -> DataFrame:
 def page_cap_losses(activity_pages: DataFrame) -> DataFrame:
     """The histories with trades on or beyond the last page that a load reads, and what lies beyond it."""
     pages = _pages_with_trades(activity_pages.where(F.col("page") >= 0))
-    beyond = F.col("page") >= activity.PAGES_PER_SIDE
+    beyond = F.col("page") >= manifest.PAGES_PER_SIDE
     histories = pages.groupBy(*_HISTORY).agg(
         sum_or_zero(F.when(~beyond, F.col("n_trades"))).alias("n_within"),
         sum_or_zero(F.when(beyond, F.col("n_trades"))).alias("n_beyond"),
         sum_or_zero(F.when(beyond, F.col("total_shares"))).alias("shares_beyond"),
         F.max("page").alias("last_page"),
     )
-    return histories.where(F.col("last_page") >= activity.PAGES_PER_SIDE - 1)
+    return histories.where(F.col("last_page") >= manifest.PAGES_PER_SIDE - 1)
 
 
 def repeated_pages(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def torn_histories(activity_pages: DataFrame, funds: DataFrame, max_hours: int =
 
     A trade reported in between pushes others onto the next page, so the load may miss or double those.
     """
-    loaded = activity.keep_requested(_pages_with_trades(activity_pages.where(activity.is_loadable_page())), funds)
+    loaded = manifest.keep_requested(_pages_with_trades(activity_pages.where(manifest.is_loadable_page())), funds)
     histories = loaded.groupBy(*_HISTORY).agg(
         F.count("*").alias("n_pages"),
         F.sum("n_trades").alias("n_trades"),
@@ -76,7 +76,7 @@ def torn_histories(activity_pages: DataFrame, funds: DataFrame, max_hours: int =
 
 def unlisted_funds(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
     """Funds whose saved pages hold trades that no load takes, because the directory lacks their code."""
-    pages = _pages_with_trades(activity_pages.where(activity.is_loadable_page()))
+    pages = _pages_with_trades(activity_pages.where(manifest.is_loadable_page()))
     crawled = pages.groupBy("fund_code").agg(
         F.count("*").alias("n_pages"),
         F.sum("n_trades").alias("n_trades"),

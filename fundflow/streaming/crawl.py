@@ -8,8 +8,8 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.extract.activity import PAGES_PER_SIDE, is_loadable_page
 from fundflow.extract.fetches import is_success
+from fundflow.extract.manifest import PAGES_PER_SIDE, is_loadable_page
 from fundflow.functions.measures import SIDES, sum_or_zero
 from fundflow.operators.merges import stack
 from fundflow.schemas import FETCH_ORDER, FETCH_RECOVERIES

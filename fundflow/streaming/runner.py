@@ -40,7 +40,7 @@ class StreamRunner:
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None):
         self.warehouse = warehouse
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self.interval = interval
         self._queries: list[StreamingQuery] = []
 
     def read(self, inputs: Inputs, table: Table) -> DataFrame:
@@ -49,13 +49,9 @@ class StreamRunner:
         A folder is watched for new files. Any other table is replayed once: Spark cannot split one file
         over batches, so it is first copied into the warehouse as several.
         """
-        spark = self.warehouse.spark
-        folder = inputs.landing_folder(table) or self._replay_folder(inputs.read(table), table)
-        n_files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-        per_batch = min(n_files // MIN_BATCHES, MAX_FILES_PER_BATCH) or 1
-        if "processingTime" in self._trigger:
-            per_batch = MAX_FILES_PER_BATCH
-        return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        folder = inputs.landing_folder(table) or self._replay_folder(inputs, table)
+        reader = self.warehouse.spark.readStream.schema(table.ddl)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch(folder, table)).parquet(folder)
 
     def start(self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], object]) -> None:
         """Start or resume the stream ``name``, handing each batch of ``rows`` and its number to ``store``.
@@ -67,7 +63,8 @@ class StreamRunner:
         if is_local(spark):
             # State partitions are never merged, and every one of them is committed in every batch.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        writer = rows.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(store)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
         with default_settings(spark, settings):
             self._queries.append(writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}"))
 
@@ -92,11 +89,20 @@ class StreamRunner:
         while self._queries:
             self._queries.pop().stop()
 
-    def _replay_folder(self, rows: DataFrame, table: Table) -> str:
-        spark, name = self.warehouse.spark, f"replayed_{table.name}"
+    def _files_per_batch(self, folder: str, table: Table) -> int:
+        if self.interval:
+            return MAX_FILES_PER_BATCH
+        n_files = len(self.warehouse.spark.read.schema(table.ddl).parquet(folder).inputFiles())
+        return max(1, min(n_files // MIN_BATCHES, MAX_FILES_PER_BATCH))
+
+    def _replay_folder(self, inputs: Inputs, table: Table) -> str:
+        name, token = f"replayed_{table.name}", inputs.fingerprint(table)
         if not self.warehouse.exists(name):
+            rows = inputs.read(table)
             n_files = MIN_BATCHES * useful_tasks(rows, MIN_BATCHES * _SMALLEST_REPLAY_FILE)
-            per_file = math.ceil(rows.count() / n_files)
-            with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
-                self.warehouse.replace(name, rows)
+            file_size = {"spark.sql.files.maxRecordsPerFile": str(math.ceil(rows.count() / n_files))}
+            with default_settings(self.warehouse.spark, file_size):
+                self.warehouse.replace(name, rows, token)
+        elif not self.warehouse.holds(name, token):
+            raise ValueError(f"{table.name} has changed since it was replayed; let new rows land in a folder instead")
         return self.warehouse.folders(name)[0]

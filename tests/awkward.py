@@ -59,6 +59,7 @@ def _activity(dice: random.Random) -> list[tuple]:
             rows.append(trade(f"after {fund}", symbol, shares, side, year + quarter // 4, quarter % 4 + 1))
     rows += [trade(f"twin{n}", symbol, 5) for n in range(9) for symbol in ("ZQ", "B")]
     rows += [trade(f"chain{n}", f"S{n + step}") for n in range(12) for step in range(3)]
+    rows += [trade(f"core{n}", symbol) for n in range(8) for symbol in dice.sample(SYMBOLS[4:14], 4 + n // 2)]
     for row in dice.sample(rows, 120):
         column, value = dice.choice([(0, None), (1, None), (3, None), (3, 0), (3, 5), (4, None), (5, None)])
         rows.append((*row[:column], value, *row[column + 1 :]))

@@ -7,12 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from fundflow.definitions import definition
 from fundflow.extract.constituents import MissingColumnsError
 from fundflow.plans import exports, loads, resumable, updates
 from fundflow.sources.database import Database
 from fundflow.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_inputs
 from tests.support import (
     activity_fetch,
+    assert_matches_definition,
     directory_page,
     heading,
     html_table,
@@ -20,6 +23,7 @@ from tests.support import (
     index_fetch,
     manager_fetch,
     rows_of,
+    run_sql,
     trade,
     trade_row,
     write_inputs,
@@ -165,6 +169,15 @@ def test_a_stepwise_load_takes_only_the_new_fetches_of_a_later_crawl(run, wareho
     assert rows_of(warehouse.read("activity")) == FRESH_TRADES[2:]
 
 
+def test_two_sittings_store_the_trades_of_one_load(spark, warehouse, tmp_path):
+    data_dir = write_awkward_inputs(tmp_path / "input")
+    report = resumable.resume_activity_load(spark, data_dir, warehouse.root)
+    assert_matches_definition(warehouse.read("activity"), "load_activity", data_dir)
+    pages = run_sql(definition("load_activity_from_files"), data_dir).select(report.drop("attempt").columns)
+    assert rows_of(report.drop("attempt")) == rows_of(pages)
+    assert rows_of(report.select("attempt").distinct()) == [(1,), (2,)]
+
+
 def test_a_merge_can_be_stopped_and_repeated(run, warehouse):
     with stopped_before_writing("activity", after=1):
         run(updates.merge_activity)

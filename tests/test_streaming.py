@@ -26,6 +26,7 @@ from tests.support import (
     rows_of,
     trade,
     trade_row,
+    write_inputs,
 )
 
 # Each job, and a table that it writes in every batch.
@@ -81,6 +82,14 @@ def test_a_stream_resumes_after_a_crash(spark, warehouse, tmp_path, monkeypatch,
     assert_matches_definition(job(spark, data_dir, warehouse.root), name, data_dir)
 
 
+def test_a_replayed_file_that_has_changed_is_refused_rather_than_ignored(spark, warehouse, tmp_path):
+    runner = StreamRunner(warehouse)
+    runner.read(Inputs(spark, write_inputs(tmp_path, activity=[trade("AL", "A")])), ACTIVITY)
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+    with pytest.raises(ValueError, match="has changed"):
+        runner.read(Inputs(spark, write_inputs(tmp_path, activity=[trade("BI", "B")] * 2)), ACTIVITY)
+
+
 def test_a_newer_page_replaces_its_trades_and_a_late_older_one_does_not(spark, warehouse, land):
     def symbols_after(*fetches):
         streams.stream_activity_load(spark, land(ACTIVITY_PAGES, *fetches), warehouse.root)
