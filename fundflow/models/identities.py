@@ -7,8 +7,8 @@ Entries with the same code are one manager. Beyond that, entries are linked by:
 ``manager_name``  the same manager's name, as long as no two unrelated codes claim it;
 ``trades``        the same manager's name under unrelated codes that trade largely the same stocks.
 
-A name alone thus never merges two unrelated codes, which may be namesakes. Entries that share a clue are
-each linked to the first of them rather than to each other, and links are followed transitively.
+A name alone thus never merges two unrelated codes, which may be namesakes. Entries that share a clue are each
+linked to the first of them rather than to each other, and links are followed transitively.
 """
 
 from __future__ import annotations
@@ -26,31 +26,39 @@ from fundflow.operators.overlap import collapse_equal_sets, similar_sets
 from fundflow.operators.ranking import first_per_key
 from fundflow.scratch import materialize
 
+# No manager goes by more names or codes than this. A code or label that does is a filler such as "closed fund",
+# and following it would merge everyone who ever had it.
+MOST_ALIASES = 20
 MIN_TRADE_SIMILARITY = 0.5
 
 
 def resolve_identities(entries: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per distinct ``(id, fund)`` of ``entries``, which also carry ``fetched_at``, null if unknown.
 
-    ``canonical_id`` is the manager's most traded code and ``canonical_fund`` that code's latest label.
-    ``manager_id`` is ``code:`` and that code or, for a manager without any, ``label:`` and a label. ``evidence``
-    names the rules that link the entry's code (or, without one, its label) to another. ``n_trades`` counts the
-    trades under the entry's own code, and ``manager_trades`` those under all the manager's ``n_codes``.
+    ``manager_id``      ``code:`` and the canonical code or, for a manager without one, ``label:`` and a label
+    ``canonical_id``    the manager's most traded code
+    ``canonical_fund``  that code's latest label
+    ``evidence``        the rules that link the entry's code (or, without one, its label) to another
+    ``n_codes``         how many codes the manager has
+    ``n_trades``        the trades under the entry's own code
+    ``manager_trades``  the trades under all the manager's codes
+    ``is_filler_id``    whether ``id`` is listed under so many names that the entry was matched without it
     """
     described = materialize(_describe(entries))
     nodes = materialize(_grouped_nodes(described, activity))
-    resolved = lookup(described, nodes.drop("id"), ["node"], "inner")
+    resolved = lookup(described, nodes.drop("code"), ["node"], "inner")
     names = ["id", "fund", "manager_id", "canonical_id", "canonical_fund"]
     with_manager = lookup(resolved, _managers(resolved, nodes), ["component"], "inner")
-    return with_manager.select(*names, "evidence", "n_codes", "n_trades", "manager_trades")
+    return with_manager.select(*names, "evidence", "n_codes", "n_trades", "manager_trades", "is_filler_id")
 
 
 def manager_quarterly_activity(identities: DataFrame, activity: DataFrame) -> DataFrame:
     """Buying and selling per manager and real quarter, over all the manager's codes in ``identities``.
 
-    A code that no directory has ever listed is a manager of its own, without a name.
+    A code that belongs to no listed manager is a manager of its own, without a name.
     """
-    codes = identities.select(F.col("id").alias("fund_code"), "manager_id", "canonical_fund").distinct()
+    owned = identities.where(~F.col("is_filler_id"))
+    codes = owned.select(F.col("id").alias("fund_code"), "manager_id", "canonical_fund").distinct()
     quarters = lookup(fund_summary(activity), codes, ["fund_code"], costly=True)
     manager = F.coalesce("manager_id", _code_node("fund_code")).alias("manager_id")
     sums = [F.sum(name).alias(name) for name in ("buy_shares", "sell_shares", "n_trades")]
@@ -62,17 +70,21 @@ def _code_node(code: str) -> Column:
 
 
 def _describe(entries: DataFrame) -> DataFrame:
-    """Distinct entries with their clues and their ``node``: the code or, without one, the label."""
-    distinct = entries.groupBy("id", "fund").agg(F.max("fetched_at").alias("last_seen"))
-    described = distinct.withColumns(
-        {
-            "node": F.coalesce(_code_node("id"), F.concat(F.lit("label:"), "fund")),
-            "label": plain_label(F.col("fund")),
-            "names": label_names(F.col("fund")),
-            "stem": code_stem(F.col("id")),
-        }
+    """Distinct entries with their clues and their ``node``: their ``code`` or, without one, their label."""
+    named = materialize(
+        entries.groupBy("id", "fund")
+        .agg(F.max("fetched_at").alias("last_seen"))
+        .withColumns({"label": plain_label(F.col("fund")), "names": label_names(F.col("fund"))})
+        .withColumn("manager_name", F.get("names", 0))
+    )
+    is_filler = (F.count_distinct("manager_name") > MOST_ALIASES).alias("is_filler_id")
+    return (
+        lookup(named, named.groupBy("id").agg(is_filler).where("is_filler_id"), ["id"])
+        .fillna({"is_filler_id": False})
+        .withColumn("code", F.when(~F.col("is_filler_id"), F.col("id")))
+        .withColumn("stem", code_stem(F.col("code")))
+        .withColumn("node", F.coalesce(_code_node("code"), F.concat_ws("", F.lit("label:"), "fund")))
     )
-    return described.dropna(subset="node").withColumn("manager_name", F.get("names", 0))
 
 
 def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
@@ -82,7 +94,7 @@ def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
     traded = trade_counts(activity).select(_code_node("fund_code").alias("node"), "n_trades")
     unlinked = {"component": F.col("node"), "evidence": F.array(), "n_trades": F.lit(0)}
     return (
-        described.select("node", "id")
+        described.select("node", "code")
         .distinct()
         .join(connected_components(links.drop("rule")), "node", "left")
         .join(both_ways(links, "node", "other").groupBy("node").agg(rules), "node", "left")
@@ -94,8 +106,9 @@ def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
 def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
     """Pairs of different nodes, ``node`` and ``other``, with the ``rule`` that links them."""
     named = described.dropna(subset="manager_name")
-    claims = named.groupBy("manager_name").agg((F.min("stem") != F.max("stem")).alias("is_contested"))
-    contested = materialize(claims.where("is_contested").select("manager_name"))
+    claims = named.groupBy("manager_name").agg(F.count_distinct("stem").alias("n_stems"))
+    contested = materialize(claims.where(F.col("n_stems") > 1))
+    plausible = contested.where(F.col("n_stems") <= MOST_ALIASES)
 
     coded_names = named.dropna(subset="stem").withColumn("name", F.explode("names"))
     uncontested = lookup(named, contested, ["manager_name"], "left_anti")
@@ -104,23 +117,23 @@ def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
         _link_to_first(coded_names, ["name", "stem"], "similar_code"),
         _link_to_first(uncontested, ["manager_name"], "manager_name"),
     ]
-    if not contested.isEmpty():
-        links.append(_link_by_trades(lookup(named, contested, ["manager_name"], "left_semi"), activity))
+    if not plausible.isEmpty():
+        links.append(_link_by_trades(lookup(named, plausible, ["manager_name"], "left_semi"), activity))
     return stack(*links).where(F.col("node") != F.col("other")).distinct()
 
 
 def _link_to_first(entries: DataFrame, clue: list[str], rule: str) -> DataFrame:
-    first = entries.groupBy(*clue).agg(F.min("node").alias("other"))
-    return lookup(entries, first, clue, "inner").select("node", "other", F.lit(rule).alias("rule"))
+    sharers = entries.groupBy(*clue).agg(F.min("node").alias("other"), F.count_distinct("node").alias("n_nodes"))
+    telling = sharers.where(F.col("n_nodes").between(2, MOST_ALIASES))
+    return lookup(entries, telling, clue, "inner").select("node", "other", F.lit(rule).alias("rule"))
 
 
 def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
-    """The name is part of every token, so only the codes that share it are compared."""
-    codes = namesakes.select(F.col("id").alias("fund_code"), "node", "manager_name").distinct()
-    traded = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "left_semi")
-    named = lookup(traded.distinct(), codes, ["fund_code"], "inner", costly=True)
-    members = materialize(named.select(F.col("node").alias("owner"), "manager_name", "symbol"))
-    owners, distinct_sets = collapse_equal_sets(members)
+    """A code's latest contested name is made part of its tokens, so only codes that share it are compared."""
+    latest = first_per_key(namesakes, ["code"], [F.desc("last_seen"), "manager_name"])
+    codes = latest.select("code", "node", "manager_name").toDF("fund_code", "owner", "manager_name")
+    traded = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "inner")
+    owners, distinct_sets = collapse_equal_sets(materialize(traded.drop("fund_code").distinct()))
     alike = similar_sets(distinct_sets, MIN_TRADE_SIMILARITY).select("owner", "other")
     links = alike.union(owners.select("owner", "representative")).toDF("node", "other")
     return links.withColumn("rule", F.lit("trades"))
@@ -128,7 +141,7 @@ def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
 
 def _managers(resolved: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each component's canonical entry and totals."""
-    preference = [F.desc("n_trades"), F.asc_nulls_last("id"), F.desc("last_seen"), F.asc_nulls_last("fund")]
-    canonical = first_per_key(resolved, ["component"], preference).select("component", "node", "id", "fund")
-    totals = nodes.groupBy("component").agg(F.count("id").alias("n_codes"), F.sum("n_trades").alias("manager_trades"))
+    preference = [F.desc("n_trades"), F.asc_nulls_last("code"), F.desc("last_seen"), F.asc_nulls_last("fund")]
+    canonical = first_per_key(resolved, ["component"], preference).select("component", "node", "code", "fund")
+    totals = nodes.groupBy("component").agg(F.count("code").alias("n_codes"), F.sum("n_trades").alias("manager_trades"))
     return canonical.toDF("component", "manager_id", "canonical_id", "canonical_fund").join(totals, "component")

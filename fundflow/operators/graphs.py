@@ -1,4 +1,8 @@
-"""Iterative graph algorithms. Their progress is written to shared storage, so no plan grows without end."""
+"""Iterative graph algorithms.
+
+Edges are read several times, so they should come from a stored table. Progress is written to shared storage,
+which keeps plans short and spares a lost executor's work from being redone from the start.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node merges into whichever of itself and its neighbours has the lowest hash, until no edge is
     left. The graph shrinks geometrically, so even a long chain needs only a logarithmic number of steps.
     """
-    edges = materialize(edges.toDF("node", "other").where(F.col("node") != F.col("other")))
+    edges = edges.toDF("node", "other").where(F.col("node") != F.col("other"))
     steps = []
     while not edges.isEmpty():
         draws = [F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("id")) for end in edges.columns]
@@ -44,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for earlier in reversed(steps):
-        labels = materialize(_relabel(earlier, "label", labels))
+        labels = _relabel(earlier, "label", labels)
+    labels = materialize(labels)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, smallest, ["label"], "inner").select("node", "component")
 

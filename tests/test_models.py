@@ -211,11 +211,20 @@ def test_identities_follow_the_evidence_and_keep_namesakes_apart(spark, tmp_path
     assert len(found) == sum(map(len, managers))
     assert set(map(frozenset, groups)) == set(map(frozenset, managers))
     by_code = {row.id: row for row in found}
-    assert by_code["CY3"][3:] == ("Q7", "Cy Bay - Nut Advisers", ["trades"], 2, 3, 7)
-    assert by_code[None][3:] == ("EO1", "Eva Oak - Yew Partners", ["manager_name"], 1, 0, 1)
+    assert by_code["CY3"][3:] == ("Q7", "Cy Bay - Nut Advisers", ["trades"], 2, 3, 7, False)
+    assert by_code[None][3:] == ("EO1", "Eva Oak - Yew Partners", ["manager_name"], 1, 0, 1, False)
     assert by_code["BA2"].evidence == ["label", "similar_code"]
 
 
+def test_a_filler_code_or_label_merges_nobody(spark, warehouse, tmp_path):
+    funds = [row for n in range(30) for row in [(f"M{n}", f"Oak{n}"), ("TBD", f"Oak{n}"), (f"M{n}", "Closed")]]
+    data_dir = write_inputs(tmp_path, funds=[*funds, (None, None)], activity=[trade(code, "A") for code, _ in funds])
+    history = learning.manager_quarterly_activity(spark, data_dir, warehouse.root)
+    assert sorted(n for (n,) in rows_of(history.select("n_trades"))) == [2] * 30 + [30]
+    fillers = warehouse.read("fund_identities").where("is_filler_id").select("fund", "canonical_id")
+    assert rows_of(fillers) == sorted((f"Oak{n}", f"M{n}") for n in range(30))
+
+
 def test_a_managers_history_is_joined_across_its_codes(spark, tmp_path):
     activity = [trade("AL1", "A", 5), trade("AL1b", "B", 2, "sell"), trade("UNLISTED", "A", 1), trade(None, "A")]
     funds = [("AL1", "Alder Trust"), ("AL1", "Alder Trust II"), ("AL1b", "Alder Partners")]
