@@ -160,7 +160,7 @@ def table_grid(html: str, index: int) -> list[list[str | None]] | None:
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """Let a modest crawl use all cores. Markup compresses so well that Spark would give it to one task."""
-    return spread(pages, "fetch_id", _COMPRESSED_BYTES_PER_TASK)
+    return spread(pages, _COMPRESSED_BYTES_PER_TASK)
 
 
 def with_data_cells(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ ROWS_PER_SLICE = 100_000
 ROWS_PER_PAIR_SLICE = 500
 # Slices land on tasks by hash, so it takes a few per task to spread a key evenly. More would gain nothing.
 SLICES_PER_TASK = 4
+# A key is split together with the others in its hash bucket, so buckets are kept well below a slice.
+BUCKETS_PER_SLICE = 32
 # At most this many counts are ever fetched or broadcast, however many keys there are.
 MAX_COUNTS = 1 << 16
 # A stream's keys cannot be counted in advance, so all of them are split this many ways.
@@ -78,8 +80,8 @@ class Slicing:
     def by_rows(cls, rows: DataFrame, keys: Sequence[str]) -> Slicing:
         """Split the keys that hold a sizeable part of one task's share of ``rows``."""
         # Keys are counted in hash buckets, which costs little even when nearly all of them are distinct.
-        bucket = F.pmod(F.xxhash64(*keys), MAX_COUNTS)
-        counts = _largest_counts(rows, bucket)
+        bucket = F.pmod(F.xxhash64(*keys), min(BUCKETS_PER_SLICE * _most_slices(rows), MAX_COUNTS))
+        counts = _largest_counts(rows, bucket, above=ROWS_PER_SLICE)
         slice_rows = max(ROWS_PER_SLICE, sum(counts.values()) // _most_slices(rows))
         return cls(keys, bucket, _slices_needed(rows, counts, slice_rows))
 
@@ -116,8 +118,8 @@ def _most_slices(rows: DataFrame) -> int:
     return min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COUNTS // 2)
 
 
-def _largest_counts(rows: DataFrame, group: Column, above: int = 0) -> dict[int, int]:
-    """The row counts of up to ``MAX_COUNTS`` values of ``group``. A value left out is merely not split."""
+def _largest_counts(rows: DataFrame, group: Column, above: int) -> dict[int, int]:
+    """The values of ``group`` with more than ``above`` rows. Any beyond ``MAX_COUNTS`` are merely not split."""
     counts = rows.groupBy(group.alias("group")).count().where(F.col("count") > above)
     largest = counts.orderBy(F.desc("count")).limit(MAX_COUNTS).toArrow()
     return dict(zip(largest["group"].to_pylist(), largest["count"].to_pylist()))

@@ -27,7 +27,7 @@ def useful_tasks(rows: DataFrame, bytes_per_task: int) -> int:
     return max(1, min(cores, math.ceil(estimated_bytes(rows) / bytes_per_task)))
 
 
-def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a modest input over more cores before a costly step. A large one is not moved."""
     tasks = useful_tasks(rows, bytes_per_task)
-    return rows.repartition(tasks, key) if tasks > useful_tasks(rows, _WELL_SPREAD_BYTES_PER_CORE) else rows
+    return rows.repartition(tasks) if tasks > useful_tasks(rows, _WELL_SPREAD_BYTES_PER_CORE) else rows

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fundflow.extract.fetches import is_success
 from fundflow.extract.manifest import PAGES_PER_SIDE, is_loadable_page
 from fundflow.functions.measures import SIDES, sum_or_zero
-from fundflow.operators.merges import stack
-from fundflow.schemas import FETCH_ORDER, FETCH_RECOVERIES
+from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, FETCH_RECOVERIES
+from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
 
 CRAWL_HEALTH = "crawl_health"
@@ -25,11 +25,8 @@ RETRY_WINDOW_MICROSECONDS = 3_600 * 1_000_000
 
 def track_health(runner: StreamRunner, feeds: Mapping[str, DataFrame]) -> None:
     """Keep in ``crawl_health`` how the fetches of each named feed ended, per UTC hour."""
-    narrow = [
-        feed.select(F.lit(name).alias("source"), *FETCH_ORDER, "status", F.octet_length("html").alias("n_bytes"))
-        for name, feed in feeds.items()
-    ]
-    fetches = stack(*narrow).dropDuplicates(["source", "fetch_id"])
+    columns = [*FETCH_ORDER, "status", F.octet_length("html").alias("n_bytes")]
+    fetches = distinct_fetches({name: feed.select(*columns) for name, feed in feeds.items()})
     status, throttled = F.col("status"), HTTPStatus.TOO_MANY_REQUESTS.value
     measures = {
         "n_fetches": F.count("*"),
@@ -59,7 +56,7 @@ def track_visits(runner: StreamRunner, landing: DataFrame) -> None:
     page_bit = F.when(is_success() & is_loadable_page(), F.coalesce(*bits)).otherwise(0).alias("page_bit")
     fetches = landing.dropna(subset="fund_code").select("fund_code", *FETCH_ORDER, page_bit)
     visits = (
-        fetches.dropDuplicates(["fetch_id"])
+        distinct_fetches({ACTIVITY_PAGES.name: fetches})
         .groupBy("fund_code", F.session_window("fetched_at", VISIT_GAP))
         .agg(
             F.min("fetched_at").alias("visit_start"),
@@ -82,7 +79,7 @@ def track_recoveries(runner: StreamRunner, landing: DataFrame) -> None:
     warehouse = runner.warehouse
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(FETCH_LOG, batch, token=f"batch{batch_id}")
+        warehouse.append(FETCH_LOG, batch.distinct(), token=f"batch{batch_id}")
         touched = _by_slot(batch).select("url", "slot").distinct()
         affected = _by_slot(warehouse.read(FETCH_LOG)).join(touched, touched.columns, "left_semi")
         warehouse.upsert(FETCH_RECOVERIES, _recoveries(affected).withColumn("revision", F.lit(batch_id)))

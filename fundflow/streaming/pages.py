@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity
-from fundflow.schemas import FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
+from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
 from fundflow.sources.warehouse import Warehouse
+from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
 
 LIVE_REJECTS = "live_rejects"
@@ -37,7 +38,7 @@ def live_trades(warehouse: Warehouse) -> DataFrame:
 
 def track_sightings(runner: StreamRunner, landing: DataFrame) -> None:
     """Keep in ``trade_sightings`` when each trade was first and last shown, and whether its amount moved."""
-    fetches = _with_trades_summed(activity.history_pages(landing)).dropDuplicates(["fetch_id"])
+    fetches = distinct_fetches({ACTIVITY_PAGES.name: _with_trades_summed(activity.history_pages(landing))})
     sightings = fetches.select("fund_code", F.col("side").alias("transaction_type"), *FETCH_ORDER, F.inline("trades"))
     order = F.struct(*FETCH_ORDER)
     histories = sightings.groupBy(*TRADE_KEY).agg(

@@ -14,8 +14,8 @@ from fundflow.session import default_settings, is_local
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or more if it is large, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _SMALLEST_REPLAY_FILE = 1 << 19
 
@@ -93,13 +93,13 @@ class StreamRunner:
         if self.interval:
             return MAX_FILES_PER_BATCH
         n_files = len(self.warehouse.spark.read.schema(table.ddl).parquet(folder).inputFiles())
-        return max(1, min(n_files // MIN_BATCHES, MAX_FILES_PER_BATCH))
+        return max(1, min(math.ceil(n_files / BACKLOG_BATCHES), MAX_FILES_PER_BATCH))
 
     def _replay_folder(self, inputs: Inputs, table: Table) -> str:
         name, token = f"replayed_{table.name}", inputs.fingerprint(table)
         if not self.warehouse.exists(name):
             rows = inputs.read(table)
-            n_files = MIN_BATCHES * useful_tasks(rows, MIN_BATCHES * _SMALLEST_REPLAY_FILE)
+            n_files = BACKLOG_BATCHES * useful_tasks(rows, BACKLOG_BATCHES * _SMALLEST_REPLAY_FILE)
             file_size = {"spark.sql.files.maxRecordsPerFile": str(math.ceil(rows.count() / n_files))}
             with default_settings(self.warehouse.spark, file_size):
                 self.warehouse.replace(name, rows, token)

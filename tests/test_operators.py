@@ -61,10 +61,10 @@ def test_pair_join_spreads_the_pairs_of_one_key(strained):
 
 def test_spread_moves_only_inputs_of_middling_size(spark):
     tiny, middling, large = (spark.range(n) for n in (10, 100_000, 10**12))
-    assert sizing.spread(tiny, "id", 1000) is tiny
-    assert sizing.spread(large, "id", 1000) is large
+    assert sizing.spread(tiny, 1000) is tiny
+    assert sizing.spread(large, 1000) is large
     cores = spark.sparkContext.defaultParallelism
-    assert sizing.spread(middling.coalesce(1), "id", 1000).rdd.getNumPartitions() == cores
+    assert sizing.spread(middling.coalesce(1), 1000).rdd.getNumPartitions() == cores
 
 
 def test_number_rows_has_no_gaps_even_among_equal_rows(strained):
