@@ -35,6 +35,7 @@ _OPTIONS = {
     "years": ("--years", {"type": int, "help": "how many years stay live (default %(default)s)"}),
     "steps": ("--steps", {"type": int, "help": "how many commits to load in (default %(default)s)"}),
     "stop_after": ("--stop-after", {"type": int, "metavar": "STEPS", "help": "leave the rest to a later run"}),
+    "interval": ("--every", {"metavar": "INTERVAL", "help": "keep running, looking for new files this often"}),
     "jdbc_options": (
         "--jdbc-options",
         {"type": _json_file, "required": True, "metavar": "FILE", "help": "JSON with url, user and password"},
@@ -49,11 +50,21 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def warehouse_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List each table's folders, marking the obsolete ones that housekeeping may remove."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = []
+    for name in warehouse.table_names():
+        rows += [(name, folder, False) for folder in warehouse.folders(name)]
+        rows += [(name, folder, True) for folder in warehouse.obsolete_folders(name)]
+    return spark.createDataFrame(rows, "table_name string, folder string, is_obsolete boolean")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser("fundflow", description=__doc__, epilog=f"The default job is {DEFAULT_JOB}.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**jobs(), "sql": sql}.items():
+    for name, job in {**jobs(), "sql": sql, "warehouse_folders": warehouse_folders}.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -84,4 +95,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:
-        result.show(n_shown, truncate=60)
+        result.show(n_shown, truncate=False)

@@ -1,7 +1,6 @@
 """Streaming jobs. Each works off the input that has landed since its last run on the same warehouse.
 
-Each returns its table as it then stands. To keep one running instead, call its function in
-:mod:`fundflow.streaming` with a ``StreamRunner`` that has an interval.
+Each returns its table as it then stands. Given an ``interval`` such as ``"1 minute"``, it keeps running instead.
 """
 
 from __future__ import annotations
@@ -22,9 +21,11 @@ from fundflow.streaming import crawl, pages, trades
 from fundflow.streaming.runner import StreamRunner
 
 
-def stream_activity_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_activity_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the activity table current as pages land, a page's newer version replacing its earlier trades."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     pages.keep_pages_current(runner, runner.read(inputs, ACTIVITY_PAGES), inputs.funds)
     runner.wait()
     current = pages.live_trades(runner.warehouse)
@@ -32,45 +33,57 @@ def stream_activity_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     return current
 
 
-def stream_new_trades(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_new_trades(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Watch landing pages for new and amended trades: when each was first seen and how its amount moved."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     pages.track_sightings(runner, runner.read(inputs, ACTIVITY_PAGES))
     return _when_done(runner, TRADE_SIGHTINGS.name)
 
 
-def stream_top_funds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_top_funds(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a live table of each quarter's 20 most active funds as trades arrive, late ones included."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     trades.publish_leaders(runner, runner.read(inputs, ACTIVITY), inputs.funds)
     return _when_done(runner, trades.QUARTERLY_LEADERS)
 
 
-def stream_sector_flow(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_sector_flow(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Validate arriving trades and keep running flows, buyers and sellers per industry and quarter."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     trades.track_sector_flow(runner, runner.read(inputs, ACTIVITY), inputs.companies)
     return _when_done(runner, trades.SECTOR_FLOW)
 
 
-def stream_crawl_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_crawl_health(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Monitor the three page feeds by hour for failures, throttling and timeouts."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     feeds = {table.name: runner.read(inputs, table) for table in (ACTIVITY_PAGES, MANAGER_PAGES, INDEX_PAGES)}
     crawl.track_health(runner, feeds)
     return _when_done(runner, crawl.CRAWL_HEALTH)
 
 
-def stream_crawl_visits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_crawl_visits(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Group landing fetches into visits per fund, and tell which visits brought all ten pages."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     crawl.track_visits(runner, runner.read(inputs, ACTIVITY_PAGES))
     return _when_done(runner, crawl.CRAWL_VISITS)
 
 
-def stream_retry_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_retry_recovery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Match each failed fetch with the successful retry that followed within an hour, if any did."""
-    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir))
+    inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     crawl.track_recoveries(runner, runner.read(inputs, ACTIVITY_PAGES))
     return _when_done(runner, FETCH_RECOVERIES.name).drop("revision")
 

@@ -14,7 +14,7 @@ from fundflow.session import default_settings, is_local
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 
-# A backlog is worked off in about this many batches, or more if it is large, so that a stop loses only part of the work.
+# A backlog is worked off in about this many batches, more if it is large, so a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _SMALLEST_REPLAY_FILE = 1 << 19

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -35,6 +36,9 @@ def test_a_built_warehouse_answers_reports_and_sql(spark, warehouse, data_root,
     main(["sql", "--warehouse", warehouse.root, "--statement", "SELECT DISTINCT reason FROM activity_rejects"])
     assert "http_status" in capsys.readouterr().out
 
+    main(["warehouse_folders", "--warehouse", warehouse.root])
+    assert re.search(r"activity/000001-full *\|true", capsys.readouterr().out)
+
 
 @pytest.mark.parametrize(
     ("job", "selection"),
