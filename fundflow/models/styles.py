@@ -34,12 +34,12 @@ def cluster_styles(activity: DataFrame, companies: DataFrame, k: int = 8) -> tup
         means = materialize(_mean_profiles(assigned))
         measured = _with_distance(assigned, means)
         unused = set(range(k)) - {row["cluster"] for row in means.select("cluster").collect()}
-        outlier = unused and measured.where(F.col("distance") > _ROUNDING).orderBy(F.desc("distance")).first()
-        if not outlier:
+        misfits = measured.where(F.col("distance") > _ROUNDING)
+        if not unused or misfits.isEmpty():
             break
         # k-means can leave a cluster empty. The worst-fitting profile gets it.
-        is_outlier = F.col("profile") == F.lit(outlier["profile"])
-        assigned = assigned.withColumn("cluster", F.when(is_outlier, min(unused)).otherwise(F.col("cluster")))
+        is_worst = F.col("profile") == F.lit(misfits.orderBy(F.desc("distance")).first()["profile"])
+        assigned = assigned.withColumn("cluster", F.when(is_worst, min(unused)).otherwise(F.col("cluster")))
 
     by_industry = F.map_from_arrays(F.lit(industries).cast("array<string>"), "mean")
     styles = means.select("cluster", "n_funds", F.explode(by_industry).alias("industry", "mean_fraction"))

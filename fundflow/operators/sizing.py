@@ -31,3 +31,8 @@ def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a modest input over more cores before a costly step. A large one is not moved."""
     tasks = useful_tasks(rows, bytes_per_task)
     return rows.repartition(tasks) if tasks > useful_tasks(rows, _WELL_SPREAD_BYTES_PER_CORE) else rows
+
+
+def repacked(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that each of many tasks has left, which would otherwise become a tiny file each."""
+    return rows.hint("rebalance")

@@ -94,7 +94,7 @@ def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full reload would change: trades added, amended, withdrawn or no longer on the pages."""
     inputs = Inputs(spark, data_dir)
-    fresh = activity.trades(activity.latest_pages(inputs.activity_pages, inputs.funds))
+    fresh = activity.trades(materialize(activity.latest_pages(inputs.activity_pages, inputs.funds)))
     return changes.activity_reconciliation(inputs.activity, fresh)
 
 

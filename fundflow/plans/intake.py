@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from fundflow.extract import activity, constituents, directory
+from fundflow.operators.sizing import repacked
 from fundflow.quality.constraints import violations
 from fundflow.schemas import ACTIVITY, COMPANIES, FUNDS, Table
 from fundflow.scratch import materialize
@@ -40,7 +41,7 @@ def extract_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def write_rejects(warehouse: Warehouse, table: Table, rejects: DataFrame) -> DataFrame:
     """Record in ``TABLE_rejects`` what the load of ``table`` skipped, and return the record."""
-    return warehouse.replace(f"{table.name}_rejects", rejects)
+    return warehouse.replace(f"{table.name}_rejects", repacked(rejects))
 
 
 def write_violations(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:

@@ -14,6 +14,7 @@ from fundflow.functions.measures import total_shares
 from fundflow.functions.periods import QUARTERS_PER_YEAR, is_dated, period
 from fundflow.operators.joins import lookup
 from fundflow.operators.merges import replace_groups, replace_groups_with_origin, stack, upsert_rows
+from fundflow.operators.sizing import repacked
 from fundflow.plans.intake import check_and_replace, extract_companies, extract_trades
 from fundflow.quality.stored import company_versions
 from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, TRADE_KEY
@@ -94,7 +95,7 @@ def retain_five_years(
     if has_old_rows:
         warehouse.append(DESTINATIONS["archive"], stored.where(is_dated() & ~is_live), token)
     if n_undated:
-        warehouse.append(DESTINATIONS["undated"], stored.where(~is_dated()), token)
+        warehouse.append(DESTINATIONS["undated"], repacked(stored.where(~is_dated())), token)
     if has_old_rows or n_undated:
         warehouse.replace(ACTIVITY.name, stored.where(is_live))
 

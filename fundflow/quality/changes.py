@@ -18,22 +18,20 @@ def activity_reconciliation(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The trade keys that a full reload would change, with both sides' rows and shares.
 
     A key that is only stored was ``withdrawn`` if the pages still show that fund, side and quarter, and is
-    merely ``not_covered`` if they do not.
+    merely ``not_covered`` if they do not. ``fresh`` is read twice.
     """
     is_fresh, shares = F.col("is_fresh"), F.col("share_change")
     both = stored.dropna(subset=TRADE_KEY).withColumn("is_fresh", F.lit(False))
     both = both.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-    keys = materialize(
-        both.groupBy(*TRADE_KEY).agg(
-            F.count_if(~is_fresh).alias("stored_rows"),
-            F.count_if(is_fresh).alias("fresh_rows"),
-            sum_or_zero(F.when(~is_fresh, shares)).alias("stored_shares"),
-            sum_or_zero(F.when(is_fresh, shares)).alias("fresh_shares"),
-        )
+    keys = both.groupBy(*TRADE_KEY).agg(
+        F.count_if(~is_fresh).alias("stored_rows"),
+        F.count_if(is_fresh).alias("fresh_rows"),
+        sum_or_zero(F.when(~is_fresh, shares)).alias("stored_shares"),
+        sum_or_zero(F.when(is_fresh, shares)).alias("fresh_shares"),
     )
     stored_rows, fresh_rows = F.col("stored_rows"), F.col("fresh_rows")
     section = [name for name in TRADE_KEY if name != "symbol"]
-    shown = keys.where(fresh_rows > 0).select(*section, F.lit(True).alias("is_shown")).distinct()
+    shown = materialize(fresh.select(*section, F.lit(True).alias("is_shown")).distinct())
     changed = keys.where((stored_rows != fresh_rows) | (F.col("stored_shares") != F.col("fresh_shares")))
     difference = (
         F.when(stored_rows == 0, "added")
@@ -42,7 +40,8 @@ def activity_reconciliation(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .otherwise("not_covered")
     )
     measures = keys.drop(*TRADE_KEY).columns
-    return lookup(changed, shown, section).select(*TRADE_KEY, difference.alias("difference"), *measures)
+    compared = lookup(changed, shown, section, costly=True)
+    return compared.select(*TRADE_KEY, difference.alias("difference"), *measures)
 
 
 def fund_directory_changes(stored: DataFrame, fresh: DataFrame, activity: DataFrame) -> DataFrame:

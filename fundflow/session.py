@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Join without sorting wherever every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs and streams run the same code again and again. Spark keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
