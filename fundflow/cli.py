@@ -23,6 +23,11 @@ def _json_file(path: str) -> dict[str, str]:
     return {name: str(value) for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items()}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # How each parameter of a job is given on the command line.
 _OPTIONS = {
     "data_dir": ("--input", {"required": True, "metavar": "DIR", "help": "input tables, or a warehouse"}),
@@ -78,6 +83,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--output", metavar="DIR", help="write the whole result to this new folder")
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of --output")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+    command.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     command.set_defaults(job=job)
 
 
@@ -91,7 +97,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundflow").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
+    spark = build_session(settings=dict(arguments.pop("conf") or []))
+    result = job(spark, **arguments)
     if output:
         result.write.format(file_format).option("header", True).save(output)
     else:

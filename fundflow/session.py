@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session or return the running one. Sizing is left to ``spark-submit`` or ``settings``."""
+    """Start a session or return the running one. ``settings`` override the defaults above, which size nothing."""
     builder = SparkSession.builder.appName("fundflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
