@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.trades import latest_period, valid_trades
 from fundflow.functions.measures import n_trades, sum_or_zero
+from fundflow.operators.joins import even_join
 from fundflow.scratch import materialize
 
 # The features are a fund's mean number of trades over this many recent quarters.
@@ -34,7 +35,7 @@ def forecast_fund_activity(activity: DataFrame) -> DataFrame:
         actual.alias("actual_trades"),
         F.try_divide(F.sum("n_trades") - actual, test_period - F.min("period")).alias("baseline_trades"),
     )
-    joined = funds.dropna(subset="baseline_trades").join(forecasts, "fund_code", "left")
+    joined = even_join(funds.dropna(subset="baseline_trades"), forecasts, ["fund_code"], "left")
     return joined.select(*funds.columns, F.greatest("forecast", F.lit(0.0)).alias("forecast_trades"))
 
 

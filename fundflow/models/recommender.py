@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.analytics.trades import latest_period, valid_trades
-from fundflow.operators.joins import lookup
+from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.ranking import number_within, top_k
 from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
@@ -43,7 +43,7 @@ def recommend_stocks(activity: DataFrame, k: int = 10) -> tuple[DataFrame, DataF
 
     funds = _peer_groups(history)
     offers = lookup(_places_to_read(funds, k), _ranked_lists(history, funds), ["group", "position"], "inner")
-    unseen = offers.join(pairs, ["fund_code", "symbol"], "left").where(~F.col("is_history").eqNullSafe(True))
+    unseen = even_join(offers, pairs, ["fund_code", "symbol"], "left").where(~F.col("is_history").eqNullSafe(True))
     best = top_k(unseen, ["fund_code", "group"], ["position"], k, "pick_rank")
     picks = materialize(best.withColumn("hit", F.col("is_history").isNotNull()))
 

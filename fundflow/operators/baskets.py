@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import lookup, pair_join
+from fundflow.operators.joins import even_join, lookup, pair_join
 from fundflow.operators.ranking import top_k
 from fundflow.scratch import materialize
 
@@ -73,7 +73,7 @@ def _ask_owners_set_aside(proposed: DataFrame, contents: DataFrame, items: DataF
     set_aside = lookup(contents, items.select(F.explode("aside").alias("owner")).distinct(), ["owner"], "left_semi")
     has_first, has_second = (set_aside.withColumnRenamed("item", item) for item in _PAIR)
     with_first = lookup(questions, has_first, ["owner", "item_a"], "inner", costly=True)
-    return _count(with_first.join(has_second, [*_BASKET, "item_b"]).groupBy(*_PAIR))
+    return _count(even_join(with_first, has_second, [*_BASKET, "item_b"]).groupBy(*_PAIR))
 
 
 def _count(pairs: GroupedData) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import Slicing, lookup
+from fundflow.operators.joins import Slicing, even_join, lookup
 from fundflow.operators.merges import stack
 from fundflow.scratch import materialize
 
@@ -95,8 +95,8 @@ def mutual_scores(links: DataFrame, passes: int) -> DataFrame:
 
     def pass_on(scores: DataFrame, source: str, target: str) -> DataFrame:
         # The links' side of this join is the same in every pass, so Spark shuffles it once and reuses that.
-        received = slicings[source].join(links, scores.hint("shuffle_hash"))
-        return received.groupBy(target).agg(F.sum("score").alias("score"))
+        dealt, copied, on = slicings[source].apply(links, scores)
+        return dealt.join(copied.hint("shuffle_hash"), on).groupBy(target).agg(F.sum("score").alias("score"))
 
     authorities = links.groupBy(authority).agg(F.count("*").cast("double").alias("score"))
     for done in range(1, passes):
@@ -110,7 +110,7 @@ def mutual_scores(links: DataFrame, passes: int) -> DataFrame:
         side.toDF("code", "score").withColumn("kind", F.lit(kind))
         for kind, side in ((hub, hubs), (authority, authorities))
     ]
-    return degrees(links).join(stack(*scores), ["kind", "code"])
+    return even_join(degrees(links), stack(*scores), ["kind", "code"])
 
 
 def _scaled(scores: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.sizing import fits_broadcast
+from fundflow.operators.sizing import fits_broadcast, is_tiny, shuffled_unless_tiny
 from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
 
@@ -35,33 +35,41 @@ MAX_COUNTS = 1 << 16
 # A stream's keys cannot be counted in advance, so all of them are split this many ways.
 STREAM_SLICES = 16
 
+SLICE = "_slice"
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed or null, to a ``dimension`` with few rows per key.
 
-    A dimension known to be small is broadcast. Any other is stored and measured, and only if it really is too
+    Spark broadcasts a tiny dimension by itself. Any other is stored and measured, and only if it really is too
     large are the facts counted and shuffled. That reads them twice, so ``costly`` ones are stored first.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(dimension):
-        dimension = materialize(dimension)
-    if fits_broadcast(dimension):
+    if is_tiny(dimension):
         return facts.join(dimension, list(keys), how)
-    if facts.isStreaming:
-        return Slicing(keys, usual=STREAM_SLICES).join(facts, dimension, how)
+    dimension = materialize(dimension)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
     facts = materialize(facts) if costly else facts
-    return Slicing.by_rows(facts, keys).join(facts, dimension, how)
+    slicing = Slicing(keys, usual=STREAM_SLICES) if facts.isStreaming else Slicing.by_rows(facts, keys)
+    return even_join(*slicing.apply(facts, dimension), how).drop(SLICE)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two sides that may both have many rows per key. ``left`` has more, and is read twice."""
     slicing = Slicing.by_pairs(left, keys)
-    # The output can dwarf the input, so the task count is fixed rather than adapted to the input's size.
+    # The output can dwarf the input, so neither the task count nor the strategy may follow the input's size.
     tasks = shuffle_partitions(left.sparkSession) if slicing.heavy is None else _most_slices(left)
-    return slicing.join(left, right, tasks=tasks)
+    dealt, copied, on = slicing.apply(left, right)
+    return dealt.repartition(tasks, *on).join(copied.hint("merge"), on).drop(SLICE)
+
+
+def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the data, on keys that are known not to be skewed."""
+    return shuffled_unless_tiny(left).join(shuffled_unless_tiny(right), list(keys), how)
 
 
 @dataclass(frozen=True)
@@ -92,25 +100,22 @@ class Slicing:
         counts = _largest_counts(rows, key, above=ROWS_PER_PAIR_SLICE)
         return cls(keys, key, _slices_needed(rows, counts, ROWS_PER_PAIR_SLICE))
 
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
-        """Join slice by slice, each left row going to one slice of its key and each right row to all."""
-        on = list(self.keys)
-        if self.heavy is not None or self.usual > 1:
-            # A retried task must choose as it did before, so the choice is a hash and not random. The partition
-            # number is mixed in to part identical rows.
-            one = F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), "_slices")
-            every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-            left, right, on = self._with_slice(left, one), self._with_slice(right, every), [*on, "_slice"]
-        if tasks:
-            left = left.repartition(tasks, *on)
-        return left.join(right, on, how).drop("_slice")
+    def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Send each left row to one ``SLICE`` of its key and each right row to all. Also says what to join on."""
+        if self.heavy is None and self.usual == 1:
+            return left, right, list(self.keys)
+        # A retried task must choose as it did before, so the choice is a hash and not random. The partition
+        # number is mixed in to part identical rows.
+        one = F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), "_slices")
+        every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slice(left, one), self._with_slice(right, every), [*self.keys, SLICE]
 
     def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
         slices = F.lit(self.usual).cast("bigint")
         if self.heavy is not None:
             rows = rows.withColumn("_group", self.group).join(F.broadcast(self.heavy), "_group", "left")
             slices = F.coalesce("_slices", slices)
-        return rows.withColumn("_slices", slices).withColumn("_slice", choice).drop("_group", "_slices")
+        return rows.withColumn("_slices", slices).withColumn(SLICE, choice).drop("_group", "_slices")
 
 
 def _most_slices(rows: DataFrame) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.graphs import both_ways
-from fundflow.operators.joins import lookup, pair_join
+from fundflow.operators.joins import even_join, lookup, pair_join
 from fundflow.operators.ranking import number_within, top_k
 from fundflow.scratch import materialize
 
@@ -178,5 +178,5 @@ def _most_shared_by_signature() -> Column:
 def _count_shared(candidates: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` to the candidates that share any: how many tokens of ``owner`` the ``other`` holds too."""
     held = members.withColumnRenamed("owner", "other")
-    shared = lookup(sets, candidates, ["owner"], "inner").join(held, held.columns)
+    shared = even_join(lookup(sets, candidates, ["owner"], "inner"), held, held.columns)
     return shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))

@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 
+# Spark goes by size on disk, but ten megabytes of Parquet can be five million rows and half a gigabyte in memory.
+MAX_BROADCAST_ROWS = 1_000_000
+_COMPRESSION_ALLOWANCE = 5
 # Spark hands a task no less than a few megabytes of compressed input, however costly its rows are to process.
 _WELL_SPREAD_BYTES_PER_CORE = 16 << 20
 
@@ -15,10 +18,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so far below Spark's broadcast threshold that there is no need to count it."""
+    return estimated_bytes(rows) * _COMPRESSION_ALLOWANCE <= _broadcast_threshold(rows)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within both Spark's broadcast threshold and ``MAX_BROADCAST_ROWS``."""
+    return estimated_bytes(stored) <= _broadcast_threshold(stored) and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def shuffled_unless_tiny(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting one side of a join merely because it has compressed well."""
+    if rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows)
+    return rows.hint("merge") if size <= _broadcast_threshold(rows) < size * _COMPRESSION_ALLOWANCE else rows
 
 
 def useful_tasks(rows: DataFrame, bytes_per_task: int) -> int:
@@ -36,3 +51,8 @@ def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
 def repacked(rows: DataFrame) -> DataFrame:
     """Gather the few rows that each of many tasks has left, which would otherwise become a tiny file each."""
     return rows.hint("rebalance")
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is turned off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundflow.extract import activity, manifest
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.extract.sections import parse_pages
+from fundflow.operators.joins import even_join
 from fundflow.plans.intake import check_and_replace, write_rejects
 from fundflow.schemas import ACTIVITY, FUNDS, LOADED_PAGES, REQUEST_KEY
 from fundflow.scratch import materialize
@@ -42,15 +43,15 @@ def load_activity_in_steps(
 
     record = warehouse.read(LOADED_PAGES.name)
     attempt = 1 + (record.agg(F.max("attempt")).first()[0] or 0)
-    pending = chosen.join(record, _FETCH_KEY, "left_anti")
+    pending = even_join(chosen, record, _FETCH_KEY, "left_anti")
     ranges = _id_ranges(pending, steps)
     for low, high in ranges[:stop_after]:
         in_range = F.col("fetch_id").between(low, high)
         pages = best_fetch(parse_pages(good.where(in_range)), REQUEST_KEY)
-        finished = pages.join(pending.where(in_range), _FETCH_KEY).withColumn("attempt", F.lit(attempt))
+        finished = even_join(pages, pending.where(in_range), _FETCH_KEY).withColumn("attempt", F.lit(attempt))
         warehouse.upsert(LOADED_PAGES, finished)
 
-    loaded = warehouse.read(LOADED_PAGES.name).join(chosen, _FETCH_KEY)
+    loaded = even_join(warehouse.read(LOADED_PAGES.name), chosen, _FETCH_KEY)
     if ranges[:stop_after] == ranges:
         _publish(warehouse, loaded, chosen)
     return loaded.select(*_FETCH_KEY, *activity.page_totals(), "attempt")

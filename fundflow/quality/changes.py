@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundflow.analytics.dimensions import fund_names
 from fundflow.analytics.funds import trade_counts
 from fundflow.functions.measures import sum_or_zero
-from fundflow.operators.joins import lookup
+from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.ranking import number_within
 from fundflow.schemas import FETCH_ORDER, TRADE_KEY
 from fundflow.scratch import materialize
@@ -68,7 +68,7 @@ def fund_name_history(entries: DataFrame) -> DataFrame:
     sightings = number_within(seen, ["id"], FETCH_ORDER)
     position = F.col("position")
     continuations = sightings.select("id", "fund", (position + 1).alias("position"))
-    starts = sightings.join(continuations, continuations.columns, "left_anti").select(
+    starts = even_join(sightings, continuations, continuations.columns, "left_anti").select(
         "id",
         "fund",
         F.col("fetched_at").alias("valid_from"),
@@ -77,7 +77,7 @@ def fund_name_history(entries: DataFrame) -> DataFrame:
     )
     runs = number_within(starts, ["id"], ["start"])
     following = runs.select("id", position - 1, "valid_from", "start").toDF("id", "position", "valid_to", "end")
-    return runs.join(following, ["id", "position"], "left").select(
+    return even_join(runs, following, ["id", "position"], "left").select(
         "id",
         position.cast("int").alias("version"),
         "fund",

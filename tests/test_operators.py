@@ -46,11 +46,19 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(strained, hot_key):
 
 def test_lookup_broadcasts_a_dimension_that_proves_smaller_than_its_estimate(spark):
     dimension = spark.range(5_000_000).groupBy(F.least("id", F.lit(3)).alias("id")).count()
-    assert not sizing.fits_broadcast(dimension)
+    assert not sizing.is_tiny(dimension)
     plan = physical_plan(joins.lookup(spark.range(5_000_000), dimension, ["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("join", [joins.lookup, joins.even_join])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, join):
+    many_rows = materialize(spark.range(2_000_000))
+    facts = spark.range(5_000_000)
+    assert "BroadcastHashJoin [id" in physical_plan(facts.join(many_rows, "id"))
+    assert "BroadcastHashJoin [id" not in physical_plan(join(facts, many_rows, ["id"]))
+
+
 def test_pair_join_spreads_the_pairs_of_one_key(strained):
     strained.conf.set("spark.sql.shuffle.partitions", "8")
     left, right = (table(strained, f"key int, {name} int", ((1, n) for n in range(200))) for name in "ab")
