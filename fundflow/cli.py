@@ -30,7 +30,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 # How each parameter of a job is given on the command line.
 _OPTIONS = {
-    "data_dir": ("--input", {"required": True, "metavar": "DIR", "help": "input tables, or a warehouse"}),
+    "data_dir": ("--input", {"required": True, "metavar": "DIR[,DIR]", "help": "crawls or warehouses to read"}),
     "warehouse_dir": ("--warehouse", {"required": True, "metavar": "DIR", "help": "the warehouse folder"}),
     "pages_dir": ("--pages", {"metavar": "DIR", "help": "a folder of saved HTML files with its listing"}),
     "fund_codes": ("--funds", {"nargs": "+", "metavar": "CODE", "help": "only these funds"}),

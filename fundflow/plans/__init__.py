@@ -1,6 +1,5 @@
 """Runnable jobs. Each takes ``(spark, data_dir)``, then its own options, and returns a DataFrame.
 
-``data_dir`` holds the input tables, either as ``NAME.parquet`` or as a warehouse. Jobs that write also
-take ``warehouse_dir``; without it they make a trial run in a scratch warehouse that ends with the
-application.
+``data_dir`` says where the input tables lie; see :class:`fundflow.sources.tables.Inputs`. Jobs that write also
+take ``warehouse_dir``. Without it they make a trial run in a scratch warehouse that ends with the application.
 """

@@ -162,7 +162,7 @@ def similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five look-alike funds for every fund."""
+    """Up to five look-alike funds for every fund. A few misses would be acceptable, but this search has none."""
     return networks.nearest_funds(Inputs(spark, data_dir).activity)
 
 

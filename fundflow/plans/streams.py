@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundflow.schemas import (
     ACTIVITY,
     ACTIVITY_PAGES,
+    COMPANIES,
     FETCH_RECOVERIES,
+    FUNDS,
     INDEX_PAGES,
     MANAGER_PAGES,
     TRADE_SIGHTINGS,
@@ -26,11 +28,8 @@ def stream_activity_load(
 ) -> DataFrame:
     """Keep the activity table current as pages land, a page's newer version replacing its earlier trades."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    pages.keep_pages_current(runner, runner.read(inputs, ACTIVITY_PAGES), inputs.funds)
-    runner.wait()
-    current = pages.live_trades(runner.warehouse)
-    runner.warehouse.replace(ACTIVITY.name, current)
-    return current
+    pages.keep_activity_current(runner, runner.read(inputs, ACTIVITY_PAGES), inputs.stored(FUNDS, runner.warehouse))
+    return pages.live_trades(runner.warehouse)
 
 
 def stream_new_trades(
@@ -47,7 +46,7 @@ def stream_top_funds(
 ) -> DataFrame:
     """Keep a live table of each quarter's 20 most active funds as trades arrive, late ones included."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    trades.publish_leaders(runner, runner.read(inputs, ACTIVITY), inputs.funds)
+    trades.publish_leaders(runner, runner.read(inputs, ACTIVITY), inputs.stored(FUNDS, runner.warehouse))
     return _when_done(runner, trades.QUARTERLY_LEADERS)
 
 
@@ -56,7 +55,7 @@ def stream_sector_flow(
 ) -> DataFrame:
     """Validate arriving trades and keep running flows, buyers and sellers per industry and quarter."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    trades.track_sector_flow(runner, runner.read(inputs, ACTIVITY), inputs.companies)
+    trades.track_sector_flow(runner, runner.read(inputs, ACTIVITY), inputs.stored(COMPANIES, runner.warehouse))
     return _when_done(runner, trades.SECTOR_FLOW)
 
 

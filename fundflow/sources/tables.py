@@ -13,29 +13,36 @@ from fundflow.sources.warehouse import Warehouse
 
 
 class Inputs:
-    """The tables in ``data_dir``: each either ``NAME.parquet``, a file or a folder, or a warehouse table."""
+    """The tables in ``data_dir``: each either ``NAME.parquet``, a file or a folder, or a warehouse table.
+
+    ``data_dir`` may list several folders, separated by commas, such as a warehouse and a new crawl. A table
+    comes from the first that has it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.folders = [folder.rstrip("/") for folder in str(data_dir).split(",") if folder]
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's rows lie; nowhere if it is missing."""
-        plain = self._plain_path(table)
-        if filesystem.exists(self.spark, plain):
-            return [plain]
-        return Warehouse(self.spark, self.data_dir).folders(table.name)
+        for folder in self.folders:
+            plain = f"{folder}/{table.name}.parquet"
+            if filesystem.exists(self.spark, plain):
+                return [plain]
+            if written := Warehouse(self.spark, folder).folders(table.name):
+                return written
+        return []
 
     def landing_folder(self, table: Table) -> str | None:
         """``NAME.parquet`` if it is a folder, in which more files may yet land."""
-        plain = self._plain_path(table)
-        return plain if filesystem.is_folder(self.spark, plain) else None
+        plain = (path for path in self.paths(table) if path.endswith(".parquet"))
+        return next((path for path in plain if filesystem.is_folder(self.spark, path)), None)
 
     def read(self, table: Table) -> DataFrame:
         """Scan the table. Nothing is inferred, so this starts no job."""
         paths = self.paths(table)
         if not paths:
-            raise FileNotFoundError(f"there is no table {table.name!r} in {self.data_dir}")
+            raise FileNotFoundError(f"there is no table {table.name!r} in {' or '.join(self.folders)}")
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def stored(self, table: Table, warehouse: Warehouse) -> DataFrame:
@@ -55,9 +62,6 @@ class Inputs:
         stamps = "\n".join(filesystem.content_stamp(self.spark, path) for path in paths)
         return hashlib.sha256(stamps.encode()).hexdigest()[:16]
 
-    def _plain_path(self, table: Table) -> str:
-        return f"{self.data_dir}/{table.name}.parquet"
-
     @property
     def activity(self) -> DataFrame:
         """Stored trades."""

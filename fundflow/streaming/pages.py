@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity
-from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
+from fundflow.schemas import ACTIVITY, ACTIVITY_PAGES, FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
 from fundflow.sources.warehouse import Warehouse
 from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
@@ -14,25 +14,39 @@ from fundflow.streaming.runner import StreamRunner
 LIVE_REJECTS = "live_rejects"
 
 
-def keep_pages_current(runner: StreamRunner, landing: DataFrame, funds: DataFrame) -> None:
-    """Upsert each requested page's trades into ``live_pages``, and log what is skipped in ``live_rejects``.
+def keep_activity_current(runner: StreamRunner, landing: DataFrame, funds: DataFrame) -> None:
+    """Store each requested page's trades as it lands, until the stream ends.
 
-    The table keeps a page's best fetch whenever that arrived, so the stream itself needs no state.
+    Every batch is upserted into ``live_pages``, which :func:`live_trades` reads, and logs what it skips in
+    ``live_rejects``. That table keeps a page's best fetch whenever it arrived, so the stream needs no state.
+
+    The flat ``activity`` table has to be rewritten whole. That happens whenever the stream has caught up: after
+    each batch if it runs at an interval, and otherwise once the backlog is done.
     """
+    warehouse = runner.warehouse
+
+    def publish() -> None:
+        token = f"live{warehouse.revision(LIVE_PAGES.name)}"
+        if not warehouse.holds(ACTIVITY.name, token):
+            warehouse.replace(ACTIVITY.name, live_trades(warehouse), token)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         pages = activity.latest_pages(batch, funds).persist()
         try:
-            runner.warehouse.upsert(LIVE_PAGES, pages)
-            runner.warehouse.append(LIVE_REJECTS, activity.rejects(pages), token=f"batch{batch_id}")
+            warehouse.upsert(LIVE_PAGES, pages)
+            warehouse.append(LIVE_REJECTS, activity.rejects(pages), token=f"batch{batch_id}")
         finally:
             pages.unpersist()
+        if runner.interval:
+            publish()
 
     runner.start(LIVE_PAGES.name, landing, "append", store)
+    runner.wait()
+    publish()
 
 
 def live_trades(warehouse: Warehouse) -> DataFrame:
-    """The trades stored by :func:`keep_pages_current` so far, each with its ``page`` and ``fetch_id``."""
+    """The trades stored by :func:`keep_activity_current` so far, each with its ``page`` and ``fetch_id``."""
     return activity.trades(warehouse.read(LIVE_PAGES.name), "page", "fetch_id")
 
 

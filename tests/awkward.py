@@ -21,7 +21,7 @@ from tests.support import (
     write_inputs,
 )
 
-CODES = ["HOT", "hot", "", " AL", "A+(B*", "X\\E.", "￮", "𠮷", "rather-long-code", *(f"F{n}" for n in range(24))]
+CODES = ["HOT", "hot", "", " AL", "A+(B*", "X\\E.", "\uffee", "𠮷", "rather-long-code", *(f"F{n}" for n in range(24))]
 SYMBOLS = ["ZQ", "zq", "Z.Q", "Z-Q ", "", "--", "NA", "NULL", "HOT", "A&amp;B", "ELEVENCHARS", *"BCDEFGHJKLM"]
 INDUSTRIES = ["Energy", "energy", "Healthcare", "Health Care", "Materials", "Unknown", "Ünicode"]
 QUARTERS = [(2017, 4), (2018, 4), (2019, 1), (2022, 3), (2022, 4), (2023, 1), (2023, 2), (2023, 3), (2023, 4)]

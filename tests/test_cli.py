@@ -9,8 +9,9 @@ import pytest
 
 from fundflow.cli import build_parser, main
 from fundflow.plans.catalog import jobs
+from fundflow.schemas import ACTIVITY, FUNDS
 from fundflow.sources.database import Database
-from tests.support import rows_of, trade, write_inputs
+from tests.support import activity_fetch, frame, heading, rows_of, trade, trade_row, write_inputs
 
 
 def test_every_job_is_offered_with_its_purpose():
@@ -40,6 +41,19 @@ def test_a_built_warehouse_answers_reports_and_sql(spark, warehouse, data_root,
     assert re.search(r"activity/000001-full *\|true", capsys.readouterr().out)
 
 
+def test_a_merged_crawl_leaves_nothing_to_reconcile(spark, warehouse, tmp_path):
+    def differences(output):
+        main(["activity_reconciliation", "--input", f"{warehouse.root},{crawl}", "--output", str(tmp_path / output)])
+        return rows_of(spark.read.parquet(str(tmp_path / output)).select("symbol", "difference"))
+
+    warehouse.replace("funds", frame(spark, FUNDS, [("AL", "Alder")]))
+    warehouse.replace("activity", frame(spark, ACTIVITY, [trade("AL", "X", 1)]))
+    crawl = write_inputs(tmp_path / "crawl", activity_pages=[activity_fetch(heading(1, 2023) + trade_row("X", 2))])
+    assert differences("before") == [("X", "amended")]
+    main(["merge_activity", "--input", crawl, "--warehouse", warehouse.root])
+    assert differences("after") == []
+
+
 @pytest.mark.parametrize(
     ("job", "selection"),
     [

@@ -84,7 +84,7 @@ def test_binomial_mean_deviation_equals_the_full_sum(spark):
 
 
 def test_plain_label_ignores_what_a_rewording_changes(spark):
-    same = ["Éva Oak - Elm & Co", "EVA OAK, Elm Ltd", "Éva Oak - Elm, L.P. (closed)"]
+    same = ["Éva Oak - Elm & Co", "EVA OAK, Elm Ltd", "E\u0301va Oak - Elm, L.P. (closed)"]
     nameless = ["n/a", "", "(closed)", "Ltd", None]
     assert_maps(spark, names.plain_label, dict.fromkeys(same, "eva oak elm") | dict.fromkeys(nameless))
 

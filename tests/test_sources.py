@@ -98,7 +98,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_page_files_round_trip_exactly(spark, tmp_path):
     folder = str(tmp_path / "saved pages 100%")
-    bodies = ["one\r\ntwo\n", "﻿𠮷\x00", "", None]
+    bodies = ["one\r\ntwo\n", "\ufeff𠮷\x00", "", None]
     rows = [(n, "A/B", "buy", n, body) for n, body in enumerate(bodies)]
     pages = spark.createDataFrame(rows, "fetch_id bigint, fund_code string, side string, page int, html string")
     assert not page_files.is_complete(spark, folder)
