@@ -1,8 +1,7 @@
 """Joins that stay balanced when one fund or stock holds a large share of the rows.
 
 They count the keys of their left side first. The left rows of a heavy key are then dealt over several slices,
-and its right rows are copied to each of those. All other rows are joined as usual. Keys must have the same
-types on both sides.
+and its right rows are copied to each of those. All other rows are joined as usual.
 
 Spark's adaptive skew join is no substitute: it gives up when the other side ends in an aggregate or a window,
 which nearly every dimension here does.
@@ -48,6 +47,7 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    _require_same_key_types(facts, dimension, keys)
     if is_tiny(dimension):
         return facts.join(dimension, list(keys), how)
     dimension = materialize(dimension)
@@ -60,6 +60,7 @@ def lookup(
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two sides that may both have many rows per key. ``left`` has more, and is read twice."""
+    _require_same_key_types(left, right, keys)
     slicing = Slicing.by_pairs(left, keys)
     # The output can dwarf the input, so neither the task count nor the strategy may follow the input's size.
     tasks = shuffle_partitions(left.sparkSession) if slicing.heavy is None else _most_slices(left)
@@ -118,6 +119,14 @@ class Slicing:
         return rows.withColumn("_slices", slices).withColumn(SLICE, choice).drop("_group", "_slices")
 
 
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently. Small inputs would hide that, so they are refused too."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"the key {key} is {left_types[key]} on one side and {right_types[key]} on the other")
+
+
 def _most_slices(rows: DataFrame) -> int:
     """Also keeps a slice at least twice as large as an average bucket, so that even keys are not split."""
     return min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COUNTS // 2)

@@ -44,6 +44,11 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(strained, hot_key):
     assert busiest_task_share(joins.lookup(facts, dimension, ["key"])) < 0.15
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_lookup_broadcasts_a_dimension_that_proves_smaller_than_its_estimate(spark):
     dimension = spark.range(5_000_000).groupBy(F.least("id", F.lit(3)).alias("id")).count()
     assert not sizing.is_tiny(dimension)
