@@ -12,7 +12,7 @@ from fundflow.operators.ranking import number_within
 from fundflow.scratch import materialize
 
 # Positive 64-bit values fall into at most 64 times this many bands.
-BANDS_PER_DOUBLING = 2
+BANDS_PER_DOUBLING = 4
 
 
 def exact_quantiles(
