@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -54,4 +56,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem, hadoop_path = _resolve(spark, folder)
     filesystem.mkdirs(hadoop_path)
     filesystem.deleteOnExit(hadoop_path)
+    _temporary_folders.add(folder)
     return folder
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove, ahead of time, a folder that this run got from :func:`make_temporary_folder`."""
+    if folder not in _temporary_folders:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)
+    filesystem.cancelDeleteOnExit(hadoop_path)
+    _temporary_folders.remove(folder)

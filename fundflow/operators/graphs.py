@@ -6,18 +6,21 @@ which keeps plans short and spares a lost executor's work from being redone from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import Slicing, even_join, lookup
 from fundflow.operators.merges import stack
-from fundflow.scratch import materialize
+from fundflow.scratch import materialize, release
 
 # One pass of mutual reinforcement multiplies scores by at most the number of links, so a double can take
 # this many passes before it has to be scaled back.
 PASSES_PER_SCALING = 5
+# A graph that has been contracted to this many edges is finished by one task, instead of by many more tiny jobs.
+EDGES_FOR_ONE_TASK = 100_000
 
 
 def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
@@ -30,30 +33,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with its ``component``: the smallest node it can reach.
 
     ``edges`` has two columns, the ends. This is randomised contraction (Bögeholz, Brand and Todor 2018):
-    every node merges into whichever of itself and its neighbours has the lowest hash, until no edge is
+    every node merges into whichever of itself and its neighbours has the lowest hash, until few edges are
     left. The graph shrinks geometrically, so even a long chain needs only a logarithmic number of steps.
     """
     edges = edges.toDF("node", "other").where(F.col("node") != F.col("other"))
     steps = []
-    while not edges.isEmpty():
+    while not steps or edges.count() > EDGES_FOR_ONE_TASK:
         draws = [F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("id")) for end in edges.columns]
         choice = F.min(F.least(*draws))["id"].alias("label")
         labels = materialize(both_ways(edges, "node", "other").groupBy("node").agg(choice))
         moved = _relabel(_relabel(edges, "node", labels), "other", labels)
         merged = moved.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        edges = materialize(merged.where(F.col("node") != F.col("other")).distinct())
+        earlier, edges = edges, materialize(merged.where(F.col("node") != F.col("other")).distinct())
+        release(earlier)
         steps.append(labels)
-    if not steps:
-        return edges.toDF("node", "component")
 
-    labels = steps.pop()
+    labels = _union_find(edges)
     for earlier in reversed(steps):
         labels = _relabel(earlier, "label", labels)
     labels = materialize(labels)
+    release(edges, *steps)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, smallest, ["label"], "inner").select("node", "component")
 
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of a small graph a ``label`` that is one of the nodes of its component."""
+
+    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, kind = {}, None
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            kind = batch["node"].type
+            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+                low, high = sorted((root(node), root(other)))
+                parents[high] = low
+        if nodes := list(parents):
+            yield pa.record_batch({"node": pa.array(nodes, kind), "label": pa.array(map(root, nodes), kind)})
+
+    return materialize(edges.coalesce(1).mapInArrow(label_nodes, edges.toDF("node", "label").schema))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     found = lookup(rows, labels.select(F.col("node").alias(column), F.col("label").alias("_new")), [column])

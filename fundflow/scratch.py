@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow import filesystem
-from fundflow.session import is_local
+from fundflow.session import default_settings, is_local
+
+# Once a result is stored, the shuffle files that led to it are of no further use.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     learns the true size of the rows instead of carrying on with its estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    with default_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _made_for[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _made_for.pop(table, None):
+            filesystem.remove_temporary_folder(table.sparkSession, folder)

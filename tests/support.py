@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundflow import schemas
 from fundflow.definitions import definition
-from fundflow.operators import baskets, joins
+from fundflow.operators import baskets, graphs, joins
 from fundflow.schemas import Table
 
 INPUT_TABLES = (
@@ -39,6 +39,7 @@ def cluster_sized_limits(spark: SparkSession, patch: pytest.MonkeyPatch) -> Spar
     """A new session that broadcasts nothing, with limits so low that small groups count as huge."""
     patch.setattr(joins, "ROWS_PER_SLICE", 7)
     patch.setattr(joins, "ROWS_PER_PAIR_SLICE", 3)
+    patch.setattr(graphs, "EDGES_FOR_ONE_TASK", 3)
     patch.setattr(baskets, "WIDE_BASKET", 2)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
