@@ -30,8 +30,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-# The HTML standard's limit, which keeps a stray number from making a row endless.
-_MAX_COLSPAN = 1000
 _COMPRESSED_BYTES_PER_TASK = 128 << 10
 
 _DATA_CELL = pa.struct({"text": pa.string(), "link_text": pa.string(), "href": pa.string()})
@@ -55,7 +53,7 @@ class _Element:
 
     def span(self, direction: str) -> int:
         """How many rows or columns a cell covers. Anything but a positive number means one."""
-        digits = self.attributes and re.match(r"\s*0*([1-9][0-9]{0,8})", self.attribute(direction) or "")
+        digits = self.attributes and re.match(r"\s*0*([1-9][0-9]*)", self.attribute(direction) or "")
         return int(digits[1]) if digits else 1
 
 
@@ -144,18 +142,17 @@ def table_grid(html: str, index: int) -> list[list[str | None]] | None:
     shown = [table for table in tables if table.has_text and not table.hidden]
     if not 0 <= index < len(shown):
         return None
-    grid: list[dict[int, str | None]] = [{} for _ in shown[index].rows]
+    grid: list[list[str | None]] = [[] for _ in shown[index].rows]
     for top, row in enumerate(shown[index].rows):
         left = 0
         for cell in row:
-            while left in grid[top]:
+            while left < len(grid[top]) and grid[top][left] is not None:
                 left += 1
-            value = " ".join("".join(cell.nodes).split()) or None
-            columns = range(left, left + min(cell.span("colspan"), _MAX_COLSPAN))
+            value, right = " ".join("".join(cell.nodes).split()), left + cell.span("colspan")
             for covered in grid[top : top + cell.span("rowspan")]:
-                for column in columns:
-                    covered.setdefault(column, value)
-    return [[values.get(column) for column in range(1 + max(values, default=-1))] for values in grid]
+                covered += [None] * (right - len(covered))
+                covered[left:right] = [value if taken is None else taken for taken in covered[left:right]]
+    return [[value or None for value in values] for values in grid]
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def test_table_grid(body, grid):
     assert table_grid(f"<table>{body}</table>", 0) == grid
 
 
+def test_a_very_wide_span_keeps_the_columns_aligned():
+    page = f"<table><tr><th colspan=1200>Notes<th>Symbol<tr>{'<td>b' * 1200}<td>AAA</table>"
+    header, row = table_grid(page, 0)
+    assert header == ["Notes"] * 1200 + ["Symbol"] and row[header.index("Symbol")] == "AAA"
+
+
 def test_tables_count_by_opening_tag_without_the_hidden_and_the_textless():
     page = (
         '<table STYLE="color: red; Display : None"><tr><td>hidden</td></tr></table>'
