@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie in or under ``folder``."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    return filesystem.getContentSummary(hadoop_path).getFileCount()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and the folders above it. It must not exist yet."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def content_stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when files at or under ``path`` are added, removed or rewritten."""
     filesystem, hadoop_path = _resolve(spark, path)

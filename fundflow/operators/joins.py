@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.sizing import fits_broadcast, is_tiny, shuffled_unless_tiny
-from fundflow.scratch import materialize
+from fundflow.scratch import is_materialized, materialize
 from fundflow.session import shuffle_partitions
 
 # No key with fewer rows than this is split.
@@ -50,7 +50,7 @@ def lookup(
     _require_same_key_types(facts, dimension, keys)
     if is_tiny(dimension):
         return facts.join(dimension, list(keys), how)
-    dimension = materialize(dimension)
+    dimension = dimension if is_materialized(dimension) else materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     facts = materialize(facts) if costly else facts

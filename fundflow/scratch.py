@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from fundflow.session import default_settings, is_local
 # Once a result is stored, the shuffle files that led to it are of no further use.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +36,8 @@ def scratch_folder(spark: SparkSession) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, in the session ``reader`` if one is given.
 
     This cuts the lineage as ``checkpoint()`` would. Readers also get column pruning, and the planner
     learns the true size of the rows instead of carrying on with its estimate.
@@ -42,13 +46,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     with default_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.parquet(f"{folder}/rows")
-    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    stored = (reader or spark).read.schema(rows.schema).parquet(f"{folder}/rows")
     _made_for[stored] = folder
+    _made_in_block.get([]).append(stored)
     return stored
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` is itself a result of :func:`materialize`."""
+    return rows in _made_for
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of :func:`materialize` that nothing will read again. Others are left alone."""
     for table in tables:
         if folder := _made_for.pop(table, None):
             filesystem.remove_temporary_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[list[DataFrame]]:
+    """Release, when the block ends, all that this thread materializes in it, but for what is put in the given list."""
+    made, spared = [], []
+    outer = _made_in_block.set(made)
+    try:
+        yield spared
+    finally:
+        _made_in_block.reset(outer)
+        _made_in_block.get([]).extend(table for table in made if table in spared)
+        release(*(table for table in made if table not in spared))
