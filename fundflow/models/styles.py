@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundflow.analytics.sectors import fund_specialization
 from fundflow.analytics.trades import valid_trades
 from fundflow.operators.joins import lookup
+from fundflow.operators.ranking import number_rows
 from fundflow.scratch import materialize
 
-# Industries are the dimensions of a dense vector. Far more than this means the column holds something else.
-MAX_INDUSTRIES = 10_000
 MAX_ITERATIONS = 50
 SEED = 13
 # Equal profiles can lie this far from their own mean through rounding alone.
@@ -23,61 +23,65 @@ _ROUNDING = 1e-12
 def cluster_styles(activity: DataFrame, companies: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
     """Each fund's cluster, and each cluster's size and mean profile.
 
-    A fund's profile is its fraction of traded shares in each industry. The first result has ``fund_code``,
-    ``top_industry``, ``cluster`` and the Euclidean ``distance`` to the cluster's mean. The second has one
-    row per ``cluster`` and ``industry``, with ``n_funds`` and ``mean_fraction``. There are ``k`` clusters
-    unless there are fewer different profiles.
+    A fund's profile is its fraction of traded shares in each industry. It is kept sparse, so there may be any
+    number of industries. The first result has ``fund_code``, ``top_industry``, ``cluster`` and the Euclidean
+    ``distance`` to the cluster's mean. The second has one row per ``cluster`` and ``industry`` that it trades, with
+    ``n_funds`` and ``mean_fraction``. There are ``k`` clusters unless there are fewer different profiles.
     """
-    profiles, industries = _profiles(activity, companies)
-    assigned = _k_means(profiles, k) if industries else profiles.withColumn("cluster", F.lit(0))
+    profiles = _profiles(activity, companies)
+    assigned = profiles.withColumn("cluster", F.lit(0)) if profiles.isEmpty() else _k_means(profiles, k)
     while True:
         means = materialize(_mean_profiles(assigned))
-        measured = _with_distance(assigned, means)
-        unused = set(range(k)) - {row["cluster"] for row in means.select("cluster").collect()}
-        misfits = measured.where(F.col("distance") > _ROUNDING)
-        if not unused or misfits.isEmpty():
-            break
+        measured = materialize(_with_distance(assigned, means))
+        used = dict(measured.groupBy("cluster").agg(F.max(F.struct("distance", "fund_code"))).collect())
+        distance, misfit = max(used.values(), default=(0, None))
+        if len(used) == k or distance <= _ROUNDING:
+            return measured, means
         # k-means can leave a cluster empty. The worst-fitting profile gets it.
-        is_worst = F.col("profile") == F.lit(misfits.orderBy(F.desc("distance")).first()["profile"])
-        assigned = assigned.withColumn("cluster", F.when(is_worst, min(unused)).otherwise(F.col("cluster")))
-
-    by_industry = F.map_from_arrays(F.lit(industries).cast("array<string>"), "mean")
-    styles = means.select("cluster", "n_funds", F.explode(by_industry).alias("industry", "mean_fraction"))
-    return measured.select("fund_code", "top_industry", "cluster", "distance"), styles
-
-
-def _profiles(activity: DataFrame, companies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each fund's ``top_industry`` and ``profile``, and the industries in the order of a profile."""
-    mixes = materialize(
-        fund_specialization(valid_trades(activity), companies)
-        .groupBy("fund_code")
-        .agg(
-            F.min_by("industry", "industry_rank").alias("top_industry"),
-            F.map_from_entries(F.collect_list(F.struct("industry", "fund_fraction"))).alias("mix"),
-        )
-    )
-    found = mixes.select(F.explode(F.map_keys("mix"))).distinct().take(MAX_INDUSTRIES + 1)
-    if len(found) > MAX_INDUSTRIES:
-        raise ValueError(f"cannot cluster over more than {MAX_INDUSTRIES} industries")
-    industries = sorted(industry for (industry,) in found)
-    profile = F.transform(F.lit(industries), lambda industry: F.coalesce(F.col("mix")[industry], F.lit(0.0)))
-    return mixes.select("fund_code", "top_industry", profile.alias("profile")), industries
+        worst = assigned.where(F.col("fund_code") == misfit).select(F.xxhash64("profile")).first()[0]
+        spare = F.when(F.xxhash64("profile") == worst, min(set(range(k)) - set(used)))
+        assigned = assigned.withColumn("cluster", spare.otherwise(F.col("cluster")))
+
+
+def _profiles(activity: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each fund's ``top_industry`` and its ``profile``: the ``dimension``, ``industry`` and ``fraction`` of each."""
+    mixes = materialize(fund_specialization(valid_trades(activity), companies))
+    dimensions = number_rows(mixes.select("industry").distinct(), ["industry"], "dimension", start=0)
+    entry = F.struct("dimension", "industry", F.col("fund_fraction").alias("fraction"))
+    funds = lookup(mixes, dimensions, ["industry"], "inner").groupBy("fund_code")
+    top_industry = F.min_by("industry", "industry_rank").alias("top_industry")
+    return materialize(funds.agg(top_industry, F.sort_array(F.collect_list(entry)).alias("profile")))
 
 
 def _k_means(profiles: DataFrame, k: int) -> DataFrame:
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    n_dimensions = 1 + profiles.agg(F.max(F.array_max("profile.dimension"))).first()[0]
+    features = _sparse_vector(n_dimensions, F.col("profile.dimension"), F.col("profile.fraction"))
+    points = materialize(profiles.withColumn("features", features))
     model = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, predictionCol="cluster").fit(points)
     return materialize(model.transform(points).drop("features"))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it can read one from JSON."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    written = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _mean_profiles(assigned: DataFrame) -> DataFrame:
-    fractions = assigned.select("cluster", F.posexplode("profile").alias("dimension", "fraction"))
-    means = fractions.groupBy("cluster", "dimension").agg(F.avg("fraction").alias("mean"), F.count("*").alias("n"))
-    in_order = F.sort_array(F.collect_list(F.struct("dimension", "mean")))
-    return means.groupBy("cluster").agg(F.max("n").alias("n_funds"), in_order["mean"].alias("mean"))
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("n_funds"))
+    entries = assigned.select("cluster", F.inline("profile"))
+    sums = entries.groupBy("cluster", "industry").agg(F.sum("fraction").alias("sum"))
+    mean = (F.col("sum") / F.col("n_funds")).alias("mean_fraction")
+    return lookup(sums, sizes, ["cluster"], "inner").select("cluster", "n_funds", "industry", mean)
 
 
 def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return lookup(assigned, means, ["cluster"], "inner").withColumn("distance", distance)
+    """The industries that a fund lacks add what is left of its mean's squared length without the fund's own."""
+    mean = F.col("mean_fraction")
+    lengths = means.groupBy("cluster").agg(F.sum(mean**2).alias("squared_length"), F.count("*").alias("n_industries"))
+    entries = assigned.select("fund_code", "top_industry", "cluster", F.inline("profile"))
+    compared = lookup(entries, lookup(means, lengths, ["cluster"], "inner"), ["cluster", "industry"], "inner")
+    rest = F.greatest(F.first("squared_length") - F.sum(mean**2), F.lit(0.0))
+    squares = F.sum((F.col("fraction") - mean) ** 2) + F.when(F.count("*") < F.first("n_industries"), rest).otherwise(0)
+    return compared.groupBy("fund_code", "top_industry", "cluster").agg(F.sqrt(squares).alias("distance"))
