@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from fundflow.analytics.trades import valid_trades
 from fundflow.functions.measures import BUY, net_shares
 from fundflow.operators.baskets import frequent_pairs
-from fundflow.operators.graphs import both_ways, connected_components, degrees, dense_core, mutual_scores
+from fundflow.operators.graphs import degrees, dense_core, mutual_scores
 from fundflow.operators.joins import lookup, pair_join
-from fundflow.operators.overlap import closest_sets, collapse_equal_sets, covered_sets, similar_sets
+from fundflow.operators.overlap import (
+    closest_sets,
+    collapse_alike_sets,
+    covered_sets,
+    set_families,
+    similar_sets,
+    similar_within_crowds,
+)
 from fundflow.operators.ranking import top_k
 from fundflow.scratch import materialize
 
@@ -19,22 +26,15 @@ def _similarity() -> Column:
     return (F.col("n_shared") / F.col("n_union")).alias("similarity")
 
 
-def _portfolios(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every fund with the representative of its set of traded stocks, and those representatives' sets."""
-    traded = valid_trades(activity).select(F.col("fund_code").alias("owner"), "symbol")
-    return collapse_equal_sets(materialize(traded.distinct()))
-
-
-def _with_own_crowd(links: DataFrame, funds: DataFrame) -> DataFrame:
-    """Add a link from each representative of several funds to itself."""
-    crowds = funds.where((F.col("owner") == F.col("representative")) & (F.col("n_equal") > 1))
-    return links.unionByName(crowds.select("owner", "representative", "size", "size").toDF(*links.columns))
+def _portfolios(activity: DataFrame) -> DataFrame:
+    """The stocks that each fund, as ``owner``, has traded."""
+    return materialize(valid_trades(activity).select(F.col("fund_code").alias("owner"), "symbol").distinct())
 
 
 def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """All pairs of funds for which the stocks both traded are ``min_similarity`` of those either traded."""
-    funds, portfolios = _portfolios(activity)
-    pairs = materialize(_with_own_crowd(similar_sets(portfolios, min_similarity), funds))
+    funds, portfolios = collapse_alike_sets(_portfolios(activity))
+    pairs = materialize(similar_sets(portfolios, min_similarity).union(similar_within_crowds(funds, min_similarity)))
     for end in ("owner", "other"):
         pairs = pair_join(funds.select("owner", "representative").toDF(f"{end}_fund", end), pairs, [end])
     once = (F.col("owner") != F.col("other")) | (F.col("owner_fund") < F.col("other_fund"))
@@ -48,9 +48,13 @@ def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame
 
 
 def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
-    """Each fund's ``k`` most similar other funds, as far as they reach ``min_similarity``."""
-    funds, portfolios = _portfolios(activity)
-    reachable = materialize(_with_own_crowd(closest_sets(portfolios, min_similarity, k), funds))
+    """Each fund's ``k`` most similar other funds, as far as they reach ``min_similarity``.
+
+    Similarities are exact. A neighbour that shares nothing but widely traded stocks is occasionally missed.
+    """
+    funds, portfolios = collapse_alike_sets(_portfolios(activity))
+    between_crowds = closest_sets(portfolios, min_similarity, k)
+    reachable = materialize(between_crowds.union(similar_within_crowds(funds, min_similarity)))
     closest_first = [F.desc("similarity"), "neighbour"]
 
     # Funds with equal sets share one shortlist. It has a spare entry, since a fund may find itself on it.
@@ -66,28 +70,8 @@ def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3)
 
 def fund_families(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Funds grouped by chains of :func:`similar_funds`. A family is named after its smallest code."""
-    funds, portfolios = _portfolios(activity)
-    links = materialize(similar_sets(portfolios, min_similarity).select("owner", "other"))
-    crowds = funds.where(F.col("owner") == F.col("representative")).select("owner", "n_equal")
-
-    outward = lookup(both_ways(links, "owner", "other"), crowds.toDF("other", "n_other"), ["other"], "inner")
-    outside_links = outward.groupBy("owner").agg(F.sum("n_other").alias("n_outside"))
-    components = connected_components(links).withColumnRenamed("node", "owner")
-    placed = materialize(
-        crowds.join(components, "owner", "left")
-        .join(outside_links, "owner", "left")
-        .select(
-            F.col("owner").alias("representative"),
-            F.coalesce("component", "owner").alias("family"),
-            "n_equal",
-            (F.col("n_equal") - 1 + F.coalesce("n_outside", F.lit(0))).alias("n_links"),
-        )
-    )
-    sizes = placed.groupBy("family").agg(F.sum("n_equal").alias("family_size"))
-    members = lookup(funds.drop("n_equal"), placed, ["representative"], "inner")
-    return lookup(members, sizes, ["family"], "inner").select(
-        F.col("owner").alias("fund_code"), "family", "family_size", "n_links"
-    )
+    families = set_families(_portfolios(activity), min_similarity)
+    return families.select(F.col("owner").alias("fund_code"), "family", "family_size", "n_links")
 
 
 def follower_funds(activity: DataFrame, min_echoed: int = 10, min_ratio: float = 0.5) -> DataFrame:
@@ -145,5 +129,5 @@ def crowded_core(activity: DataFrame, min_symbols: int = 5, min_funds: int = 3)
     funds.
     """
     links = _accumulations(activity)
-    core = degrees(dense_core(links, {"fund": min_symbols, "symbol": min_funds}))
+    core = dense_core(links, {"fund": min_symbols, "symbol": min_funds})
     return degrees(links).join(core.withColumnRenamed("n_links", "core_links"), ["kind", "code"])

@@ -13,8 +13,13 @@ BUSINESS_WORDS = (
     "advisers", "advisors", "asset", "capital", "family", "fund", "funds", "group", "holdings", "ii", "iii",
     "investment", "investments", "investors", "management", "office", "partners", "trust", "value",
 )
-# What directories put where they have no name.
-PLACEHOLDERS = ("", "n a", "na", "none", "null", "unknown")
+# What directories put where they have no code, and where they have no name.
+CODE_PLACEHOLDERS = ("", "n a", "none", "null", "tba", "tbd", "unassigned", "unknown")
+PLACEHOLDERS = (
+    *CODE_PLACEHOLDERS,
+    *("anonymous", "closed", "confidential", "defunct", "deleted", "dissolved", "inactive", "liquidated", "merged"),
+    *("na", "no name", "not available", "not disclosed", "pending", "removed", "undisclosed", "unnamed", "withheld"),
+)
 
 # Latin letters with a diacritic, and the letters under them.
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
@@ -43,6 +48,11 @@ def label_names(label: Column) -> Column:
     return F.array_compact(F.transform(parts, lambda part: _words(part, LEGAL_FORMS + BUSINESS_WORDS)))
 
 
+def is_placeholder_code(code: Column) -> Column:
+    """Whether a code, apart from case and punctuation, only says that there is none."""
+    return F.trim(F.regexp_replace(F.lower(code), r"[\s\p{Punct}]+", " ")).isin(*CODE_PLACEHOLDERS)
+
+
 def code_stem(code: Column) -> Column:
     """A code apart from case, a leading path, and a suffix such as the ``b`` of ``AB1b`` or ``-offshore``."""
     return F.regexp_replace(F.lower(code), r"^/.*/|(?<=[0-9])[a-z]$|-[a-z]+$", "")

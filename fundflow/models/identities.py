@@ -9,6 +9,9 @@ Entries with the same code are one manager. Beyond that, entries are linked by:
 
 A name alone thus never merges two unrelated codes, which may be namesakes. Entries that share a clue are each
 linked to the first of them rather than to each other, and links are followed transitively.
+
+A filler such as "closed fund" or "TBD" would merge everyone who ever had it. It is recognised by its wording, or
+because those who share it are known apart from it to be different managers. How many share a clue plays no part.
 """
 
 from __future__ import annotations
@@ -18,17 +21,14 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.funds import fund_summary, trade_counts
 from fundflow.analytics.trades import valid_trades
-from fundflow.functions.names import code_stem, label_names, plain_label
+from fundflow.functions.names import code_stem, is_placeholder_code, label_names, plain_label
 from fundflow.operators.graphs import both_ways, connected_components
 from fundflow.operators.joins import lookup
 from fundflow.operators.merges import stack
-from fundflow.operators.overlap import collapse_equal_sets, similar_sets
+from fundflow.operators.overlap import set_families
 from fundflow.operators.ranking import first_per_key
 from fundflow.scratch import materialize
 
-# No manager goes by more names or codes than this. A code or label that does is a filler such as "closed fund",
-# and following it would merge everyone who ever had it.
-MOST_ALIASES = 20
 MIN_TRADE_SIMILARITY = 0.5
 
 
@@ -42,7 +42,7 @@ def resolve_identities(entries: DataFrame, activity: DataFrame) -> DataFrame:
     ``n_codes``         how many codes the manager has
     ``n_trades``        the trades under the entry's own code
     ``manager_trades``  the trades under all the manager's codes
-    ``is_filler_id``    whether ``id`` is listed under so many names that the entry was matched without it
+    ``is_filler_id``    whether ``id`` is a filler, so that the entry was matched without it
     """
     described = materialize(_describe(entries))
     nodes = materialize(_grouped_nodes(described, activity))
@@ -77,16 +77,36 @@ def _describe(entries: DataFrame) -> DataFrame:
         .withColumns({"label": plain_label(F.col("fund")), "names": label_names(F.col("fund"))})
         .withColumn("manager_name", F.get("names", 0))
     )
-    is_filler = (F.count_distinct("manager_name") > MOST_ALIASES).alias("is_filler_id")
+    is_filler = F.coalesce(F.col("is_shared") | is_placeholder_code(F.col("id")), F.lit(False))
     return (
-        lookup(named, named.groupBy("id").agg(is_filler).where("is_filler_id"), ["id"])
-        .fillna({"is_filler_id": False})
+        lookup(named, _shared_codes(named).withColumn("is_shared", F.lit(True)), ["id"])
+        .withColumn("is_filler_id", is_filler)
         .withColumn("code", F.when(~F.col("is_filler_id"), F.col("id")))
         .withColumn("stem", code_stem(F.col("code")))
         .withColumn("node", F.coalesce(_code_node("code"), F.concat_ws("", F.lit("label:"), "fund")))
     )
 
 
+def _shared_codes(entries: DataFrame) -> DataFrame:
+    """Each ``id`` that is listed for different managers who each have an unrelated code all of their own."""
+    named = entries.dropna(subset=["id", "manager_name"]).withColumn("stem", code_stem(F.col("id")))
+    is_sole = F.min("manager_name") == F.max("manager_name")
+    named = materialize(lookup(named, named.groupBy("id").agg(is_sole.alias("is_sole")), ["id"], "inner"))
+    owned = named.where("is_sole").groupBy("label").agg(F.array(F.min("stem"), F.max("stem")).alias("own_stems"))
+    listed = lookup(named.where(~F.col("is_sole")), owned, ["label"], "inner")
+    borrowed = listed.where(F.exists("own_stems", lambda stem: stem != F.col("stem")))
+    return borrowed.groupBy("id").agg(is_sole.alias("is_sole")).where(~F.col("is_sole")).select("id")
+
+
+def _contradicted_labels(named: DataFrame) -> DataFrame:
+    """Each ``label`` most of whose nodes are otherwise listed under names that differ from one another's."""
+    ends = named.groupBy("node").agg(F.array(F.min("manager_name"), F.max("manager_name")).alias("also_named"))
+    other_name = F.get(F.array_except("also_named", "names"), 0)
+    is_contradicted = F.count_distinct(other_name) > F.greatest(F.count_distinct("node") / 2, F.lit(1))
+    labels = lookup(named, ends, ["node"], "inner").groupBy("label").agg(is_contradicted.alias("is_contradicted"))
+    return labels.where("is_contradicted").select("label")
+
+
 def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
     """Each node with its ``component`` of linked nodes, its ``evidence`` and its ``n_trades``."""
     links = materialize(_links(described, activity))
@@ -106,9 +126,9 @@ def _grouped_nodes(described: DataFrame, activity: DataFrame) -> DataFrame:
 def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
     """Pairs of different nodes, ``node`` and ``other``, with the ``rule`` that links them."""
     named = described.dropna(subset="manager_name")
+    named = materialize(lookup(named, _contradicted_labels(named), ["label"], "left_anti"))
     claims = named.groupBy("manager_name").agg(F.count_distinct("stem").alias("n_stems"))
     contested = materialize(claims.where(F.col("n_stems") > 1))
-    plausible = contested.where(F.col("n_stems") <= MOST_ALIASES)
 
     coded_names = named.dropna(subset="stem").withColumn("name", F.explode("names"))
     uncontested = lookup(named, contested, ["manager_name"], "left_anti")
@@ -117,15 +137,15 @@ def _links(described: DataFrame, activity: DataFrame) -> DataFrame:
         _link_to_first(coded_names, ["name", "stem"], "similar_code"),
         _link_to_first(uncontested, ["manager_name"], "manager_name"),
     ]
-    if not plausible.isEmpty():
-        links.append(_link_by_trades(lookup(named, plausible, ["manager_name"], "left_semi"), activity))
+    if not contested.isEmpty():
+        links.append(_link_by_trades(lookup(named, contested, ["manager_name"], "left_semi"), activity))
     return stack(*links).where(F.col("node") != F.col("other")).distinct()
 
 
 def _link_to_first(entries: DataFrame, clue: list[str], rule: str) -> DataFrame:
-    sharers = entries.groupBy(*clue).agg(F.min("node").alias("other"), F.count_distinct("node").alias("n_nodes"))
-    telling = sharers.where(F.col("n_nodes").between(2, MOST_ALIASES))
-    return lookup(entries, telling, clue, "inner").select("node", "other", F.lit(rule).alias("rule"))
+    sharers = entries.groupBy(*clue).agg(F.min("node").alias("other"), F.max("node").alias("last"))
+    shared = sharers.where(F.col("other") != F.col("last"))
+    return lookup(entries, shared, clue, "inner").select("node", "other", F.lit(rule).alias("rule"))
 
 
 def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
@@ -133,10 +153,8 @@ def _link_by_trades(namesakes: DataFrame, activity: DataFrame) -> DataFrame:
     latest = first_per_key(namesakes, ["code"], [F.desc("last_seen"), "manager_name"])
     codes = latest.select("code", "node", "manager_name").toDF("fund_code", "owner", "manager_name")
     traded = lookup(valid_trades(activity).select("fund_code", "symbol"), codes, ["fund_code"], "inner")
-    owners, distinct_sets = collapse_equal_sets(materialize(traded.drop("fund_code").distinct()))
-    alike = similar_sets(distinct_sets, MIN_TRADE_SIMILARITY).select("owner", "other")
-    links = alike.union(owners.select("owner", "representative")).toDF("node", "other")
-    return links.withColumn("rule", F.lit("trades"))
+    families = set_families(materialize(traded.drop("fund_code").distinct()), MIN_TRADE_SIMILARITY)
+    return families.select("owner", "family", F.lit("trades")).toDF("node", "other", "rule")
 
 
 def _managers(resolved: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,19 +8,28 @@ of most stocks there are. Two facts keep those from being listed:
   narrowest of the pair's owners is then set aside for neither item.
 
 So pairs are proposed by what is left, and the owners set aside are only asked about those pairs.
+
+If k or more owners hold the whole market, some of those baskets are still left. Such *giants* are set aside as
+well. The pairs that they would have proposed must also lie in baskets of k - 1 wider owners, so their baskets are
+intersected with those, one owner after another, and only the small groups that remain are listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import even_join, lookup, pair_join
+from fundflow.operators.merges import stack
 from fundflow.operators.ranking import top_k
 from fundflow.scratch import materialize
 
-# Up to this size it is cheaper to list a basket's pairs than to ask about them. Results do not depend on it.
+# Results depend on none of these. Up to this size it is cheaper to list a basket's pairs than to ask about them.
 WIDE_BASKET = 128
+# Baskets are intersected if that takes this many times fewer rows than listing their pairs.
+INTERSECTION_GAIN = 4
+# Each giant is asked about every proposed pair of its items, so any beyond the costliest few are listed after all.
+MOST_GIANTS = 64
 
 _BASKET = ["owner", "basket"]
 _PAIR = ["item_a", "item_b"]
@@ -32,23 +41,76 @@ def frequent_pairs(contents: DataFrame, min_owners: int) -> DataFrame:
     ``contents`` holds distinct rows of ``owner``, ``basket`` and ``item``, and is read several times.
     Each pair comes with ``n_baskets`` and ``n_owners``.
     """
-    items = materialize(_common_items(contents, min_owners))
-    proposed = materialize(_propose(contents, items, min_owners))
-    counts = proposed.unionByName(_ask_owners_set_aside(proposed, contents, items))
+    wide = materialize(_of_wide_owners(contents))
+    items = materialize(_common_items(contents, wide, min_owners))
+    wide = lookup(wide, items, ["item"], "inner").withColumn("place", F.array_position("aside", F.col("owner")))
+    groups = materialize(_giant_baskets(wide.where(F.col("place") == 0)))
+    if groups.isEmpty():
+        proposed = materialize(_propose(contents, items, min_owners))
+    else:
+        giants = groups.groupBy("item").agg(F.collect_set("owner").alias("giants"))
+        aside = F.concat("aside", F.coalesce("giants", F.array())).alias("aside")
+        items = materialize(even_join(items, giants, ["item"], "left").select("item", aside))
+        proposed = materialize(stack(_propose(contents, items, min_owners), _intersected(groups, wide, min_owners)))
+    counts = proposed.unionByName(_ask_owners_set_aside(proposed, contents, items.select("item", "aside")))
     totals = [F.sum(name).alias(name) for name in ("n_baskets", "n_owners")]
     return counts.groupBy(*_PAIR).agg(*totals).where(F.col("n_owners") >= min_owners)
 
 
-def _common_items(contents: DataFrame, min_owners: int) -> DataFrame:
-    """The items with enough owners, each with ``aside``: up to ``min_owners - 1`` of its widest owners."""
-    owned = contents.select("item", "owner").distinct()
-    common = owned.groupBy("item").count().where(F.col("count") >= min_owners)
+def _of_wide_owners(contents: DataFrame) -> DataFrame:
+    """All rows of the owners with a wide basket. ``narrowness`` orders those owners, the widest first."""
     wide = contents.groupBy(*_BASKET).count().where(F.col("count") > WIDE_BASKET)
-    widths = wide.groupBy("owner").agg(F.max("count").alias("width"))
-    by_width = lookup(owned, widths, ["owner"], "inner")
-    widest = top_k(by_width, ["item"], [F.desc("width"), "owner"], min_owners - 1)
-    aside = widest.groupBy("item").agg(F.collect_list("owner").alias("aside"))
-    return common.join(aside, "item", "left").select("item", F.coalesce("aside", F.array()).alias("aside"))
+    widths = wide.groupBy("owner").agg(F.struct((-F.max("count")).alias("width"), "owner").alias("narrowness"))
+    return lookup(contents, widths, ["owner"], "inner")
+
+
+def _common_items(contents: DataFrame, wide: DataFrame, min_owners: int) -> DataFrame:
+    """The items with enough owners, with up to ``min_owners - 1`` of the widest ``aside``, and ``n_wide`` rows."""
+    common = contents.select("item", "owner").distinct().groupBy("item").count().where(F.col("count") >= min_owners)
+    widest = top_k(wide.select("item", "narrowness").distinct(), ["item"], ["narrowness"], min_owners - 1)
+    aside = widest.groupBy("item").agg(F.sort_array(F.collect_list("narrowness"))["owner"].alias("aside"))
+    counted = wide.groupBy("item").agg(F.count("*").alias("n_wide"))
+    described = common.join(aside, "item", "left").join(counted, "item", "left")
+    return described.select("item", F.coalesce("aside", F.array()).alias("aside"), "n_wide")
+
+
+def _worth_intersecting() -> Column:
+    """An aggregate over the rows of a group."""
+    return (F.count("*") > WIDE_BASKET) & (F.count("*") ** 2 / 2 > INTERSECTION_GAIN * F.sum("n_wide"))
+
+
+def _giant_baskets(left_over: DataFrame) -> DataFrame:
+    """The rows of the owners whose baskets are still too costly to list, each basket as a ``group``."""
+    baskets = left_over.groupBy(*_BASKET).agg(F.count("*").alias("size"), _worth_intersecting().alias("is_costly"))
+    costs = baskets.where("is_costly").groupBy("owner").agg(F.sum(F.col("size") ** 2).alias("cost"))
+    rows = lookup(left_over, costs.orderBy(F.desc("cost"), "owner").limit(MOST_GIANTS), ["owner"], "left_semi")
+    group = F.xxhash64(*_BASKET).alias("group")
+    return rows.select("item", "owner", "n_wide", F.col("narrowness").alias("last"), group)
+
+
+def _intersected(groups: DataFrame, wide: DataFrame, min_owners: int) -> DataFrame:
+    """The pairs within ``groups`` that may have ``min_owners - 1`` more owners, each wider than the ``last``.
+
+    A group gives way to its intersections with wider baskets wherever these hold under half as many pairs.
+    """
+    final = []
+    for n_to_come in reversed(range(min_owners - 1)):
+        sizes = groups.groupBy("group").agg(F.count("*").alias("size"), _worth_intersecting().alias("is_costly"))
+        costly = materialize(lookup(groups, sizes.where("is_costly"), ["group"], "inner"))
+        if costly.isEmpty():
+            break
+        wider = wide.where(~F.col("place").between(1, n_to_come)).select("item", "basket", "narrowness")
+        met = pair_join(costly, wider, ["item"]).where(F.col("narrowness") < F.col("last"))
+        met = materialize(met.withColumn("part", F.xxhash64("group", "narrowness", "basket")))
+        parts = met.groupBy("group", "part").count().groupBy("group").agg(F.sum(F.col("count") ** 2).alias("squares"))
+        compared = even_join(sizes.where("is_costly"), parts, ["group"], "left").fillna({"squares": 0})
+        split = materialize(compared.where(2 * F.col("squares") < F.col("size") ** 2).select("group"))
+        final.append(lookup(groups, split, ["group"], "left_anti"))
+        groups = lookup(met, split, ["group"], "left_semi")
+        groups = materialize(groups.selectExpr("item", "n_wide", "narrowness AS last", "part AS group"))
+    members = materialize(stack(*final, groups).select("group", "item"))
+    together = pair_join(members.toDF("group", "item_a"), members.toDF("group", "item_b"), ["group"])
+    return together.where(F.col("item_a") < F.col("item_b")).select(*_PAIR).distinct()
 
 
 def _propose(contents: DataFrame, items: DataFrame, min_owners: int) -> DataFrame:
@@ -66,7 +128,7 @@ def _propose(contents: DataFrame, items: DataFrame, min_owners: int) -> DataFram
 
 def _ask_owners_set_aside(proposed: DataFrame, contents: DataFrame, items: DataFrame) -> DataFrame:
     """Count each proposed pair among the owners that were set aside for either of its items."""
-    pairs = proposed.select(*_PAIR)
+    pairs = proposed.select(*_PAIR).distinct()
     for item in _PAIR:
         pairs = lookup(pairs, items.toDF(item, f"aside_{item}"), [item], "inner")
     questions = pairs.select(*_PAIR, F.explode(F.array_union("aside_item_a", "aside_item_b")).alias("owner"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import Slicing, even_join, lookup
 from fundflow.operators.merges import stack
-from fundflow.scratch import materialize, release
+from fundflow.scratch import materialize, release, released_afterwards
 
 # One pass of mutual reinforcement multiplies scores by at most the number of links, so a double can take
 # this many passes before it has to be scaled back.
@@ -93,19 +93,44 @@ def degrees(links: DataFrame) -> DataFrame:
 
 
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
-    """The links of the largest subgraph in which each node has the ``min_links`` given for its column.
+    """The :func:`degrees` within the largest subgraph in which each node has the ``min_links`` given for its column.
 
-    Nodes with too few links are peeled off, which may expose others, until none is left to peel.
+    Nodes with too few links are peeled off, which may expose others, until none is left to peel. A peel only
+    subtracts its links from a table of degrees. The links are rewritten when half of them have gone.
     """
     required = F.create_map(*(F.lit(part) for item in min_links.items() for part in item))[F.col("kind")]
+    n_links = F.col("n_links")
+    nodes, remaining, n_stored_ends = materialize(degrees(links)), links.select("*"), 0
     while True:
-        weak = materialize(degrees(links).where(F.col("n_links") < required))
-        if weak.isEmpty():
-            return links
-        for kind in min_links:
-            peeled = weak.where(F.col("kind") == kind).select(F.col("code").alias(kind))
-            links = lookup(links, peeled, [kind], "left_anti")
-        links = materialize(links)
+        n_weak, n_ends = nodes.agg(F.count_if(n_links < required), F.sum(n_links)).first()
+        if not n_weak:
+            return nodes
+        n_stored_ends = max(n_stored_ends, n_ends)
+        with released_afterwards() as spared:
+            earlier = [nodes, remaining]
+            if 2 * n_ends < n_stored_ends:
+                for kind in links.columns:
+                    remaining = _links_of(remaining, nodes, kind)
+                remaining, n_stored_ends = materialize(remaining), n_ends
+            nodes = materialize(_peeled(nodes, remaining, n_links < required))
+            spared += [nodes, remaining]
+        release(*(table for table in earlier if table is not remaining))
+
+
+def _peeled(nodes: DataFrame, links: DataFrame, is_weak: Column) -> DataFrame:
+    """The nodes that are not weak, less their links to those that are."""
+    losses = [
+        _links_of(links, nodes.where(is_weak), kind).select(F.lit(other), other, F.lit(-1), F.lit(False))
+        for kind, other in (links.columns, links.columns[::-1])
+    ]
+    changes = nodes.where(~is_weak).withColumn("stays", F.lit(True)).union(losses[0]).union(losses[1])
+    summed = changes.groupBy("kind", "code").agg(F.sum("n_links").alias("n_links"), F.bool_or("stays").alias("stays"))
+    return summed.where("stays").drop("stays")
+
+
+def _links_of(links: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
+    """The links whose end in the column ``kind`` is one of ``nodes``."""
+    return lookup(links, nodes.where(F.col("kind") == kind).select(F.col("code").alias(kind)), [kind], "left_semi")
 
 
 def mutual_scores(links: DataFrame, passes: int) -> DataFrame:

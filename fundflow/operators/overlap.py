@@ -1,4 +1,4 @@
-"""Exact joins between sets that overlap, without comparing every set with every other.
+"""Joins between sets that overlap, without comparing every set with every other.
 
 A set is given as distinct rows: an ``owner`` and one token, made of the remaining columns. It may be of any
 size. The rows are read several times, so they should come from a stored table.
@@ -11,12 +11,13 @@ they hold little else. The few candidates that survive are then counted exactly.
 
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.graphs import both_ways
+from fundflow.operators.graphs import both_ways, connected_components
 from fundflow.operators.joins import even_join, lookup, pair_join
 from fundflow.operators.ranking import number_within, top_k
 from fundflow.scratch import materialize
@@ -25,73 +26,104 @@ from fundflow.scratch import materialize
 SIGNATURE_WORDS = 4
 # A set of up to this many tokens has few enough subsets to list.
 SMALL_SET = 6
-
+# In a search for nearest sets, the holders of a token with more than this many are not all paired. They meet in
+# bands drawn from a set's MinHashes instead. Narrow bands find distant neighbours, and wide ones pick the nearest
+# out of a crowd, so there are some of each width.
+POPULAR_TOKEN = 256
+MINHASHES = 64
+BANDS_BY_WIDTH = {1: 4, 2: 8, 3: 20, 4: 36, 5: 28, 7: 24, 12: 8}
+
+_PAIR = ["owner", "other", "size", "other_size"]
 _WORDS = [f"word{index}" for index in range(SIGNATURE_WORDS)]
 
 
-def collapse_equal_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let the smallest owner of each set stand for all, so that a crowd of equal sets does not cost its square.
+def collapse_alike_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let one owner stand for each crowd of sets that no other set can tell apart, so it does not cost its square.
+
+    A token that only one set holds matters only through that set's size. Sets are therefore alike if they have the
+    same ``size`` and the same ``n_common`` tokens besides, which are then just what any two of them share.
 
-    Returns every ``owner`` with its set's ``size``, its ``representative`` and the ``n_equal`` owners of that
-    set; and the rows of the representatives alone. Sets are told apart by their size and a 128-bit hash.
+    Returns every ``owner`` with these two, its ``representative`` (the smallest) and the ``n_alike`` owners in its
+    crowd; and the rows of the representatives alone. Tokens are compared by a 128-bit hash.
     """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *_token(members))).alias(f"hash{seed}") for seed in (0, 1)]
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *hashes)
+    token, names = _token(members), ["hash0", "hash1"]
+    holders = members.groupBy(*token).agg(F.min("owner").alias("owner"), F.count("*").alias("frequency"))
+    # Listing a token a second time cancels it out of the hashes.
+    twice = members.unionByName(holders.where(F.col("frequency") == 1), allowMissingColumns=True)
+    size, n_own = F.count_if(F.col("frequency").isNull()), F.count("frequency")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(name), *token)).alias(name) for name in names]
+    sets = materialize(twice.groupBy("owner").agg(size.alias("size"), (size - n_own).alias("n_common"), *hashes))
+
     content = sets.drop("owner").columns
-    crowds = sets.groupBy(*content).agg(F.min("owner").alias("representative"), F.count("*").alias("n_equal"))
-    owners = materialize(lookup(sets, crowds, content, "inner").select("owner", "size", "representative", "n_equal"))
+    crowds = sets.groupBy(*content).agg(F.min("owner").alias("representative"), F.count("*").alias("n_alike"))
+    owners = materialize(lookup(sets, crowds, content, "inner").drop(*names))
     represented = owners.where(F.col("owner") != F.col("representative")).select("owner")
     return owners, lookup(members, represented, ["owner"], "left_anti")
 
 
-def similar_sets(members: DataFrame, min_similarity: float, larger_than: int = 0) -> DataFrame:
+def similar_within_crowds(owners: DataFrame, min_similarity: float) -> DataFrame:
+    """A pair from each representative to itself, as in :func:`similar_sets`, if its crowd's sets are similar."""
+    crowds = owners.where((F.col("owner") == F.col("representative")) & (F.col("n_alike") > 1))
+    pairs = crowds.select("owner", "owner", "size", "size", "n_common")
+    return _keep_similar(pairs.toDF("owner", "other", "size", "other_size", "n_shared"), min_similarity)
+
+
+def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
     """Every pair of owners, once, whose shared tokens are at least ``min_similarity`` of all their tokens.
 
-    One of the two sets must be ``larger_than`` that many tokens.
     Columns: ``owner``, ``other``, ``n_shared`` and ``n_union``.
     """
-    token, (above, below) = _token(members), _as_ratio(min_similarity)
-    size, other_size, remaining = F.col("size"), F.col("other_size"), F.col("remaining")
-    ordered = _rarest_first(members, members, *_signature(token)).where(F.col("frequency") > 1).drop("frequency")
-
-    # As the smaller of a pair, a set needs fewest shared tokens if the other is no larger. As the larger, it
-    # needs fewest if the other lies inside it.
-    as_smaller = ordered.where(remaining * (above + below) >= 2 * size * above)
-    as_larger = ordered.where((remaining * below >= size * above) & (size > larger_than)).withColumnsRenamed(
-        {"owner": "other", **{name: f"other_{name}" for name in ("size", "remaining", *_WORDS)}}
-    )
-    meetings = pair_join(as_larger, as_smaller, token).where(
-        _is_similar(F.least("remaining", "other_remaining"), min_similarity)
-        & _is_similar(_most_shared_by_signature(), min_similarity)
-        & ((size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other"))))
-    )
-    candidates = materialize(meetings.select("owner", "other", "size", "other_size").distinct())
+    token = _token(members)
+    ordered = _rarest_first(members, members, *_signature(token))
+    candidates = materialize(_prefix_candidates(ordered, token, min_similarity).distinct())
     return _keep_similar(_count_shared(candidates, members, members), min_similarity)
 
 
+def set_families(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``owner`` with the ``family`` that chains of :func:`similar_sets` give it, named after its smallest owner.
+
+    Also gives the ``family_size``, and ``n_links``: to how many others the owner is directly similar.
+    """
+    owners, distinct_sets = collapse_alike_sets(members)
+    links = materialize(similar_sets(distinct_sets, min_similarity).select("owner", "other"))
+    reached = both_ways(links, "owner", "other").union(similar_within_crowds(owners, min_similarity)[links.columns])
+    n_reached = F.col("n_alike") - (F.col("owner") == F.col("other")).cast("int")
+    sized = lookup(reached, owners.select(F.col("owner").alias("other"), "n_alike"), ["other"], "inner")
+    linked = sized.groupBy(F.col("owner").alias("representative")).agg(F.sum(n_reached).alias("n_links"))
+    components = connected_components(links).withColumnRenamed("node", "representative")
+    crowds = materialize(even_join(linked, components, ["representative"], "left"))
+
+    # The owners in a crowd without any link, even among themselves, are each a family of their own.
+    family = F.when(F.col("n_links").isNull(), F.col("owner")).otherwise(F.coalesce("component", "representative"))
+    placed = lookup(owners, crowds, ["representative"]).select("owner", family.alias("family"), "n_links")
+    sizes = placed.groupBy("family").agg(F.count("*").alias("family_size"))
+    return lookup(placed, sizes, ["family"], "inner").fillna({"n_links": 0})
+
+
 def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame:
-    """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold its ``k`` most similar others.
+    """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold nearly all its ``k`` most similar others.
 
-    Ties go to the smaller ``other``. Small sets are similar as soon as they share one or two popular tokens, so
-    their pairs are not listed. Among the holders of a given subset the smallest sets are the most similar to
-    any other holder, and so each subset offers only those.
+    The candidates grow in proportion to the rows, however many pairs are similar. Among sets that share given
+    tokens the smallest are the most similar to any other, so a group of such sets offers only its ``k + 1`` smallest
+    to its members. Small sets form such a group for each of their subsets, which misses nothing. A pair with a larger
+    set is found exactly unless it shares nothing but popular tokens; then it has to meet in a MinHash band.
     """
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    small = lookup(members, sizes.where(F.col("size") <= SMALL_SET), ["owner"], "inner")
-    subsets = materialize(
-        small.groupBy("owner", "size")
-        .agg(F.sort_array(F.collect_list(F.struct(*_token(members)))).alias("tokens"))
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), (2 ** F.col("size") - 1).cast("int"))))
-        .select(F.filter("tokens", lambda _, bit: F.getbit("mask", bit) == 1).alias("subset"), "owner", "size")
+    token, size = _token(members), F.col("size")
+    ordered = materialize(_rarest_first(members, members, *_signature(token)))
+    subsets = (
+        ordered.where(size <= SMALL_SET)
+        .groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list(F.struct(*token))).alias("tokens"))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), (2**size - 1).cast("int"))))
+        .select(F.filter("tokens", lambda _, bit: F.getbit("mask", bit) == 1).alias("group"), "owner", "size")
     )
-    offers = top_k(subsets, ["subset"], ["size", "owner"], k + 1).drop("rank").toDF("subset", "other", "other_size")
-    among_small = (
-        lookup(subsets, offers, ["subset"], "inner")
-        .where(F.col("owner") != F.col("other"))
-        .groupBy("owner", "other", "size", "other_size")
-        .agg(F.max(F.size("subset")).alias("n_shared"))
-    )
-    with_large = both_ways(similar_sets(members, min_similarity, SMALL_SET), "owner", "other")
+    among_small = _offers(subsets, k).groupBy(*_PAIR).agg(F.max(F.size("group")).alias("n_shared"))
+
+    is_popular = F.col("frequency") > POPULAR_TOKEN
+    by_prefix = _prefix_candidates(ordered.where(~is_popular), token, min_similarity, larger_than=SMALL_SET)
+    by_band = _band_candidates(ordered.where(is_popular), token, min_similarity, k)
+    counted = _count_shared(materialize(by_prefix.union(by_band).distinct()), members, members)
+    with_large = both_ways(_keep_similar(counted, min_similarity), "owner", "other")
     return with_large.unionByName(_keep_similar(among_small, min_similarity))
 
 
@@ -119,6 +151,57 @@ def covered_sets(probes: DataFrame, members: DataFrame, min_fraction: float, min
     return totals.where(F.col("n_shared") >= needed)
 
 
+def _prefix_candidates(ordered: DataFrame, token: list[str], min_similarity: float, larger_than: int = 0) -> DataFrame:
+    """The pairs, smaller set first, that meet early enough to be similar and have a set ``larger_than`` given."""
+    above, below = _as_ratio(min_similarity)
+    size, other_size, remaining = F.col("size"), F.col("other_size"), F.col("remaining")
+    shared = ordered.where(F.col("frequency") > 1).drop("frequency")
+
+    # As the smaller of a pair, a set needs fewest shared tokens if the other is no larger. As the larger, it
+    # needs fewest if the other lies inside it.
+    as_smaller = shared.where(remaining * (above + below) >= 2 * size * above)
+    as_larger = _as_other(shared.where((remaining * below >= size * above) & (size > larger_than)))
+    meetings = pair_join(as_larger, as_smaller, token).where(
+        _may_be_similar(min_similarity)
+        & ((size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other"))))
+    )
+    return meetings.select(*_PAIR)
+
+
+def _band_candidates(popular: DataFrame, token: list[str], min_similarity: float, k: int) -> DataFrame:
+    """The pairs, smaller set first, that are offered in a MinHash band of their ``popular`` tokens."""
+    draw, (above, below) = random.Random(0), _as_ratio(min_similarity)
+    bands = [draw.sample(range(MINHASHES), width) for width, n in BANDS_BY_WIDTH.items() for _ in range(n)]
+    minhashes = F.expr(f"array({', '.join(f'min(xxhash64({seed}, hash))' for seed in range(MINHASHES))})")
+    by_owner = popular.withColumn("hash", F.xxhash64(*token)).groupBy("owner", "size", *_WORDS)
+    sets = by_owner.agg(F.count("*").alias("remaining"), minhashes.alias("minhashes"))
+    hopeful = sets.where(F.col("remaining") * below >= F.col("size") * above)
+    banded = hopeful.withColumn("band", F.explode(F.from_json(F.lit(str(bands)), "array<array<int>>")))
+    group = F.xxhash64(F.transform("band", lambda seed: F.col("minhashes")[seed]))
+    met = _offers(banded.withColumn("group", group).drop("band", "minhashes"), k).where(_may_be_similar(min_similarity))
+    ends = F.struct("size", "owner"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("owner"))
+    smaller, larger = F.least(*ends), F.greatest(*ends)
+    pairs = met.select(smaller["owner"], larger["owner"], smaller["size"], larger["size"]).toDF(*_PAIR)
+    return pairs.where(F.col("other_size") > SMALL_SET)
+
+
+def _offers(grouped: DataFrame, k: int) -> DataFrame:
+    """Pair each ``owner`` in a ``group`` with the ``k + 1`` smallest sets in it, as the ``other``."""
+    grouped = materialize(grouped)
+    smallest = _as_other(top_k(grouped, ["group"], ["size", "owner"], k + 1).drop("rank"))
+    return lookup(grouped, smallest, ["group"], "inner").where(F.col("owner") != F.col("other"))
+
+
+def _as_other(sets: DataFrame) -> DataFrame:
+    renamed = {name: f"other_{name}" for name in ("size", "remaining", *_WORDS)}
+    return sets.withColumnsRenamed({"owner": "other", **renamed})
+
+
+def _may_be_similar(min_similarity: float) -> Column:
+    """Whether two sets that meet have enough tokens left, and enough alike in their signatures."""
+    return _is_similar(F.least("remaining", "other_remaining", _most_shared_by_signature()), min_similarity)
+
+
 def _token(members: DataFrame) -> list[str]:
     return members.drop("owner").columns
 

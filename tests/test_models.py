@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -71,6 +73,14 @@ def test_there_are_as_many_styles_as_different_profiles(spark, monkeypatch, k_me
     assert funds.agg(F.max("distance")).first()[0] < 1e-12
 
 
+def test_styles_are_found_among_any_number_of_industries(spark):
+    companies = frame(spark, COMPANIES, [(f"S{n}", None, f"Industry {n}", None) for n in range(12_000)])
+    rows = [trade(f"F{n % 2}{twin}", f"S{n}") for n in range(12_000) for twin in "ab"]
+    funds, means = styles.cluster_styles(frame(spark, ACTIVITY, rows), companies, k=2)
+    members = funds.groupBy("cluster").agg(F.sort_array(F.collect_list("fund_code"))).drop("cluster")
+    assert rows_of(members) == [(["F0a", "F0b"],), (["F1a", "F1b"],)] and means.count() == 12_000
+
+
 def test_trade_sides_are_predicted_better_than_chance(spark, warehouse, sample, trades):
     found = learning.predict_trade_side(spark, sample, warehouse.root).toPandas()
     latest = trades[trades.period == trades.period.max()].groupby(["fund_code", "symbol"])[["bought", "sold"]].sum()
@@ -225,6 +235,30 @@ def test_a_filler_code_or_label_merges_nobody(spark, warehouse, tmp_path):
     assert rows_of(fillers) == sorted((f"Oak{n}", f"M{n}") for n in range(30))
 
 
+def test_any_number_of_codes_can_be_one_manager_and_any_number_can_share_a_filler(spark, tmp_path):
+    # Made-up managers. Neither "Wound up" nor the codes that start with ZZ can be told to be fillers by their wording.
+    managers = [
+        [(f"/branch{n}/AL1", "Ann Alder - Alder Trust") for n in range(21)],
+        [(f"BI{n}", "Bo Birch - Birch Trust") for n in range(200)],
+    ]
+    for n_sharers in (2, 40):
+        names = [f"{n_sharers}x{n}" for n in range(n_sharers)]
+        managers += [[(f"C{name}", "Closed fund")] for name in names]
+        managers += [[(f"W{name}", f"Elm{name}"), (f"W{name}", f"Wound up {n_sharers}")] for name in names]
+        managers += [[(f"S{name}", f"Yew{name}"), (f"ZZ{n_sharers}", f"Yew{name}")] for name in names]
+    found = defaultdict(set)
+    for row in learning.resolve_fund_identities(spark, write_inputs(tmp_path, funds=sum(managers, []))).collect():
+        found[row.manager_id].add((row.id, row.fund))
+    assert set(map(frozenset, found.values())) == set(map(frozenset, managers))
+
+
+def test_many_namesakes_are_still_told_apart_by_their_trades(spark, tmp_path):
+    funds = [(f"N{n}", f"Jo Pine - Firm{n}") for n in range(30)]
+    activity = [trade(f"N{n}", f"S{n // 2}-{stock}") for n in range(30) for stock in range(3)]
+    found = learning.resolve_fund_identities(spark, write_inputs(tmp_path, funds=funds, activity=activity))
+    assert rows_of(found.select("id", "canonical_id")) == sorted((f"N{n}", f"N{n - n % 2}") for n in range(30))
+
+
 def test_a_managers_history_is_joined_across_its_codes(spark, tmp_path):
     activity = [trade("AL1", "A", 5), trade("AL1b", "B", 2, "sell"), trade("UNLISTED", "A", 1), trade(None, "A")]
     funds = [("AL1", "Alder Trust"), ("AL1", "Alder Trust II"), ("AL1b", "Alder Partners")]

@@ -147,11 +147,33 @@ def test_covered_sets_finds_every_pair(strained, sets, percent, min_shared):
 
 def test_a_crowd_of_equal_sets_is_never_paired_up(spark):
     members = spark.range(50_000).select(F.col("id").alias("owner"), F.explode(F.lit([1, 2])).alias("token"))
-    owners, distinct_sets = overlap.collapse_equal_sets(members)
-    assert rows_of(owners.select("representative", "n_equal").distinct()) == [(0, 50_000)]
+    owners, distinct_sets = overlap.collapse_alike_sets(members)
+    assert rows_of(owners.select("representative", "n_alike").distinct()) == [(0, 50_000)]
     assert rows_of(distinct_sets) == [(0, 1), (0, 2)]
 
 
+def test_sets_that_differ_only_in_tokens_of_their_own_form_a_family_without_being_paired(spark):
+    members = spark.range(50_000).selectExpr("id AS owner", "explode(array(-1L, -2L, id)) AS token")
+    families = overlap.set_families(members, 0.5).select("family", "family_size", "n_links")
+    assert rows_of(families.distinct()) == [(0, 50_000, 49_999)]
+
+
+def test_families_equal_brute_force(spark, sets):
+    # Two crowds whose sets are not similar to each other. A further set links all those of the first.
+    sets |= {500 + n: {-1, -2, 1000 + n, 2000 + n} for n in range(3)} | {510: {-1, -2}}
+    sets |= {600 + n: {-3, 3000 + n} for n in range(3)}
+    near = {a: {b for b in sets if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])} for a in sets}
+
+    def family_of(owner):
+        family = {owner}
+        while family != (family := set().union(*map(near.get, family))):
+            pass
+        return min(family), len(family)
+
+    found = overlap.set_families(members_of(spark, sets), 0.5).select("owner", "family", "family_size", "n_links")
+    assert rows_of(found) == [(owner, *family_of(owner), len(near[owner]) - 1) for owner in sets]
+
+
 def test_closest_sets_holds_each_owners_most_similar(strained, sets):
     def best_three(pairs):
         ranked = sorted(pairs, key=lambda pair: (pair[0], -pair[2] / pair[3], pair[1]))
@@ -164,13 +186,40 @@ def test_closest_sets_holds_each_owners_most_similar(strained, sets):
     assert best_three(found) == best_three(similar)
 
 
+def test_nearest_sets_are_mostly_found_when_they_share_only_popular_tokens(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "POPULAR_TOKEN", 0)
+    dice, weights = random.Random(6), [1 / (token + 1) for token in range(60)]
+    sets = {owner: set(dice.choices(range(60), weights, k=dice.randint(8, 24))) for owner in range(500)}
+
+    def five_best(similarities):
+        return sorted((value for value in similarities if value >= 0.3), reverse=True)[:5]
+
+    exact = {a: five_best(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in sets if b != a) for a in sets}
+    found = defaultdict(list)
+    for owner, other, n_shared, n_union in rows_of(overlap.closest_sets(members_of(spark, sets), 0.3, k=5)):
+        assert (n_shared, n_union) == (len(sets[owner] & sets[other]), len(sets[owner] | sets[other]))
+        found[owner].append(n_shared / n_union)
+    hits = sum(value >= exact[owner][-1] for owner in found for value in five_best(found[owner]))
+    assert hits >= 0.9 * sum(map(len, exact.values()))
+
+
+def test_twice_the_sets_with_popular_tokens_give_about_twice_the_pairs(spark):
+    def n_pairs(n_sets):
+        tokens = "explode(array(-1L, -2L, -3L, -4L, 3 * id, 3 * id + 1, 3 * (id div 2) + 2)) AS token"
+        return overlap.closest_sets(spark.range(n_sets).selectExpr("id AS owner", tokens), 0.3, k=5).count()
+
+    assert 5 * 1000 <= n_pairs(1000) <= 2.1 * n_pairs(500) <= 20 * 1000
+
+
 def test_small_sets_with_one_popular_token_are_not_all_paired(spark):
     members = spark.range(20_000).selectExpr("id AS owner", "explode(array(-1L, id)) AS token")
     assert overlap.closest_sets(members, 0.3, k=5).count() == 6 * 20_000 - 6
 
 
-@pytest.mark.parametrize(("wide_basket", "min_owners"), [(0, 3), (6, 5), (6, 1)])
-def test_frequent_pairs_does_not_depend_on_who_is_set_aside(strained, monkeypatch, wide_basket, min_owners):
+@pytest.mark.parametrize(("wide_basket", "gain", "min_owners"), [(0, 4, 3), (6, 4, 5), (6, 4, 1), (2, 0, 4)])
+def test_frequent_pairs_does_not_depend_on_who_is_set_aside(strained, monkeypatch, wide_basket, gain, min_owners):
+    monkeypatch.setattr(baskets, "INTERSECTION_GAIN", gain)
+    monkeypatch.setattr(baskets, "MOST_GIANTS", 5)
     monkeypatch.setattr(baskets, "WIDE_BASKET", wide_basket)
     dice = random.Random(4)
     filled = {(o, b): sorted(dice.sample(range(20), dice.randint(1, 1 + o))) for o in range(14) for b in range(3)}
@@ -191,7 +240,26 @@ def test_the_pairs_of_a_whole_market_basket_are_never_listed(spark):
     assert baskets.frequent_pairs(market.union(couples), 2).count() == n // 2
 
 
-def test_connected_components_of_a_chain_a_star_and_a_loop(spark):
+def test_the_pairs_of_five_whole_market_funds_are_never_listed(spark, monkeypatch):
+    n_matches, pair_join = [], baskets.pair_join
+
+    def counting_join(*arguments):
+        n_matches.append(pair_join(*arguments).count())
+        return pair_join(*arguments)
+
+    monkeypatch.setattr(baskets, "pair_join", counting_join)
+    dice = random.Random(5)
+    quarters = [tuple(dice.choices(range(8), k=5)) for _ in range(4_000)]
+    rows = [(owner, basket, item) for item, own in enumerate(quarters) for owner, basket in enumerate(own)]
+    found = baskets.frequent_pairs(table(spark, "owner int, basket int, item int", rows), 5)
+    pairs = itertools.combinations(range(len(quarters)), 2)
+    assert rows_of(found) == [(a, b, 5, 5) for a, b in pairs if quarters[a] == quarters[b]]
+    assert sum(n_matches) < 25 * len(rows)
+
+
+@pytest.mark.parametrize("edges_for_one_task", [0, 50])
+def test_connected_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, edges_for_one_task):
+    monkeypatch.setattr(graphs, "EDGES_FOR_ONE_TASK", edges_for_one_task)
     chain = [(n + 1, n) for n in range(100, 300)]
     star = [(1000, n) for n in range(400, 500)]
     found = graphs.connected_components(table(spark, "a int, b int", [*chain, *star, (7, 7), (1, 2), (2, 1)]))
@@ -199,11 +267,15 @@ def test_connected_components_of_a_chain_a_star_and_a_loop(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-def test_dense_core_peels_a_cascade_to_its_end(spark):
+def test_dense_core_peels_a_cascade_to_its_end_and_seldom_rewrites_the_links(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(set(rows.columns)) or materialize(rows))
     core = [(f"a{i}", f"b{j}") for i in range(2) for j in range(2)]
     tail = [(f"a{n + 1}", f"b{n + step}") for n in range(1, 5) for step in (0, 1)]
     links = table(spark, "a string, b string", core + tail)
-    assert rows_of(graphs.dense_core(links, {"a": 2, "b": 2}).select("a", "b")) == core
+    expected = sorted({(code[0], code, 2) for link in core for code in link})
+    assert rows_of(graphs.dense_core(links, {"a": 2, "b": 2})) == expected
+    assert written.count({"a", "b"}) == 1 and len(written) == 10
     assert graphs.dense_core(links, {"a": 3, "b": 2}).isEmpty()
 
 
