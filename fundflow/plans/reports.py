@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.analytics import crowds, funds, networks, positions, sectors, sketches, stocks
+from fundflow.analytics import crowds, funds, holdings, networks, positions, sectors, sketches, stocks
 from fundflow.extract import activity, constituents, directory
 from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
@@ -64,6 +64,13 @@ def position_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.position_actions(activity.trades(pages, activity.trade_label()))
 
 
+def implied_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shares each fund held of each stock over time, going by the percentages on its saved pages."""
+    inputs = Inputs(spark, data_dir)
+    pages = activity.latest_pages(inputs.activity_pages, inputs.funds, with_cells=True)
+    return holdings.implied_holdings(activity.trades(pages, activity.trade_label()))
+
+
 def top_funds_per_symbol(spark: SparkSession, data_dir: str, symbols: Selection = None) -> DataFrame:
     """The three funds that traded the most shares of each stock."""
     inputs = Inputs(spark, data_dir)

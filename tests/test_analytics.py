@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fundflow.analytics import crowds, dimensions, funds, networks, positions, sectors, stocks
+from fundflow.analytics import crowds, dimensions, funds, holdings, networks, positions, sectors, stocks
 from fundflow.schemas import ACTIVITY, COMPANIES, FUNDS
 from tests.support import frame, rows_of, trade
 
@@ -99,3 +99,83 @@ def test_a_family_is_held_together_by_a_chain_of_links(activity):
         ("alone", "alone", 1, 0),
         ("twin of C", "B", 4, 3),
     ]
+
+
+@pytest.fixture
+def companies(spark):
+    rows = [("A", "a", "Energy", "Oil"), ("B", "b", "Energy", "Gas"), ("C", "c", "Mining", None)]
+    return frame(spark, COMPANIES, rows)
+
+
+def test_a_fund_rotates_from_its_lowest_net_to_its_highest(activity, companies):
+    trades = activity(
+        *(history("AL", "A", -5, 1), history("AL", "B", 2), history("AL", "C", 4, 1), history("AL", "UNLISTED", 99)),
+        *(history("BI", "A", -1), history("BI", "C", 6)),
+        *(history("CE", "A", -1), history("CE", "UNLISTED", 6)),
+    )
+    assert rows_of(sectors.sector_rotation(trades, companies)) == [(2020, 1, "Energy", "Mining", 2, 3 + 1, 4 + 6)]
+
+
+def test_a_rollup_counts_each_fund_once_at_every_level(activity, companies):
+    trades = activity(history("AL", "A", 5, None, None, None, -2), history("AL", "B", 1), history("BI", "C", 7, 0))
+    found = {row[:4]: row[4:] for row in rows_of(sectors.industry_rollup(trades, companies))}
+    assert len(found) == 3 + 5 + 7
+    assert found["market", None, None, None] == (13, 2, 4, 2, 3)
+    assert found["industry", "Energy", None, 2020] == (6, 0, 2, 1, 2)
+    assert found["sub_industry", "Energy", "Oil", None] == (5, 2, 2, 1, 1)
+    assert found["sub_industry", "Mining", "Unknown", 2020] == (7, 0, 1, 1, 1)
+
+
+def test_a_consensus_counts_funds_and_not_shares(activity, companies):
+    votes = {"A": (1, 1, -900), "B": (1, 1, 1), "C": (5, -5), "D": (-1,)}
+    trades = [history(f"F{n}", symbol, net) for symbol, nets in votes.items() for n, net in enumerate(nets)]
+    undecided = history("EVEN", "D", 3) + history("EVEN", "D", -3)
+    assert rows_of(crowds.consensus_picks(activity(*trades, undecided), companies)) == [
+        (2020, 1, "A", "buy", 2, 2, 1, "Energy"),
+        (2020, 1, "B", "buy", 1, 3, 0, "Energy"),
+        (2020, 1, "D", "sell", 1, 0, 1, "Unknown"),
+    ]
+
+
+def test_a_buyer_is_new_once_and_continues_only_from_the_quarter_before(activity):
+    trades = activity(history("AL", "A", 1, 1, None, 1), history("BI", "A", -1, 1), history("BI", "A", None, 1))
+    assert rows_of(stocks.first_time_buyers(trades)) == [
+        ("A", 2020, 1, 1, 1, 0, 1),
+        ("A", 2020, 2, 2, 1, 1, 2),
+        ("A", 2020, 4, 1, 0, 0, 2),
+    ]
+
+
+def test_a_move_is_compared_with_the_last_one_across_gaps(activity):
+    trades = activity(history("AL", "A", 5, None, -1), history("AL", "B", 2, 3, 4), history("AL", "B", None, -3))
+    assert rows_of(positions.portfolio_adjustments(trades)) == [
+        ("AL", 2020, 1, 2, 0, 2, 0, 0),
+        ("AL", 2020, 3, 1, 1, 0, 1, 1),
+    ]
+
+
+def test_holdings_are_stated_by_percentages_and_carried_in_between(spark):
+    def labelled(symbol, *moves):
+        trades = history("AL", symbol, *(net for net, _ in moves))
+        return [(*row, label) for row, (_, label) in zip(trades, moves)]
+
+    rows = [
+        *labelled("A", (30, "Add"), (-20, "Reduce 0%"), (7, " Add 0.07%\n"), (-1, "sell"), (-5, "Sell 100.0%")),
+        *labelled("B", (8, "Buy"), (1, f"Add 33.{'3' * 50}%"), (1, f"Add 50.{'0' * 50}1%")) * 2,
+        *labelled("C", (4, "Buy")),
+        *labelled("C", (5, "Buy")),
+        *labelled("D", (2**62, "Add 1%")),
+    ]
+    found = holdings.implied_holdings(spark.createDataFrame(rows, f"{ACTIVITY.ddl}, label string"))
+    assert [(row[1], *row[4:]) for row in rows_of(found)] == [
+        ("A", 30, 10_020, "carried"),
+        ("A", -20, 10_000, "carried"),
+        ("A", 7, 10_007, "stated"),
+        ("A", -1, 10_006, "carried"),
+        ("A", -5, 0, "stated"),
+        ("B", 8, 8, "stated"),
+        ("B", 1, 4, "stated"),
+        ("B", 1, 2, "stated"),
+        ("C", 9, None, "unknown"),
+        ("D", 2**62, None, "unknown"),
+    ]
