@@ -4,25 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.plans.catalog import jobs
 from fundflow.session import build_session
+from fundflow.sources.database import read_options
 from fundflow.sources.warehouse import Warehouse
 
 DEFAULT_JOB = "create_and_append_companies"
 
 
-def _json_file(path: str) -> dict[str, str]:
-    return {name: str(value) for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items()}
-
-
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -30,20 +25,25 @@ def _setting(text: str) -> tuple[str, str]:
 
 # How each parameter of a job is given on the command line.
 _OPTIONS = {
-    "data_dir": ("--input", {"required": True, "metavar": "DIR[,DIR]", "help": "crawls or warehouses to read"}),
+    "data_dir": (
+        "--input",
+        {"required": True, "metavar": "SOURCE[,SOURCE]", "help": "crawls, warehouses or JSON files of JDBC options"},
+    ),
     "warehouse_dir": ("--warehouse", {"required": True, "metavar": "DIR", "help": "the warehouse folder"}),
     "pages_dir": ("--pages", {"metavar": "DIR", "help": "a folder of saved HTML files with its listing"}),
     "fund_codes": ("--funds", {"nargs": "+", "metavar": "CODE", "help": "only these funds"}),
     "symbols": ("--symbols", {"nargs": "+", "metavar": "TICKER", "help": "only these stocks"}),
     "n": ("--top", {"type": int, "help": "how many funds to list (default %(default)s)"}),
     "host": ("--host", {"help": "scheme and host of the trade site (default %(default)s)"}),
+    "pages_per_side": ("--pages-per-side", {"type": int, "help": "pages read of each history (default %(default)s)"}),
+    "view": ("--view", {"metavar": "NAME", "help": "a view of id and fund whose rows to count as well"}),
     "years": ("--years", {"type": int, "help": "how many years stay live (default %(default)s)"}),
     "steps": ("--steps", {"type": int, "help": "how many commits to load in (default %(default)s)"}),
     "stop_after": ("--stop-after", {"type": int, "metavar": "STEPS", "help": "leave the rest to a later run"}),
     "interval": ("--every", {"metavar": "INTERVAL", "help": "keep running, looking for new files this often"}),
     "jdbc_options": (
         "--jdbc-options",
-        {"type": _json_file, "required": True, "metavar": "FILE", "help": "JSON with url, user and password"},
+        {"type": read_options, "required": True, "metavar": "FILE", "help": "JSON with url, user and password"},
     ),
     "statement": ("--statement", {"required": True, "metavar": "SQL", "help": "a Spark SQL query"}),
 }

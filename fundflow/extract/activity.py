@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract.fetches import best_fetch, is_success
-from fundflow.extract.manifest import is_history_page, is_loadable_page, keep_requested
+from fundflow.extract.manifest import PAGES_PER_SIDE, is_history_page, is_loadable_page, keep_requested
 from fundflow.extract.sections import parse_pages, read_sections
 from fundflow.schemas import REQUEST_KEY
 
 
-def latest_pages(activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False) -> DataFrame:
+def latest_pages(
+    activity_pages: DataFrame, funds: DataFrame, with_cells: bool = False, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """The best fetch, parsed, of every page that a load for ``funds`` asks for and the crawl has tried."""
-    parsed = parse_pages(activity_pages.where(is_loadable_page()), with_cells)
-    return keep_requested(best_fetch(parsed, REQUEST_KEY), funds)
+    parsed = parse_pages(activity_pages.where(is_loadable_page(pages_per_side)), with_cells)
+    return keep_requested(best_fetch(parsed, REQUEST_KEY), funds, pages_per_side)
 
 
 def history_pages(activity_pages: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from fundflow.functions.measures import SIDES
 from fundflow.schemas import REQUEST_KEY
 
-# How many pages of a history are read, and the trade site's address format: fund, side's initial, page.
+# How many pages of a history are read by default, and the trade site's address format: fund, side's initial, page.
 PAGES_PER_SIDE = 5
 REQUEST_PATH = "/m/m_activity.php?m=%s&typ=%s&L=%s&o=a"
 
 
-def requests(funds: DataFrame) -> DataFrame:
-    """The pages that a load needs: the first ``PAGES_PER_SIDE`` of each side, for every distinct fund id."""
+def requests(funds: DataFrame, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
+    """The pages that a load needs: the first ``pages_per_side`` of each side, for every distinct fund id."""
+    if pages_per_side < 1:
+        raise ValueError(f"a load needs at least one page per side, not {pages_per_side}")
     codes = funds.select(F.col("id").alias("fund_code")).dropna().distinct()
     sides = codes.withColumn("side", F.explode(F.lit(list(SIDES))))
-    return sides.withColumn("page", F.explode(F.lit(list(range(PAGES_PER_SIDE)))))
+    return sides.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages_per_side - 1))))
 
 
 def request_url(host: str) -> Column:
@@ -31,12 +33,12 @@ def is_history_page() -> Column:
     return F.col("fund_code").isNotNull() & F.col("side").isin(*SIDES)
 
 
-def is_loadable_page() -> Column:
+def is_loadable_page(pages_per_side: int = PAGES_PER_SIDE) -> Column:
     """Whether a load would ask for this page, provided that its fund is in the directory."""
-    return is_history_page() & F.col("page").between(0, PAGES_PER_SIDE - 1)
+    return is_history_page() & F.col("page").between(0, pages_per_side - 1)
 
 
-def keep_requested(pages: DataFrame, funds: DataFrame) -> DataFrame:
+def keep_requested(pages: DataFrame, funds: DataFrame, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
     """Those of ``pages``, which hold one row per request, that a load for ``funds`` asks for."""
     # Choosing a fetch leaves the pages partitioned and sorted by request, so a merge join moves none again.
-    return pages.join(requests(funds).hint("merge"), list(REQUEST_KEY))
+    return pages.join(requests(funds, pages_per_side).hint("merge"), list(REQUEST_KEY))

@@ -23,15 +23,20 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> D
     return fresh.unionByName(kept)
 
 
-def replace_groups_with_origin(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`replace_groups`, with each row's ``origin``: kept, replaced or (having a new key) inserted."""
-    fresh_keys = fresh.select(*key).distinct().withColumn("origin", F.lit("replaced"))
-    # One pass over the stored rows tells both which of them stay and which fresh keys were there before.
-    marked = materialize(lookup(stored, fresh_keys, key).fillna({"origin": "kept"}))
-    is_kept = F.col("origin") == "kept"
-    replaced_keys = marked.where(~is_kept).select(*key, "origin").distinct()
-    arrivals = lookup(fresh, replaced_keys, key).fillna({"origin": "inserted"})
-    return marked.where(is_kept).unionByName(materialize(arrivals)).select(*stored.columns, "origin")
+def key_origins(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of ``fresh`` with its ``origin``: replaced if it is stored already, otherwise inserted."""
+    keys = _both(stored, fresh, key).groupBy(*key)
+    sides = keys.agg(F.bool_or("is_fresh").alias("any_fresh"), F.bool_and("is_fresh").alias("all_fresh"))
+    origin = F.when(F.col("all_fresh"), "inserted").otherwise("replaced")
+    return sides.where("any_fresh").select(*key, origin.alias("origin"))
+
+
+def changed_keys(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``fresh`` whose rows differ from their stored ones, counting repeats and ignoring order."""
+    rows = _both(stored, fresh, fresh.columns).groupBy(*fresh.columns)
+    copies = rows.agg(F.count_if("is_fresh").alias("n_fresh"), F.count_if(~F.col("is_fresh")).alias("n_stored"))
+    is_changed = (F.max("n_fresh") > 0) & F.bool_or(F.col("n_fresh") != F.col("n_stored"))
+    return copies.groupBy(*key).agg(is_changed.alias("is_changed")).where("is_changed").select(*key)
 
 
 def upsert_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,3 +54,7 @@ def upsert_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> Data
         .otherwise("updated")
     )
     return both.withColumn("row", F.coalesce(new, old)).select(*key, "row.*", outcome.alias("outcome"))
+
+
+def _both(stored: DataFrame, fresh: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stored.select(*columns, F.lit(False).alias("is_fresh")).union(fresh.select(*columns, F.lit(True)))

@@ -5,31 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.extract import activity, constituents, directory
+from fundflow.extract.manifest import PAGES_PER_SIDE
 from fundflow.operators.merges import stack
 from fundflow.plans.intake import write_rejects
-from fundflow.quality import changes, constraints, crawl, lists, stored
+from fundflow.quality import changes, constraints, crawl, lists, stored, tears
 from fundflow.schemas import ACTIVITY, CORE_TABLES
 from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 
 
-def activity_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def activity_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """Write ``activity_rejects``: every page and section that the activity load skips, with the reason."""
     inputs = Inputs(spark, data_dir)
-    pages = activity.latest_pages(inputs.activity_pages, inputs.funds)
+    pages = activity.latest_pages(inputs.activity_pages, inputs.funds, pages_per_side=pages_per_side)
     return write_rejects(Warehouse(spark, warehouse_dir), ACTIVITY, activity.rejects(pages))
 
 
-def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_list(spark: SparkSession, data_dir: str, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
     """The pages that the activity load needs but the crawl has not delivered."""
     inputs = Inputs(spark, data_dir)
-    return crawl.refetch_list(inputs.activity_pages, inputs.funds)
+    return crawl.refetch_list(inputs.activity_pages, inputs.funds, pages_per_side)
 
 
-def page_cap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fund histories that reach the five-page limit, and the saved trades that it cuts off."""
-    return crawl.page_cap_losses(Inputs(spark, data_dir).activity_pages)
+def page_cap_losses(spark: SparkSession, data_dir: str, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
+    """The fund histories that reach the load's page limit, and the saved trades that it cuts off."""
+    return crawl.page_cap_losses(Inputs(spark, data_dir).activity_pages, pages_per_side)
 
 
 def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,12 @@ def torn_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.torn_histories(inputs.activity_pages, inputs.funds)
 
 
+def torn_history_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that a load doubles or misses because a history's pages come from different visits."""
+    inputs = Inputs(spark, data_dir)
+    return tears.torn_trades(inputs.activity_pages, inputs.funds)
+
+
 def unlisted_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds with saved trades that no load takes, because they are missing from the stored directory."""
     inputs = Inputs(spark, data_dir)

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fundflow.plans import audits, exports, extracts, learning, loads, reports, resumable, streams, updates
+from fundflow.plans import audits, databases, exports, extracts, learning, loads, reports, resumable, streams, updates
 
-_MODULES = (loads, resumable, updates, exports, extracts, audits, reports, learning, streams)
+_MODULES = (loads, resumable, updates, exports, databases, extracts, audits, reports, learning, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -16,9 +16,12 @@ from fundflow.sources.tables import Inputs
 DEFAULT_HOST = "https://filings.example"
 
 
-def request_manifest(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
-    """The ten page addresses that a crawl must fetch for every stored fund."""
-    return manifest.requests(Inputs(spark, data_dir).funds).withColumn("url", manifest.request_url(host))
+def request_manifest(
+    spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, pages_per_side: int = manifest.PAGES_PER_SIDE
+) -> DataFrame:
+    """The page addresses that a crawl must fetch for every stored fund."""
+    requests = manifest.requests(Inputs(spark, data_dir).funds, pages_per_side)
+    return requests.withColumn("url", manifest.request_url(host))
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:

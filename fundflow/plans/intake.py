@@ -32,13 +32,24 @@ def extract_companies(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return constituents.companies(pages)
 
 
-def extract_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The trades on the pages of the stored funds. Skipped pages and sections go to ``activity_rejects``."""
-    pages = materialize(activity.latest_pages(inputs.activity_pages, inputs.stored(FUNDS, warehouse)))
+def extract_trades(
+    inputs: Inputs, warehouse: Warehouse, pages_per_side: int, funds: DataFrame | None = None
+) -> DataFrame:
+    """The trades on the pages of :func:`wanted_funds`. Skipped pages and sections go to ``activity_rejects``."""
+    funds = wanted_funds(inputs, warehouse, funds)
+    pages = materialize(activity.latest_pages(inputs.activity_pages, funds, pages_per_side=pages_per_side))
     write_rejects(warehouse, ACTIVITY, activity.rejects(pages))
     return activity.trades(pages)
 
 
+def wanted_funds(inputs: Inputs, warehouse: Warehouse, funds: DataFrame | None = None) -> DataFrame:
+    """The funds whose pages a load reads: those given, or else the stored ones. Warns if there are none."""
+    funds = inputs.stored(FUNDS, warehouse) if funds is None else funds
+    if funds.dropna(subset="id").isEmpty():
+        log.warning("The directory lists no fund code, so no activity page will be read.")
+    return funds
+
+
 def write_rejects(warehouse: Warehouse, table: Table, rejects: DataFrame) -> DataFrame:
     """Record in ``TABLE_rejects`` what the load of ``table`` skipped, and return the record."""
     return warehouse.replace(f"{table.name}_rejects", repacked(rejects))

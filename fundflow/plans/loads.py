@@ -12,8 +12,9 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity, manifest
+from fundflow.extract import activity
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
+from fundflow.extract.manifest import PAGES_PER_SIDE, keep_requested
 from fundflow.extract.sections import parse_pages
 from fundflow.functions.measures import total_shares
 from fundflow.operators.merges import stack
@@ -22,6 +23,7 @@ from fundflow.plans.intake import (
     extract_companies,
     extract_funds,
     extract_trades,
+    wanted_funds,
     write_rejects,
     write_violations,
 )
@@ -68,10 +70,12 @@ def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse))
 
 
-def load_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """Replace the activity table by the trades on the saved pages of every stored fund."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse))
+    return check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse, pages_per_side))
 
 
 def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -89,7 +93,9 @@ def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_di
     return warehouse.read(COMPANIES.name)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """Build all three tables from saved pages alone, register them as views and report what each holds.
 
     Each table is stamped with a fingerprint of its input files. A restart therefore loads only the tables
@@ -104,16 +110,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     token = inputs.fingerprint(INDEX_PAGES, TABLE_SOURCES)
     if not warehouse.holds(COMPANIES.name, token):
         check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse), token)
-    token = f"{inputs.fingerprint(ACTIVITY_PAGES)}_{warehouse.revision(FUNDS.name)}"
+    token = f"{inputs.fingerprint(ACTIVITY_PAGES)}_{warehouse.revision(FUNDS.name)}_{pages_per_side}"
     if not warehouse.holds(ACTIVITY.name, token):
-        check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse), token)
+        trades = extract_trades(inputs, warehouse, pages_per_side, warehouse.read(FUNDS.name))
+        check_and_replace(warehouse, ACTIVITY, trades, token)
 
     warehouse.register_views(*(table.name for table in CORE_TABLES))
     return _census(warehouse)
 
 
 def load_activity_from_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pages_dir: str | None = None,
+    pages_per_side: int = PAGES_PER_SIDE,
 ) -> DataFrame:
     """Replace the activity table by the trades in a folder of HTML files, and report on each file read.
 
@@ -125,7 +136,7 @@ def load_activity_from_files(
         good = mark_fetches(inputs.activity_pages.where(is_success()).dropna(subset="fund_code"))
         page_files.save_pages(best_fetch(good, REQUEST_KEY), folder)
 
-    wanted = manifest.keep_requested(page_files.read_listing(spark, folder), inputs.stored(FUNDS, warehouse))
+    wanted = keep_requested(page_files.read_listing(spark, folder), wanted_funds(inputs, warehouse), pages_per_side)
     documents = page_files.read_pages(wanted, folder).withColumns(
         {"status": F.lit(HTTPStatus.OK.value), "n_chars": F.length("html").cast("bigint")}
     )

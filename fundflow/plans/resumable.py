@@ -1,21 +1,23 @@
 """An activity load that commits step by step, so that an interrupted one carries on where it stopped.
 
-A step parses a range of fetch ids and adds those pages, trades and all, to the table ``loaded_pages``. That one
-write is both the output and the record of what is finished, so the two cannot disagree. The activity table is
-replaced only once no page is left.
+A step parses the pages in one stretch of the input files and adds them, trades and all, to the table
+``loaded_pages``. That one write is both the output and the record of what is finished, so the two cannot
+disagree. The activity table is replaced only once no page is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.extract import activity, manifest
-from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
+from fundflow.extract import activity
+from fundflow.extract.fetches import best_fetch, is_success
+from fundflow.extract.manifest import PAGES_PER_SIDE, is_loadable_page, keep_requested
 from fundflow.extract.sections import parse_pages
 from fundflow.operators.joins import even_join
-from fundflow.plans.intake import check_and_replace, write_rejects
-from fundflow.schemas import ACTIVITY, FUNDS, LOADED_PAGES, REQUEST_KEY
+from fundflow.operators.ranking import number_rows
+from fundflow.plans.intake import check_and_replace, wanted_funds, write_rejects
+from fundflow.schemas import ACTIVITY, ACTIVITY_PAGES, LOADED_PAGES, REQUEST_KEY
 from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
@@ -29,36 +31,37 @@ def load_activity_in_steps(
     warehouse_dir: str | None = None,
     steps: int = 16,
     stop_after: int | None = None,
+    pages_per_side: int = PAGES_PER_SIDE,
 ) -> DataFrame:
-    """Load the pages not yet loaded in up to ``steps`` commits, stopping after ``stop_after`` if given.
+    """Load the pages not yet loaded in up to ``steps`` equal commits, stopping after ``stop_after`` if given.
 
     Returns one row per finished page: its fetch, its trades' count and sum, and the ``attempt`` (from 1)
     that stored it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.create(LOADED_PAGES)
-    good = inputs.activity_pages.where(is_success() & manifest.is_loadable_page())
-    chosen = manifest.keep_requested(best_fetch(mark_fetches(good), REQUEST_KEY), inputs.stored(FUNDS, warehouse))
-    chosen = materialize(chosen.select(*_FETCH_KEY))
+    fetches = inputs.read_with_places(ACTIVITY_PAGES).where(is_loadable_page(pages_per_side))
+    best = best_fetch(fetches.drop("url", "html").withColumn("succeeded", is_success()), REQUEST_KEY)
+    best = materialize(keep_requested(best, wanted_funds(inputs, warehouse), pages_per_side))
+    chosen = best.where("succeeded").select(*_FETCH_KEY, "file", "row")
 
     record = warehouse.read(LOADED_PAGES.name)
     attempt = 1 + (record.agg(F.max("attempt")).first()[0] or 0)
-    pending = even_join(chosen, record, _FETCH_KEY, "left_anti")
-    ranges = _id_ranges(pending, steps)
-    for low, high in ranges[:stop_after]:
-        in_range = F.col("fetch_id").between(low, high)
-        pages = best_fetch(parse_pages(good.where(in_range)), REQUEST_KEY)
-        finished = even_join(pages, pending.where(in_range), _FETCH_KEY).withColumn("attempt", F.lit(attempt))
+    pending = materialize(even_join(chosen, record, _FETCH_KEY, "left_anti"))
+    stretches = _stretches(pending, steps)
+    for in_stretch in stretches[:stop_after]:
+        pages = best_fetch(parse_pages(fetches.where(is_success() & in_stretch).drop("file", "row")), REQUEST_KEY)
+        finished = even_join(pages, pending.where(in_stretch), _FETCH_KEY).withColumn("attempt", F.lit(attempt))
         warehouse.upsert(LOADED_PAGES, finished)
 
     loaded = even_join(warehouse.read(LOADED_PAGES.name), chosen, _FETCH_KEY)
-    if ranges[:stop_after] == ranges:
-        _publish(warehouse, loaded, chosen)
+    if len(stretches[:stop_after]) == len(stretches):
+        _publish(warehouse, loaded, best)
     return loaded.select(*_FETCH_KEY, *activity.page_totals(), "attempt")
 
 
 def resume_activity_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load activity in two sittings: stop after half of the fetch ids, then restart from what is stored.
+    """Load activity in two sittings: stop after half of the pages, then restart from what is stored.
 
     This rehearses recovery on real input. The second sitting knows nothing but what the warehouse holds.
     """
@@ -67,19 +70,27 @@ def resume_activity_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     return load_activity_in_steps(spark, data_dir, warehouse_dir, steps=1)
 
 
-def _id_ranges(pending: DataFrame, steps: int) -> list[tuple[int, int]]:
-    """Up to ``steps`` equally wide ranges, ends included, over the pending ids. Parquet can skip by them."""
-    low, high = pending.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-    if low is None:
-        return []
-    width = (high - low) // steps + 1
-    return [(start, min(start + width - 1, high)) for start in range(low, high + 1, width)]
+def _stretches(pending: DataFrame, steps: int) -> list[Column]:
+    """Conditions that cut the input into up to ``steps`` runs of rows with equally many pending pages.
 
-
-def _publish(warehouse: Warehouse, loaded: DataFrame, chosen: DataFrame) -> None:
-    """Replace the activity table, unless it was made from these very fetches."""
-    token = chosen.agg(F.concat_ws("_", F.count("*"), F.hex(F.bit_xor(F.xxhash64("fetch_id"))))).first()[0]
+    Spark opens only the files of a run, so all steps together read the input about once.
+    """
+    place = F.struct("file", "row")
+    step = F.floor(F.col("position") * steps / max(pending.count(), 1))
+    ends = number_rows(pending, ["file", "row"], start=0).groupBy(step).agg(F.min(place), F.max(place))
+    return [
+        F.col("file").between(first.file, last.file)
+        & ((F.col("file") > first.file) | (F.col("row") >= first.row))
+        & ((F.col("file") < last.file) | (F.col("row") <= last.row))
+        for _, first, last in sorted(ends.collect())
+    ]
+
+
+def _publish(warehouse: Warehouse, loaded: DataFrame, best: DataFrame) -> None:
+    """Replace the activity table and its rejects, unless they were made from these very ``best`` fetches."""
+    token = best.agg(F.concat_ws("_", F.count("*"), F.hex(F.bit_xor(F.xxhash64("fetch_id"))))).first()[0]
     if not warehouse.holds(ACTIVITY.name, token):
         pages = materialize(loaded)
-        write_rejects(warehouse, ACTIVITY, activity.rejects(pages))
+        failed = parse_pages(best.where(~F.col("succeeded")).withColumn("html", F.lit(None).cast("string")))
+        write_rejects(warehouse, ACTIVITY, activity.rejects(pages).union(activity.rejects(failed)))
         check_and_replace(warehouse, ACTIVITY, activity.trades(pages), token)

@@ -10,50 +10,75 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.dimensions import one_row_per_symbol
 from fundflow.analytics.funds import fund_summary
+from fundflow.extract.manifest import PAGES_PER_SIDE
 from fundflow.functions.measures import total_shares
 from fundflow.functions.periods import QUARTERS_PER_YEAR, is_dated, period
 from fundflow.operators.joins import lookup
-from fundflow.operators.merges import replace_groups, replace_groups_with_origin, stack, upsert_rows
+from fundflow.operators.merges import key_origins, replace_groups, stack, upsert_rows
 from fundflow.operators.sizing import repacked
 from fundflow.plans.intake import check_and_replace, extract_companies, extract_trades
+from fundflow.quality.crawl import archive_savings
 from fundflow.quality.stored import company_versions
-from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, TRADE_KEY
+from fundflow.schemas import ACTIVITY, ACTIVITY_ARCHIVE, ACTIVITY_PAGES, COMPANIES, FUND_SUMMARY, PAGE_FEEDS, TRADE_KEY
 from fundflow.scratch import materialize
+from fundflow.sources.page_archive import PageArchive
 from fundflow.sources.tables import Inputs
-from fundflow.sources.warehouse import Warehouse
+from fundflow.sources.warehouse import Warehouse, partitions_of
 
 # Where retention puts a trade, and the table that takes it.
-DESTINATIONS = {"live": ACTIVITY.name, "archive": "activity_archive", "undated": "activity_undated"}
+DESTINATIONS = {"live": ACTIVITY.name, "archive": ACTIVITY_ARCHIVE.name, "undated": "activity_undated"}
 
 
-def merge_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+class UnmergedCrawlError(RuntimeError):
+    """The fund summary includes a crawl that the activity table lacks, and would lose it if it took another."""
+
+
+def merge_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """Merge a crawl into the stored trades, keeping the history that its pages no longer show.
 
-    The fresh rows of a fund, stock, side and quarter replace the stored ones. Returns the merged table with
-    each row's ``origin``.
+    The fresh rows of a fund, stock, side and quarter replace the stored ones. Quarters that the crawl does not
+    show are neither read nor rewritten. Returns the merged table with each row's ``origin``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored, fresh = inputs.working_copy(ACTIVITY, warehouse), extract_trades(inputs, warehouse)
-    merged = replace_groups_with_origin(stored, fresh, TRADE_KEY)
-    warehouse.replace(ACTIVITY.name, merged)
-    return merged
-
-
-def refresh_fund_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    inputs.working_copy(ACTIVITY, warehouse)
+    fresh = extract_trades(inputs, warehouse, pages_per_side)
+    quarters = partitions_of(ACTIVITY, fresh)
+    stored = warehouse.read(ACTIVITY.name, quarters)
+    origins = materialize(key_origins(stored, fresh, TRADE_KEY))
+    merged = fresh.unionByName(lookup(stored, origins, TRADE_KEY, "left_anti"))
+    warehouse.patch(ACTIVITY, merged, quarters, token=inputs.fingerprint(ACTIVITY_PAGES))
+    labelled = lookup(warehouse.read(ACTIVITY.name), origins, TRADE_KEY)
+    return labelled.select(*ACTIVITY.columns, F.coalesce("origin", F.lit("kept")).alias("origin"))
+
+
+def refresh_fund_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+) -> DataFrame:
     """Bring the quarterly summary of each fund in line with a crawl, rewriting only the groups it touches.
 
-    It goes with ``merge_activity`` and may run before or after it. The first run summarises all stored trades.
+    It goes with ``merge_activity`` and may run before or after it, but refuses a new crawl while the last one
+    is still unmerged. The first run summarises all stored trades.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored, fresh = inputs.stored(ACTIVITY, warehouse), extract_trades(inputs, warehouse)
+    crawl, ahead = inputs.fingerprint(ACTIVITY_PAGES), f"ahead_of_{warehouse.revision(ACTIVITY.name)}_by_"
+    last_token = warehouse.last_token(FUND_SUMMARY.name) or ""
+    if last_token.startswith(ahead) and last_token != ahead + crawl:
+        raise UnmergedCrawlError("run merge_activity on the crawl of the last refresh before taking another crawl")
+    fresh = extract_trades(inputs, warehouse, pages_per_side)
 
     def summarise(trades: DataFrame) -> DataFrame:
         return fund_summary(trades).withColumn("revision", F.lit(warehouse.revision(FUND_SUMMARY.name)))
 
+    stored = inputs.stored(ACTIVITY, warehouse)
     warehouse.seed(FUND_SUMMARY.name, summarise(stored))
     revision = warehouse.revision(FUND_SUMMARY.name)
+    if warehouse.is_loaded(ACTIVITY.name):
+        stored = warehouse.read(ACTIVITY.name, partitions_of(ACTIVITY, fresh))
     touched = lookup(stored, fresh.select(*FUND_SUMMARY.key).distinct(), FUND_SUMMARY.key, "left_semi")
-    warehouse.upsert(FUND_SUMMARY, summarise(replace_groups(touched, fresh, TRADE_KEY)))
+    token = None if warehouse.has_seen(ACTIVITY.name, crawl) else ahead + crawl
+    warehouse.upsert(FUND_SUMMARY, summarise(replace_groups(touched, fresh, TRADE_KEY)), token)
     return warehouse.read(FUND_SUMMARY.name).withColumn("touched", F.col("revision") == revision).drop("revision")
 
 
@@ -79,25 +104,29 @@ def retain_five_years(
 ) -> DataFrame:
     """Keep the latest years of trades live; move older ones to an archive and undated ones aside.
 
-    The years are counted back from the latest stored quarter, not from today. Restart a stopped run before
-    any other job writes to the activity table. Returns what each of the three tables holds per year.
+    The years are counted back from the latest stored quarter, not from today. Live quarters are not rewritten.
+    Old trades that a merge has brought back replace their archived versions, as they would in the live table.
+    Restart a stopped run before any other job writes to the activity table. Returns what each of the three
+    tables holds per year.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = inputs.working_copy(ACTIVITY, warehouse)
-    dated_period = F.when(is_dated(), period())
-    first, last, n_undated = stored.agg(F.min(dated_period), F.max(dated_period), F.count_if(~is_dated())).first()
-    first_live = (last or 0) - years * QUARTERS_PER_YEAR + 1
-    is_live = is_dated() & (period() >= first_live)
+    last = inputs.working_copy(ACTIVITY, warehouse).where(is_dated()).agg(F.max(period())).first()[0]
+    is_live = is_dated() & (period() > (last or 0) - years * QUARTERS_PER_YEAR)
+    quarters = partitions_of(ACTIVITY, warehouse.read(ACTIVITY.name).where(~is_live))
+    stored = warehouse.read(ACTIVITY.name, quarters)
+    old, undated = stored.where(is_dated() & ~is_live), stored.where(~is_dated())
 
     # Rows are copied out before they are removed. The token keeps a restart from copying them again.
     token = f"from{warehouse.revision(ACTIVITY.name)}"
-    has_old_rows = first is not None and first < first_live
-    if has_old_rows:
-        warehouse.append(DESTINATIONS["archive"], stored.where(is_dated() & ~is_live), token)
-    if n_undated:
-        warehouse.append(DESTINATIONS["undated"], repacked(stored.where(~is_dated())), token)
-    if has_old_rows or n_undated:
-        warehouse.replace(ACTIVITY.name, stored.where(is_live))
+    old_quarters = partitions_of(ACTIVITY_ARCHIVE, old)
+    if old_quarters and not warehouse.holds(ACTIVITY_ARCHIVE.name, token):
+        warehouse.create(ACTIVITY_ARCHIVE)
+        archived = warehouse.read(ACTIVITY_ARCHIVE.name, old_quarters)
+        warehouse.patch(ACTIVITY_ARCHIVE, replace_groups(archived, old, TRADE_KEY), old_quarters, token)
+    if not undated.isEmpty():
+        warehouse.append(DESTINATIONS["undated"], repacked(undated), token)
+    if quarters:
+        warehouse.patch(ACTIVITY, stored.where(is_live), quarters)
 
     written = [
         warehouse.read(name).withColumn("destination", F.lit(destination))
@@ -105,3 +134,16 @@ def retain_five_years(
         if warehouse.exists(name)
     ]
     return stack(*written).groupBy("destination", "year").agg(F.count("*").alias("n_rows"), total_shares())
+
+
+def compact_page_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive a crawl with each page's unchanged body stored once, and report per page what that saves.
+
+    Every fetch is restored and compared with its original before the job ends. The warehouse can then stand in
+    for the crawl as the input of any job.
+    """
+    inputs, archive = Inputs(spark, data_dir), PageArchive(Warehouse(spark, warehouse_dir))
+    feeds = {feed.name: inputs.read(feed) for feed in PAGE_FEEDS}
+    archive.add(feeds)
+    archive.verify(feeds)
+    return archive_savings(archive.fetches, archive.bodies)

@@ -1,4 +1,4 @@
-"""Gaps and repeats in the crawl of activity pages."""
+"""Gaps and repeats in a crawl."""
 
 from __future__ import annotations
 
@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity, manifest
-from fundflow.extract.fetches import best_fetch, mark_fetches
+from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
+from fundflow.extract.manifest import PAGES_PER_SIDE
 from fundflow.functions.measures import sum_or_zero
+from fundflow.operators.joins import even_join
+from fundflow.operators.merges import stack
+from fundflow.operators.ranking import number_rows
 from fundflow.schemas import FETCH_ORDER, REQUEST_KEY
 
 _HISTORY = ["fund_code", "side"]
 
 
-def refetch_list(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
+def refetch_list(activity_pages: DataFrame, funds: DataFrame, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
     """The requests without a usable page, why (``never_fetched``, ``http_status``, ``no_body``) and the last try."""
-    marked = mark_fetches(activity_pages.where(manifest.is_loadable_page()))
+    marked = mark_fetches(activity_pages.where(manifest.is_loadable_page(pages_per_side)))
     fetches, order = marked.drop("url", "html").distinct(), F.struct(*FETCH_ORDER)
     tried = fetches.groupBy(*REQUEST_KEY).agg(
         F.max_by("fault", F.struct("succeeded", order)).alias("reason"),
@@ -23,7 +27,7 @@ def refetch_list(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
         F.max_by("status", order).alias("last_status"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    needed = manifest.requests(funds).join(tried, list(REQUEST_KEY), "left").fillna({"n_fetches": 0})
+    needed = manifest.requests(funds, pages_per_side).join(tried, list(REQUEST_KEY), "left").fillna({"n_fetches": 0})
     reason = F.when(F.col("n_fetches") == 0, "never_fetched").otherwise(F.col("reason"))
     return needed.withColumn("reason", reason).dropna(subset="reason")
 
@@ -35,17 +39,17 @@ def _pages_with_trades(activity_pages: DataFrame) -> DataFrame:
     return best_fetch(totals, REQUEST_KEY).where(F.col("n_trades") > 0)
 
 
-def page_cap_losses(activity_pages: DataFrame) -> DataFrame:
+def page_cap_losses(activity_pages: DataFrame, pages_per_side: int = PAGES_PER_SIDE) -> DataFrame:
     """The histories with trades on or beyond the last page that a load reads, and what lies beyond it."""
     pages = _pages_with_trades(activity_pages.where(F.col("page") >= 0))
-    beyond = F.col("page") >= manifest.PAGES_PER_SIDE
+    beyond = F.col("page") >= pages_per_side
     histories = pages.groupBy(*_HISTORY).agg(
         sum_or_zero(F.when(~beyond, F.col("n_trades"))).alias("n_within"),
         sum_or_zero(F.when(beyond, F.col("n_trades"))).alias("n_beyond"),
         sum_or_zero(F.when(beyond, F.col("total_shares"))).alias("shares_beyond"),
         F.max("page").alias("last_page"),
     )
-    return histories.where(F.col("last_page") >= manifest.PAGES_PER_SIDE - 1)
+    return histories.where(F.col("last_page") >= pages_per_side - 1)
 
 
 def repeated_pages(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
@@ -84,3 +88,23 @@ def unlisted_funds(activity_pages: DataFrame, funds: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("newest_fetch"),
     )
     return crawled.join(funds.select(F.col("id").alias("fund_code")).distinct(), "fund_code", "left_anti")
+
+
+def archive_savings(fetches: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Per ``feed`` and ``url`` of a page archive: its fetches and bodies, their bytes, and how often it changed.
+
+    A change is a successful fetch with a body that differs from that of the one before it.
+    """
+    page = ["feed", "url"]
+    shown = fetches.where(is_success() & F.col("body").isNotNull()).select(*page, *FETCH_ORDER, "body")
+    # Numbering all fetches at once lets many tasks share the history of a page that is polled constantly.
+    numbered = number_rows(shown, [*page, *FETCH_ORDER])
+    before = numbered.select(*page, (F.col("position") + 1).alias("position"), F.col("body").alias("body_before"))
+    changes = even_join(numbered, before, [*page, "position"]).where(F.col("body") != F.col("body_before"))
+    counts = stack(
+        fetches.select(*page, F.lit(1).alias("n_fetches"), F.col("n_bytes").alias("raw_bytes")),
+        bodies.select(*page, F.lit(1).alias("n_bodies"), F.col("n_bytes").alias("kept_bytes")),
+        changes.select(*page, F.lit(1).alias("n_changes")),
+    )
+    measures = "n_fetches", "n_bodies", "raw_bytes", "kept_bytes", "n_changes"
+    return counts.groupBy(*page).agg(*(sum_or_zero(name).alias(name) for name in measures))

@@ -14,7 +14,10 @@ class Table:
     """A table's name and column types, in order.
 
     ``max_lengths`` and ``unique`` are checked and reported before a write; they never drop a row.
-    A table with a ``key`` takes upserts: of a key's rows, the one with the greatest ``version`` counts.
+    A table with a ``key`` takes upserts: of a key's rows, the one with the greatest ``version`` counts, unless it
+    meets the SQL condition ``deleted``. ``partition`` is an SQL expression that gives each row a whole number. Rows
+    with the same number are stored together, and can be read or replaced without touching the others. In a table
+    with a key it must be the same for all rows of a key.
     """
 
     name: str
@@ -23,6 +26,8 @@ class Table:
     unique: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    deleted: str = "false"
+    partition: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -42,6 +47,13 @@ REQUEST_KEY = ("fund_code", "side", "page")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 TRADE_KEY = ("fund_code", "symbol", "transaction_type", "year", "quarter")
 
+# 20243 is the third quarter of 2024. Rows without a plausible quarter share partition 0.
+_BY_QUARTER = "if(quarter BETWEEN 1 AND 4 AND year BETWEEN 1950 AND 2099, year * 10 + quarter, 0)"
+_BY_YEAR = "if(year BETWEEN 1950 AND 2099, year, 0)"
+_BY_FUND = "pmod(xxhash64(fund_code), 16)"
+# Days since 1970 in UTC.
+_BY_DAY = "floor(unix_seconds({}) / 86400)"
+
 # The warehouse proper: one fact table and two dimensions.
 
 FUNDS = Table(
@@ -66,8 +78,12 @@ ACTIVITY = Table(
         "fund_code": "string",
     },
     max_lengths={"symbol": 10, "transaction_type": 10, "fund_code": 10},
+    partition=_BY_QUARTER,
 )
 CORE_TABLES = (FUNDS, COMPANIES, ACTIVITY)
+ACTIVITY_ARCHIVE = Table("activity_archive", ACTIVITY.columns, partition=_BY_QUARTER)
+# The activity table of a database in which every trade has a serial id.
+NUMBERED_ACTIVITY = Table(ACTIVITY.name, {"id": "bigint", **ACTIVITY.columns}, key=("id",))
 
 # What a crawl lands, one row per response, and the settings of the company load.
 
@@ -79,6 +95,7 @@ MANAGER_PAGES = Table("manager_pages", {**_ADDRESS, **_RESPONSE})
 INDEX_PAGES = Table("index_pages", {**_ADDRESS, "list_name": "string", "page": "int", **_RESPONSE})
 ACTIVITY_PAGES = Table("activity_pages", {**_ADDRESS, **_REQUEST, **_RESPONSE})
 TABLE_SOURCES = Table("table_sources", {"list_name": "string", "table_idx": "int", "source_rank": "bigint"})
+PAGE_FEEDS = (ACTIVITY_PAGES, MANAGER_PAGES, INDEX_PAGES)
 PAGE_LISTING = Table("page_listing", {"fetch_id": "bigint", **_REQUEST})
 
 # Tables that incremental jobs keep current by upserting.
@@ -96,7 +113,17 @@ _PARSED_PAGE = {
 LOADED_PAGES = Table(
     "loaded_pages", {**_PARSED_PAGE, "attempt": "int"}, key=REQUEST_KEY, version=("attempt",)
 )
-LIVE_PAGES = Table("live_pages", _PARSED_PAGE, key=REQUEST_KEY, version=("succeeded", *FETCH_ORDER))
+LIVE_PAGES = Table("live_pages", _PARSED_PAGE, key=REQUEST_KEY, version=("succeeded", *FETCH_ORDER), partition=_BY_FUND)
+LIVE_REJECTS = Table(
+    "live_rejects", {**_REQUEST, "section_pos": "int", "fetch_id": "bigint", "reason": "string"}, partition=_BY_FUND
+)
+FUND_TOTALS = Table(
+    "fund_totals",
+    {"fund_code": "string", "year": "int", "quarter": "int", "total_shares": "bigint", "n_trades": "bigint"},
+    key=("fund_code", "year", "quarter"),
+    version=("n_trades",),
+    partition=_BY_YEAR,
+)
 FUND_SUMMARY = Table(
     "fund_summary",
     {
@@ -137,9 +164,42 @@ FETCH_RECOVERIES = Table(
     },
     key=("fetch_id",),
     version=("revision",),
+    partition=_BY_DAY.format("failed_at"),
+)
+FETCH_LOG = Table(
+    "fetch_log", {**_ADDRESS, "status": "int", "fetched_at": "timestamp"}, partition=_BY_DAY.format("fetched_at")
+)
+CRAWL_VISITS = Table(
+    "crawl_visits",
+    {
+        "fund_code": "string",
+        "visit_start": "timestamp",
+        "visit_end": "timestamp",
+        "n_fetches": "bigint",
+        "n_pages_ok": "int",
+        "complete": "boolean",
+        "page_bits": "int",
+        "revision": "bigint",
+    },
+    key=("fund_code", "visit_end"),
+    version=("revision",),
+    deleted="n_fetches IS NULL",
+    partition=_BY_DAY.format("visit_end"),
 )
 
 DECLARED = {
     table.name: table
-    for table in (*CORE_TABLES, LOADED_PAGES, LIVE_PAGES, FUND_SUMMARY, TRADE_SIGHTINGS, FETCH_RECOVERIES)
+    for table in (
+        *CORE_TABLES,
+        ACTIVITY_ARCHIVE,
+        LOADED_PAGES,
+        LIVE_PAGES,
+        LIVE_REJECTS,
+        FUND_TOTALS,
+        FUND_SUMMARY,
+        TRADE_SIGHTINGS,
+        FETCH_RECOVERIES,
+        FETCH_LOG,
+        CRAWL_VISITS,
+    )
 }

@@ -1,27 +1,44 @@
-"""Publishing tables to a relational database over JDBC.
+"""Reading and writing the tables of a relational database over JDBC.
 
 Spark commits a JDBC write task by task, so a failed job leaves part of its rows behind, and a task that is
 retried after it has committed leaves its rows twice. Rows therefore go to a staging table first. Only when
-that reads back equal to the source does one transaction move it into place.
+that holds the right number of them does one transaction move them into place. Tables are never dropped, so
+their views, grants and indexes last.
+
+A table created here has one column more than declared: an indexed ``slice`` number, by whose ranges several
+connections can each read a part of it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
+from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.schemas import Table
+from fundflow.scratch import materialize, release
 from fundflow.session import is_local
 
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_ROUND_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
+SLICE, N_SLICES = "slice", 1024
+# Rows are given a slice in runs of this many, so that a slice lies on few of the database's pages.
+_ROWS_PER_RUN = 1000
+
+
+def read_options(path: str) -> dict[str, str]:
+    """The JDBC options in a local JSON file."""
+    return {name: str(value) for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items()}
+
 
 class PublishError(RuntimeError):
     """The database did not give back the rows that were written to it."""
@@ -39,6 +56,8 @@ class Database:
             "numPartitions": str(DEFAULT_CONNECTIONS),
             "batchsize": str(ROWS_PER_ROUND_TRIP),
             "fetchsize": str(ROWS_PER_ROUND_TRIP),
+            # Databases may ignore case or outer spaces when they compare text, so Spark does all comparing.
+            "pushDownPredicate": "false",
             **options,
         }
         self.url = self.properties.pop("url")
@@ -54,75 +73,131 @@ class Database:
         # Writers of one Derby table mostly wait for each other, so more connections would only slow it down.
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numPartitions": "2"})
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The options that lead to this database."""
+        return {"url": self.url, **self.properties}
+
+    def exists(self, table: Table) -> bool:
+        """Whether the database has a table or view of this name."""
+        return bool(self._columns(table.name))
+
     def create(self, *tables: Table) -> None:
         """Create those of ``tables`` that are missing. Text columns get no length limit, so nothing is cut."""
+        types = {"string": "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT", "int": "INTEGER"}
         for table in tables:
-            table.empty(self.spark).write.jdbc(self.url, table.name, "ignore", self.properties)
+            if not self.exists(table):
+                columns = [f'"{name}" {types.get(kind, kind.upper())}' for name, kind in table.columns.items()]
+                columns.append(f'"{SLICE}" INTEGER')
+                if table.key:
+                    columns.append(f"PRIMARY KEY ({_quoted(*table.key)})")
+                self.execute(
+                    f"CREATE TABLE {table.name} ({', '.join(columns)})",
+                    f'CREATE INDEX {table.name}_{SLICE} ON {table.name} ("{SLICE}")',
+                )
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of ``table``, read over several connections."""
-        return self._read(table.name, table)
+        """All rows of a table or view: over several connections if it has a ``slice`` column, otherwise over one."""
+        columns = self._require(table)
+        ranges = {"partitionColumn": columns.get(SLICE), "lowerBound": "0", "upperBound": str(N_SLICES)}
+        properties = self.properties | ranges if SLICE in columns else self.properties
+        return table.conform(self.spark.read.jdbc(self.url, table.name, properties=properties))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add all of ``rows`` to the table, or none."""
-        columns = ", ".join(f'"{name}"' for name in table.columns)
-        with self._staged(table, rows) as staging:
-            move = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
-            self._execute(move, f"DROP TABLE {staging}")
+        with self.inserting(table, rows) as insert:
+            self.execute(insert)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. On failure the old rows stay."""
-        is_derby = self.url.startswith("jdbc:derby:")
-        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-        with self._staged(table, rows) as staging:
-            self._execute(f"DROP TABLE {table.name}", rename.format(staging, table.name))
+        with self.inserting(table, rows) as insert:
+            self.execute(f"DELETE FROM {table.name}", insert)
+
+    @contextmanager
+    def inserting(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """Stage ``rows``, and yield a statement for :meth:`execute` that adds them to the table."""
+        columns = self._require(table)
+        run = F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN)
+        sliced = table.conform(rows).withColumn(SLICE, F.pmod(F.hash(run), N_SLICES))
+        names = [name for name in sliced.columns if name in columns]
+        with self._staged(table, sliced) as staging:
+            target = f"{table.name} ({_quoted(*map(columns.get, names))})"
+            yield f"INSERT INTO {target} SELECT {_quoted(*names)} FROM {staging}"
+
+    @contextmanager
+    def deleting(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """Stage the one-column keys of ``rows``, and yield a statement for :meth:`execute` that deletes them."""
+        [key] = table.key
+        with self._staged(table, rows.select(key)) as staging:
+            yield f'DELETE FROM {table.name} WHERE "{self._require(table)[key]}" IN (SELECT "{key}" FROM {staging})'
+
+    def execute(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
-        """Yield the name of a new table that is proven to hold exactly ``rows``."""
-        rows = table.conform(rows)
-        expected = _checksum(rows)
-        staging = f"{table.name}_staging_{uuid.uuid4().hex[:12]}"
+        """Yield the name of a new table that holds exactly ``rows``, and drop it afterwards.
+
+        The rows are stored first, so a retried task sends the same ones again and can only make too many.
+        """
+        rows, staging = materialize(rows), f"{table.name}_staging_{uuid.uuid4().hex[:12]}"
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._fill(staging, rows)
-                if _checksum(self._read(staging, table)) == expected:
+                if self._count(staging) == rows.count():
                     yield staging
                     return
             raise PublishError(f"{table.name} did not read back as written in {STAGING_ATTEMPTS} attempts")
-        except Exception:
+        finally:
+            release(rows)
             with suppress(Py4JJavaError):
-                self._execute(f"DROP TABLE {staging}")
-            raise
+                self.execute(f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, staging, "overwrite", self.properties)
 
-    def _read(self, name: str, table: Table) -> DataFrame:
-        """The tables have no key to split on, so rows are dealt by a sum of their numbers and text lengths."""
-        n = int(self.properties["numPartitions"])
-        sizes = [f'LENGTH("{c}")' if kind == "string" else f'"{c}"' for c, kind in table.columns.items()]
-        total = " + ".join(f"COALESCE(ABS(MOD({size}, {n})), 0)" for size in sizes)
-        shares = [f"MOD({total}, {n}) = {share}" for share in range(n)]
-        return table.conform(self.spark.read.jdbc(self.url, name, predicates=shares, properties=self.properties))
+    def _count(self, name: str) -> int:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
+            result.next()
+            return result.getLong(1)
+
+    def _require(self, table: Table) -> dict[str, str]:
+        """:meth:`_columns`, which must include the declared ones."""
+        columns = self._columns(table.name)
+        if missing := [name for name in table.columns if name not in columns]:
+            raise LookupError(f"the database has no table {table.name} with the columns {', '.join(missing)}")
+        return columns
+
+    def _columns(self, name: str) -> dict[str, str]:
+        """The columns of a table as the database spells them, by their lower-case names; none if it is missing."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            spelt = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            found, columns = catalog.getColumns(None, connection.getSchema(), spelt, None), []
+            while found.next():
+                if found.getString("TABLE_NAME") == spelt:
+                    columns.append(found.getString("COLUMN_NAME"))
+        return {column.lower(): column for column in columns}
 
-    def _execute(self, *statements: str) -> None:
-        """Run ``statements`` as one transaction."""
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection on which whatever has not been committed is rolled back at the end."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()
 
 
-def _checksum(rows: DataFrame) -> Row:
-    """A count and a sum of row hashes, which depend on every value but not on the order of the rows."""
-    row_hash = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), F.col(name))))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
+def _quoted(*columns: str) -> str:
+    return ", ".join(f'"{column}"' for column in columns)

@@ -3,8 +3,8 @@
     FOLDER/html/FETCH_ID.html
     FOLDER/page_listing.parquet
 
-Executors open the files that the listing names. Nothing lists the folder itself, which for a large crawl
-would take longer than reading it.
+A crawler may write such a folder itself. It is read by Spark's own file source, so with the session's Hadoop
+settings and credentials.
 """
 
 from __future__ import annotations
@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow import filesystem
+from fundflow.operators.joins import even_join, lookup
 from fundflow.schemas import PAGE_LISTING
-from fundflow.session import shuffle_partitions
-
-# How many documents a task holds in memory at once while reading.
-FILES_PER_BATCH = 256
+from fundflow.scratch import materialize
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -33,7 +31,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def save_pages(pages: DataFrame, folder: str) -> None:
     """Write each row's ``html`` as a UTF-8 file, empty if it is null, and the listing of all of them.
 
-    A retried task writes the same bytes to the same names, so it does no harm.
+    Spark has no writer for files with given names and exact contents, so tasks write them through Arrow's file
+    systems. A retried task writes the same bytes to the same names, so it does no harm.
     """
     store, directory = _html_directory(pages.sparkSession, folder)
     store.create_dir(directory)
@@ -56,22 +55,17 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_pages(listing: DataFrame, folder: str) -> DataFrame:
     """Add to each row of ``listing`` its whole file as ``html``, with line ends as they were saved."""
-    store, directory = _html_directory(listing.sparkSession, folder)
-
-    def read_file(fetch_id: int) -> str:
-        with store.open_input_file(f"{directory}/{fetch_id}.html") as file:
-            return file.read().decode("utf-8", errors="replace")
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, FILES_PER_BATCH):
-                part = batch.slice(start, FILES_PER_BATCH)
-                documents = [read_file(fetch_id) for fetch_id in part["fetch_id"].to_pylist()]
-                yield part.append_column("html", pa.array(documents, pa.string()))
-
-    # A listing is tiny beside its files, so it is spread by task count rather than by its own size.
-    spread = PAGE_LISTING.conform(listing).repartition(shuffle_partitions(listing.sparkSession), "fetch_id")
-    return spread.mapInArrow(read_files, f"{PAGE_LISTING.ddl}, html string")
+    spark, directory = listing.sparkSession, f"{folder}/html"
+    if filesystem.count_files(spark, directory) < read_listing(spark, folder).count():
+        raise FileNotFoundError(f"{directory} holds fewer files than its listing names")
+    files = spark.read.format("binaryFile").load(directory, pathGlobFilter="*.html")
+    fetch_id = F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)\.html$", 1).try_cast("bigint")
+    documents = files.select(fetch_id, F.make_valid_utf8(F.col("content").cast("string"))).toDF("fetch_id", "html")
+    wanted = materialize(PAGE_LISTING.conform(listing))
+    # Spark passes over empty files.
+    empty = even_join(wanted, materialize(documents.select("fetch_id")), ["fetch_id"], "left_anti")
+    found = lookup(documents, wanted, ["fetch_id"], "inner").select(*wanted.columns, "html")
+    return found.union(empty.select(*wanted.columns, F.lit("")))
 
 
 def _listing_path(folder: str) -> str:

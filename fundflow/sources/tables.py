@@ -6,62 +6,101 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow import schemas
-from fundflow import filesystem
+from fundflow import filesystem, schemas
 from fundflow.schemas import Table
+from fundflow.scratch import materialize
+from fundflow.sources.database import Database, read_options
+from fundflow.sources.page_archive import PageArchive
 from fundflow.sources.warehouse import Warehouse
 
 
 class Inputs:
-    """The tables in ``data_dir``: each either ``NAME.parquet``, a file or a folder, or a warehouse table.
+    """The tables in ``data_dir``: each either ``NAME.parquet``, a file or a folder, or a table of a warehouse.
 
-    ``data_dir`` may list several folders, separated by commas, such as a warehouse and a new crawl. A table
-    comes from the first that has it.
+    ``data_dir`` may list several sources, separated by commas, such as a warehouse and a new crawl. A table
+    comes from the first that has it. A source that ends in ``.json`` is a file of JDBC options, and stands for
+    the tables of that database.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folders = [folder.rstrip("/") for folder in str(data_dir).split(",") if folder]
-
-    def paths(self, table: Table) -> list[str]:
-        """Where the table's rows lie; nowhere if it is missing."""
-        for folder in self.folders:
-            plain = f"{folder}/{table.name}.parquet"
-            if filesystem.exists(self.spark, plain):
-                return [plain]
-            if written := Warehouse(self.spark, folder).folders(table.name):
-                return written
-        return []
+        self.sources = [source.rstrip("/") for source in str(data_dir).split(",") if source]
 
     def landing_folder(self, table: Table) -> str | None:
         """``NAME.parquet`` if it is a folder, in which more files may yet land."""
-        plain = (path for path in self.paths(table) if path.endswith(".parquet"))
-        return next((path for path in plain if filesystem.is_folder(self.spark, path)), None)
+        origin = self._origin(table)
+        return origin if isinstance(origin, str) and filesystem.is_folder(self.spark, origin) else None
 
     def read(self, table: Table) -> DataFrame:
-        """Scan the table. Nothing is inferred, so this starts no job."""
-        paths = self.paths(table)
-        if not paths:
-            raise FileNotFoundError(f"there is no table {table.name!r} in {' or '.join(self.folders)}")
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        """Scan the table. No schema is inferred."""
+        match self._origin(table):
+            case None:
+                raise FileNotFoundError(f"there is no table {table.name!r} in {' or '.join(self.sources)}")
+            case str(path):
+                return self.spark.read.schema(table.ddl).parquet(path)
+            case Warehouse() as warehouse:
+                return table.conform(warehouse.read(table.name))
+            case archive_or_database:
+                return archive_or_database.read(table)
+
+    def read_with_places(self, table: Table) -> DataFrame:
+        """:meth:`read`, with the ``file`` that holds each row and its number there as ``row``."""
+        rows = self.read(table) if isinstance(self._origin(table), str) else materialize(self.read(table))
+        return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row")
 
     def stored(self, table: Table, warehouse: Warehouse) -> DataFrame:
-        """The table as ``warehouse`` has it or, until it has one, as the inputs do."""
-        return warehouse.read(table.name) if warehouse.exists(table.name) else self.read(table)
+        """The table as ``warehouse`` has it or, until it has been loaded there, as the inputs do."""
+        if warehouse.is_loaded(table.name) or (warehouse.exists(table.name) and not self._origin(table)):
+            return warehouse.read(table.name)
+        return self.read(table)
 
     def working_copy(self, table: Table, warehouse: Warehouse) -> DataFrame:
         """The table in ``warehouse``, where a job may change it. Inputs are never written to.
 
         The first use copies the table from the inputs, or creates it empty if they lack it too.
         """
-        return warehouse.seed(table.name, self.read(table) if self.paths(table) else table.empty(self.spark))
+        if not warehouse.is_loaded(table.name) and self._origin(table):
+            return warehouse.replace(table.name, self.read(table))
+        warehouse.create(table)
+        return warehouse.read(table.name)
 
     def fingerprint(self, *tables: Table) -> str:
         """A token that stays the same for as long as the files of ``tables`` do."""
-        paths = [path for table in tables for path in self.paths(table)]
+        paths = [path for table in tables for path in self._paths(table)]
         stamps = "\n".join(filesystem.content_stamp(self.spark, path) for path in paths)
         return hashlib.sha256(stamps.encode()).hexdigest()[:16]
 
+    def _origin(self, table: Table) -> str | Warehouse | PageArchive | Database | None:
+        """Where the table lies. One that was created but never loaded counts only if no source has more."""
+        unloaded = None
+        for source in self.sources:
+            if source.endswith(".json"):
+                if (database := Database(self.spark, read_options(source))).exists(table):
+                    return database
+                continue
+            if filesystem.exists(self.spark, plain := f"{source}/{table.name}.parquet"):
+                return plain
+            warehouse = Warehouse(self.spark, source)
+            if warehouse.is_loaded(table.name):
+                return warehouse
+            if table in schemas.PAGE_FEEDS and (archive := PageArchive(warehouse)).folders():
+                return archive
+            if not unloaded and warehouse.exists(table.name):
+                unloaded = warehouse
+        return unloaded
+
+    def _paths(self, table: Table) -> list[str]:
+        match self._origin(table):
+            case str(path):
+                return [path]
+            case Warehouse() as warehouse:
+                return warehouse.folders(table.name)
+            case PageArchive() as archive:
+                return archive.folders()
+            case Database():
+                raise ValueError(f"this job tracks the files of {table.name}, so it cannot take it from a database")
+        return []
+
     @property
     def activity(self) -> DataFrame:
         """Stored trades."""

@@ -8,6 +8,9 @@ goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`
     ROOT/activity/000003-part    ... plus the finished "part" writes after it
     ROOT/activity/000004-full    no marker: a failed write, which no reader sees
 
+A write to a partitioned table has a subfolder per partition. A "patch" is a full write that takes most of its
+partitions over from earlier writes, by listing their folders in a file instead of copying them.
+
 A write may carry a token, which lets a restarted job see that it has been made already. Nothing is ever
 deleted. A table takes one writer at a time and any number of readers.
 """
@@ -15,6 +18,8 @@ deleted. A table takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +30,14 @@ from fundflow.operators.ranking import first_per_key
 from fundflow.schemas import DECLARED, Table
 from fundflow.scratch import scratch_folder
 
-# An upserted table is rewritten whole once a reader would have to merge this many writes.
+# An upserted partition, or a table without partitions, is rewritten once a reader would have to merge this many writes.
 MAX_UPSERT_PARTS = 16
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<token>\w+))?")
+# The token of the empty write that creates a table.
+_CREATED = "created"
+_KEPT_FOLDERS = "_KEPT"
+_WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|part|patch)(?:-(?P<token>\w+))?")
+_PARTITION_FOLDER = re.compile(r"partition=(-?\d+)$")
 
 
 class _Write(NamedTuple):
@@ -49,37 +58,60 @@ class Warehouse:
         """Whether the table has a finished write."""
         return bool(self._current(name))
 
+    def is_loaded(self, name: str) -> bool:
+        """Whether the table has been written to since it was created, be it with no rows."""
+        return any(write.token != _CREATED for write in self._current(name))
+
     def revision(self, name: str) -> int:
         """A number that rises with every finished write to the table; 0 if there is none."""
         return max((write.number for write in self._current(name)), default=0)
 
     def holds(self, name: str, token: str) -> bool:
-        """Whether the table's present rows include a write made with ``token``."""
+        """Whether the table's last full write, or a part after it, was made with ``token``."""
         return any(write.token == token for write in self._current(name))
 
+    def has_seen(self, name: str, token: str) -> bool:
+        """Whether any finished write to the table, even a superseded one, has a token that starts with ``token``."""
+        return any((write.token or "").startswith(token) and self._is_finished(write) for write in self._writes(name))
+
+    def last_token(self, name: str) -> str | None:
+        """The token of the table's latest finished write, if it has one."""
+        return next((write.token for write in self._current(name)), None)
+
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's present rows."""
-        return [write.path for write in self._current(name)]
+        """The folders whose files hold the table's present rows, newest first."""
+        return [folder for write in self._current(name) for folder in self._folders_of(name, write)]
 
     def table_names(self) -> list[str]:
         """All tables that have a finished write."""
         return [name for name in filesystem.child_names(self.spark, self.root) if self.exists(name)]
 
     def obsolete_folders(self, name: str) -> list[str]:
-        """Superseded and failed writes, which housekeeping may remove once no running job reads them."""
-        current, revision = self.folders(name), self.revision(name)
-        return [w.path for w in self._writes(name) if w.number < revision and w.path not in current]
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        folders = self.folders(name)
-        if not folders:
+        """Superseded and failed writes and partitions, which housekeeping may remove once no job reads them."""
+        live, current, obsolete = set(self.folders(name)), self._current(name), []
+        for write in self._writes(name):
+            if write not in current and current and write.number < current[0].number:
+                own = self._own_folders(name, write.path)
+                obsolete += [folder for folder in own if folder not in live] if live.intersection(own) else [write.path]
+        return obsolete
+
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some ``partitions`` of it. Later writes do not change the returned rows."""
+        folders, table = self.folders(name), DECLARED.get(name)
+        if not folders and not self.exists(name):
             raise FileNotFoundError(f"there is no table {name!r} in {self.root}")
-        table = DECLARED.get(name)
         if table is None:
             return self.spark.read.parquet(*folders)
-        rows = self.spark.read.schema(table.ddl).parquet(*folders)
-        return _newest_per_key(rows, table) if table.key and len(folders) > 1 else rows
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition(folder) in {None, *partitions}]
+        rows = self._scan(table, folders)
+        if partitions is not None and None in map(_partition, folders):
+            rows = rows.where(F.expr(table.partition).isin(list(partitions)))
+        return (newest_per_key(table, rows) if len(folders) > 1 else rows).where(f"NOT ({table.deleted})")
+
+    def partitions(self, name: str) -> list[int]:
+        """The partitions of the table that have rows."""
+        return sorted({_partition(folder) for folder in self.folders(name)} - {None})
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all of them, queryable by name through ``spark.sql``."""
@@ -89,11 +121,12 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create, empty, those of ``tables`` that are missing."""
         for table in tables:
-            self.seed(table.name, table.empty(self.spark))
+            if not self.exists(table.name):
+                self.replace(table.name, table.empty(self.spark), _CREATED)
 
     def seed(self, name: str, rows: DataFrame) -> DataFrame:
-        """Return the table, first filling it with ``rows`` if it is missing."""
-        return self.read(name) if self.exists(name) else self.replace(name, rows)
+        """Return the table, first filling it with ``rows`` if it has never been loaded."""
+        return self.read(name) if self.is_loaded(name) else self.replace(name, rows)
 
     def replace(self, name: str, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -104,24 +137,68 @@ class Warehouse:
         if token is None or not self.holds(name, token):
             self._write(name, rows, "part", token)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def patch(self, table: Table, rows: DataFrame, replacing: Collection[int], token: str | None = None) -> None:
+        """In one step, empty the partitions ``replacing`` and add ``rows``. The other files stay as they are."""
+        folders = self.folders(table.name) if self.is_loaded(table.name) else []
+        rows = table.conform(rows)
+        # Rows that were stored without partitions are sorted into them on this occasion.
+        if unsorted := [folder for folder in folders if _partition(folder) is None]:
+            rows = rows.union(self._scan(table, unsorted).where(~F.expr(table.partition).isin(list(replacing))))
+        kept = [folder for folder in folders if _partition(folder) not in {None, *replacing}]
+        self._write(table.name, rows, "patch", token, kept)
+
+    def upsert(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
         """Store ``rows``, which hold at most one row per key, at a cost that follows their number."""
-        if len(self._current(table.name)) < MAX_UPSERT_PARTS:
-            self.append(table.name, rows)
+        n_writes = Counter(map(_partition, self.folders(table.name)))
+        crowded = [partition for partition, n in n_writes.items() if n >= MAX_UPSERT_PARTS]
+        if crowded:
+            stored = self.read(table.name, crowded if table.partition else None)
+            rows = newest_per_key(table, stored.unionByName(table.conform(rows)))
+        if table.partition:
+            self.patch(table, rows, crowded, token)
         else:
-            merged = self.read(table.name).unionByName(table.conform(rows))
-            self.replace(table.name, _newest_per_key(merged, table))
+            self._write(table.name, rows, "full" if crowded else "part", token)
 
-    def _write(self, name: str, rows: DataFrame, kind: str, token: str | None) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, kind: str, token: str | None, kept: Collection[str] = ()) -> DataFrame:
         number = 1 + max((write.number for write in self._writes(name)), default=0)
         folder = f"{number:06d}-{kind}-{token}" if token else f"{number:06d}-{kind}"
         if not _WRITE_FOLDER.fullmatch(folder):
             raise ValueError(f"a token may hold only letters, digits and underscores, not {token!r}")
-        if name in DECLARED:
-            rows = DECLARED[name].conform(rows)
-        path = f"{self.root}/{name}/{folder}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        table, home = DECLARED.get(name), f"{self.root}/{name}/"
+        rows = table.conform(rows) if table else rows
+        writer = rows.write
+        if table and table.partition and token != _CREATED:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            labelled = rows.withColumn("partition", F.expr(table.partition)).hint("rebalance", "partition")
+            writer = labelled.write.partitionBy("partition")
+        if kind == "patch":
+            listing = "".join(f"{path.removeprefix(home)}\n" for path in kept)
+            filesystem.write_text(self.spark, f"{home}{folder}/{_KEPT_FOLDERS}", listing)
+            writer = writer.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(home + folder)
+        if table:
+            return self._scan(table, self._own_folders(name, home + folder))
+        return self.spark.read.schema(rows.schema).parquet(home + folder)
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(self.spark)
+
+    def _folders_of(self, name: str, write: _Write) -> list[str]:
+        """The folders of a write, followed by those that it took over."""
+        kept = filesystem.read_text(self.spark, f"{write.path}/{_KEPT_FOLDERS}") if write.kind == "patch" else ""
+        return self._own_folders(name, write.path) + [f"{self.root}/{name}/{path}" for path in kept.split()]
+
+    def _own_folders(self, name: str, path: str) -> list[str]:
+        """The write's own folder if its files lie directly in it, otherwise those of its partitions."""
+        if name not in DECLARED or not DECLARED[name].partition:
+            return [path]
+        children = filesystem.child_names(self.spark, path)
+        if any(child.endswith(".parquet") for child in children):
+            return [path]
+        return [f"{path}/{child}" for child in children if _PARTITION_FOLDER.fullmatch(child)]
+
+    def _is_finished(self, write: _Write) -> bool:
+        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
 
     def _writes(self, name: str) -> list[_Write]:
         """All writes to the table, finished or not, oldest first."""
@@ -134,12 +211,23 @@ class Warehouse:
         """The finished writes that make up the table, newest first."""
         current = []
         for write in reversed(self._writes(name)):
-            if filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
+            if self._is_finished(write):
                 current.append(write)
-                if write.kind == "full":
+                if write.kind != "part":
                     break
         return current
 
 
-def _newest_per_key(rows: DataFrame, table: Table) -> DataFrame:
-    return first_per_key(rows, table.key, [F.desc(name) for name in table.version])
+def partitions_of(table: Table, rows: DataFrame) -> list[int]:
+    """The partitions of ``table`` into which ``rows`` would go."""
+    return sorted(partition for (partition,) in rows.selectExpr(table.partition).distinct().collect())
+
+
+def newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    """The row with the greatest version for each key of ``table``; all rows if it has no key."""
+    return first_per_key(rows, table.key, [F.desc(name) for name in table.version]) if table.key else rows
+
+
+def _partition(folder: str) -> int | None:
+    match = _PARTITION_FOLDER.search(folder)
+    return int(match[1]) if match else None

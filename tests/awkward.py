@@ -98,7 +98,13 @@ def _activity_pages(dice: random.Random) -> list[tuple]:
         for fund, minutes in [("F21", 1440), ("F22", 1441), ("F23", 9000)]
         for page in (0, 1)
     ]
-    return fetches + complete_visit + days_apart
+    # Between two visits a trade is added to one history and withdrawn from the other.
+    torn = [
+        activity_fetch(heading(4, 2023) + "".join(trade_row(s, 4, fund) for s in shown), fund, page=page, minute=minute)
+        for fund, later in [("F16", "XB"), ("F17", "XB"), ("F18", "AB"), ("F19", "CD")]
+        for page, minute, shown in [(0, 0, "BC"), (1, 0, "DE"), (0, 99, later)]
+    ]
+    return fetches + complete_visit + days_apart + torn
 
 
 def _manager_pages(dice: random.Random) -> list[tuple]:

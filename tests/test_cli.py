@@ -38,7 +38,7 @@ def test_a_built_warehouse_answers_reports_and_sql(spark, warehouse, data_root,
     assert "http_status" in capsys.readouterr().out
 
     main(["warehouse_folders", "--warehouse", warehouse.root])
-    assert re.search(r"activity/000001-full *\|true", capsys.readouterr().out)
+    assert re.search(r"activity/000001-full-created *\|true", capsys.readouterr().out)
 
 
 def test_a_merged_crawl_leaves_nothing_to_reconcile(spark, warehouse, tmp_path):

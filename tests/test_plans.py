@@ -9,14 +9,18 @@ import pytest
 
 from fundflow.definitions import definition
 from fundflow.extract.constituents import MissingColumnsError
-from fundflow.plans import exports, loads, resumable, updates
+from fundflow.plans import databases, exports, extracts, loads, resumable, updates
+from fundflow.schemas import ACTIVITY, FUNDS, NUMBERED_ACTIVITY, PAGE_FEEDS
 from fundflow.sources.database import Database
+from fundflow.sources.page_archive import ArchiveError
+from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
 from tests.support import (
     activity_fetch,
     assert_matches_definition,
     directory_page,
+    frame,
     heading,
     html_table,
     in_order,
@@ -62,7 +66,7 @@ def run(spark, warehouse, tmp_path):
 
     def run_job(job, swapped=None, **options):
         data_dir = write_inputs(tmp_path / "swapped", **TABLES | swapped) if swapped else usual
-        return job(spark, data_dir, warehouse.root, **options)
+        return job(spark, data_dir, warehouse_dir=warehouse.root, **options)
 
     return run_job
 
@@ -119,6 +123,26 @@ def test_every_append_adds_the_companies_again_until_they_are_compacted(run, war
     assert rows_of(warehouse.read("companies").select("symbol", "name")) == [("AAA", "Aaa"), ("ZZZ", "Left")]
 
 
+def test_tables_that_were_only_created_do_not_hide_those_of_the_input(spark, run, warehouse, tmp_path):
+    run(loads.create_and_append_companies)
+    assert rows_of(Inputs(spark, f"{warehouse.root},{tmp_path / 'input'}").funds) == TABLES["funds"]
+    assert Inputs(spark, warehouse.root).funds.isEmpty()
+    assert rows_of(run(updates.merge_activity).drop("origin")) == FRESH_TRADES + STORED_TRADES[2:]
+    assert rows_of(run(loads.load_activity)) == FRESH_TRADES
+
+
+def test_a_load_without_funds_says_so(run, caplog):
+    assert run(loads.load_activity, {"funds": [(None, "No code")]}).isEmpty()
+    assert "lists no fund" in caplog.text
+
+
+def test_the_page_limit_can_be_lifted(spark, run, tmp_path):
+    deep = {"activity_pages": [activity_fetch(heading(1, 2023) + trade_row("DEEP", 3), page=7)]}
+    assert run(loads.load_activity, deep).isEmpty()
+    assert rows_of(run(loads.load_activity, deep, pages_per_side=8)) == [trade("AL", "DEEP", 3)]
+    assert extracts.request_manifest(spark, str(tmp_path / "input"), pages_per_side=8).count() == 2 * 2 * 8
+
+
 def test_a_restarted_build_finishes_only_what_is_missing(spark, run, warehouse):
     with stopped_before_writing("activity", after=1):
         run(loads.build_warehouse)
@@ -169,10 +193,17 @@ def test_a_stepwise_load_takes_only_the_new_fetches_of_a_later_crawl(run, wareho
     assert rows_of(warehouse.read("activity")) == FRESH_TRADES[2:]
 
 
+def test_steps_are_equal_however_the_fetch_ids_are_spread(run):
+    pages = [activity_fetch("", page=page, fetch_id=fetch_id) for page, fetch_id in enumerate([1, 2, 3, 10**15])]
+    report = run(resumable.resume_activity_load, {"activity_pages": pages})
+    assert rows_of(report.select("page", "attempt")) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+
+
 def test_two_sittings_store_the_trades_of_one_load(spark, warehouse, tmp_path):
     data_dir = write_awkward_inputs(tmp_path / "input")
     report = resumable.resume_activity_load(spark, data_dir, warehouse.root)
     assert_matches_definition(warehouse.read("activity"), "load_activity", data_dir)
+    assert_matches_definition(warehouse.read("activity_rejects"), "activity_rejects", data_dir)
     pages = run_sql(definition("load_activity_from_files"), data_dir).select(report.drop("attempt").columns)
     assert rows_of(report.drop("attempt")) == rows_of(pages)
     assert rows_of(report.select("attempt").distinct()) == [(1,), (2,)]
@@ -188,6 +219,40 @@ def test_a_merge_can_be_stopped_and_repeated(run, warehouse):
     assert rows_of(warehouse.read("activity")) == FRESH_TRADES + STORED_TRADES[2:]
 
 
+def test_a_merge_and_retention_leave_the_files_of_other_quarters_alone(run, warehouse):
+    def files(quarter):
+        return warehouse.read("activity", [quarter]).inputFiles()
+
+    run(loads.create_tables)
+    old, undated, current = map(files, (20101, 0, 20231))
+    run(updates.merge_activity)
+    assert old == files(20101) and undated == files(0) and current != (current := files(20231))
+    assert warehouse.obsolete_folders("activity") == [f"{warehouse.root}/activity/000001-full/partition=20231"]
+    run(updates.retain_five_years)
+    assert warehouse.read("activity").inputFiles() == current
+
+
+def test_merging_and_retaining_in_turn_archives_an_old_trade_once(run, warehouse):
+    for shares in (7, 7, 8):
+        run(updates.merge_activity, {"activity_pages": [activity_fetch(heading(1, 2010) + trade_row("SHOWN", shares))]})
+        run(updates.retain_five_years)
+        archived = rows_of(warehouse.read("activity_archive"))
+        assert archived == [STORED_TRADES[2], trade("AL", "SHOWN", shares, year=2010)]
+
+
+def test_the_summary_refuses_a_crawl_until_the_last_one_is_merged(spark, warehouse, tmp_path):
+    def crawl(symbol, shares):
+        pages = [activity_fetch(heading(1, 2023) + trade_row(symbol, shares))]
+        return spark, write_inputs(tmp_path / symbol, **TABLES | {"activity_pages": pages}), warehouse.root
+
+    first, second = crawl("B", 5), crawl("C", 7)
+    updates.refresh_fund_summary(*first)
+    with pytest.raises(updates.UnmergedCrawlError):
+        updates.refresh_fund_summary(*second)
+    updates.merge_activity(*first)
+    assert updates.refresh_fund_summary(*second).where("touched").first().buy_shares == 1 + 2 + 5 + 7
+
+
 def test_the_summary_rewrites_only_touched_groups_and_ignores_a_repeated_crawl(spark, run, warehouse):
     expected = [("AL", 2010, 1, 100, 0, 1, False), ("AL", 2023, 1, 17, 0, 3, True)]
     assert rows_of(run(updates.refresh_fund_summary)) == expected
@@ -217,5 +282,71 @@ def test_retention_neither_loses_nor_doubles_rows_across_a_stop(run, warehouse,
 def test_publishing_again_appends_companies_and_spares_funds_if_there_are_none(spark, tmp_path):
     options = {"url": Database.embedded(spark).url}
     exports.publish_to_database(spark, write_inputs(tmp_path / "first", **TABLES), options)
+    Database(spark, options).execute("CREATE VIEW every_trade AS SELECT * FROM activity")
     report = exports.publish_to_database(spark, write_inputs(tmp_path / "second", **TABLES | {"funds": []}), options)
     assert rows_of(report.select("table_name", "n_rows")) == [("activity", 4), ("companies", 6), ("funds", 2)]
+
+
+def test_funds_are_refreshed_in_a_table_of_the_users_own_under_its_views(spark, run, warehouse):
+    database = Database.embedded(spark)
+    database.execute(
+        "CREATE TABLE funds (fund VARCHAR(9), id VARCHAR(9))",
+        "INSERT INTO funds VALUES ('Gone', 'GO'), ('Alder', 'AL'), ('Alder', 'AL')",
+        "CREATE VIEW a_funds AS SELECT id, fund FROM funds WHERE id LIKE 'A%'",
+        "CREATE VIEW unknown_to_the_job AS SELECT id FROM a_funds",
+    )
+
+    def refresh(*pages):
+        swapped = {"manager_pages": list(map(manager_fetch, pages))} if pages else None
+        return rows_of(run(databases.refresh_database_funds, swapped, jdbc_options=database.options, view="a_funds"))
+
+    assert refresh() == [("AL", "Alder", 2, 1, 1), ("BI", "Alder", 0, 1, 0), ("GO", "Gone", 1, 0, 0)]
+    assert warehouse.read("funds_rejects").count() == warehouse.read("funds_violations").count() == 1
+    with pytest.raises(Exception, match="truncation"):
+        refresh(directory_page(("CE", "Too long for the column")))
+    assert refresh(directory_page()) == [("AL", "Alder", 1, 1, 1), ("BI", "Alder", 1, 1, 0)]
+
+
+def test_a_reload_takes_its_funds_from_the_database(spark, run, warehouse, caplog):
+    database = Database.embedded(spark)
+    assert run(databases.reload_database_activity, jdbc_options=database.options).isEmpty()
+    assert "lists no fund" in caplog.text
+    database.append(FUNDS, frame(spark, FUNDS, [("BI", "Birch"), ("BI", "Birch"), ("AL ", "Padded"), (None, None)]))
+    database.append(ACTIVITY, frame(spark, ACTIVITY, STORED_TRADES))
+    assert rows_of(run(databases.reload_database_activity, jdbc_options=database.options)) == [
+        ("AL", False, 4, 0, 0, 0, 0),
+        ("AL ", True, 0, 0, 0, 0, 0),
+        ("BI", True, 0, 1, 1, 9, 0),
+    ]
+    assert database.read(FUNDS).count() == 4 and warehouse.exists("activity_rejects")
+
+
+def test_a_sync_keeps_the_ids_of_unchanged_trades_and_reuses_none(spark, run):
+    database = Database.embedded(spark)
+
+    def sync():
+        trades = run(databases.sync_database_activity, jdbc_options=database.options)
+        return rows_of(trades.select("id", "symbol", "share_change"))
+
+    with stopped_before_writing("activity_rejects"):
+        sync()
+    assert rows_of(database.read(NUMBERED_ACTIVITY)) == [(n, *row) for n, row in enumerate(STORED_TRADES, 1)]
+    synced = [(3, "OLD", 100), (4, "UNDATED", 100), (5, "AAA", 5), (6, "AAA", 5), (7, OVER_LONG, 7)]
+    assert sync() == synced and sync() == synced
+    database.execute('DELETE FROM activity WHERE "id" = 7')
+    assert sync() == [*synced[:-1], (8, OVER_LONG, 7)]
+
+
+def test_an_archive_survives_a_stop_and_stands_in_for_its_crawl(spark, run, warehouse):
+    same = [activity_fetch(html, "CE", minute=n) for n, html in enumerate(["a\r\n", "a\r\n", None, "a\n", ""])]
+    crawl = TABLES | {"activity_pages": [*TABLES["activity_pages"], *same, same[0]]}
+    with stopped_before_writing("archived_fetches"):
+        run(updates.compact_page_archive)
+    report = rows_of(run(updates.compact_page_archive, crawl))
+    assert ("activity_pages", "/CE/buy/0", 5, 3, 8, 5, 2) in report
+    finished = revisions(warehouse)
+    assert rows_of(run(updates.compact_page_archive, crawl)) == report and revisions(warehouse) == finished
+    for feed in PAGE_FEEDS:
+        assert rows_of(Inputs(spark, warehouse.root).read(feed)) == in_order(set(crawl[feed.name]))
+    with pytest.raises(ArchiveError):
+        run(updates.compact_page_archive, {"activity_pages": [activity_fetch("changed", page=2, fetch_id=3)]})

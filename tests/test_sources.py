@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow import scratch
-from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, FUNDS
+from fundflow import filesystem, scratch
+from fundflow.schemas import ACTIVITY, COMPANIES, FUND_SUMMARY, FUND_TOTALS, FUNDS
 from fundflow.sources import page_files
 from fundflow.sources import warehouse as warehouse_module
 from fundflow.sources.database import Database, PublishError
 from fundflow.sources.tables import Inputs
-from tests.support import frame, in_order, rows_of, trade
+from tests.support import frame, in_order, rows_of, trade, write_inputs
 
 OLD, NEW = [("AL", "Alder")], [("BI", "Birch")]
 
@@ -74,6 +76,30 @@ def test_upserts_keep_the_newest_version_and_are_compacted(spark, warehouse, mon
     assert len(warehouse.folders("fund_summary")) == 2
 
 
+def test_only_the_partitions_that_take_many_upserts_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_PARTS", 2)
+    for fund, year, n_trades in [("A", 2020, 1), ("A", 2024, 1), ("B", 2024, 1), ("A", 2024, 2)]:
+        warehouse.upsert(FUND_TOTALS, frame(spark, FUND_TOTALS, [(fund, year, 1, 0, n_trades)]))
+    assert rows_of(warehouse.read("fund_totals", [2024]).select("fund_code", "n_trades")) == [("A", 2), ("B", 1)]
+    assert [folder.removeprefix(f"{warehouse.root}/fund_totals/") for folder in warehouse.folders("fund_totals")] == [
+        "000004-patch/partition=2024",
+        "000001-patch/partition=2020",
+    ]
+
+
+def test_a_patch_is_all_or_nothing_and_sorts_unpartitioned_rows(spark, warehouse):
+    stored = [trade("AL", "A", year=year) for year in (None, 2021, 2022)]
+    frame(spark, ACTIVITY, stored).write.parquet(f"{warehouse.root}/activity/000001-full")
+    assert rows_of(warehouse.read("activity", [20221])) == stored[2:]
+    failing = warehouse.read("activity").withColumn("symbol", F.raise_error("made-up failure"))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.patch(ACTIVITY, failing, [0])
+    warehouse.patch(ACTIVITY, ACTIVITY.empty(spark), [20211])
+    assert rows_of(warehouse.read("activity")) == stored[::2] and warehouse.partitions("activity") == [0, 20221]
+    warehouse.patch(ACTIVITY, ACTIVITY.empty(spark), [0, 20221])
+    assert warehouse.is_loaded("activity") and warehouse.read("activity").isEmpty()
+
+
 def test_a_warehouse_serves_as_input(spark, warehouse):
     warehouse.replace("funds", frame(spark, FUNDS, OLD))
     warehouse.append("funds", frame(spark, FUNDS, NEW))
@@ -88,6 +114,21 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, warehouse):
+    def has_files(rows):
+        return any(Path(urlparse(path).path).exists() for path in rows.inputFiles())
+
+    with scratch.released_afterwards() as spared:
+        passing, lasting = (scratch.materialize(spark.range(3)) for _ in range(2))
+        spared.append(lasting)
+    assert not has_files(passing) and has_files(lasting)
+    stored = warehouse.replace("funds", frame(spark, FUNDS, OLD))
+    scratch.release(lasting, stored)
+    assert not has_files(lasting) and has_files(stored)
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        filesystem.remove_temporary_folder(spark, warehouse.root)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -123,6 +164,15 @@ def test_the_database_gives_back_odd_values_unchanged(spark, database):
     assert rows_of(database.read(ACTIVITY)) == in_order(rows)
 
 
+def test_a_database_serves_as_input_and_is_read_over_several_connections(spark, database, tmp_path):
+    database.replace(FUNDS, spark.range(20_000).selectExpr("id", "'Alder' AS fund"))
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps(database.options))
+    funds = Inputs(spark, f"{settings},{write_inputs(tmp_path, funds=NEW)}").funds
+    shares = [n for _, n in funds.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 2 and sum(shares) == 20_000
+
+
 def test_the_database_appends_replaces_and_survives_a_failed_write(spark, database):
     database.append(FUNDS, frame(spark, FUNDS, OLD))
     database.append(FUNDS, frame(spark, FUNDS, OLD))
