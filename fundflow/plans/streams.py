@@ -7,14 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.extract.manifest import PAGES_PER_SIDE
+from fundflow.plans.intake import wanted_funds
 from fundflow.schemas import (
     ACTIVITY,
     ACTIVITY_PAGES,
     COMPANIES,
+    CRAWL_VISITS,
     FETCH_RECOVERIES,
     FUNDS,
-    INDEX_PAGES,
-    MANAGER_PAGES,
+    PAGE_FEEDS,
     TRADE_SIGHTINGS,
 )
 from fundflow.sources.tables import Inputs
@@ -24,11 +26,17 @@ from fundflow.streaming.runner import StreamRunner
 
 
 def stream_activity_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    interval: str | None = None,
+    pages_per_side: int = PAGES_PER_SIDE,
 ) -> DataFrame:
     """Keep the activity table current as pages land, a page's newer version replacing its earlier trades."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    pages.keep_activity_current(runner, runner.read(inputs, ACTIVITY_PAGES), inputs.stored(FUNDS, runner.warehouse))
+    funds = wanted_funds(inputs, runner.warehouse)
+    pages.keep_activity_current(runner, runner.read(inputs, ACTIVITY_PAGES), funds, pages_per_side)
+    runner.wait()
     return pages.live_trades(runner.warehouse)
 
 
@@ -64,7 +72,7 @@ def stream_crawl_health(
 ) -> DataFrame:
     """Monitor the three page feeds by hour for failures, throttling and timeouts."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    feeds = {table.name: runner.read(inputs, table) for table in (ACTIVITY_PAGES, MANAGER_PAGES, INDEX_PAGES)}
+    feeds = {table.name: runner.read(inputs, table) for table in PAGE_FEEDS}
     crawl.track_health(runner, feeds)
     return _when_done(runner, crawl.CRAWL_HEALTH)
 
@@ -75,7 +83,7 @@ def stream_crawl_visits(
     """Group landing fetches into visits per fund, and tell which visits brought all ten pages."""
     inputs, runner = Inputs(spark, data_dir), StreamRunner(Warehouse(spark, warehouse_dir), interval)
     crawl.track_visits(runner, runner.read(inputs, ACTIVITY_PAGES))
-    return _when_done(runner, crawl.CRAWL_VISITS)
+    return _when_done(runner, CRAWL_VISITS.name).drop("page_bits", "revision")
 
 
 def stream_retry_recovery(

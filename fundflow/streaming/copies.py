@@ -1,4 +1,4 @@
-"""Counting a fetch once, however many times it lands."""
+"""Counting a row of a stream once, however many times it lands."""
 
 from __future__ import annotations
 
@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 from fundflow.operators.merges import stack
 
 
-def distinct_fetches(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The named streams as one, with their name as ``source`` and each of their ``fetch_id`` once.
+def distinct_rows(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Each row of a stream once. Rows are told apart by ``key``, if it determines the other columns.
 
     On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies would all go to one task. They are
     first thinned out where they are read, to one for each Arrow batch.
     """
+    key = key or stream.columns
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_copies = np.unique(batch["fetch_id"], return_index=True)
-            yield batch.take(first_copies)
+            numbered = pa.table(batch.select(key).append_column("_row", pa.array(np.arange(len(batch)))))
+            first_copies = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first_copies["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
-    thinned = [feed.mapInArrow(thin_out, feed.schema).withColumn("source", F.lit(name)) for name, feed in feeds.items()]
-    return stack(*thinned).dropDuplicates(["source", "fetch_id"])
+
+def distinct_fetches(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The named streams as one, with their name as ``source`` and each of their ``fetch_id`` once."""
+    named = [feed.withColumn("source", F.lit(name)) for name, feed in feeds.items()]
+    return distinct_rows(stack(*named), ["source", "fetch_id"])

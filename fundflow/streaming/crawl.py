@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from fundflow.extract.fetches import is_success
 from fundflow.extract.manifest import PAGES_PER_SIDE, is_loadable_page
+from fundflow.extract.visits import half_hour, with_visit
 from fundflow.functions.measures import SIDES, sum_or_zero
-from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, FETCH_RECOVERIES
+from fundflow.operators.joins import even_join, lookup
+from fundflow.schemas import ACTIVITY_PAGES, CRAWL_VISITS, FETCH_LOG, FETCH_ORDER, FETCH_RECOVERIES
+from fundflow.scratch import materialize
+from fundflow.sources.warehouse import partitions_of
 from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
 
 CRAWL_HEALTH = "crawl_health"
-CRAWL_VISITS = "crawl_visits"
-FETCH_LOG = "fetch_log"
-
-VISIT_GAP = "30 minutes"
 RETRY_WINDOW_MICROSECONDS = 3_600 * 1_000_000
 
+_NEEDED_PAGES = [(side, page) for side in SIDES for page in range(PAGES_PER_SIDE)]
+
 
 def track_health(runner: StreamRunner, feeds: Mapping[str, DataFrame]) -> None:
     """Keep in ``crawl_health`` how the fetches of each named feed ended, per UTC hour."""
@@ -46,45 +48,80 @@ def track_health(runner: StreamRunner, feeds: Mapping[str, DataFrame]) -> None:
 
 
 def track_visits(runner: StreamRunner, landing: DataFrame) -> None:
-    """Keep in ``crawl_visits`` each fund's runs of fetches with no pause longer than ``VISIT_GAP``.
+    """Keep in ``crawl_visits`` each fund's runs of fetches with no pause of over half an hour.
 
-    A visit is ``complete`` if it brought every page that a load needs. Each task merges its own fetches
-    into visits before the shuffle, so a fund that is polled constantly sends few rows.
+    A visit is ``complete`` if it brought every page that a load needs. A batch reads the stored visits that ended
+    on the day before its earliest fetch or later, and writes only those that it changes.
     """
-    needed = [(side, page) for side in SIDES for page in range(PAGES_PER_SIDE)]
-    bits = [F.when((F.col("side") == side) & (F.col("page") == page), 1 << n) for n, (side, page) in enumerate(needed)]
-    page_bit = F.when(is_success() & is_loadable_page(), F.coalesce(*bits)).otherwise(0).alias("page_bit")
-    fetches = landing.dropna(subset="fund_code").select("fund_code", *FETCH_ORDER, page_bit)
-    visits = (
-        distinct_fetches({ACTIVITY_PAGES.name: fetches})
-        .groupBy("fund_code", F.session_window("fetched_at", VISIT_GAP))
-        .agg(
+    warehouse = runner.warehouse
+    warehouse.create(CRAWL_VISITS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        token = f"batch{batch_id}"
+        fresh = batch.groupBy("fund_code", half_hour()).agg(
             F.min("fetched_at").alias("visit_start"),
             F.max("fetched_at").alias("visit_end"),
             F.count("*").alias("n_fetches"),
-            F.bit_count(F.bit_or("page_bit")).alias("n_pages_ok"),
+            F.bit_or("page_bit").alias("page_bits"),
         )
-        .withColumn("complete", F.col("n_pages_ok") == len(needed))
-        .drop("session_window")
-    )
-    runner.keep_replaced(CRAWL_VISITS, visits)
+        days = partitions_of(CRAWL_VISITS, fresh)
+        if days and not warehouse.holds(CRAWL_VISITS.name, token):
+            recent = [day for day in warehouse.partitions(CRAWL_VISITS.name) if day >= days[0] - 1]
+            funds = batch.select("fund_code").distinct()
+            stored = even_join(warehouse.read(CRAWL_VISITS.name, recent), funds, ["fund_code"], "left_semi")
+            changed = _changed_visits(stored, fresh).withColumn("revision", F.lit(batch_id))
+            warehouse.upsert(CRAWL_VISITS, changed, token)
+
+    pages = enumerate(_NEEDED_PAGES)
+    bits = [F.when((F.col("side") == side) & (F.col("page") == page), 1 << n) for n, (side, page) in pages]
+    page_bit = F.when(is_success() & is_loadable_page(), F.coalesce(*bits)).otherwise(0).alias("page_bit")
+    fetches = landing.dropna(subset="fund_code").select("fund_code", *FETCH_ORDER, page_bit)
+    runner.start_stored(CRAWL_VISITS.name, distinct_fetches({ACTIVITY_PAGES.name: fetches}), "append", store)
 
 
 def track_recoveries(runner: StreamRunner, landing: DataFrame) -> None:
     """Keep in ``fetch_recoveries`` every failed fetch, with the first success of its url in the next hour.
 
     Either of the two may land first, and weeks late, which rules out a stream-to-stream join. Fetches are
-    logged instead, and each batch works out afresh only the hours of those urls that it can have changed.
+    logged by day instead. Each batch reads the days around its own fetches, and works out afresh only the hours
+    of those urls that it can have changed.
     """
     warehouse = runner.warehouse
+    warehouse.create(FETCH_RECOVERIES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(FETCH_LOG, batch.distinct(), token=f"batch{batch_id}")
+        # A batch that is repeated after a stop is logged twice, which changes no result.
+        warehouse.upsert(FETCH_LOG, batch.distinct())
+        days = {day + step for day in partitions_of(FETCH_LOG, batch) for step in (-1, 0, 1)}
         touched = _by_slot(batch).select("url", "slot").distinct()
-        affected = _by_slot(warehouse.read(FETCH_LOG)).join(touched, touched.columns, "left_semi")
-        warehouse.upsert(FETCH_RECOVERIES, _recoveries(affected).withColumn("revision", F.lit(batch_id)))
-
-    runner.start(FETCH_RECOVERIES.name, landing.select("url", "status", *FETCH_ORDER), "append", store)
+        affected = lookup(_by_slot(warehouse.read(FETCH_LOG.name, days)), touched, touched.columns, "left_semi")
+        recoveries = _recoveries(materialize(affected.distinct()))
+        warehouse.upsert(FETCH_RECOVERIES, recoveries.withColumn("revision", F.lit(batch_id)))
+
+    runner.start_stored(FETCH_RECOVERIES.name, FETCH_LOG.conform(landing), "append", store)
+
+
+def _changed_visits(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The visits that take in a ``fresh`` stretch, and a row without figures for each stored visit that they absorb."""
+    stretches = stored.unionByName(fresh, allowMissingColumns=True)
+    is_stored = F.col("revision").isNotNull()
+    visits = with_visit(stretches, "visit_start", "visit_end").groupBy("fund_code", "visit")
+    merged = visits.agg(
+        F.max("visit_end").alias("last_end"),
+        F.sum("n_fetches").alias("n_fetches"),
+        F.bit_or("page_bits").alias("page_bits"),
+        F.collect_set(F.when(is_stored, F.col("visit_end"))).alias("stored_ends"),
+        F.bool_or(~is_stored).alias("is_changed"),
+    ).where("is_changed")
+    ends = merged.withColumn("visit_end", F.explode(F.array_union("stored_ends", F.array("last_end"))))
+    return ends.withColumns(
+        {
+            "visit_start": F.col("visit"),
+            "n_fetches": F.when(F.col("visit_end") == F.col("last_end"), F.col("n_fetches")),
+            "n_pages_ok": F.bit_count("page_bits"),
+            "complete": F.bit_count("page_bits") == len(_NEEDED_PAGES),
+        }
+    )
 
 
 def _microseconds(timestamp: str = "fetched_at") -> Column:
@@ -98,12 +135,25 @@ def _by_slot(fetches: DataFrame) -> DataFrame:
 
 
 def _recoveries(slotted: DataFrame) -> DataFrame:
-    """Find the next success by a running minimum backwards in time, which pairs nothing with everything."""
-    backwards = Window.partitionBy("url", "slot").orderBy(_microseconds().desc())
-    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
-    paired = slotted.distinct().withColumn("next", F.min(F.when(is_success(), F.struct(*FETCH_ORDER))).over(later))
+    """Find the next success by a running minimum backwards in time, which pairs nothing with everything.
+
+    It runs over the instants of each second and over the seconds of each hour, so the fetches of a url that is
+    polled constantly are shared by many tasks.
+    """
+
+    def next_success(group: list[str], order: str) -> Column:
+        backwards = Window.partitionBy("url", "slot", *group).orderBy(F.desc(order))
+        return F.min("success").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    timed = slotted.withColumn("second", F.unix_seconds("fetched_at"))
+    success = F.min(F.when(is_success(), F.struct(*FETCH_ORDER))).alias("success")
+    second, instant = ["url", "slot", "second"], ["url", "slot", "second", "fetched_at"]
+    seconds = timed.groupBy(*second).agg(success).select(*second, next_success([], "second").alias("in_later_second"))
+    instants = even_join(timed.groupBy(*instant).agg(success), seconds, second)
+    following = F.coalesce(next_success(["second"], "fetched_at"), "in_later_second")
+    paired = lookup(timed.where(~is_success()), instants.select(*instant, following.alias("next")), instant)
     in_time = _microseconds("next.fetched_at") - _microseconds() <= RETRY_WINDOW_MICROSECONDS
-    return paired.where(~is_success()).select(
+    return paired.select(
         "fetch_id",
         "url",
         "status",

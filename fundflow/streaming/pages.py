@@ -6,43 +6,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract import activity
-from fundflow.schemas import ACTIVITY, ACTIVITY_PAGES, FETCH_ORDER, LIVE_PAGES, TRADE_KEY, TRADE_SIGHTINGS
-from fundflow.sources.warehouse import Warehouse
+from fundflow.extract.manifest import PAGES_PER_SIDE
+from fundflow.operators.joins import even_join, lookup
+from fundflow.schemas import (
+    ACTIVITY,
+    ACTIVITY_PAGES,
+    FETCH_ORDER,
+    LIVE_PAGES,
+    LIVE_REJECTS,
+    TRADE_KEY,
+    TRADE_SIGHTINGS,
+)
+from fundflow.scratch import materialize, released_afterwards
+from fundflow.sources.warehouse import Warehouse, newest_per_key, partitions_of
 from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
 
-LIVE_REJECTS = "live_rejects"
+_HISTORY = ["fund_code", "side"]
 
 
-def keep_activity_current(runner: StreamRunner, landing: DataFrame, funds: DataFrame) -> None:
-    """Store each requested page's trades as it lands, until the stream ends.
+def keep_activity_current(
+    runner: StreamRunner, landing: DataFrame, funds: DataFrame, pages_per_side: int = PAGES_PER_SIDE
+) -> None:
+    """After every batch, make ``activity`` and ``live_rejects`` what a load of all pages so far would make them.
 
-    Every batch is upserted into ``live_pages``, which :func:`live_trades` reads, and logs what it skips in
-    ``live_rejects``. That table keeps a page's best fetch whenever it arrived, so the stream needs no state.
-
-    The flat ``activity`` table has to be rewritten whole. That happens whenever the stream has caught up: after
-    each batch if it runs at an interval, and otherwise once the backlog is done.
+    ``live_pages`` keeps each page's best fetch whenever it arrived, so the stream needs no state. A batch reads
+    only the pages of the histories that it touches, and rewrites only the quarters in which their trades change.
+    The first batch replaces whatever ``activity`` held before.
     """
     warehouse = runner.warehouse
+    warehouse.create(LIVE_PAGES, LIVE_REJECTS)
 
-    def publish() -> None:
-        token = f"live{warehouse.revision(LIVE_PAGES.name)}"
-        if not warehouse.holds(ACTIVITY.name, token):
-            warehouse.replace(ACTIVITY.name, live_trades(warehouse), token)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        pages = activity.latest_pages(batch, funds).persist()
-        try:
-            warehouse.upsert(LIVE_PAGES, pages)
-            warehouse.append(LIVE_REJECTS, activity.rejects(pages), token=f"batch{batch_id}")
-        finally:
-            pages.unpersist()
-        if runner.interval:
-            publish()
+    def store(batch: DataFrame, _: int) -> None:
+        with released_afterwards():
+            landed = materialize(activity.latest_pages(batch, funds, pages_per_side=pages_per_side), warehouse.spark)
+            _publish(warehouse, landed)
+            # This write comes last, so a batch that is repeated after a stop sees the same changes again.
+            warehouse.upsert(LIVE_PAGES, landed)
 
     runner.start(LIVE_PAGES.name, landing, "append", store)
-    runner.wait()
-    publish()
+
+
+def _publish(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Bring the trades and rejects of the histories with a ``landed`` page up to date."""
+    if not warehouse.is_loaded(LIVE_PAGES.name):
+        warehouse.replace(ACTIVITY.name, activity.trades(landed))
+        warehouse.replace(LIVE_REJECTS.name, activity.rejects(landed))
+        return
+    histories, buckets = landed.select(*_HISTORY).distinct(), partitions_of(LIVE_PAGES, landed)
+    before = materialize(even_join(warehouse.read(LIVE_PAGES.name, buckets), histories, _HISTORY, "left_semi"))
+    after = materialize(newest_per_key(LIVE_PAGES, before.unionByName(LIVE_PAGES.conform(landed))))
+
+    signed = activity.trades(after, F.lit(1).alias("sign")).union(activity.trades(before, F.lit(-1)))
+    moved = signed.groupBy(*ACTIVITY.columns).agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
+    if quarters := partitions_of(ACTIVITY, moved):
+        history = ["fund_code", "transaction_type"]
+        others = lookup(warehouse.read(ACTIVITY.name, quarters), histories.toDF(*history), history, "left_anti")
+        fresh = activity.trades(after).where(F.expr(ACTIVITY.partition).isin(quarters))
+        warehouse.patch(ACTIVITY, fresh.unionByName(others), quarters)
+
+    others = lookup(warehouse.read(LIVE_REJECTS.name, buckets), histories, _HISTORY, "left_anti")
+    warehouse.patch(LIVE_REJECTS, activity.rejects(after).unionByName(others), buckets)
 
 
 def live_trades(warehouse: Warehouse) -> DataFrame:

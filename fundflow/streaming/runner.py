@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundflow.operators.sizing import useful_tasks
 from fundflow.schemas import Table
+from fundflow.scratch import materialize, released_afterwards
 from fundflow.session import default_settings, is_local
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
@@ -68,6 +69,15 @@ class StreamRunner:
         with default_settings(spark, settings):
             self._queries.append(writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}"))
 
+    def start_stored(self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], object]) -> None:
+        """:meth:`start` for a ``store`` that reads its batch several times. It gets the batch as a scratch table."""
+
+        def through_scratch(batch: DataFrame, batch_id: int) -> None:
+            with released_afterwards():
+                store(materialize(batch, self.warehouse.spark), batch_id)
+
+        self.start(name, rows, mode, through_scratch)
+
     def keep_replaced(self, name: str, aggregate: DataFrame) -> None:
         """Replace the table ``name`` by the whole of a streaming ``aggregate`` after each batch."""
         self.start(name, aggregate, "complete", lambda rows, _: self.warehouse.replace(name, rows))

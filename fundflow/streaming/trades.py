@@ -9,6 +9,11 @@ from fundflow.analytics.dimensions import with_industry
 from fundflow.analytics.funds import fund_summary, quarterly_leaders
 from fundflow.analytics.trades import invalid_trades, valid_trades
 from fundflow.functions.measures import BUY, SELL, net_shares
+from fundflow.operators.joins import lookup
+from fundflow.operators.merges import stack
+from fundflow.schemas import FUND_TOTALS
+from fundflow.sources.warehouse import newest_per_key, partitions_of
+from fundflow.streaming.copies import distinct_rows
 from fundflow.streaming.runner import StreamRunner
 
 QUARTERLY_LEADERS = "quarterly_leaders"
@@ -19,13 +24,23 @@ QUARANTINE = "quarantined_trades"
 def publish_leaders(runner: StreamRunner, arriving: DataFrame, funds: DataFrame, n: int = 20) -> None:
     """Keep each quarter's ``n`` most active funds in ``quarterly_leaders``.
 
-    The state holds every fund's total, not only the leaders', so a fund that fell out can come back.
+    A batch hands over only the totals that it has changed. They go to ``fund_totals`` and compete with the present
+    leaders. Any other fund could move up only if a leader's total fell, through a negative amount, so the stored
+    totals are read only for the years in which that has happened.
     """
+    warehouse = runner.warehouse
 
-    def store(totals: DataFrame, _: int) -> None:
-        runner.warehouse.replace(QUARTERLY_LEADERS, quarterly_leaders(totals, funds, n))
+    def store(changed: DataFrame, _: int) -> None:
+        warehouse.upsert(FUND_TOTALS, changed)
+        contenders = changed
+        if warehouse.exists(QUARTERLY_LEADERS):
+            leaders = FUND_TOTALS.conform(warehouse.read(QUARTERLY_LEADERS))
+            compared = lookup(changed, leaders.withColumnRenamed("total_shares", "before"), FUND_TOTALS.key, "inner")
+            years = partitions_of(FUND_TOTALS, compared.where(F.col("total_shares") < F.col("before")))
+            contenders = newest_per_key(FUND_TOTALS, stack(changed, leaders, warehouse.read(FUND_TOTALS.name, years)))
+        warehouse.replace(QUARTERLY_LEADERS, quarterly_leaders(contenders, funds, n))
 
-    runner.start(QUARTERLY_LEADERS, fund_summary(arriving), "complete", store)
+    runner.start_stored(FUND_TOTALS.name, FUND_TOTALS.conform(fund_summary(arriving)), "update", store)
 
 
 def track_sector_flow(runner: StreamRunner, arriving: DataFrame, companies: DataFrame) -> None:
@@ -36,7 +51,7 @@ def track_sector_flow(runner: StreamRunner, arriving: DataFrame, companies: Data
     """
     cell, side = ["industry", "year", "quarter"], F.col("transaction_type")
     trades = with_industry(valid_trades(arriving), companies)
-    markers = trades.select(*cell, side, "fund_code").dropDuplicates()
+    markers = distinct_rows(trades.select(*cell, side, "fund_code"))
     rows = trades.select(*cell, side, "share_change").unionByName(markers, allowMissingColumns=True)
     is_marker = F.col("share_change").isNull()
     flows = rows.groupBy(*cell).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from pathlib import Path
 
@@ -50,6 +51,8 @@ def land(tmp_path):
         folder.mkdir(parents=True, exist_ok=True)
         name = f"{len(list(folder.iterdir()))}.parquet"
         pq.write_table(arrow_table(table, rows), folder / f"_{name}")
+        # Spark takes files in the order of their times, which a fast test could make equal.
+        os.utime(folder / f"_{name}", (time.time(), time.time() + len(list(folder.iterdir()))))
         Path(folder, f"_{name}").rename(folder / name)
         return str(folder.parent)
 
@@ -80,6 +83,62 @@ def test_a_stream_resumes_after_a_crash(spark, warehouse, tmp_path, monkeypatch,
     assert not warehouse.read(table_name).isEmpty()
     assert not spark.streams.active
     assert_matches_definition(job(spark, data_dir, warehouse.root), name, data_dir)
+    if job is streams.stream_activity_load:
+        assert_matches_definition(warehouse.read("activity"), "load_activity", data_dir)
+        assert_matches_definition(warehouse.read("live_rejects"), "activity_rejects", data_dir)
+
+
+def test_activity_is_current_between_batches_and_other_quarters_stay(spark, warehouse, land, monkeypatch):
+    def page(number, year, symbol, minute=0):
+        return activity_fetch(heading(1, year) + trade_row(symbol, 1), page=number, minute=minute)
+
+    def upsert_and_look(self, *arguments):
+        upsert(self, *arguments)
+        seen.append(dict(self.read("activity").select("symbol", "_metadata.file_path").collect()))
+
+    seen, upsert = [], Warehouse.upsert
+    monkeypatch.setattr(Warehouse, "upsert", upsert_and_look)
+    for fetch in (page(1, 2020, "OLD"), page(0, 2023, "GONE"), page(0, 2024, "NEW", minute=9)):
+        data_dir = land(ACTIVITY_PAGES, fetch)
+    streams.stream_activity_load(spark, data_dir, warehouse.root)
+    assert list(map(sorted, seen)) == [["OLD"], ["GONE", "OLD"], ["NEW", "OLD"]]
+    assert len({files["OLD"] for files in seen}) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table_name"),
+    [
+        (streams.stream_top_funds, "fund_totals"),
+        (streams.stream_crawl_visits, "crawl_visits"),
+        (streams.stream_retry_recovery, "fetch_recoveries"),
+    ],
+)
+def test_a_batch_after_a_backlog_touches_only_its_own_groups(spark, warehouse, land, monkeypatch, job, table_name):
+    def row(step):
+        if table_name == "fund_totals":
+            return trade("AL", "A", year=2000 + step)
+        return activity_fetch("", status=500, minute=step * 3 * 24 * 60)
+
+    table, scanned, scan = ACTIVITY if table_name == "fund_totals" else ACTIVITY_PAGES, [], Warehouse._scan
+    job(spark, land(table, *map(row, range(10))), warehouse.root)
+    before = warehouse.folders(table_name)
+    monkeypatch.setattr(Warehouse, "_scan", lambda *arguments: scanned.append(arguments[-1]) or scan(*arguments))
+    monkeypatch.setattr(streams, "_when_done", lambda runner, _: runner.wait() or spark.range(0))
+    job(spark, land(table, row(9)), warehouse.root)
+    [written] = set(warehouse.folders(table_name)) - set(before)
+    assert len(before) == 10
+    assert {Path(folder).name for folders in scanned for folder in folders} == {Path(written).name}
+
+
+def test_a_leader_whose_total_falls_gives_way_to_a_fund_outside_the_batch(spark, warehouse, land):
+    def leader_after(*arrivals):
+        inputs, runner = Inputs(spark, land(ACTIVITY, *arrivals)), StreamRunner(warehouse)
+        trades.publish_leaders(runner, runner.read(inputs, ACTIVITY), inputs.funds, n=1)
+        runner.wait()
+        return rows_of(warehouse.read("quarterly_leaders").select("fund_code", "total_shares"))
+
+    assert leader_after(trade("AL", "A", 5), trade("BI", "A", 6)) == [("BI", 6)]
+    assert leader_after(trade("BI", "A", -2)) == [("AL", 5)]
 
 
 def test_a_replayed_file_that_has_changed_is_refused_rather_than_ignored(spark, warehouse, tmp_path):
