@@ -17,7 +17,7 @@ WITH trades AS (
                // nullif(try_cast(p.whole || p.part AS HUGEINT), 0) AS held_before,
            CASE WHEN said = 'Buy' THEN s WHEN p.verb = 'Add' THEN held_before + s ELSE held_before - s END AS held,
            sum(net_shares) OVER (PARTITION BY fund_code, symbol ORDER BY year, quarter) AS total
-    FROM quarters
+    FROM parsed
 )
 SELECT own.fund_code, own.symbol, own.year, own.quarter, own.net_shares,
        (anchor.held + own.total - anchor.total)::BIGINT AS holding,
