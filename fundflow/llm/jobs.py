@@ -71,7 +71,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = parse_urls(pages, SITE_RULES).select("url", "verdict", doc_id.alias("doc_id"))
     reviewed = lookup(listed, reviews, ["doc_id"])
     rules = mine_rules(reviewed.select("url", F.coalesce("verdict", "review").alias("verdict")))
-    return judge_urls(pages, rules, SITE_RULES)
+    judged = judge_urls(pages, rules, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence", "url")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
