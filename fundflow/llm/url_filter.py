@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,8 @@ from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
+# FP-growth lists all 2 ** n subsets of n items that often go together, so it gets no basket with more than this.
+LONG_BASKET = 12
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _RULE_COLUMNS = ("tokens", "verdict", "support", "confidence", "token")
@@ -41,16 +43,15 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule needs ``min_confidence``, and must be right on the share ``min_support`` and on ``min_count`` URLs.
+    """A rule has up to ``max_tokens`` and at least ``min_confidence``.
 
-    URLs that share ``n`` frequent tokens make ``2 ** n`` frequent combinations. Each labelled URL therefore proposes
-    combinations only of its ``tokens_per_url`` most telling tokens. Rules are counted and matched on all tokens.
+    It must be right on the share ``min_support`` of the labelled URLs, and on ``min_count`` of them.
     """
 
     min_confidence: float = 0.9
     min_support: float = 0.002
     min_count: int = 5
-    tokens_per_url: int = 10
+    max_tokens: int = 3
 
 
 def parse_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -75,8 +76,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Learn rules from rows of ``url`` and ``verdict``. Null verdicts are ignored, and repeated rows each count.
 
     A rule has ``tokens``, ``verdict``, ``support`` (the rows that have both), ``confidence``, and its rarest
-    ``token``, under which it is indexed. One that does no better than the same rule without one of its tokens is
-    pruned. Without labelled rows there are no rules.
+    ``token``, under which it is indexed. Redundant rules are pruned: one that does no better than the same rule
+    without one of its tokens, and, of tokens that occur in exactly the same URLs, those with any but the first.
+    Without labelled rows there are no rules.
     """
     baskets = parse_urls(labelled.select("url", F.col("verdict").alias("label")).dropna(subset="label"))
     baskets = materialize(baskets.select("tokens", "label"))
@@ -85,14 +87,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     kinds = materialize(baskets.groupBy("tokens", "label").agg(F.count("*").alias("n_rows")))
     frequent = materialize(_frequent_tokens(kinds, min_count))
 
-    proposals = lookup(baskets.select(_set_id(), "label"), _proposals(kinds, frequent, mining.tokens_per_url), ["set"])
-    items = F.array_append(F.coalesce("proposed", F.array()), F.concat(F.lit("label:"), "label"))
+    known = lookup(baskets.select(_set_id(), "label"), _known_tokens(kinds, frequent.select("token")), ["set"])
+    items = F.array_append(F.coalesce("known", F.array()), F.concat(F.lit("label:"), "label")).alias("items")
     share = min(1.0, (min_count - 0.5) / max(n_rows, 1))
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(labelled.sparkSession))
-    itemsets = miner.fit(materialize(proposals.select(items.alias("items")))).freqItemsets
+    itemsets = _itemsets(materialize(known.select(items)), share, mining.max_tokens + 1)
 
     measured = _measured(materialize(_candidates(itemsets, frequent)), kinds)
-    return materialize(_pruned(materialize(measured.where(F.col("confidence") >= mining.min_confidence))))
+    is_strong = (F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence)
+    return materialize(_pruned(materialize(measured.where(is_strong))))
 
 
 def judge_urls(
@@ -130,19 +132,34 @@ def _tokens(part: str, text: Column) -> Column:
 
 
 def _frequent_tokens(kinds: DataFrame, min_count: int) -> DataFrame:
-    """Each ``token`` that could be in a rule, its ``frequency``, and its ``purity``: the share of its usual label."""
-    by_label = kinds.withColumn("token", F.explode("tokens")).groupBy("token", "label").agg(F.sum("n_rows").alias("n"))
-    counted = by_label.groupBy("token").agg(F.sum("n").alias("frequency"), F.max("n").alias("usual"))
-    frequent = counted.where(F.col("usual") >= min_count)
-    return frequent.select("token", "frequency", (F.col("usual") / F.col("frequency")).alias("purity"))
+    """Each ``token`` that could be in a rule, and its ``frequency``. Of those in just the same URLs, only the first."""
+    listed = kinds.select("n_rows", F.xxhash64("tokens", "label").alias("kind"), "tokens")
+    by_token = listed.withColumn("token", F.explode("tokens")).groupBy("token")
+    counted = by_token.agg(F.sum("n_rows").alias("frequency"), F.bit_xor("kind").alias("kinds"))
+    frequent = counted.where(F.col("frequency") >= min_count)
+    return frequent.groupBy("kinds", "frequency").agg(F.min("token").alias("token")).drop("kinds")
 
 
-def _proposals(kinds: DataFrame, frequent: DataFrame, limit: int) -> DataFrame:
-    """For each ``set`` of tokens, those that it has ``proposed`` for rules: the purest, then the most frequent."""
-    sets = kinds.select("tokens").distinct()
-    listed = lookup(sets.select(_set_id(), F.explode("tokens").alias("token")), frequent, ["token"], "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("purity", "frequency", "token")), asc=False)
-    return listed.groupBy("set").agg(F.slice(ranked["token"], 1, limit).alias("proposed"))
+def _known_tokens(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``set`` of tokens that has any in ``vocabulary``, with those as ``known``."""
+    tokens = baskets.select(_set_id(), "tokens").select("set", F.explode("tokens").alias("token"))
+    return lookup(tokens, vocabulary, ["token"], "left_semi").groupBy("set").agg(F.collect_set("token").alias("known"))
+
+
+def _itemsets(baskets: DataFrame, share: float, max_items: int) -> DataFrame:
+    """Sets of up to ``max_items`` that include all those found in ``share`` of the baskets.
+
+    Such a set has that share among the short baskets or among the long ones (Savasere et al. 1995). The long ones go
+    to PrefixSpan, which grows patterns in the same way but can stop at a length.
+    """
+    short, long = baskets.where(F.size("items") <= LONG_BASKET), baskets.where(F.size("items") > LONG_BASKET)
+    grown = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(short).freqItemsets
+    found = grown.select("items").where(F.size("items") <= max_items)
+    if long.isEmpty():
+        return found
+    sequences = long.select(F.array("items").alias("sequence"))
+    patterns = PrefixSpan(minSupport=share, maxPatternLength=max_items).findFrequentSequentialPatterns(sequences)
+    return found.union(patterns.select(F.col("sequence")[0]))
 
 
 def _candidates(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -163,9 +180,7 @@ def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     long URL would be copied once for every token in it.
     """
     used = rules.select(F.explode("tokens").alias("token")).distinct()
-    tokens = baskets.select(_set_id(), F.explode("tokens").alias("token"))
-    known = lookup(tokens, used, ["token"], "left_semi").groupBy("set").agg(F.collect_set("token").alias("known"))
-    postings = known.withColumn("token", F.explode("known"))
+    postings = _known_tokens(baskets, used).withColumn("token", F.explode("known"))
     met = lookup(postings, rules.withColumnRenamed("tokens", "rule"), ["token"], "inner", costly=True)
     return met.where(F.size(F.array_except("rule", "known")) == 0).drop("known")
 

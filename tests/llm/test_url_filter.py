@@ -7,8 +7,10 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from fundflow.llm import url_filter
 from fundflow.llm.jobs import SITE_RULES
 from fundflow.llm.url_filter import Mining, SiteRule, judge_urls, mine_rules, parse_urls
 from tests.llm.corpora import table, words
@@ -40,7 +42,9 @@ def test_the_longest_site_rule_wins(spark):
     assert rows_of(parsed.select("url", "host", "path", "rule", "verdict")) == in_order(PARSED)
 
 
-def test_rules_and_verdicts_equal_brute_force(spark):
+@pytest.mark.parametrize("long_basket", [3, url_filter.LONG_BASKET])
+def test_rules_and_verdicts_equal_brute_force(spark, monkeypatch, long_basket):
+    monkeypatch.setattr(url_filter, "LONG_BASKET", long_basket)
     draw, vocabulary = random.Random(10), ["bets", "free", "news", "shop", "win"]
     baskets = [tuple(sorted(draw.sample(vocabulary, draw.randint(0, 4)))) for _ in range(400)]
     # Neither word is bad on its own.
@@ -62,7 +66,7 @@ def test_rules_and_verdicts_equal_brute_force(spark):
         if all(strong.get((shorter, mark), 0) < value for shorter in itertools.combinations(s, len(s) - 1))
     }
     rows = [*zip(map(url, baskets), marks), (url(("free", "bets")), None)]
-    rules = mine_rules(labelled(spark, rows), Mining(min_confidence=0.75, min_support=0.05))
+    rules = mine_rules(labelled(spark, rows), Mining(min_confidence=0.75, min_support=0.05, max_tokens=5))
     assert (("bets", "free"), "block") in kept
     assert rows_of(rules.drop("token")) == in_order((marked(s), m, support[s, m], v) for (s, m), v in kept.items())
 
@@ -79,7 +83,8 @@ def test_rules_and_verdicts_equal_brute_force(spark):
 def test_a_very_long_url_in_most_rows_does_not_explode_the_mining(spark):
     long_url = "http://long.test/" + "/".join(words(1, 5_000))
     rows = [(long_url, "block")] * 20 + [("http://short.test/", "allow")] * 10 + [(None, "allow")]
-    judged = judge_urls(labelled(spark, rows), mine_rules(labelled(spark, rows), Mining(tokens_per_url=4)))
+    rows += [(f"http://part.test/{word}", "block") for word in words(1, 40)]
+    judged = judge_urls(labelled(spark, rows), mine_rules(labelled(spark, rows)))
     assert rows_of(judged.select("url", "verdict")) == in_order(rows)
 
 
