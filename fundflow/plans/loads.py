@@ -75,7 +75,8 @@ def load_activity(
 ) -> DataFrame:
     """Replace the activity table by the trades on the saved pages of every stored fund."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return check_and_replace(warehouse, ACTIVITY, extract_trades(inputs, warehouse, pages_per_side))
+    trades = extract_trades(inputs, warehouse, pages_per_side)
+    return check_and_replace(warehouse, ACTIVITY, trades, inputs.fingerprint(ACTIVITY_PAGES))
 
 
 def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

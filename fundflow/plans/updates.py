@@ -5,6 +5,8 @@ Each job can be run again, after it has finished or after it was stopped, withou
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from fundflow.sources.warehouse import Warehouse, partitions_of
 # Where retention puts a trade, and the table that takes it.
 DESTINATIONS = {"live": ACTIVITY.name, "archive": ACTIVITY_ARCHIVE.name, "undated": "activity_undated"}
 
+log = logging.getLogger(__name__)
+
 
 class UnmergedCrawlError(RuntimeError):
     """The fund summary includes a crawl that the activity table lacks, and would lose it if it took another."""
@@ -62,10 +66,7 @@ def refresh_fund_summary(
     is still unmerged. The first run summarises all stored trades.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    crawl, ahead = inputs.fingerprint(ACTIVITY_PAGES), f"ahead_of_{warehouse.revision(ACTIVITY.name)}_by_"
-    last_token = warehouse.last_token(FUND_SUMMARY.name) or ""
-    if last_token.startswith(ahead) and last_token != ahead + crawl:
-        raise UnmergedCrawlError("run merge_activity on the crawl of the last refresh before taking another crawl")
+    _require_last_crawl_merged(warehouse, crawl := inputs.fingerprint(ACTIVITY_PAGES))
     fresh = extract_trades(inputs, warehouse, pages_per_side)
 
     def summarise(trades: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def refresh_fund_summary(
     if warehouse.is_loaded(ACTIVITY.name):
         stored = warehouse.read(ACTIVITY.name, partitions_of(ACTIVITY, fresh))
     touched = lookup(stored, fresh.select(*FUND_SUMMARY.key).distinct(), FUND_SUMMARY.key, "left_semi")
-    token = None if warehouse.has_seen(ACTIVITY.name, crawl) else ahead + crawl
+    is_merged = warehouse.has_seen(ACTIVITY.name, crawl)
+    token = None if is_merged else f"{crawl}_ahead_of_{warehouse.revision(ACTIVITY.name)}"
     warehouse.upsert(FUND_SUMMARY, summarise(replace_groups(touched, fresh, TRADE_KEY)), token)
     return warehouse.read(FUND_SUMMARY.name).withColumn("touched", F.col("revision") == revision).drop("revision")
 
@@ -147,3 +149,13 @@ def compact_page_archive(spark: SparkSession, data_dir: str, warehouse_dir: str
     archive.add(feeds)
     archive.verify(feeds)
     return archive_savings(archive.fetches, archive.bodies)
+
+
+def _require_last_crawl_merged(warehouse: Warehouse, crawl: str) -> None:
+    """A refresh that ran ahead of its merge has noted its crawl, and the revision that activity had then."""
+    last_crawl, _, revision = (warehouse.last_token(FUND_SUMMARY.name) or crawl).partition("_ahead_of_")
+    if last_crawl == crawl or warehouse.has_seen(ACTIVITY.name, last_crawl):
+        return
+    if int(revision) == warehouse.revision(ACTIVITY.name):
+        raise UnmergedCrawlError("run merge_activity on the crawl of the last refresh before taking another crawl")
+    log.warning("No merge of the last refresh's crawl is on record; the summary may not match the activity table.")

@@ -150,6 +150,8 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
         """Store ``rows``, which hold at most one row per key, at a cost that follows their number."""
         n_writes = Counter(map(_partition, self.folders(table.name)))
+        if table.partition:
+            del n_writes[None]
         crowded = [partition for partition, n in n_writes.items() if n >= MAX_UPSERT_PARTS]
         if crowded:
             stored = self.read(table.name, crowded if table.partition else None)
