@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 
 from fundflow.session import build_session
 from fundflow.sources.warehouse import Warehouse
+from tests.parallel import run_side_by_side
 from tests.support import cluster_sized_limits
 
 
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return run_side_by_side(session) or None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
