@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
+import re
 import string
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +18,11 @@ from fundflow.llm.documents import DOC, keyed_bytes
 from fundflow.llm.texts import TextBlock, text_blocks
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words it has encoded once they take about this much memory.
-CACHE_BYTES = 96 << 20
+# The distinct words of this much text are encoded together. More would save time, and take more memory.
+BYTES_AT_ONCE = 32 << 20
 
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 200
-_SEPARATOR = " \x00 "
+_WORDS_AT_ONCE = 20_000
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _PROBE = b"It's  2 o'clock,\n\tsaid Dr. Who... (again)!\r\ncaf\xc3\xa9, e.g. a.b "
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -41,15 +41,15 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Tokenizer.from_str(definition))
-        for rows, block in text_blocks(batches):
-            encoded = [ids + _packed([end_id]) for ids in encoder.encode(block)]
+        for doc_ids, texts in _encoded_blocks(batches, encoder):
+            encoded = [ids + _packed([end_id]) for ids in texts]
             n_tokens = np.array([len(ids) // size for ids in encoded])
             text, piece = unfold((n_tokens + max_tokens - 1) // max_tokens)
             start = piece * max_tokens
             ids = [encoded[i][size * at : size * (at + max_tokens)] for i, at in zip(text, start)]
             yield pa.record_batch(
                 {
-                    "doc_id": rows[DOC].field("id").take(text),
+                    "doc_id": doc_ids.take(text),
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": np.minimum(n_tokens[text] - start, max_tokens),
@@ -66,70 +66,86 @@ class Encoder:
     """Gives the ids that a tokenizer would, several times as fast if it treats each word on its own.
 
     A tokenizer that drops white space, and parts letters from the full stop or comma after them, gives a word the
-    same ids wherever it stands. It is then asked only once about each distinct word. Others get whole texts.
+    same ids wherever it stands. It is then asked only once about each distinct word, and a word of nothing but
+    Latin letters is normalised by a table and given straight to its model. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.separator = self._ids(_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-        added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = TextBlock([_PROBE, *added])
-        self.by_word = len(self.separator) == 1 and self._word_by_word(probe) == self._text_by_text(probe)
-
-    def encode(self, block: TextBlock) -> list[bytes]:
-        """The packed ids of each text. Bytes that are not UTF-8 are read as the replacement character."""
-        return self._word_by_word(block) if self.by_word else self._text_by_text(block)
+        prepared = {letter: self._prepared(letter) for letter in _LATIN_LETTERS}
+        self.spelling = {ord(letter): parts[0] for letter, parts in prepared.items() if len(parts) == 1}
+        alphabet = "".join(map(chr, self.spelling))
+        self.plain_word = re.compile(f"[ \n]?([{alphabet}]+)" if alphabet else "(?!)")
+        added = [f"{token.content} a{token.content}a" for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = TextBlock([_PROBE, *map(str.encode, [alphabet, *added])])
+        self.by_word = next(self._word_by_word([probe])) == self._text_by_text(probe)
+
+    def encode(self, blocks: Sequence[TextBlock]) -> Iterator[list[bytes]]:
+        """For each block, the packed ids of its texts. Bytes that are not UTF-8 count as the replacement character."""
+        return self._word_by_word(blocks) if self.by_word else map(self._text_by_text, blocks)
 
     def _text_by_text(self, block: TextBlock) -> list[bytes]:
         texts = (block.data[start:end].decode(errors="replace") for start, end in zip(block.starts, block.ends))
-        return [_packed(self._ids(text)) for text in texts]
-
-    def _word_by_word(self, block: TextBlock) -> list[bytes]:
-        cuts = _word_cuts(block)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        _, offsets, data = ids.buffers()
-        edges = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, [block.starts, block.ends])]
-        return [data[start:end].to_pybytes() for start, end in edges.T.tolist()]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        new = list(itertools.filterfalse(self.known.__contains__, words))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoded = self._encode_words([word.decode(errors="replace").lstrip(" ") for word in some])
-            self.known.update(zip(some, encoded))
-            self.known_bytes += sum(map(len, some + encoded)) + _BYTES_PER_ENTRY * len(some)
-        return list(map(self.known.__getitem__, words))
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode the words in one call, with a separator after each, unless one of them holds that separator."""
-        ids = np.array(self._ids(_SEPARATOR.join([*words, ""])), ID_TYPE)
-        ends = (np.flatnonzero(ids == self.separator[0]) * ids.itemsize).tolist()
-        if len(ends) != len(words):
-            return [_packed(self._ids(word)) for word in words]
-        data, size = ids.tobytes(), ids.itemsize
-        return [data[before + size : end] for before, end in zip([-size, *ends], ends)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _word_cuts(block: TextBlock) -> np.ndarray:
-    """The edges of the texts, and the places before white space and between a letter and a full stop or comma."""
+        return list(map(self._ids, texts))
+
+    def _word_by_word(self, blocks: Sequence[TextBlock]) -> Iterator[list[bytes]]:
+        split = [_split(block) for block in blocks]
+        words = pa.chunked_array([words for words, _ in split]).dictionary_encode()
+        distinct = words.chunk(0).dictionary
+        parts = (distinct[first : first + _WORDS_AT_ONCE] for first in range(0, len(distinct), _WORDS_AT_ONCE))
+        vocabulary = pa.concat_arrays(list(map(self._encode_words, parts)))
+        for chunk, (_, bounds) in zip(words.chunks, split, strict=True):
+            _, offsets, ids = vocabulary.take(chunk.indices).buffers()
+            edges = np.frombuffer(offsets, np.int64, len(chunk) + 1)[bounds]
+            yield [ids[start:end].to_pybytes() for start, end in edges.tolist()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        tokenize, encoded = self.tokenizer.model.tokenize, []
+        for word in words.to_numpy(zero_copy_only=False).tolist():
+            text = word.decode(errors="replace")
+            if plain := self.plain_word.fullmatch(text):
+                encoded.append(_packed([token.id for token in tokenize(plain[1].translate(self.spelling))]))
+            else:
+                encoded.append(self._ids(text))
+        return pa.array(encoded, pa.large_binary())
+
+    def _prepared(self, text: str) -> list[str]:
+        """The parts in which ``text`` reaches the tokenizer's model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _ids(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+
+def _encoded_blocks(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """The ids of the documents in each block, and the token ids of their texts."""
+    doc_ids, blocks = [], []
+    for rows, block in text_blocks(batches):
+        # A copy of the ids lets go of the batch.
+        doc_ids.append(rows[DOC].field("id").take(np.arange(len(rows))))
+        blocks.append(block)
+        if sum(len(held.data) for held in blocks) >= BYTES_AT_ONCE:
+            yield from zip(doc_ids, encoder.encode(blocks))
+            doc_ids, blocks = [], []
+    if blocks:
+        yield from zip(doc_ids, encoder.encode(blocks))
+
+
+def _split(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
+    """The block cut before white space and between a letter and a full stop or comma, and each text's range of cuts."""
     data = np.frombuffer(block.data, np.uint8)
     is_cut = _IS_SPACE.take(data)
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     is_cut[marks] = _IS_LETTER[data[marks - 1]]
     is_cut[block.starts] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(block.data)])
+    return words, np.searchsorted(cuts, np.column_stack([block.starts, block.ends]))
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)

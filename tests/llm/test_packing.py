@@ -23,7 +23,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, table
 from tests.support import rows_of
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = st.sampled_from([*" \n\t.,'#\x00\x1c ́Σ7aJ", "'s", "word", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t.,'#\x00\x1c ́Σ7aJİǅßé", "'s", "word", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=2), max_size=20).map("".join), min_size=1, max_size=4)
 
 
@@ -49,17 +49,10 @@ def unpacked(ids: bytes) -> list[int]:
 @given(TEXTS)
 def test_the_encoder_agrees_with_its_tokenizer(name, texts):
     assert encoder(name).by_word == (name == WORD_LEVEL)
-    encoded = encoder(name).encode(TextBlock([text.encode() for text in texts]))
+    encoded, _ = encoder(name).encode([TextBlock([text.encode() for text in texts]), TextBlock([b""])])
     assert list(map(unpacked, encoded)) == [ids_of(text, name) for text in texts]
 
 
-def test_a_full_cache_is_emptied(monkeypatch):
-    monkeypatch.setattr(tokenization, "CACHE_BYTES", 0)
-    for text in (prose(1, 500), "word"):
-        assert unpacked(*encoder(WORD_LEVEL).encode(TextBlock([text.encode()]))) == ids_of(text)
-    assert len(encoder(WORD_LEVEL).known) < 5
-
-
 def plain_best_fit(lengths: list[int], capacity: Capacity) -> list[int]:
     bins, chosen = [], []
 
@@ -95,6 +88,8 @@ def test_every_capacity_binds():
 
 def test_documents_can_be_read_back_from_the_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_SHARD", 200)
+    monkeypatch.setattr(tokenization, "BYTES_AT_ONCE", 3_000)
+    monkeypatch.setattr("fundflow.llm.texts.BLOCK_BYTES", 1_000)
     rows = [*ODD_ROWS, (500, prose(1, 20_000)), (501, "a " * 127), *((i, prose(i, i)) for i in range(120))]
     pieces = token_pieces(corpus(spark, rows, "length", "ids"), tokenizer_file(WORD_LEVEL), 128, end_id=1)
     packed = pack(pieces, Capacity(128))
