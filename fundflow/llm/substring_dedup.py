@@ -23,7 +23,7 @@ from fundflow.llm.expressions import bind, or_empty
 from fundflow.llm.suffix_pieces import LISTED_PIECES, SORT_RESULTS, list_pieces, sort_pieces
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
-from fundflow.scratch import materialize, release
+from fundflow.scratch import materialize, release, released_afterwards
 
 MIN_BYTES = 400
 # A bucket with more pieces than this is sorted in slices of about this many.
@@ -52,13 +52,15 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
 def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Ranges ``(DOC, start, end)``, which may overlap, that cover just the repeated strings of ``length`` bytes."""
     reach = length - length // 3
-    listed = materialize(texts.mapInArrow(partial(list_pieces, length=length, reach=reach), LISTED_PIECES))
-    pieces, ranges = _with_bytes(_in_groups(listed), texts), []
+    with released_afterwards() as spared:
+        listed = materialize(texts.mapInArrow(partial(list_pieces, length=length, reach=reach), LISTED_PIECES))
+        spared.append(involved := materialize(_with_their_pieces(texts, _in_groups(listed))))
+    pieces, ranges = _with_bytes(involved), []
     while True:
         reach = max(1, reach // _NARROWING)
         ordered = pieces.drop("bucket").repartition("group").sortWithinPartitions("group")
         results = materialize(ordered.mapInArrow(partial(sort_pieces, length=length, next_reach=reach), SORT_RESULTS))
-        release(listed)
+        release(involved)
         ranges.append(results.where(F.col("end").isNotNull()).select(DOC, "start", "end"))
         unsettled = results.where(F.col("end").isNull()).drop("end")
         if not unsettled.count():
@@ -76,18 +78,22 @@ def _in_groups(pieces: DataFrame) -> DataFrame:
     return placed.withColumns({"group": group, "sliced": F.col("n_slices") > 1}).drop("n_slices")
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each piece's ``text``, and whether it is known to occur ``twice``: by its echo, or in a repeated row."""
+def _with_their_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each distinct text that has any of ``pieces``, with those and with how many of them were listed."""
     piece = F.struct("start", "n_bytes", "lead", "echo", "group", "sliced")
     wanted = pieces.groupBy(DOC).agg(F.collect_set(piece).alias("pieces"), F.count("*").alias("n_listed"))
-    joined = even_join(texts.dropDuplicates([DOC]), materialize(wanted), [DOC])
+    return even_join(texts.dropDuplicates([DOC]), materialize(wanted), [DOC])
+
+
+def _with_bytes(texts: DataFrame) -> DataFrame:
+    """A row per piece with its ``text``, and whether it is known to occur ``twice``: by an echo or a repeated row."""
     row_repeats = F.col("n_listed") > F.size("pieces")
 
     def filled(text: Column, piece: Column) -> Column:
         with_text = piece.withField("text", F.substring(text, piece["start"] + 1, piece["n_bytes"]))
         return with_text.withField("twice", row_repeats | (piece["echo"] > 0)).dropFields("n_bytes")
 
-    return joined.select(DOC, F.inline(bind(F.col("text"), lambda text: F.transform("pieces", partial(filled, text)))))
+    return texts.select(DOC, F.inline(bind(F.col("text"), lambda text: F.transform("pieces", partial(filled, text)))))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
