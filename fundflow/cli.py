@@ -56,12 +56,12 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
 
 
 def warehouse_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List each table's folders, marking the obsolete ones that housekeeping may remove."""
+    """List each table's folders, first the obsolete ones that housekeeping may remove."""
     warehouse = Warehouse(spark, warehouse_dir)
     rows = []
     for name in warehouse.table_names():
-        rows += [(name, folder, False) for folder in warehouse.folders(name)]
         rows += [(name, folder, True) for folder in warehouse.obsolete_folders(name)]
+        rows += [(name, folder, False) for folder in warehouse.folders(name)]
     return spark.createDataFrame(rows, "table_name string, folder string, is_obsolete boolean")
 
 
