@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import lookup
-from fundflow.scratch import materialize
 
 
 def stack(*frames: DataFrame) -> DataFrame:
