@@ -11,17 +11,19 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundflow.llm.expressions import bind, matches, or_empty, total
-from fundflow.operators.joins import even_join
+from fundflow.operators.joins import even_join, lookup
 from fundflow.scratch import materialize, release
 
 BUDGET = 2048
 HISTORY = 256
 # The three markers of a turn and its role.
 TOKENS_PER_TURN = 4
+# A conversation with more turns than this is shared by many tasks. That takes more shuffles and changes no window.
+TURNS_FOR_ONE_TASK = 10_000
 
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
@@ -98,19 +100,21 @@ def format_conversations(
     role, text = template.escape(or_empty("role")), template.escape(or_empty("text"))
     count = estimated_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         role.alias("role"),
         text.alias("text"),
         (count + TOKENS_PER_TURN).cast("bigint").alias("tokens"),
-        # As the last sort key, this lets a flood of equal rows span several ranges.
-        F.spark_partition_id().alias("source"),
     )
-    in_ranges = turns.repartitionByRange("conversation", *_TURN_ORDER, "source")
-    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
-    spans = materialize(_spans(_with_prefix_sums(ranged), budget, history))
-    release(ranged)
+    # Wrapped in a struct, a null id can be joined on like any other.
+    wrapped = turns.withColumn("conv_id", F.struct(F.col("conv_id").alias("id")))
+    long = materialize(wrapped.groupBy("conv_id").count().where(F.col("count") > TURNS_FOR_ONE_TASK).drop("count"))
+    if long.isEmpty():
+        return _rendered(_with_context(_spans_in_place(turns, budget, history)), template)
+    ordinary = lookup(wrapped, long, ["conv_id"], "left_anti").withColumn("conv_id", F.col("conv_id.id"))
+    spans = _spans_by_ranges(lookup(wrapped, long, ["conv_id"], "left_semi"), budget, history)
+    spans = spans.withColumn("conv_id", F.col("conv_id.id")).unionByName(_spans_in_place(ordinary, budget, history))
     return _rendered(_with_context(spans), template)
 
 
@@ -126,31 +130,55 @@ def loss_texts(template: ChatTemplate = ChatTemplate()) -> Column:
     )
 
 
-def _with_prefix_sums(ranged: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the conversation's ``system`` turn, and the tokens after that up to its ``end``.
+def _spans_in_place(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The :func:`_spans`, each with the turns of the one ``before`` it, in a single shuffle by conversation."""
+    head = F.first(F.struct("role", "text", "tokens")).over(_turns_so_far("conv_id"))
+    opened = turns.withColumns({"turns_before": F.lit(0), "tokens_before": F.lit(0), "system": _if_system(head)})
+    spans = _spans(_with_prefix_sums(opened, "conv_id"), budget, history)
+    return spans.withColumn("before", F.lag("turns").over(Window.partitionBy("conv_id").orderBy("first_turn")))
+
+
+def _spans_by_ranges(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The same as :func:`_spans_in_place`, for conversations of any length.
 
-    Sums run within each range of the sorted turns, and are shifted by the totals of the ranges before. A long
-    conversation is therefore summed by many tasks.
+    The turns are sorted into ranges. Sums run within each, and are shifted by the totals of the ranges before it.
     """
-    part = ["conversation", "range"]
+    # As the last sort key, the source partition lets a flood of equal rows span several ranges.
+    in_ranges = turns.withColumn("source", F.spark_partition_id()).repartitionByRange("conv_id", *_TURN_ORDER, "source")
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    part = ["conv_id", "range"]
     totals = ranged.groupBy(*part).agg(
         F.count("*").alias("n"), F.sum("tokens").alias("sum"), F.min(F.struct(*_TURN_ORDER, "tokens")).alias("head")
     )
-    by_range = Window.partitionBy("conversation").orderBy("range")
+    by_range = Window.partitionBy("conv_id").orderBy("range")
     head = F.first("head").over(by_range).dropFields("unnumbered", "turn")
     shifts = totals.select(
         *part,
         (F.sum("n").over(by_range) - F.col("n")).alias("turns_before"),
         (F.sum("sum").over(by_range) - F.col("sum")).alias("tokens_before"),
-        F.filter(F.array(head), lambda turn: turn["role"] == "system").alias("system"),
-    )
-    so_far = Window.partitionBy(*part).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    return even_join(ranged, shifts, part).withColumns(
-        {
-            "place": F.col("turns_before") + F.count("*").over(so_far) - 1,
-            "end": F.col("tokens_before") + F.sum("tokens").over(so_far) - total(F.col("system.tokens")),
-        }
+        _if_system(head).alias("system"),
     )
+    spans = materialize(_spans(_with_prefix_sums(even_join(ranged, shifts, part), *part), budget, history))
+    release(ranged)
+    following = (F.col("first_turn") + F.size("turns")).alias("first_turn")
+    before = spans.select("conv_id", following, F.col("turns").alias("before"))
+    return even_join(spans, before, ["conv_id", "first_turn"], "left")
+
+
+def _if_system(turn: Column) -> Column:
+    """An array with ``turn`` if it is a system turn, and otherwise empty."""
+    return F.filter(F.array(turn), lambda only: only["role"] == "system")
+
+
+def _turns_so_far(*part: str) -> WindowSpec:
+    return Window.partitionBy(*part).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_prefix_sums(turns: DataFrame, *part: str) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, and the tokens from the ``system`` turn to its ``end``."""
+    n_turns, n_tokens = (measure.over(_turns_so_far(*part)) for measure in (F.count("*"), F.sum("tokens")))
+    end = F.col("tokens_before") + n_tokens - total(F.col("system.tokens"))
+    return turns.withColumns({"place": F.col("turns_before") + n_turns - 1, "end": end})
 
 
 def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
@@ -165,27 +193,24 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     cell = F.greatest(F.ceil((F.col("end") - overlap) / stride) - 1, F.lit(0))
     alone = (cell > 0) & (F.col("end") - F.col("tokens") < cell * stride)
     placed = F.struct("place", F.struct("role", "text", "tokens").alias("turn"))
-    spans = turns.groupBy("conversation", cell, alone).agg(
+    spans = turns.groupBy("conv_id", cell, alone).agg(
         F.min("place").alias("first_turn"),
         F.sort_array(F.collect_list(placed))["turn"].alias("turns"),
         F.first("system").alias("system"),
         F.least(F.first(room) - F.sum("tokens"), F.lit(history)).alias("room"),
     )
-    return spans.select("conversation", "first_turn", "turns", "system", "room")
+    return spans.select("conv_id", "first_turn", "turns", "system", "room")
 
 
 def _with_context(spans: DataFrame) -> DataFrame:
     """Put the system turn and the history in front of each span's ``turns``, and count them as ``n_context``."""
-    following = (F.col("first_turn") + F.size("turns")).alias("first_turn")
-    before = spans.select("conversation", following, F.col("turns").alias("before"))
-    joined = even_join(spans, before, ["conversation", "first_turn"], "left")
 
     def fitting(starts: Column) -> Column:
         return F.filter("before", lambda _, i: F.element_at(starts, -1) - starts[i] <= F.col("room"))
 
     context = F.coalesce(F.concat("system", bind(_running(F.col("before.tokens")), fitting)), F.array())
-    return joined.withColumn("context", context).select(
-        "conversation", "first_turn", F.size("context").alias("n_context"), F.concat("context", "turns").alias("turns")
+    return spans.withColumn("context", context).select(
+        "conv_id", "first_turn", F.size("context").alias("n_context"), F.concat("context", "turns").alias("turns")
     )
 
 
@@ -203,7 +228,7 @@ def _rendered(windows: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.array_compact(F.transform("turns", target))
 
     return windows.withColumn("written", F.transform("turns", written)).select(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
         "n_context",
         total(F.col("turns.tokens")).alias("n_tokens"),

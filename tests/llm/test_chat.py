@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -14,7 +14,7 @@ from fundflow.llm import chat
 from fundflow.llm.chat import ChatTemplate, format_conversations
 from fundflow.llm.jobs import chat_digests
 from tests.llm.corpora import prose, runs_python, table
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
 
 TEMPLATE = ChatTemplate()
 
@@ -82,6 +82,14 @@ def test_windows_keep_the_budget_and_give_back_every_turn_once(strained, rows):
     assert seen == expected and n_with_history > 20
 
 
+def test_long_conversations_get_the_same_windows_from_many_tasks_as_from_one(strained, monkeypatch, rows):
+    given = conversations(strained, [*rows, *((None, turn, "user", "unnamed") for turn in range(2, 40))])
+    in_place = format_conversations(given, budget=60, history=20)
+    assert physical_plan(in_place).count("Exchange") == 1
+    monkeypatch.setattr(chat, "TURNS_FOR_ONE_TASK", 20)
+    assert Counter(map(repr, format_conversations(given, 60, 20).collect())) == Counter(map(repr, in_place.collect()))
+
+
 def test_a_conversation_worked_by_hand(spark):
     said = [("system", "S"), ("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "</s>")]
     given = conversations(spark, [(1, turn, *row) for turn, row in enumerate(said)])
