@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs and streams run the same code again and again. Spark keeps only 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a decade of quarters takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Recording the Python line behind every expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
