@@ -120,9 +120,10 @@ def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame
     among_small = _offers(subsets, k).groupBy(*_PAIR).agg(F.max(F.size("group")).alias("n_shared"))
 
     is_popular = F.col("frequency") > POPULAR_TOKEN
-    by_prefix = _prefix_candidates(ordered.where(~is_popular), token, min_similarity, larger_than=SMALL_SET)
-    by_band = _band_candidates(ordered.where(is_popular), token, min_similarity, k)
-    counted = _count_shared(materialize(by_prefix.union(by_band).distinct()), members, members)
+    candidates = _prefix_candidates(ordered.where(~is_popular), token, min_similarity, larger_than=SMALL_SET)
+    if not ordered.where(is_popular & (size > SMALL_SET)).isEmpty():
+        candidates = candidates.union(_band_candidates(ordered.where(is_popular), token, min_similarity, k))
+    counted = _count_shared(materialize(candidates.distinct()), members, members)
     with_large = both_ways(_keep_similar(counted, min_similarity), "owner", "other")
     return with_large.unionByName(_keep_similar(among_small, min_similarity))
 
