@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +76,15 @@ def released_afterwards() -> Iterator[list[DataFrame]]:
         _made_in_block.reset(outer)
         _made_in_block.get([]).extend(table for table in made if table in spared)
         release(*(table for table in made if table not in spared))
+
+
+def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its result as a scratch table, and release the tables that it made on the way."""
+
+    @wraps(compute)
+    def store(*args, **kwargs) -> DataFrame:
+        with released_afterwards() as spared:
+            spared.append(result := materialize(compute(*args, **kwargs)))
+        return result
+
+    return store

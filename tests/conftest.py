@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from fundflow import scratch
 from fundflow.session import build_session
 from fundflow.sources.warehouse import Warehouse
 from tests.parallel import run_side_by_side
@@ -46,6 +47,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def shared_storage(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder that takes the scratch tables of this test alone."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture
 def strained(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
     """A session in which a few hundred rows take the paths that huge tables would."""
