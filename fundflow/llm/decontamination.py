@@ -4,7 +4,8 @@ A window of each item's size slides over every document a word at a time. Its fi
 multi-index table (Norouzi, Punjani and Fleet 2012), which yields every item within the Hamming radius. These
 candidates are then verified by the exact weighted Jaccard similarity of their shingles.
 
-Documents are never shuffled. The benchmark goes to the tasks in blocks of bounded size, one scan per block.
+Documents are searched where they lie. The benchmark goes to the tasks in blocks of bounded size, one scan per
+block, and a single join brings the matches of all blocks back to the rows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from fundflow.llm.arrays import from_bits, running_sum, to_bits, unfold
 from fundflow.llm.documents import DOC, DOC_FIELD, attach, keeping_columns, keyed_bytes
 from fundflow.llm.expressions import or_empty
+from fundflow.llm.folding import folded
 from fundflow.llm.texts import PUNCTUATION_DROPPED, TextBlock, Words, text_blocks
 from fundflow.operators.joins import lookup
 from fundflow.operators.merges import stack
@@ -62,7 +64,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     A match has ``item_id``, ``similarity``, the Hamming ``distance``, and the window's ``start`` and ``end`` in
     UTF-8 bytes. Matches are ordered by item, and the earliest of equally good windows is given.
 
-    Words are compared with A-Z in lower case and without ASCII punctuation. A shingle that ``n`` items have weighs
+    Words are compared regardless of case and punctuation, also beyond ASCII. A shingle that ``n`` items have weighs
     ``1 / n`` in each of them, so an instruction that opens many items does not make a match by itself. Items and
     documents shorter than a shingle, null ones included, match nothing. Repeated items count once.
     """
@@ -205,7 +207,7 @@ def _promising_windows(
 
 
 def _words(block: TextBlock) -> Words:
-    block.data = block.data.lower()
+    block.data = folded(block.data)
     return Words(block, PUNCTUATION_DROPPED)
 
 

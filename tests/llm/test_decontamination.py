@@ -93,6 +93,15 @@ def test_a_match_names_the_bytes_of_the_leak(spark):
     assert list(map(tuple, row.matches)) == [(1, 1.0, 0, start, start + len(leak))]
 
 
+def test_a_leak_is_found_in_capitals_and_in_other_typography(spark):
+    item = "Où l'élève a-t-il caché la clé du \"grand\" théâtre près de l'étang gelé"
+    typeset = item.replace("'", "’").replace('"grand"', "«\u00a0grand\u00a0»").replace("-", "\u2011")
+    leaks = [item.upper(), typeset]
+    documents = corpus(spark, [(i, f"É {leak} fin") for i, leak in enumerate(leaks)])
+    found = find_contamination(documents, benchmark(spark, [(7, item)])).selectExpr("doc_id", "inline(matches)")
+    assert rows_of(found) == [(i, 7, 1.0, 0, 3, 3 + len(leak.encode())) for i, leak in enumerate(leaks)]
+
+
 def test_leaks_go_and_everything_else_stays(spark):
     leaks = [(1, prose(1, 30)), (1, prose(1, 30)), (2, f"{prose(8)} {prose(3, 20)}"), (None, prose(4, 20))]
     # A document that ends with half an item and one that begins with the other half hold no copy of it.
