@@ -15,7 +15,7 @@ from fundflow.llm.line_dedup import drop_repeated_lines
 from fundflow.llm.packing import pack
 from fundflow.llm.quality_rules import drop_low_quality
 from fundflow.llm.simhash import drop_near_duplicates
-from fundflow.scratch import materialize, release
+from fundflow.scratch import materialized, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``. Each result is written as Parquet to shared storage and reread."""
+    """Apply ``STAGES`` to the table ``documents``. Each result is written as Parquet to shared storage and reread.
+
+    Once a stage's result is stored, its working tables and the result before it are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialized(stage)(spark, docs, sf_dir)
         release(earlier)
     return docs

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundflow.llm.expressions import or_empty
 from fundflow.operators.joins import even_join
 from fundflow.operators.sizing import spread
-from fundflow.scratch import materialize
+from fundflow.scratch import is_materialized, materialize
 
 # Ids may be null or shared, so findings refer to a document by its id together with a hash of its text.
 DOC = "_doc"
@@ -44,7 +44,8 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     partition of a row that is repeated very often.
     """
     keyed = documents.drop(*findings.columns).withColumn(DOC, document_key())
-    return even_join(keyed, materialize(findings), [DOC], "left").drop(DOC)
+    stored = findings if is_materialized(findings) else materialize(findings)
+    return even_join(keyed, stored, [DOC], "left").drop(DOC)
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

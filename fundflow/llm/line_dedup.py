@@ -26,7 +26,7 @@ from fundflow.llm.documents import DOC, DOC_FIELD, attach, keeping_columns, keye
 from fundflow.llm.expressions import bind, indexes, matches
 from fundflow.llm.texts import PUNCTUATION_ATTACHED, TextBlock, Words, text_blocks
 from fundflow.operators.joins import even_join, lookup
-from fundflow.scratch import materialize
+from fundflow.scratch import materialize, materialized, release
 
 MIN_DOCUMENTS = 5
 WILDCARD = "<*>"
@@ -115,10 +115,8 @@ def dedup_lines(
     Lines end at line feeds. Those without a token always stay, and a text that loses nothing, null included, is
     unchanged. Repeats within a document count once, and so do rows with the same id and text.
     """
-    lines = _recurring_lines(documents, min_documents, tree)
-    lines = lines.where(F.col(DOC) != F.col("first")) if keep_first else lines
     dropped = F.col("dropped_lines")
-    marked = attach(documents, lines.groupBy(DOC).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
+    marked = attach(documents, _dropped_lines(documents, min_documents, tree, keep_first))
 
     def without_dropped(all_lines: Column) -> Column:
         staying = F.array_except(indexes(F.size(all_lines)), dropped)
@@ -161,11 +159,20 @@ def recurring_templates(
     return spelt.groupBy(F.col("spelling").alias("template")).agg(F.max("n_documents").alias("n_documents"))
 
 
+@materialized
+def _dropped_lines(documents: DataFrame, min_documents: int, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """Each ``DOC`` that loses any line, with its ``dropped_lines``."""
+    lines = _recurring_lines(documents, min_documents, tree)
+    lines = lines.where(F.col(DOC) != F.col("first")) if keep_first else lines
+    return lines.groupBy(DOC).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))
+
+
 def _recurring_lines(documents: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """A row per ``line`` and recurring ``template`` of it, with the template's ``n_documents`` and ``first`` one."""
     lines = materialize(keyed_bytes(documents).mapInArrow(tree.parse, _PARSED_LINES))
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     candidates = materialize(lookup(lines, busy_leaves, ["leaf"], "left_semi").drop("leaf"))
+    release(lines)
     uses = candidates.select(DOC, "line", F.explode(F.array_distinct("templates")).alias("template"))
     counted = uses.groupBy("template").agg(F.count_distinct(DOC).alias("n_documents"), F.min(DOC).alias("first"))
     return lookup(uses, counted.where(F.col("n_documents") >= min_documents), ["template"], "inner")

@@ -24,7 +24,7 @@ from fundflow.operators.graphs import connected_components
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
 from fundflow.operators.ranking import first_per_key
-from fundflow.scratch import materialize
+from fundflow.scratch import materialize, materialized
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -67,12 +67,14 @@ def drop_near_duplicates(
     Ties on the id are settled by the rows' contents, so the choice is the same in every run.
     """
 
+    @materialized
+    def firsts(rows: DataFrame) -> DataFrame:
+        return _grouped(rows, shingle_words, max_distance).select(F.col("first").alias(DOC)).distinct()
+
     def keep_firsts(rows: DataFrame) -> DataFrame:
-        groups = _grouped(rows, shingle_words, max_distance)
-        firsts = materialize(groups.select(F.col("first").alias(DOC)).distinct())
         contents = F.to_json(F.struct(*rows.drop("text").columns))
         once_each = first_per_key(rows.withColumn(DOC, document_key()), [DOC], [contents])
-        return even_join(once_each, firsts, [DOC], "left_semi")
+        return even_join(once_each, firsts(rows), [DOC], "left_semi")
 
     return keeping_columns(documents, keep_firsts)
 

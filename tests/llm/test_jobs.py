@@ -127,3 +127,9 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, tmp_path):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_a_run_leaves_only_its_result_on_shared_storage(spark, tmp_path, shared_storage):
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [(i, prose(i % 3)) for i in range(6)]))
+    assert len(list(shared_storage.iterdir())) == 1
+    assert rows_of(pieces.select("doc_id")) == [(0,), (1,), (2,)]
