@@ -131,9 +131,14 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
-    """The same columns, types and rows as the SQL definition ``name``. Only doubles may differ, slightly."""
+    """:func:`assert_matches_sql` with the SQL definition ``name``."""
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> None:
+    """The same columns, types and rows as ``statement`` gives. Only doubles may differ, slightly."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
-    expected = run_sql(definition(name), data_dir)
+    expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
