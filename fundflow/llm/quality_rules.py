@@ -7,14 +7,14 @@ document, as it would if every rule had to pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.documents import BYTES_PER_TASK, keeping_columns
-from fundflow.llm.expressions import bind, indexes, matches, or_empty, total
+from fundflow.llm.expressions import bind, matches, or_empty, total
 from fundflow.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from fundflow.operators.sizing import spread
 from fundflow.scratch import materialize
@@ -40,7 +40,11 @@ _COUNTED = {
     "n_mark_runs": r"[!?#*$%&|<>~^=]{2,}",
     "n_sentence_ends": r"[.!?](?<=\p{Ll}.)(?!\S)",
 }
-_PLAIN_WORD = r"^[(\"']?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[)\"']?[.,;:!?]?[)\"']?$"
+_PLAIN_WORD = r"[(\"']?+\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[)\"']?+[.,;:!?]?+[)\"']?+"
+# The space before any other word. Most words are in lower-case ASCII, so that is tried first.
+_BEFORE_ODD_WORD = rf"\s(?![a-z]++\s)(?!{_PLAIN_WORD}(?!\S))\S"
+# A window's key has a hash of its words above this many bits, and its start in them.
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -120,37 +124,53 @@ def measure(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFra
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_plain_words": F.size(F.filter(words, lambda word: word.rlike(_PLAIN_WORD))),
+        "n_plain_words": F.size(words) - F.regexp_count(F.concat(F.lit(" "), text), F.lit(_BEFORE_ODD_WORD)),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(*FUNCTION_WORDS))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("_keys")),
         **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
     }
     split = spread(documents.select(*dict.fromkeys([*carry, "text"])), BYTES_PER_TASK).withColumns(
         {"_words": matches(text, f"{_INK}+"), "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_INK))}
     )
+    keyed = split.withColumn("_hashes", _window_hashes(words)).withColumn("_keys", _window_keys(F.col("_hashes")))
     carried = [name for name in carry if name not in signals]
-    return split.select(*carried, *(value.cast("bigint").alias(name) for name, value in signals.items()))
+    return keyed.select(*carried, *(value.cast("bigint").alias(name) for name, value in signals.items()))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many of ``words`` lie in a repeated window. Hashes rule most texts out; the rest are compared exactly."""
-    starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each window of ``words``."""
+    runs = F.arrays_zip(*(F.slice(words, step + 1, F.size(words)) for step in range(REPEAT_WINDOW)))
+    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.transform(F.slice(runs, 1, n_windows), lambda run: F.hash(run))
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
+def _window_keys(hashes: Column) -> Column:
+    """The windows' keys in order, which puts equal hashes side by side. There are none if all hashes differ."""
+    keys = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), _START_BITS).bitwiseOR(start))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(keys)).otherwise(F.array())
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+def _repeated_words(words: Column, keys: Column) -> Column:
+    """How many of ``words`` lie in a repeated window. Windows that share a hash are compared by their text."""
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        # Inside a function, ``slice`` would copy all the words for every window.
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def repeated(windows: Column) -> Column:
+        return F.sort_array(_twins(windows, lambda entry: entry["text"])["start"])
 
     def covered(found: Column) -> Column:
         return total(F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(starts, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("text"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(hashes)) == F.size(starts)
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(windows), repeated), covered))
+    suspects = _twins(keys, lambda key: F.shiftright(key, _START_BITS))
+    return bind(bind(F.sort_array(F.transform(suspects, window)), repeated), covered)
+
+
+def _twins(ordered: Column, value: Callable[[Column], Column]) -> Column:
+    """The entries of ``ordered`` that have the same ``value`` as a neighbour."""
+    return F.filter(ordered, lambda own, i: value(own).isin(value(F.get(ordered, i - 1)), value(F.get(ordered, i + 1))))

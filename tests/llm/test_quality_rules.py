@@ -41,11 +41,27 @@ def test_counts_equal_a_plain_count(spark):
     draw = random.Random(1)
     noise = [(i, "".join(draw.choices(["a ", "b ", "a\n", "\n", "#\t", "a \r\n"], k=i))) for i in range(120)]
     rows = [*ODD_ROWS, *JUNK, *noise, (500, prose(5, 30_000) + "\n" + prose(5, 30_000))]
-    signals = measure(corpus(spark, rows, "n_words", "_words"))
+    signals = measure(corpus(spark, rows, "n_words", "_words", "_keys"))
     assert rows_of(signals.select("doc_id", *COUNTS)) == in_order((i, *counted(text)) for i, text in rows)
     assert not runs_python(signals)
 
 
+def test_windows_that_share_only_a_hash_are_no_repeat(spark):
+    phrases = spark.range(300_000).select(F.format_string("a b c d w%x", F.xxhash64("id")).alias("text"))
+    by_hash = phrases.groupBy(F.hash(F.split("text", " "))).agg(F.collect_set("text").alias("texts"))
+    first, second = by_hash.where(F.size("texts") == 2).first().texts
+    signals = measure(corpus(spark, [(1, f"{first} {second}"), (2, f"{first} x {second} y {first}")]))
+    assert rows_of(signals.select("doc_id", "n_repeat_words")) == [(1, 0), (2, 10)]
+
+
+def test_plain_words_may_have_a_capital_quotes_and_one_mark(spark):
+    plain = ["word", "Word", "l'été", "well-known,", '(Said)."', "漢字", "a"]
+    odd = ["WORD", "woRd", "w0rd", "word!!", "#word", "-", "(", "a.b"]
+    rows = [*enumerate(plain + odd), (100, "\t".join(plain) + " \r\n" + "\n".join(odd) + " ")]
+    expected = [*enumerate([1] * len(plain) + [0] * len(odd)), (100, len(plain))]
+    assert rows_of(measure(corpus(spark, rows)).select("doc_id", "n_plain_words")) == expected
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     draw, accuracies = random.Random(2), [0.95, 0.85, 0.75, 0.6]
 
