@@ -64,17 +64,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicates`: that with the smallest id, null ids coming last.
 
-    Ties on the id are settled by the rows' contents, so the choice is the same in every run.
+    Ties on the id are settled by the rows' contents, so the choice is the same in every run. The texts are
+    shuffled at most once, and not at all if the groups have no such tie and few documents to lose.
     """
 
     @materialized
-    def firsts(rows: DataFrame) -> DataFrame:
-        return _grouped(rows, shingle_words, max_distance).select(F.col("first").alias(DOC)).distinct()
+    def surplus_of(rows: DataFrame) -> DataFrame:
+        """Each ``DOC`` with a row that has to go, and whether another row of it ``stays``."""
+        stays = (F.col(DOC) == F.col("first")).alias("stays")
+        counted = _grouped(rows, shingle_words, max_distance).groupBy(DOC, stays).count()
+        return counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
 
     def keep_firsts(rows: DataFrame) -> DataFrame:
-        contents = F.to_json(F.struct(*rows.drop("text").columns))
-        once_each = first_per_key(rows.withColumn(DOC, document_key()), [DOC], [contents])
-        return even_join(once_each, firsts(rows), [DOC], "left_semi")
+        surplus, keyed = surplus_of(rows), rows.withColumn(DOC, document_key())
+        if not surplus.where("stays").isEmpty():
+            keyed = first_per_key(keyed, [DOC], [F.to_json(F.struct(*rows.drop("text").columns))])
+        return even_join(keyed, surplus.where(~F.col("stays")), [DOC], "left_anti")
 
     return keeping_columns(documents, keep_firsts)
 

@@ -13,7 +13,7 @@ import xxhash
 from fundflow.llm import simhash
 from fundflow.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import ODD_ROWS, corpus, prose, table
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
 
 
 def signed(value: int) -> int:
@@ -61,6 +61,13 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert rows_of(kept.drop("text")) == in_order((first, "first", "_doc") for first, _ in firsts)
 
 
+def test_texts_are_not_ranked_unless_a_staying_row_is_repeated(spark):
+    rows = [(None, prose(1)), (2, prose(2)), (None, prose(2)), *[(3, prose(2).upper())] * 2]
+    kept = drop_near_duplicates(corpus(spark, rows, "stays", "count"))
+    assert rows_of(kept) == [(*row, "stays", "count") for row in rows[:2]]
+    assert "Window" not in physical_plan(kept)
+
+
 @pytest.mark.parametrize(("max_distance", "crowd"), [(0, 128), (1, 128), (2, 3), (3, 128), (4, 40)])
 def test_no_close_pair_is_lost_when_buckets_are_crowded(spark, monkeypatch, max_distance, crowd):
     monkeypatch.setattr(simhash, "CROWDED_BUCKET", crowd)
