@@ -50,7 +50,7 @@ def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame
 def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
     """Each fund's ``k`` most similar other funds, as far as they reach ``min_similarity``.
 
-    Similarities are exact. A neighbour that shares nothing but widely traded stocks is occasionally missed.
+    Similarities are exact and no neighbour is missed. Ties go to the smaller code.
     """
     funds, portfolios = collapse_alike_sets(_portfolios(activity))
     between_crowds = closest_sets(portfolios, min_similarity, k)

@@ -26,12 +26,14 @@ from fundflow.scratch import materialize
 SIGNATURE_WORDS = 4
 # A set of up to this many tokens has few enough subsets to list.
 SMALL_SET = 6
-# In a search for nearest sets, the holders of a token with more than this many are not all paired. They meet in
-# bands drawn from a set's MinHashes instead. Narrow bands find distant neighbours, and wide ones pick the nearest
-# out of a crowd, so there are some of each width.
+# In a search for nearest sets, the holders of a token with more than this many first meet in bands drawn from a
+# set's MinHashes, which gives the exact join a bar to beat. Narrow bands find distant neighbours, and wide ones pick
+# the nearest out of a crowd, so there are some of each width. These settings affect only speed.
 POPULAR_TOKEN = 256
 MINHASHES = 64
 BANDS_BY_WIDTH = {1: 4, 2: 8, 3: 20, 4: 36, 5: 28, 7: 24, 12: 8}
+# A popular token's holders are put on shelves that double in length, those with the fewest rarer tokens first.
+FIRST_SHELF = 32
 
 _PAIR = ["owner", "other", "size", "other_size"]
 _WORDS = [f"word{index}" for index in range(SIGNATURE_WORDS)]
@@ -101,12 +103,12 @@ def set_families(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame:
-    """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold nearly all its ``k`` most similar others.
+    """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold its ``k`` most similar others.
 
-    The candidates grow in proportion to the rows, however many pairs are similar. Among sets that share given
-    tokens the smallest are the most similar to any other, so a group of such sets offers only its ``k + 1`` smallest
-    to its members. Small sets form such a group for each of their subsets, which misses nothing. A pair with a larger
-    set is found exactly unless it shares nothing but popular tokens; then it has to meet in a MinHash band.
+    None is missed, and ties go to the smaller ``other``. Among sets that share given tokens the smallest are the most
+    similar to any other, so small sets form a group for each of their subsets, which offers only its ``k + 1``
+    smallest to its members. A pair with a larger set is found by its prefixes. On popular tokens that would list
+    most pairs, so MinHash bands make a first guess, and the join keeps just the pairs that could improve on it.
     """
     token, size = _token(members), F.col("size")
     ordered = materialize(_rarest_first(members, members, *_signature(token)))
@@ -121,11 +123,19 @@ def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame
 
     is_popular = F.col("frequency") > POPULAR_TOKEN
     candidates = _prefix_candidates(ordered.where(~is_popular), token, min_similarity, larger_than=SMALL_SET)
-    if not ordered.where(is_popular & (size > SMALL_SET)).isEmpty():
+    any_popular = not ordered.where(is_popular & (size > SMALL_SET)).isEmpty()
+    if any_popular:
         candidates = candidates.union(_band_candidates(ordered.where(is_popular), token, min_similarity, k))
     counted = _count_shared(materialize(candidates.distinct()), members, members)
     with_large = both_ways(_keep_similar(counted, min_similarity), "owner", "other")
-    return with_large.unionByName(_keep_similar(among_small, min_similarity))
+    found = with_large.unionByName(_keep_similar(among_small, min_similarity))
+    if not any_popular:
+        return found
+
+    found = materialize(found)
+    closer = _closer_candidates(ordered.where(is_popular), found, token, min_similarity, k).distinct()
+    unseen = materialize(even_join(closer, found.select("owner", "other"), ["owner", "other"], "left_anti"))
+    return found.unionByName(_keep_similar(_count_shared(unseen, members, members), min_similarity))
 
 
 def covered_sets(probes: DataFrame, members: DataFrame, min_fraction: float, min_shared: int) -> DataFrame:
@@ -170,7 +180,7 @@ def _prefix_candidates(ordered: DataFrame, token: list[str], min_similarity: flo
 
 
 def _band_candidates(popular: DataFrame, token: list[str], min_similarity: float, k: int) -> DataFrame:
-    """The pairs, smaller set first, that are offered in a MinHash band of their ``popular`` tokens."""
+    """A first guess, smaller set first: each set's ``k`` likeliest offers in MinHash bands of ``popular`` tokens."""
     draw, (above, below) = random.Random(0), _as_ratio(min_similarity)
     bands = [draw.sample(range(MINHASHES), width) for width, n in BANDS_BY_WIDTH.items() for _ in range(n)]
     minhashes = F.expr(f"array({', '.join(f'min(xxhash64({seed}, hash))' for seed in range(MINHASHES))})")
@@ -180,12 +190,58 @@ def _band_candidates(popular: DataFrame, token: list[str], min_similarity: float
     banded = hopeful.withColumn("band", F.explode(F.from_json(F.lit(str(bands)), "array<array<int>>")))
     group = F.xxhash64(F.transform("band", lambda seed: F.col("minhashes")[seed]))
     met = _offers(banded.withColumn("group", group).drop("band", "minhashes"), k).where(_may_be_similar(min_similarity))
+    promise = F.least("remaining", "other_remaining", _most_shared_by_signature()) / F.expr("size + other_size")
+    guesses = top_k(met.select(*_PAIR, promise.alias("promise")).distinct(), ["owner"], [F.desc("promise"), "other"], k)
     ends = F.struct("size", "owner"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("owner"))
     smaller, larger = F.least(*ends), F.greatest(*ends)
-    pairs = met.select(smaller["owner"], larger["owner"], smaller["size"], larger["size"]).toDF(*_PAIR)
+    pairs = guesses.select(smaller["owner"], larger["owner"], smaller["size"], larger["size"]).toDF(*_PAIR)
     return pairs.where(F.col("other_size") > SMALL_SET)
 
 
+def _closer_candidates(
+    popular: DataFrame, found: DataFrame, token: list[str], min_similarity: float, k: int
+) -> DataFrame:
+    """Every pair that shares only ``popular`` tokens and may beat the ``k``-th best that its ``owner`` has ``found``.
+
+    An owner with fewer has no such bar, and gets all that may be similar. It skips a whole shelf of a token's holders
+    if even the best case on it would fail, so a crowd of equally near sets does not cost its square.
+    """
+    above, below = _as_ratio(min_similarity)
+    size, shelf = F.col("size"), [*token, "shelf"]
+    ranked = top_k(found, ["owner"], [(F.col("n_shared") / F.col("n_union")).desc(), "other"], k)
+    kth = ranked.where(F.col("rank") == k).select("owner", "other", "n_shared", "n_union")
+    bars = kth.toDF("owner", "rival", "above", "below")
+
+    def beats_bar(n_shared: Column, other_size: Column) -> Column:
+        # A join computes an expression anew wherever it occurs, so ``n_shared`` is used only once.
+        lead = n_shared * (F.col("above") + F.col("below")) - (size + other_size) * F.col("above")
+        return lead >= F.when(F.col("other") >= F.col("rival"), 1).otherwise(0)
+
+    prefixes = popular.where(F.col("remaining") * below >= size * above).drop("frequency")
+    order = ["n_rarer", "size", "owner"]
+    placed = number_within(prefixes.withColumn("n_rarer", size - F.col("remaining")), token, order)
+    shelved = placed.withColumn("shelf", F.floor(F.log2(F.col("position") + FIRST_SHELF - 1)))
+    holders = materialize(_as_other(shelved.drop("position", "group_size")))
+    best_cases = holders.groupBy(*shelf).agg(
+        F.min("other").alias("other"),
+        F.min("other_size").alias("other_size"),
+        F.min("n_rarer").alias("n_rarer"),
+        F.max("other_remaining").alias("other_remaining"),
+        F.max("other_size").alias("largest"),
+    )
+    askers = lookup(prefixes, bars, ["owner"]).fillna({"above": above, "below": below})
+    left = F.least("remaining", "other_remaining")
+    visits = lookup(askers, best_cases, token, "inner").where(
+        beats_bar(left, F.greatest("other_size", F.col("n_rarer") + left)) & (F.greatest(size, "largest") > SMALL_SET)
+    )
+    meetings = pair_join(materialize(visits.select(*askers.columns, "shelf")), holders, shelf).where(
+        beats_bar(F.least(left, _most_shared_by_signature()), F.col("other_size"))
+        & (F.greatest(size, "other_size") > SMALL_SET)
+        & (F.col("owner") != F.col("other"))
+    )
+    return meetings.select(*_PAIR)
+
+
 def _offers(grouped: DataFrame, k: int) -> DataFrame:
     """Pair each ``owner`` in a ``group`` with the ``k + 1`` smallest sets in it, as the ``other``."""
     grouped = materialize(grouped)

@@ -203,6 +203,22 @@ def test_nearest_sets_are_mostly_found_when_they_share_only_popular_tokens(spark
     assert hits >= 0.9 * sum(map(len, exact.values()))
 
 
+@pytest.mark.parametrize(("popular_token", "bands"), [(0, overlap.BANDS_BY_WIDTH), (60, {12: 1})])
+def test_no_nearest_set_is_missed_however_little_the_bands_find(strained, monkeypatch, popular_token, bands):
+    monkeypatch.setattr(overlap, "POPULAR_TOKEN", popular_token)
+    monkeypatch.setattr(overlap, "BANDS_BY_WIDTH", bands)
+    dice, weights = random.Random(6), [1 / (token + 1) for token in range(60)]
+    sets = {owner: set(dice.choices(range(60), weights, k=dice.randint(2, 24))) for owner in range(500)}
+
+    def best_five(pairs):
+        ranked = sorted(pairs, key=lambda pair: (pair[0], -pair[2] / pair[3], pair[1]))
+        return [list(own)[:5] for _, own in itertools.groupby(ranked, lambda pair: pair[0])]
+
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.permutations(sets, 2))
+    found = rows_of(overlap.closest_sets(members_of(strained, sets), 0.3, k=5))
+    assert best_five(found) == best_five(row for row in sizes if 10 * row[2] >= 3 * row[3])
+
+
 def test_twice_the_sets_with_popular_tokens_give_about_twice_the_pairs(spark):
     def n_pairs(n_sets):
         tokens = "explode(array(-1L, -2L, -3L, -4L, 3 * id, 3 * id + 1, 3 * (id div 2) + 2)) AS token"
