@@ -6,16 +6,18 @@ become rules (Liu, Hsu and Ma 1998), and a URL gets the verdict of the best rule
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.expressions import ascii_lower, matches, or_empty
 from fundflow.operators.joins import even_join, lookup
+from fundflow.operators.merges import stack
 from fundflow.scratch import materialize
 from fundflow.session import shuffle_partitions
 
@@ -43,7 +45,7 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule has up to ``max_tokens`` and at least ``min_confidence``.
+    """A rule has at least ``min_confidence``, and any number of tokens unless ``max_tokens`` is given.
 
     It must be right on the share ``min_support`` of the labelled URLs, and on ``min_count`` of them.
     """
@@ -51,7 +53,7 @@ class Mining:
     min_confidence: float = 0.9
     min_support: float = 0.002
     min_count: int = 5
-    max_tokens: int = 3
+    max_tokens: int | None = None
 
 
 def parse_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -88,11 +90,17 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     frequent = materialize(_frequent_tokens(kinds, min_count))
 
     known = lookup(baskets.select(_set_id(), "label"), _known_tokens(kinds, frequent.select("token")), ["set"])
-    items = F.array_append(F.coalesce("known", F.array()), F.concat(F.lit("label:"), "label")).alias("items")
-    share = min(1.0, (min_count - 0.5) / max(n_rows, 1))
-    itemsets = _itemsets(materialize(known.select(items)), share, mining.max_tokens + 1)
+    known = materialize(known.select(F.sort_array(F.coalesce("known", F.array())).alias("tokens"), "label"))
+    # The label is an item too. A rule that fits no long basket has all its support among the short ones.
+    is_long = F.size("tokens") + 1 > LONG_BASKET
+    candidates = stack(
+        _frequent_rules(known.where(~is_long), min(1.0, (min_count - 0.5) / max(n_rows, 1))),
+        *itertools.islice(_grown_rules(known.where(is_long), kinds, frequent, min_count), mining.max_tokens),
+    )
+    if mining.max_tokens is not None:
+        candidates = candidates.where(F.size("tokens") <= mining.max_tokens)
 
-    measured = _measured(materialize(_candidates(itemsets, frequent)), kinds)
+    measured = _measured(materialize(_indexed(candidates, frequent)), kinds)
     is_strong = (F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence)
     return materialize(_pruned(materialize(measured.where(is_strong))))
 
@@ -146,29 +154,42 @@ def _known_tokens(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return lookup(tokens, vocabulary, ["token"], "left_semi").groupBy("set").agg(F.collect_set("token").alias("known"))
 
 
-def _itemsets(baskets: DataFrame, share: float, max_items: int) -> DataFrame:
-    """Sets of up to ``max_items`` that include all those found in ``share`` of the baskets.
-
-    Such a set has that share among the short baskets or among the long ones (Savasere et al. 1995). The long ones go
-    to PrefixSpan, which grows patterns in the same way but can stop at a length.
-    """
-    short, long = baskets.where(F.size("items") <= LONG_BASKET), baskets.where(F.size("items") > LONG_BASKET)
-    grown = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(short).freqItemsets
-    found = grown.select("items").where(F.size("items") <= max_items)
-    if long.isEmpty():
-        return found
-    sequences = long.select(F.array("items").alias("sequence"))
-    patterns = PrefixSpan(minSupport=share, maxPatternLength=max_items).findFrequentSequentialPatterns(sequences)
-    return found.union(patterns.select(F.col("sequence")[0]))
-
-
-def _candidates(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The frequent itemsets with a label and a token, as rules indexed under their rarest ``token``."""
+def _frequent_rules(baskets: DataFrame, share: float) -> DataFrame:
+    """All ``tokens`` that go with a ``verdict`` in ``share`` of the baskets."""
+    items = baskets.select(F.array_append("tokens", F.concat(F.lit("label:"), "label")).alias("items"))
+    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(items)
     labels = F.filter("items", lambda item: item.startswith("label:"))
-    rules = itemsets.where(F.size(labels) == 1).select(
+    return model.freqItemsets.where(F.size(labels) == 1).select(
         F.sort_array(F.array_except("items", labels)).alias("tokens"),
         F.substr(labels[0], F.lit(len("label:") + 1)).alias("verdict"),
     )
+
+
+def _grown_rules(baskets: DataFrame, kinds: DataFrame, frequent: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """The ``tokens`` and ``verdict`` of all that could be a rule for any of ``baskets``, one length at a time.
+
+    A token that spares a rule no mistake makes it redundant, and every longer rule that contains it as well (Li 2006).
+    Such rules are not grown, which loses none and avoids listing all subsets of tokens that go together.
+    """
+    if baskets.isEmpty():
+        return
+    key, n_wrong = ["tokens", "verdict"], F.col("n_wrong")
+    baskets = materialize(baskets.distinct())
+    singles = baskets.select(F.explode(F.transform("tokens", lambda token: F.array(token))), "label").toDF(*key)
+    level = materialize(singles.distinct().withColumn("to_beat", F.lit(math.inf)))
+    while not level.isEmpty():
+        measured = even_join(_measured(materialize(_indexed(level, frequent)), kinds), level, key)
+        useful = materialize(measured.where((F.col("support") >= min_count) & (n_wrong < F.col("to_beat"))))
+        yield useful.select(*key)
+        met = _matching(baskets, useful.where(n_wrong > 0))
+        longer = met.withColumn("added", F.explode(F.array_except("known", "rule")))
+        by_rule = longer.groupBy(F.sort_array(F.array_append("rule", F.col("added"))).alias("tokens"), "verdict")
+        reached = by_rule.agg(F.count_distinct("added").alias("n_shorter"), F.min(n_wrong).alias("to_beat"))
+        level = materialize(reached.where(F.col("n_shorter") == F.size("tokens")).drop("n_shorter"))
+
+
+def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule that has any tokens, once, with the rarest as its ``token``."""
     members = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner", costly=True)
     return members.groupBy("tokens", "verdict").agg(F.min_by("token", F.struct("frequency", "token")).alias("token"))
 
@@ -176,21 +197,24 @@ def _candidates(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
 def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each basket's ``set`` with every ``rule`` whose tokens it has, through the index by rarest token.
 
-    Each posting carries the tokens to verify against. Those that no rule has are dropped beforehand, or a very
-    long URL would be copied once for every token in it.
+    Each posting carries the ``known`` tokens to verify against. Those that no rule has are dropped beforehand, or a
+    very long URL would be copied once for every token in it.
     """
     used = rules.select(F.explode("tokens").alias("token")).distinct()
     postings = _known_tokens(baskets, used).withColumn("token", F.explode("known"))
     met = lookup(postings, rules.withColumnRenamed("tokens", "rule"), ["token"], "inner", costly=True)
-    return met.where(F.size(F.array_except("rule", "known")) == 0).drop("known")
+    return met.where(F.size(F.array_except("rule", "known")) == 0)
 
 
 def _measured(candidates: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Add each rule's ``support`` and ``confidence`` over all labelled rows."""
-    met = even_join(_matching(kinds, candidates), kinds.select(_set_id(), "label", "n_rows"), ["set"])
+    """Add each rule's ``support``, ``confidence`` and ``n_wrong`` over all labelled rows."""
+    met = even_join(_matching(kinds, candidates).drop("known"), kinds.select(_set_id(), "label", "n_rows"), ["set"])
     support = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("n_rows")))
     by_rule = met.groupBy(F.col("rule").alias("tokens"), "verdict", "token")
-    return by_rule.agg(support.alias("support"), (support / F.sum("n_rows")).alias("confidence"))
+    n_met = F.sum("n_rows")
+    return by_rule.agg(
+        support.alias("support"), (support / n_met).alias("confidence"), (n_met - support).alias("n_wrong")
+    )
 
 
 def _pruned(rules: DataFrame) -> DataFrame:

@@ -80,6 +80,18 @@ def test_rules_and_verdicts_equal_brute_force(spark, monkeypatch, long_basket):
     assert rows_of(judged.select("url", "verdict")) == in_order(expected)
 
 
+@pytest.mark.parametrize("long_basket", [3, url_filter.LONG_BASKET])
+def test_a_verdict_that_takes_five_tokens_gets_its_rule(spark, monkeypatch, long_basket):
+    monkeypatch.setattr(url_filter, "LONG_BASKET", long_basket)
+    # Addresses made up for the test: only all five words together are bad.
+    bad = ("bets", "cash", "free", "now", "win")
+    baskets = [(bad, "block"), *((four, "allow") for four in itertools.combinations(bad, 4))] * 5
+    rows = [("http://10.0.0.1/" + "/".join(basket), mark) for basket, mark in baskets]
+    rules = mine_rules(labelled(spark, rows))
+    assert rows_of(rules.drop("token")) == in_order([([f"path:{word}" for word in bad], "block", 5, 1.0)])
+    assert rows_of(judge_urls(labelled(spark, rows), rules).select("url", "verdict")) == in_order(rows)
+
+
 def test_a_very_long_url_in_most_rows_does_not_explode_the_mining(spark):
     long_url = "http://long.test/" + "/".join(words(1, 5_000))
     rows = [(long_url, "block")] * 20 + [("http://short.test/", "allow")] * 10 + [(None, "allow")]
