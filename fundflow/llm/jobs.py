@@ -16,11 +16,14 @@ from fundflow.llm.expressions import or_empty
 from fundflow.llm.license_templates import MAJOR_NAMES, TEMPLATES
 from fundflow.llm.licenses import scan_licenses
 from fundflow.llm.line_dedup import dedup_lines
+from fundflow.llm.merkle import manifest
 from fundflow.llm.packing import Capacity, pack
 from fundflow.llm.quality_classifier import train_classifier
 from fundflow.llm.quality_rules import assess_quality
 from fundflow.llm.simhash import near_duplicates
+from fundflow.llm.spelling import group_variants, word_occurrences
 from fundflow.llm.substring_dedup import remove_repeats
+from fundflow.llm.token_counts import count_tokens
 from fundflow.llm.tokenization import token_pieces
 from fundflow.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, parse_urls
 from fundflow.operators.joins import lookup
@@ -33,6 +36,7 @@ SITE_RULES = (
 )
 SEQUENCE = Capacity(tokens=4096)
 TOKENIZER_FILE = "word_bpe_49k.json"
+COUNTING_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 # One document in this many is kept out of the classifier's training, to measure it on.
 FOLDS = 5
@@ -46,8 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def sequence_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token pieces that fit a ``SEQUENCE``. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_pieces(documents, tokenizer_file, SEQUENCE.tokens, END_OF_DOCUMENT)
+    return token_pieces(documents, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE), SEQUENCE.tokens, END_OF_DOCUMENT)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +172,32 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the documents that occurs twice or more, with the commoner spelling that it leads to."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in bytes and in tokens, and whether it is too long for one ``SEQUENCE``."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(documents, _tokenizer_path(tokenizer_dir, COUNTING_TOKENIZER_FILE))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE.tokens).alias("over_limit"))
+
+
+def manifest_audit(documents: DataFrame, edits: DataFrame | None = None) -> DataFrame:
+    """Each document's digests in the manifest, and whether it still folds to the root once its edit is made."""
+    return manifest(documents, edits).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2("siblings", 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
