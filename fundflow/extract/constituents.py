@@ -1,37 +1,25 @@
 """Companies from the saved pages of several lists of index constituents.
 
 The lists overlap, order and name their columns differently, and spell sectors differently.
-``table_sources`` says which table of a list's pages to read and which list wins when they disagree.
+``table_sources`` says which table of a list's pages to read and which list wins when they disagree, and a
+:class:`~fundflow.extract.mapping.CompanyMapping` says what their wording means.
+
+A parsed page holds its table as a grid of unexpanded cells (see :mod:`fundflow.functions.grids`). Companies are
+looked up on that, so a page costs what it weighs, whatever spans it claims. Only :func:`table_rows` expands them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.extract.html_tables import spread_for_parsing, with_table_grid
+from fundflow.extract.mapping import BUILT_IN, CompanyMapping
+from fundflow.functions import grids
 from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import first_per_key
-
-# The headers under which the lists publish each company column. They must match exactly.
-HEADERS = {
-    "symbol": ("Symbol", "Ticker"),
-    "name": ("Security", "Company"),
-    "industry": ("GICS Sector", "Sector [10]"),
-    "sub_industry": ("GICS Sub-Industry", "Industry [10]"),
-}
-
-# Sector names that some lists use, and the name that the warehouse uses for the same sector.
-INDUSTRY_SYNONYMS = {
-    "Healthcare": "Health Care",
-    "Consumer Cyclical": "Consumer Discretionary",
-    "Financials": "Financial Services",
-    "Consumer Staples": "Consumer Defensive",
-    "Materials": "Basic Materials",
-}
+from fundflow.schemas import COMPANIES
 
 PAGE_KEY = ("list_name", "page")
 PRECEDENCE = ("source_rank", "page", "row_pos")
@@ -41,67 +29,56 @@ class MissingColumnsError(ValueError):
     """No list supplies one of the company columns, most likely because its header has been reworded."""
 
 
-def latest_pages(index_pages: DataFrame, table_sources: DataFrame) -> DataFrame:
+def latest_pages(index_pages: DataFrame, table_sources: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
     """The best fetch of every page of a configured list, parsed."""
-    return _parse(best_fetch(mark_fetches(index_pages), PAGE_KEY), table_sources)
+    return _parse(best_fetch(mark_fetches(index_pages), PAGE_KEY), table_sources, mapping)
 
 
-def all_versions(index_pages: DataFrame, table_sources: DataFrame) -> DataFrame:
+def all_versions(index_pages: DataFrame, table_sources: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
     """Every successful fetch of a configured list, parsed. A fetch that landed twice appears twice."""
-    return _parse(mark_fetches(index_pages.where(is_success())), table_sources)
+    return _parse(mark_fetches(index_pages.where(is_success())), table_sources, mapping)
 
 
-def _parse(fetches: DataFrame, table_sources: DataFrame) -> DataFrame:
-    """Read each page's configured table into a ``header`` and a ``body`` of rows."""
+def _parse(fetches: DataFrame, table_sources: DataFrame, mapping: CompanyMapping) -> DataFrame:
+    """Read each page's configured table into a ``grid``, with the ``positions`` of the company columns in it."""
     configured = lookup(spread_for_parsing(fetches), table_sources, ["list_name"], "inner")
-    pages = with_table_grid(configured.drop("url", "status", "succeeded"))
-    return pages.withColumns(
-        {
-            "header": F.get("grid", 0),
-            "body": F.filter("grid", lambda _, position: position > 0),
-            "fault": F.coalesce("fault", F.when(F.col("grid").isNull(), "table_missing")),
-        }
-    ).drop("grid", "table_idx")
-
-
-def _position_of(column: str) -> Column:
-    """Where the leftmost header of a company column stands, from 1; null if the table has none."""
-    is_match = F.transform("header", lambda title: title.isin(*HEADERS[column]))
-    return F.nullif(F.array_position(is_match, True), F.lit(0)).cast("int")
-
-
-def _with_positions(pages: DataFrame) -> DataFrame:
-    """Add each company column's position under that column's name, once per page rather than per row."""
-    return pages.withColumns({column: _position_of(column) for column in HEADERS})
+    pages, grid = with_table_grid(configured.drop("url", "status", "succeeded")), F.col("grid")
+    positions = F.struct(*(grids.find_title(grid, mapping.titles(name)).alias(name) for name in COMPANIES.columns))
+    fault = F.coalesce("fault", F.when(grid.isNull(), "table_missing"))
+    return pages.withColumns({"positions": positions, "fault": fault}).drop("table_idx")
 
 
 def column_values(column: str) -> Column:
-    """All values that a parsed page holds for one company column."""
-    return F.transform("body", lambda cells: F.try_element_at(cells, _position_of(column)))
+    """What each body row of a parsed page holds for one company column; nulls if the page lacks the column."""
+    return grids.below_header(grids.column_at(F.col("grid"), F.col("positions")[column]))
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
-    """One row per body row of the parsed ``pages``, its cells padded with nulls to the header's length."""
-    rows = pages.select(*PAGE_KEY, "header", F.posexplode("body").alias("row_pos", "cells"))
+    """One row per body row of the parsed ``pages``, spans expanded and padded with nulls to the header's length."""
+    grid = F.col("grid")
+    body = F.posexplode(grids.below_header(grids.cells_by_row(grid))).alias("row_pos", "cells")
+    rows = pages.select(*PAGE_KEY, F.get(grid, 0).alias("header"), body)
+    rows = rows.withColumns({name: grids.expanded(F.col(name)) for name in ("header", "cells")})
     padding = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("cells"))
     return rows.select(*PAGE_KEY, "row_pos", "header", F.concat("cells", padding).alias("cells"))
 
 
 def header_usage(pages: DataFrame) -> DataFrame:
     """Per list and ``title``: the company column that it feeds, if any, and on how many pages with rows."""
-    located = _with_positions(pages.where(F.size("body") > 0))
-    titles = located.select(*PAGE_KEY, *HEADERS, F.posexplode("header").alias("index", "title"))
-    feeds = F.coalesce(*(F.when(F.col(column) == F.col("index") + 1, column) for column in HEADERS))
-    uses = titles.groupBy("list_name", "title", feeds.alias("column_name"))
+    titles = pages.where(F.size("grid") > 1).select(*PAGE_KEY, "positions", F.inline(F.get("grid", 0)))
+    # Only the first column under a title can be read, so the second stands for all the others.
+    spanned = F.sequence("left", F.least(F.col("left") + 1, F.col("right") - 1))
+    feeds = F.coalesce(*(F.when(F.col("positions")[name] == F.col("position"), name) for name in COMPANIES.columns))
+    placed = titles.withColumn("position", F.explode(spanned))
+    uses = placed.groupBy("list_name", F.col("value").alias("title"), feeds.alias("column_name"))
     return uses.agg(F.count_distinct("page").alias("n_pages"))
 
 
 def stacked_rows(pages: DataFrame) -> DataFrame:
     """The body rows of all lists under the warehouse's column names. An absent column is null."""
-    located = _with_positions(pages)
-    rows = located.select(*PAGE_KEY, "source_rank", *HEADERS, F.posexplode("body").alias("row_pos", "cells"))
-    values = [F.try_element_at("cells", F.col(column)).alias(column) for column in HEADERS]
-    return rows.select("source_rank", *PAGE_KEY, "row_pos", *values)
+    body = F.arrays_zip(*(column_values(name).alias(name) for name in COMPANIES.columns))
+    rows = pages.select("source_rank", *PAGE_KEY, F.posexplode(body).alias("row_pos", "company"))
+    return rows.select("source_rank", *PAGE_KEY, "row_pos", "company.*")
 
 
 def winning_rows(pages: DataFrame) -> DataFrame:
@@ -109,27 +86,27 @@ def winning_rows(pages: DataFrame) -> DataFrame:
     return first_per_key(stacked_rows(pages).dropna(subset="symbol"), ["symbol"], PRECEDENCE)
 
 
-def unify_industries(rows: DataFrame, synonyms: Mapping[str, str] = INDUSTRY_SYNONYMS) -> DataFrame:
-    """Replace whole ``industry`` values by the warehouse's name for them."""
-    return rows.replace(dict(synonyms), subset=["industry"])
+def unify_industries(rows: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
+    """Replace whole ``industry`` values by the warehouse's name for them. A replacement is not replaced again."""
+    return rows.replace(dict(mapping.synonyms), subset=["industry"])
 
 
-def companies(pages: DataFrame) -> DataFrame:
+def companies(pages: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
     """The ``companies`` rows that the parsed ``pages`` yield, one per symbol."""
-    return unify_industries(winning_rows(pages)).select(*HEADERS)
+    return unify_industries(winning_rows(pages), mapping).select(*COMPANIES.columns)
 
 
 def rejects(pages: DataFrame) -> DataFrame:
     """The parsed ``pages`` that cannot yield a company, each with the reason."""
-    unusable = F.when(_position_of("symbol").isNull(), "no_symbol_column")
-    reason = F.coalesce("fault", unusable.when(F.size("body") == 0, "no_data_rows"))
+    unusable = F.when(F.col("positions.symbol").isNull(), "no_symbol_column")
+    reason = F.coalesce("fault", unusable.when(F.size("grid") <= 1, "no_data_rows"))
     return pages.select(*PAGE_KEY, "fetch_id", reason.alias("reason")).dropna(subset="reason")
 
 
 def require_columns(pages: DataFrame) -> None:
     """Fail if tables were found but a company column is in none of them, rather than load it as all null."""
-    counts = [F.count(_position_of(column)).alias(column) for column in HEADERS]
-    supplied = pages.agg(F.count("body").alias("n_tables"), *counts).first()
-    missing = {column: titles for column, titles in HEADERS.items() if not supplied[column]}
+    counts = [F.count(F.col("positions")[name]).alias(name) for name in COMPANIES.columns]
+    supplied = pages.agg(F.count_if(F.col("fault").isNull()).alias("n_tables"), *counts).first()
+    missing = ", ".join(name for name in COMPANIES.columns if not supplied[name])
     if supplied["n_tables"] and missing:
-        raise MissingColumnsError(f"none of {supplied['n_tables']} tables has a header for {missing}")
+        raise MissingColumnsError(f"none of {supplied['n_tables']} tables has a header that is mapped to {missing}")

@@ -3,16 +3,23 @@
 Directory and index pages are hand-edited markup, with entities, comments, omitted end tags, nesting and
 spanning cells, which Spark's functions cannot follow. This one step therefore runs in Python, on Arrow
 batches inside the executors. What the cells mean is decided afterwards, in Spark.
+
+A few bytes of markup can claim billions of positions. A cell is therefore given with the rectangle that it covers,
+and never repeated, so reading a table takes memory in proportion to its page.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,18 +37,36 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# A span is read from the digits that open its value, of which a hundred are far more than can make a difference.
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,99})")
 _COMPRESSED_BYTES_PER_TASK = 128 << 10
+# No array has this many elements.
+_BEYOND_ARRAYS = 1 << 31
 
 _DATA_CELL = pa.struct({"text": pa.string(), "link_text": pa.string(), "href": pa.string()})
+_GRID_CELL = pa.struct(
+    {"top": pa.int32(), "bottom": pa.int32(), "left": pa.int64(), "right": pa.int64(), "value": pa.string()}
+)
+
+
+class Cell(NamedTuple):
+    """A value with the rows and columns that it covers, counted from 0. ``bottom`` and ``right`` lie just outside."""
+
+    top: int
+    bottom: int
+    left: int
+    right: int
+    value: str | None
 
 
 @dataclass(slots=True)
 class _Element:
-    """A cell or a link, with the text nodes inside it. A cell also knows its first link."""
+    """A cell or a link, which holds the page's text nodes from ``first`` up to ``end``. A cell knows its first link."""
 
     tag: str
     attributes: str
-    nodes: list[str] = field(default_factory=list)
+    first: int = 0
+    end: int | None = None
     link: _Element | None = None
 
     def attribute(self, wanted: str) -> str | None:
@@ -53,7 +78,7 @@ class _Element:
 
     def span(self, direction: str) -> int:
         """How many rows or columns a cell covers. Anything but a positive number means one."""
-        digits = self.attributes and re.match(r"\s*0*([1-9][0-9]*)", self.attribute(direction) or "")
+        digits = self.attributes and _SPAN.match(self.attribute(direction) or "")
         return int(digits[1]) if digits else 1
 
 
@@ -68,53 +93,85 @@ class _Table:
     cell: _Element | None = None
     link: _Element | None = None
 
-    def take_tag(self, tag: str, attributes: str, page_rows: list[list[_Element]]) -> None:
-        """A cell ends with the next cell or with its row, so end tags may be missing."""
+    def take_tag(self, tag: str, attributes: str, page: _Page) -> None:
+        """A cell ends with the next cell, its row or its table, so end tags may be missing."""
+        here, ends_cell = len(page.nodes), tag in ("tr", "td", "th", "/td", "/th", "/tr")
+        if self.link and (ends_cell or tag == "/a"):
+            self.link.end, self.link = here, None
+        if self.cell and ends_cell:
+            self.cell.end, self.cell = here, None
         if tag == "tr" or (self.row is None and tag in ("td", "th")):
-            self.row, self.cell, self.link = [], None, None
+            self.row = []
             self.rows.append(self.row)
-            page_rows.append(self.row)
+            page.rows.append(self.row)
         if tag in ("td", "th"):
-            self.cell, self.link = _Element(tag, attributes), None
+            self.cell = _Element(tag, attributes, here)
             self.row.append(self.cell)
-        elif tag in ("/td", "/th"):
-            self.cell = self.link = None
         elif tag == "/tr":
-            self.row = self.cell = self.link = None
+            self.row = None
         elif tag == "a" and self.cell and not self.cell.link:
-            self.cell.link = self.link = _Element(tag, attributes)
-        elif tag == "/a":
-            self.link = None
-
-    def take_text(self, text: str) -> None:
-        """Add a text node to whatever is open."""
-        self.has_text = self.has_text or bool(text.strip())
-        if self.cell:
-            self.cell.nodes.append(text)
-        if self.link:
-            self.link.nodes.append(text)
-
-
-def _read_page(html: str) -> tuple[list[_Table], list[list[_Element]]]:
-    """The page's tables and all its rows, each in the order of their opening tags."""
-    tables, rows = [], []
-    # The outermost entry takes rows that stand outside any table.
-    enclosing = [_Table()]
-    pieces = _MARKUP.split(html)
-    for name, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
-        tag = (name or "").lower()
-        if tag == "table":
-            style = _Element(tag, attributes).attribute("style") or ""
-            tables.append(_Table(hidden=bool(_HIDDEN.search(style))))
-            enclosing.append(tables[-1])
-        elif tag == "/table" and len(enclosing) > 1:
-            enclosing.pop()
-        else:
-            enclosing[-1].take_tag(tag, attributes, rows)
-        if text:
-            for table in enclosing:
-                table.take_text(unescape(text))
-    return tables, rows
+            self.cell.link = self.link = _Element(tag, attributes, here)
+
+
+class _Page:
+    """A page's ``tables``, all its ``rows`` and all its text ``nodes``, each in the order in which they open."""
+
+    def __init__(self, html: str):
+        self.tables: list[_Table] = []
+        self.rows: list[list[_Element]] = []
+        self.nodes: list[str] = []
+        # The outermost entry takes rows that stand outside any table.
+        enclosing = [_Table()]
+        pieces = _MARKUP.split(html)
+        for name, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
+            tag = (name or "").lower()
+            if tag == "table":
+                style = _Element(tag, attributes).attribute("style") or ""
+                self.tables.append(_Table(hidden=bool(_HIDDEN.search(style))))
+                enclosing.append(self.tables[-1])
+            elif tag == "/table" and len(enclosing) > 1:
+                enclosing.pop().take_tag("/tr", "", self)
+            else:
+                enclosing[-1].take_tag(tag, attributes, self)
+            if text:
+                self._take_text(unescape(text), enclosing)
+
+    def nodes_in(self, element: _Element) -> list[str]:
+        """The text nodes inside a cell or a link, those of nested tables included."""
+        return self.nodes[element.first : element.end]
+
+    def _take_text(self, text: str, enclosing: list[_Table]) -> None:
+        self.nodes.append(text)
+        if not enclosing[-1].has_text and text.strip():
+            for table in itertools.takewhile(lambda table: not table.has_text, reversed(enclosing)):
+                table.has_text = True
+
+
+class _Skyline:
+    """Down to which row each column is covered by cells from above, kept for runs of columns."""
+
+    def __init__(self) -> None:
+        self.edges, self.bottoms, self.lowest = [0], np.zeros(1, np.int32), 0
+
+    def first_free(self, column: int, row: int) -> int:
+        """The first column from ``column`` on that is not covered in ``row``."""
+        if row >= self.lowest or self.bottoms[run := bisect_right(self.edges, column) - 1] <= row:
+            return column
+        return self.edges[run + np.argmax(self.bottoms[run:] <= row)]
+
+    def cover(self, cell: Cell) -> None:
+        """Note that ``cell`` reaches into later rows."""
+        runs = slice(self._cut(cell.left), self._cut(cell.right))
+        self.bottoms[runs] = np.maximum(self.bottoms[runs], cell.bottom)
+        self.lowest = max(self.lowest, cell.bottom)
+
+    def _cut(self, column: int) -> int:
+        """Let a run start at ``column``, and return its number."""
+        run = bisect_left(self.edges, column)
+        if self.edges[run : run + 1] != [column]:
+            self.edges.insert(run, column)
+            self.bottoms = np.insert(self.bottoms, run, self.bottoms[run - 1])
+        return run
 
 
 def data_cells(html: str) -> list[list[tuple[str, str | None, str | None]]]:
@@ -122,37 +179,48 @@ def data_cells(html: str) -> list[list[tuple[str, str | None, str | None]]]:
 
     Text nodes are stripped one by one and joined with no separator.
     """
+    page = _Page(html)
 
     def text(element: _Element) -> str:
-        return "".join(map(str.strip, element.nodes))
+        return "".join(map(str.strip, page.nodes_in(element)))
 
     def describe(cell: _Element) -> tuple[str, str | None, str | None]:
         return text(cell), cell.link and text(cell.link), cell.link and cell.link.attribute("href")
 
-    _, rows = _read_page(html)
-    return [[describe(cell) for cell in row if cell.tag == "td"] for row in rows]
+    return [[describe(cell) for cell in row if cell.tag == "td"] for row in page.rows]
 
 
-def table_grid(html: str, index: int) -> list[list[str | None]] | None:
-    """The rows of the page's table number ``index``, not counting hidden or textless tables.
+def table_grid(html: str, index: int) -> list[list[Cell]] | None:
+    """The cells that start in each row of the page's table number ``index``, not counting hidden or textless tables.
 
-    A spanning cell fills every position it covers. White space is collapsed, and an empty cell is None.
+    A cell starts in the first free column of its row, and no span reaches below the last row. White space is
+    collapsed, and an empty cell's value is None.
     """
-    tables, _ = _read_page(html)
-    shown = [table for table in tables if table.has_text and not table.hidden]
+    page = _Page(html)
+    shown = [table for table in page.tables if table.has_text and not table.hidden]
     if not 0 <= index < len(shown):
         return None
-    grid: list[list[str | None]] = [[] for _ in shown[index].rows]
-    for top, row in enumerate(shown[index].rows):
-        left = 0
-        for cell in row:
-            while left < len(grid[top]) and grid[top][left] is not None:
-                left += 1
-            value, right = " ".join("".join(cell.nodes).split()), left + cell.span("colspan")
-            for covered in grid[top : top + cell.span("rowspan")]:
-                covered += [None] * (right - len(covered))
-                covered[left:right] = [value if taken is None else taken for taken in covered[left:right]]
-    return [[value or None for value in values] for values in grid]
+    rows, skyline, grid = shown[index].rows, _Skyline(), []
+    for top, row in enumerate(rows):
+        cells, right = [], 0
+        for element in row:
+            left = skyline.first_free(right, top)
+            right, bottom = left + element.span("colspan"), min(top + element.span("rowspan"), len(rows))
+            cells.append(Cell(top, bottom, left, right, " ".join("".join(page.nodes_in(element)).split()) or None))
+            if bottom > top + 1:
+                skyline.cover(cells[-1])
+        grid.append(cells)
+    return _in_64_bits(grid)
+
+
+def _in_64_bits(grid: list[list[Cell]]) -> list[list[Cell]]:
+    """Shorten the runs of columns that no array could hold anyway. Every cell stays under the same headers."""
+    if all(cells[-1].right <= _BEYOND_ARRAYS for cells in grid if cells):
+        return grid
+    edges = sorted({0, *(edge for cells in grid for cell in cells for edge in (cell.left, cell.right))})
+    widths = (min(right - left, _BEYOND_ARRAYS) for left, right in itertools.pairwise(edges))
+    moved = dict(zip(edges, itertools.accumulate(widths, initial=0)))
+    return [[cell._replace(left=moved[cell.left], right=moved[cell.right]) for cell in cells] for cells in grid]
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
@@ -167,7 +235,7 @@ def with_data_cells(pages: DataFrame) -> DataFrame:
 
 def with_table_grid(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``grid``, the :func:`table_grid` of its table number ``table_idx``."""
-    return _parse_pages(pages, table_grid, ["table_idx"], pa.field("grid", pa.list_(pa.list_(pa.string()))))
+    return _parse_pages(pages, table_grid, ["table_idx"], pa.field("grid", pa.list_(pa.list_(_GRID_CELL))))
 
 
 def _parse_pages(pages: DataFrame, parse: Callable, arguments: list[str], result: pa.Field) -> DataFrame:

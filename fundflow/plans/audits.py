@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.extract import activity, constituents, directory
 from fundflow.extract.manifest import PAGES_PER_SIDE
+from fundflow.extract.mapping import BUILT_IN, NO_AMENDMENTS, CompanyMapping
 from fundflow.operators.merges import stack
 from fundflow.plans.intake import write_rejects
 from fundflow.quality import changes, constraints, crawl, lists, stored, tears
@@ -59,22 +60,25 @@ def unlisted_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.unlisted_funds(inputs.activity_pages, inputs.funds)
 
 
-def distinct_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_industries(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """The industries left after a company load, with their spellings, to spot synonyms still to unify."""
     inputs = Inputs(spark, data_dir)
-    return lists.distinct_industries(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
+    return lists.distinct_industries(pages, BUILT_IN | mapping)
 
 
-def constituent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def constituent_conflicts(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """Companies that the index lists place in different industries, and which choice the load keeps."""
     inputs = Inputs(spark, data_dir)
-    return lists.constituent_conflicts(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
+    return lists.constituent_conflicts(pages, BUILT_IN | mapping)
 
 
-def index_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_membership_changes(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """The companies that joined or left each index list during the crawl."""
     inputs = Inputs(spark, data_dir)
-    return lists.index_membership_changes(constituents.all_versions(inputs.index_pages, inputs.table_sources))
+    versions = constituents.all_versions(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
+    return lists.index_membership_changes(versions)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

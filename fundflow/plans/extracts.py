@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundflow.extract import activity, constituents, directory, manifest
 from fundflow.extract.fetches import best_fetch, page_inventory
+from fundflow.extract.mapping import BUILT_IN, NO_AMENDMENTS, CompanyMapping
 from fundflow.operators.merges import stack
 from fundflow.operators.ranking import number_rows
 from fundflow.schemas import ACTIVITY_PAGES, FETCH_ORDER, INDEX_PAGES, MANAGER_PAGES, REQUEST_KEY
@@ -44,25 +45,26 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return constituents.table_rows(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
 
 
-def stacked_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_constituents(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """The rows of all index lists under common column names, numbered from 0 in order of precedence."""
     inputs = Inputs(spark, data_dir)
-    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources)
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
     rows = materialize(constituents.stacked_rows(pages))
     numbered = number_rows(rows, constituents.PRECEDENCE, "ordinal", start=0)
     return numbered.select("ordinal", *rows.columns).drop("source_rank")
 
 
-def header_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_usage(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """Which header of each index list feeds which company column, to spot one that has been reworded."""
     inputs = Inputs(spark, data_dir)
-    return constituents.header_usage(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
+    return constituents.header_usage(pages)
 
 
-def company_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_origins(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """The list, page and row from which the company load takes each symbol, in that list's own wording."""
     inputs = Inputs(spark, data_dir)
-    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources)
+    pages = constituents.latest_pages(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
     return constituents.winning_rows(pages).drop("source_rank")
 
 

@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.extract import constituents
+from fundflow.extract.mapping import BUILT_IN, CompanyMapping
 from fundflow.schemas import FETCH_ORDER
 
 
-def distinct_industries(pages: DataFrame) -> DataFrame:
+def distinct_industries(pages: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
     """The industries left after a company load, each with the spellings that its companies came with."""
     winners = constituents.winning_rows(pages).withColumn("spelling", F.col("industry"))
-    return constituents.unify_industries(winners).groupBy("industry").agg(
+    return constituents.unify_industries(winners, mapping).groupBy("industry").agg(
         F.count("*").alias("n_companies"), F.sort_array(F.collect_set("spelling")).alias("spellings")
     )
 
 
-def constituent_conflicts(pages: DataFrame) -> DataFrame:
+def constituent_conflicts(pages: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
     """Symbols listed under several industries, synonyms aside, and the choice that the load keeps."""
-    rows = constituents.unify_industries(constituents.stacked_rows(pages).dropna(subset="symbol"))
+    rows = constituents.unify_industries(constituents.stacked_rows(pages).dropna(subset="symbol"), mapping)
     precedence = F.struct(*constituents.PRECEDENCE)
     symbols = rows.groupBy("symbol").agg(
         F.sort_array(F.collect_set("industry")).alias("industries"),
@@ -39,7 +40,7 @@ def index_membership_changes(versions: DataFrame) -> DataFrame:
 
     A fetch without symbols, such as a maintenance notice, says nothing about membership and is ignored.
     """
-    listings = versions.withColumn("symbols", F.array_compact(constituents.column_values("symbol")))
+    listings = versions.withColumn("symbols", F.array_compact(F.array_distinct(constituents.column_values("symbol"))))
     order = F.when(F.size("symbols") > 0, F.struct(*FETCH_ORDER))
     ends = F.array(F.min_by("symbols", order), F.max_by("symbols", order))
     members = (

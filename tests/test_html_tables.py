@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from html import escape
 
 import pytest
@@ -12,6 +13,17 @@ from fundflow.extract.html_tables import data_cells, table_grid
 from tests.support import html_table
 
 
+def shown(page: str, index: int) -> list[list[str | None]] | None:
+    """The value at every position of a table."""
+    if (grid := table_grid(page, index)) is None:
+        return None
+    rows = [{} for _ in grid]
+    for cell in reversed([cell for cells in grid for cell in cells]):
+        for row in rows[cell.top : cell.bottom]:
+            row.update(dict.fromkeys(range(cell.left, cell.right), cell.value))
+    return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in rows]
+
+
 @pytest.mark.parametrize(
     ("body", "grid"),
     [
@@ -27,22 +39,41 @@ from tests.support import html_table
     ids=["unclosed", "text", "brackets", "not text", "spans", "short rows", "bad spans", "sections"],
 )
 def test_table_grid(body, grid):
-    assert table_grid(f"<table>{body}</table>", 0) == grid
+    assert shown(f"<table>{body}</table>", 0) == grid
 
 
 def test_a_very_wide_span_keeps_the_columns_aligned():
     page = f"<table><tr><th colspan=1200>Notes<th>Symbol<tr>{'<td>b' * 1200}<td>AAA</table>"
-    header, row = table_grid(page, 0)
+    header, row = shown(page, 0)
     assert header == ["Notes"] * 1200 + ["Symbol"] and row[header.index("Symbol")] == "AAA"
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<tr><td colspan=1000000000>a",
+        f"<tr><td colspan={'9' * 5000} rowspan={'9' * 5000}>a<td>b<tr><td>c",
+        "<tr>" + "<td rowspan=9999>a" * 2000 + "<tr><td>b" * 2000,
+        "<tr><td>a<table>" * 3000,
+    ],
+    ids=["wide", "beyond 64 bits", "many tall cells", "deeply nested"],
+)
+def test_reading_takes_memory_in_proportion_to_the_page(body):
+    tracemalloc.start()
+    grid = table_grid(f"<table>{body}</table>", 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20_000 + 100 * len(body)
+    assert all(cell.right < 2**63 for cells in grid for cell in cells)
+
+
 def test_tables_count_by_opening_tag_without_the_hidden_and_the_textless():
     page = (
         '<table STYLE="color: red; Display : None"><tr><td>hidden</td></tr></table>'
         "<table><tr><td>&nbsp;<img src=x></td></tr></table>"
         f"{html_table(['outer ' + html_table(['inner'])])}{html_table(['last'])}"
     )
-    assert [table_grid(page, n) for n in range(-1, 4)] == [None, [["outer inner"]], [["inner"]], [["last"]], None]
+    assert [shown(page, n) for n in range(-1, 4)] == [None, [["outer inner"]], [["inner"]], [["last"]], None]
 
 
 def test_data_cells_describe_the_first_link_only():
@@ -66,7 +97,7 @@ def test_data_cells_describe_the_first_link_only():
 @given(st.lists(st.lists(st.text(), min_size=1, max_size=4), max_size=4))
 def test_any_text_survives_rendering_and_reading(rows):
     page = html_table(["header"], *([escape(text) for text in row] for row in rows))
-    assert table_grid(page, 0)[1:] == [[" ".join(text.split()) or None for text in row] for row in rows]
+    assert shown(page, 0)[1:] == [[" ".join(text.split()) or None for text in row] for row in rows]
     assert [[cell[0] for cell in row] for row in data_cells(page)[1:]] == [[t.strip() for t in row] for row in rows]
 
 
@@ -74,4 +105,4 @@ def test_any_text_survives_rendering_and_reading(rows):
 def test_no_tag_soup_breaks_the_reader(pieces):
     page = " ".join(pieces)
     assert isinstance(data_cells(page), list)
-    assert isinstance(table_grid(page, 0), list | None)
+    assert isinstance(shown(page, 0), list | None)
