@@ -6,16 +6,19 @@ that holds the right number of them does one transaction move them into place. T
 their views, grants and indexes last.
 
 A table created here has one column more than declared: an indexed ``slice`` number, by whose ranges several
-connections can each read a part of it.
+connections can each read a part of it. Any other table or view is measured first, and read by ranges of the
+columns that it has (see :mod:`fundflow.sources.ranges`).
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from fundflow.schemas import Table
 from fundflow.scratch import materialize, release
 from fundflow.session import is_local
+from fundflow.sources.ranges import RangeFinder, SortKey
 
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_ROUND_TRIP = 10_000
@@ -34,6 +38,13 @@ SLICE, N_SLICES = "slice", 1024
 # Rows are given a slice in runs of this many, so that a slice lies on few of the database's pages.
 _ROWS_PER_RUN = 1000
 
+_NAME_OPTION = "table."
+_TABLE_NAME = re.compile(r'(?:(?P<schema>\w+|"[^"]+")\.)?(?P<table>\w+|"[^"]+")')
+# The codes of java.sql.Types by which rows can be divided. Long texts cannot be compared, but their lengths can.
+_NUMBERS = {-6: "TINYINT", -5: "BIGINT", 2: "NUMERIC", 3: "DECIMAL", 4: "INTEGER", 5: "SMALLINT", 8: "DOUBLE"}
+_TEXTS = {-15: "NCHAR", -9: "NVARCHAR", 1: "CHAR", 12: "VARCHAR"}
+_LONG_TEXTS = {-1: "LONGVARCHAR", 2005: "CLOB"}
+
 
 def read_options(path: str) -> dict[str, str]:
     """The JDBC options in a local JSON file."""
@@ -44,23 +55,32 @@ class PublishError(RuntimeError):
     """The database did not give back the rows that were written to it."""
 
 
+class StoredColumn(NamedTuple):
+    """A column as the database spells it, and the code of its JDBC type."""
+
+    name: str
+    kind: int
+
+
 class Database:
     """A database given by Spark JDBC ``options``: ``url`` and, as needed, ``user``, ``password``, ``driver``.
 
-    The option ``numPartitions`` limits how many connections are open at once.
+    The option ``numPartitions`` limits how many connections are open at once. ``table_names``, or options such as
+    ``table.funds``, give the database's own name for a table, as it would be written in SQL.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], table_names: Mapping[str, str] | None = None):
         self.spark = spark
         self.properties = {
             "numPartitions": str(DEFAULT_CONNECTIONS),
             "batchsize": str(ROWS_PER_ROUND_TRIP),
             "fetchsize": str(ROWS_PER_ROUND_TRIP),
-            # Databases may ignore case or outer spaces when they compare text, so Spark does all comparing.
-            "pushDownPredicate": "false",
-            **options,
+            **{option: value for option, value in options.items() if not option.startswith(_NAME_OPTION)},
         }
         self.url = self.properties.pop("url")
+        self._names = {option: value for option, value in options.items() if option.startswith(_NAME_OPTION)}
+        self._names |= {_NAME_OPTION + table: name for table, name in dict(table_names or {}).items()}
+        self._is_derby = self.url.startswith("jdbc:derby:")
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -76,15 +96,15 @@ class Database:
     @property
     def options(self) -> dict[str, str]:
         """The options that lead to this database."""
-        return {"url": self.url, **self.properties}
+        return {"url": self.url, **self.properties, **self._names}
 
     def exists(self, table: Table) -> bool:
         """Whether the database has a table or view of this name."""
-        return bool(self._columns(table.name))
+        return bool(self.columns(table))
 
     def create(self, *tables: Table) -> None:
         """Create those of ``tables`` that are missing. Text columns get no length limit, so nothing is cut."""
-        types = {"string": "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT", "int": "INTEGER"}
+        types = {"string": "CLOB" if self._is_derby else "TEXT", "int": "INTEGER"}
         for table in tables:
             if not self.exists(table):
                 columns = [f'"{name}" {types.get(kind, kind.upper())}' for name, kind in table.columns.items()]
@@ -92,16 +112,47 @@ class Database:
                 if table.key:
                     columns.append(f"PRIMARY KEY ({_quoted(*table.key)})")
                 self.execute(
-                    f"CREATE TABLE {table.name} ({', '.join(columns)})",
-                    f'CREATE INDEX {table.name}_{SLICE} ON {table.name} ("{SLICE}")',
+                    f"CREATE TABLE {self._name(table)} ({', '.join(columns)})",
+                    f'CREATE INDEX {table.name}_{SLICE} ON {self._name(table)} ("{SLICE}")',
                 )
 
+    def columns(self, table: Table) -> dict[str, StoredColumn]:
+        """All columns that the database has for the table, by their lower-case names; none if it is missing."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            schema, name = (_as_catalogued(part, catalog) for part in _TABLE_NAME.fullmatch(self._name(table)).groups())
+            found, columns = catalog.getColumns(None, schema or connection.getSchema(), name, None), []
+            while found.next():
+                if found.getString("TABLE_NAME") == name:
+                    columns.append(StoredColumn(found.getString("COLUMN_NAME"), found.getInt("DATA_TYPE")))
+        return {column.name.lower(): column for column in columns}
+
+    def count(self, table: Table) -> int:
+        """How many rows the database itself counts in the table."""
+        return self._measure(self._name(table)).count()
+
     def read(self, table: Table) -> DataFrame:
-        """All rows of a table or view: over several connections if it has a ``slice`` column, otherwise over one."""
-        columns = self._require(table)
-        ranges = {"partitionColumn": columns.get(SLICE), "lowerBound": "0", "upperBound": str(N_SLICES)}
-        properties = self.properties | ranges if SLICE in columns else self.properties
-        return table.conform(self.spark.read.jdbc(self.url, table.name, properties=properties))
+        """:meth:`scan`, with the declared columns and types."""
+        return table.conform(self.scan(table))
+
+    def scan(self, table: Table) -> DataFrame:
+        """All rows of a table or view over several connections, with its own types and its names in lower case.
+
+        Filters on numbers and the choice of columns reach the database. Filters on text do not, because databases
+        may ignore case or outer spaces. The connections share no snapshot, so nothing should write meanwhile.
+        """
+        columns, name = self._require(table), self._name(table)
+        if SLICE in columns:
+            slices = {"partitionColumn": columns[SLICE].name, "lowerBound": "0", "upperBound": str(N_SLICES)}
+            rows = self.spark.read.jdbc(self.url, name, properties=self.properties | slices)
+        else:
+            n_connections = int(self.properties["numPartitions"])
+            ranges = self._measure(name).ranges(_sort_keys(columns), n_connections)
+            rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self.properties)
+            rows = rows.coalesce(n_connections)
+        # Spark hands a filter over only if it is on a bare column.
+        hidden = {column: F.concat(rows[f"`{column}`"]) for column, kind in rows.dtypes if kind == "string"}
+        return rows.withColumns(hidden).toDF(*map(str.lower, rows.columns))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add all of ``rows`` to the table, or none."""
@@ -111,7 +162,7 @@ class Database:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. On failure the old rows stay."""
         with self.inserting(table, rows) as insert:
-            self.execute(f"DELETE FROM {table.name}", insert)
+            self.execute(f"DELETE FROM {self._name(table)}", insert)
 
     @contextmanager
     def inserting(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -121,15 +172,16 @@ class Database:
         sliced = table.conform(rows).withColumn(SLICE, F.pmod(F.hash(run), N_SLICES))
         names = [name for name in sliced.columns if name in columns]
         with self._staged(table, sliced) as staging:
-            target = f"{table.name} ({_quoted(*map(columns.get, names))})"
+            target = f"{self._name(table)} ({_quoted(*(columns[name].name for name in names))})"
             yield f"INSERT INTO {target} SELECT {_quoted(*names)} FROM {staging}"
 
     @contextmanager
     def deleting(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """Stage the one-column keys of ``rows``, and yield a statement for :meth:`execute` that deletes them."""
         [key] = table.key
+        stored_key = self._require(table)[key].name
         with self._staged(table, rows.select(key)) as staging:
-            yield f'DELETE FROM {table.name} WHERE "{self._require(table)[key]}" IN (SELECT "{key}" FROM {staging})'
+            yield f'DELETE FROM {self._name(table)} WHERE "{stored_key}" IN (SELECT "{key}" FROM {staging})'
 
     def execute(self, *statements: str) -> None:
         """Run ``statements`` as one transaction."""
@@ -148,7 +200,7 @@ class Database:
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._fill(staging, rows)
-                if self._count(staging) == rows.count():
+                if self._measure(staging).count() == rows.count():
                     yield staging
                     return
             raise PublishError(f"{table.name} did not read back as written in {STAGING_ATTEMPTS} attempts")
@@ -160,30 +212,32 @@ class Database:
     def _fill(self, staging: str, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, staging, "overwrite", self.properties)
 
-    def _count(self, name: str) -> int:
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-            result.next()
-            return result.getLong(1)
+    def _measure(self, name: str) -> RangeFinder:
+        return RangeFinder(self._fetch, name, ordered_windows=not self._is_derby)
 
-    def _require(self, table: Table) -> dict[str, str]:
-        """:meth:`_columns`, which must include the declared ones."""
-        columns = self._columns(table.name)
+    def _fetch(self, query: str) -> list[tuple[str, ...]]:
+        """The few rows of a ``query`` for counts or bounds, as text."""
+        with self._connection() as connection:
+            result, rows = connection.createStatement().executeQuery(query), []
+            n_columns = result.getMetaData().getColumnCount()
+            while result.next():
+                rows.append(tuple(result.getString(number + 1) for number in range(n_columns)))
+        return rows
+
+    def _name(self, table: Table) -> str:
+        """What the table is called in the database's SQL."""
+        name = self._names.get(_NAME_OPTION + table.name, table.name)
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not the name of a table, with or without its schema")
+        return name
+
+    def _require(self, table: Table) -> dict[str, StoredColumn]:
+        """:meth:`columns`, which must include the declared ones."""
+        columns = self.columns(table)
         if missing := [name for name in table.columns if name not in columns]:
-            raise LookupError(f"the database has no table {table.name} with the columns {', '.join(missing)}")
+            raise LookupError(f"the database has no table {self._name(table)} with the columns {', '.join(missing)}")
         return columns
 
-    def _columns(self, name: str) -> dict[str, str]:
-        """The columns of a table as the database spells them, by their lower-case names; none if it is missing."""
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            spelt = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            found, columns = catalog.getColumns(None, connection.getSchema(), spelt, None), []
-            while found.next():
-                if found.getString("TABLE_NAME") == spelt:
-                    columns.append(found.getString("COLUMN_NAME"))
-        return {column.lower(): column for column in columns}
-
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         """A connection on which whatever has not been committed is rolled back at the end."""
@@ -199,5 +253,24 @@ class Database:
             connection.close()
 
 
+def _sort_keys(columns: Mapping[str, StoredColumn]) -> list[SortKey]:
+    """What a table can be divided by, the best first: a numeric ``id``, other numbers, texts, lengths of long texts."""
+    ordered = sorted(columns.values(), key=lambda column: column.name.lower() != "id")
+    return [
+        *(SortKey(_quoted(name)) for name, kind in ordered if kind in _NUMBERS),
+        *(SortKey(_quoted(name), is_text=True) for name, kind in ordered if kind in _TEXTS),
+        *(SortKey(f"LENGTH({_quoted(name)})") for name, kind in ordered if kind in _LONG_TEXTS),
+    ]
+
+
+def _as_catalogued(identifier: str | None, catalog: JavaObject) -> str | None:
+    """An SQL identifier as the database's ``catalog`` lists it: in its preferred case, unless it is in quotes."""
+    if identifier is None or identifier.startswith('"'):
+        return identifier and identifier.strip('"')
+    if catalog.storesUpperCaseIdentifiers():
+        return identifier.upper()
+    return identifier.lower() if catalog.storesLowerCaseIdentifiers() else identifier
+
+
 def _quoted(*columns: str) -> str:
-    return ", ".join(f'"{column}"' for column in columns)
+    return ", ".join('"' + column.replace('"', '""') + '"' for column in columns)
