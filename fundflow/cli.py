@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.extract.mapping import CompanyMapping
 from fundflow.plans.catalog import jobs
 from fundflow.session import build_session
 from fundflow.sources.database import read_options
@@ -36,6 +37,7 @@ _OPTIONS = {
     "n": ("--top", {"type": int, "help": "how many funds to list (default %(default)s)"}),
     "host": ("--host", {"help": "scheme and host of the trade site (default %(default)s)"}),
     "pages_per_side": ("--pages-per-side", {"type": int, "help": "pages read of each history (default %(default)s)"}),
+    "exact": ("--exact", {"action": "store_true", "help": "miss nothing, however long that takes"}),
     "view": ("--view", {"metavar": "NAME", "help": "a view of id and fund whose rows to count as well"}),
     "years": ("--years", {"type": int, "help": "how many years stay live (default %(default)s)"}),
     "steps": ("--steps", {"type": int, "help": "how many commits to load in (default %(default)s)"}),
@@ -45,6 +47,14 @@ _OPTIONS = {
         "--jdbc-options",
         {"type": read_options, "required": True, "metavar": "FILE", "help": "JSON with url, user and password"},
     ),
+    "table_names": (
+        "--tables",
+        {"type": _setting, "nargs": "+", "metavar": "TABLE=NAME", "help": "what the database calls a table"},
+    ),
+    "mapping": (
+        "--mapping",
+        {"type": CompanyMapping.from_file, "metavar": "FILE", "help": "JSON with further headers and synonyms"},
+    ),
     "statement": ("--statement", {"required": True, "metavar": "SQL", "help": "a Spark SQL query"}),
 }
 

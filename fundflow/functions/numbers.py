@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 _DOLLARS = r"\A\$([0-9]+)(?:\.([0-9]+))? *([KMBT]?)\z"
 # Thousand, million, billion, trillion.
@@ -34,3 +35,10 @@ def whole_dollars(text: Column) -> Column:
     whole, decimals, unit = (F.regexp_extract(_without_commas(text), _DOLLARS, group) for group in (1, 2, 3))
     places = (3 * F.array_position(F.lit(_UNITS), unit)).cast("int")
     return F.concat(whole, F.rpad(decimals, places, "0")).try_cast("bigint")
+
+
+def whole_number(value: Column, stored_as: DataType, kind: str) -> Column:
+    """A number or a text such as `` 2024`` or ``12.0`` as the integer type ``kind``. A fraction is never rounded."""
+    if isinstance(stored_as, NumericType):
+        return F.when(value % 1 == 0, value.try_cast(kind))
+    return F.regexp_extract(value.cast("string"), r"\A *([+-]?[0-9]+)(?:\.0*)? *\z", 1).try_cast(kind)

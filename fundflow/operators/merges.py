@@ -22,20 +22,42 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> D
     return fresh.unionByName(kept)
 
 
-def key_origins(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key of ``fresh`` with its ``origin``: replaced if it is stored already, otherwise inserted."""
-    keys = _both(stored, fresh, key).groupBy(*key)
-    sides = keys.agg(F.bool_or("is_fresh").alias("any_fresh"), F.bool_and("is_fresh").alias("all_fresh"))
-    origin = F.when(F.col("all_fresh"), "inserted").otherwise("replaced")
-    return sides.where("any_fresh").select(*key, origin.alias("origin"))
+def key_outcomes(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of ``fresh`` with its ``origin``: replaced if it is stored already, otherwise inserted.
 
-
-def changed_keys(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of ``fresh`` whose rows differ from their stored ones, counting repeats and ignoring order."""
+    It ``is_changed`` if its rows differ from the stored ones, counting repeats and ignoring order.
+    """
     rows = _both(stored, fresh, fresh.columns).groupBy(*fresh.columns)
     copies = rows.agg(F.count_if("is_fresh").alias("n_fresh"), F.count_if(~F.col("is_fresh")).alias("n_stored"))
-    is_changed = (F.max("n_fresh") > 0) & F.bool_or(F.col("n_fresh") != F.col("n_stored"))
-    return copies.groupBy(*key).agg(is_changed.alias("is_changed")).where("is_changed").select(*key)
+    keys = copies.groupBy(*key).agg(
+        F.max("n_fresh").alias("n_fresh"),
+        F.when(F.max("n_stored") > 0, "replaced").otherwise("inserted").alias("origin"),
+        F.bool_or(F.col("n_fresh") != F.col("n_stored")).alias("is_changed"),
+    )
+    return keys.where(F.col("n_fresh") > 0).drop("n_fresh")
+
+
+def changed_keys(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``fresh`` whose rows differ from their stored ones."""
+    return key_outcomes(stored, fresh, key).where("is_changed").select(*key)
+
+
+def row_surplus(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row that the two hold a different number of times, with the ``surplus`` in ``new``. Null equals null."""
+    surplus = F.sum(F.when(F.col("is_fresh"), 1).otherwise(-1)).alias("surplus")
+    return _both(old, new, new.columns).groupBy(*new.columns).agg(surplus).where(F.col("surplus") != 0)
+
+
+def value_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row of ``column_name``, ``old_value`` and ``new_value`` for each value that differs, given one row per key.
+
+    Null equals null, and a key that one side lacks is all null there.
+    """
+    names = new.drop(*key).columns
+    before, after = (rows.select(*key, F.struct(*names).alias(side)) for rows, side in ((old, "old"), (new, "new")))
+    values = [value for name in names for value in (F.lit(name), F.col("old")[name], F.col("new")[name])]
+    compared = before.join(after, list(key), "full").select(*key, F.stack(F.lit(len(names)), *values))
+    return compared.toDF(*key, "column_name", "old_value", "new_value").where("NOT (old_value <=> new_value)")
 
 
 def upsert_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:

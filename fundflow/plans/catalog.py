@@ -7,9 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fundflow.plans import audits, databases, exports, extracts, learning, loads, reports, resumable, streams, updates
+from fundflow.plans import (
+    audits,
+    databases,
+    exports,
+    extracts,
+    imports,
+    learning,
+    loads,
+    refresh,
+    reports,
+    resumable,
+    streams,
+    updates,
+)
 
-_MODULES = (loads, resumable, updates, exports, databases, extracts, audits, reports, learning, streams)
+_WRITING = (loads, resumable, updates, refresh, imports, exports, databases)
+_MODULES = (*_WRITING, extracts, audits, reports, learning, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundflow.extract import activity, constituents, directory
+from fundflow.extract.mapping import BUILT_IN, NO_AMENDMENTS, CompanyMapping
 from fundflow.operators.sizing import repacked
 from fundflow.quality.constraints import violations
-from fundflow.schemas import ACTIVITY, COMPANIES, FUNDS, Table
+from fundflow.schemas import ACTIVITY, COMPANIES, COMPANY_AMENDMENTS, FUNDS, Table
 from fundflow.scratch import materialize
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse
@@ -24,12 +26,32 @@ def extract_funds(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return directory.funds(pages)
 
 
-def extract_companies(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The companies on the index pages. Skipped pages go to ``companies_rejects``."""
-    pages = materialize(constituents.latest_pages(inputs.index_pages, inputs.table_sources))
+def extract_companies(inputs: Inputs, warehouse: Warehouse, amendments: CompanyMapping) -> DataFrame:
+    """The companies on the index pages, under :func:`mapping_in_force`. Skipped pages go to ``companies_rejects``."""
+    mapping = mapping_in_force(warehouse, amendments)
+    pages = materialize(constituents.latest_pages(inputs.index_pages, inputs.table_sources, mapping))
     write_rejects(warehouse, COMPANIES, constituents.rejects(pages))
     constituents.require_columns(pages)
-    return constituents.companies(pages)
+    return constituents.companies(pages, mapping)
+
+
+def mapping_in_force(warehouse: Warehouse, amendments: CompanyMapping) -> CompanyMapping:
+    """The built-in mapping, amended first by the warehouse's backfills and then by the caller."""
+    return BUILT_IN | _remembered_amendments(warehouse) | amendments
+
+
+def remember_amendments(warehouse: Warehouse, amendments: CompanyMapping) -> None:
+    """Make ``amendments`` apply to all later company loads of the warehouse."""
+    earlier = _remembered_amendments(warehouse)
+    if (combined := earlier | amendments) != earlier:
+        row = warehouse.spark.range(1, numPartitions=1).select(F.lit(combined.to_json()).alias("mapping"))
+        warehouse.replace(COMPANY_AMENDMENTS.name, row)
+
+
+def _remembered_amendments(warehouse: Warehouse) -> CompanyMapping:
+    if not warehouse.exists(COMPANY_AMENDMENTS.name):
+        return NO_AMENDMENTS
+    return CompanyMapping.from_json(warehouse.read(COMPANY_AMENDMENTS.name).first()["mapping"])
 
 
 def extract_trades(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundflow.extract import activity
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.extract.manifest import PAGES_PER_SIDE, keep_requested
+from fundflow.extract.mapping import NO_AMENDMENTS, CompanyMapping
 from fundflow.extract.sections import parse_pages
 from fundflow.functions.measures import total_shares
 from fundflow.operators.merges import stack
@@ -23,6 +24,7 @@ from fundflow.plans.intake import (
     extract_companies,
     extract_funds,
     extract_trades,
+    mapping_in_force,
     wanted_funds,
     write_rejects,
     write_violations,
@@ -64,10 +66,15 @@ def load_funds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return warehouse.read(FUNDS.name)
 
 
-def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the companies table by one row for each symbol on the saved index lists."""
+def load_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, mapping: CompanyMapping = NO_AMENDMENTS
+) -> DataFrame:
+    """Replace the companies table by one row for each symbol on the saved index lists.
+
+    ``mapping`` adds headers and sector synonyms to the built-in ones, for this run.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse))
+    return check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse, mapping))
 
 
 def load_activity(
@@ -79,7 +86,9 @@ def load_activity(
     return check_and_replace(warehouse, ACTIVITY, trades, inputs.fingerprint(ACTIVITY_PAGES))
 
 
-def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def create_and_append_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, mapping: CompanyMapping = NO_AMENDMENTS
+) -> DataFrame:
     """Create any missing warehouse table, then add the companies on the saved lists to those stored.
 
     Symbols that are stored already are added again. ``upsert_companies`` avoids that, and
@@ -88,14 +97,18 @@ def create_and_append_companies(spark: SparkSession, data_dir: str, warehouse_di
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     inputs.working_copy(COMPANIES, warehouse)
     warehouse.create(*CORE_TABLES)
-    fresh = extract_companies(inputs, warehouse)
+    fresh = extract_companies(inputs, warehouse, mapping)
     write_violations(warehouse, COMPANIES, fresh)
     warehouse.append(COMPANIES.name, fresh)
     return warehouse.read(COMPANIES.name)
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pages_per_side: int = PAGES_PER_SIDE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pages_per_side: int = PAGES_PER_SIDE,
+    mapping: CompanyMapping = NO_AMENDMENTS,
 ) -> DataFrame:
     """Build all three tables from saved pages alone, register them as views and report what each holds.
 
@@ -108,9 +121,9 @@ def build_warehouse(
     token = inputs.fingerprint(MANAGER_PAGES)
     if not warehouse.holds(FUNDS.name, token):
         _refresh_funds(inputs, warehouse, token)
-    token = inputs.fingerprint(INDEX_PAGES, TABLE_SOURCES)
+    token = f"{inputs.fingerprint(INDEX_PAGES, TABLE_SOURCES)}_{mapping_in_force(warehouse, mapping).fingerprint()}"
     if not warehouse.holds(COMPANIES.name, token):
-        check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse), token)
+        check_and_replace(warehouse, COMPANIES, extract_companies(inputs, warehouse, mapping), token)
     token = f"{inputs.fingerprint(ACTIVITY_PAGES)}_{warehouse.revision(FUNDS.name)}_{pages_per_side}"
     if not warehouse.holds(ACTIVITY.name, token):
         trades = extract_trades(inputs, warehouse, pages_per_side, warehouse.read(FUNDS.name))

@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from fundflow.analytics.dimensions import one_row_per_symbol
 from fundflow.analytics.funds import fund_summary
 from fundflow.extract.manifest import PAGES_PER_SIDE
+from fundflow.extract.mapping import NO_AMENDMENTS, CompanyMapping
 from fundflow.functions.measures import total_shares
-from fundflow.functions.periods import QUARTERS_PER_YEAR, is_dated, period
 from fundflow.operators.joins import lookup
-from fundflow.operators.merges import key_origins, replace_groups, stack, upsert_rows
-from fundflow.operators.sizing import repacked
+from fundflow.operators.merges import replace_groups, stack, upsert_rows
 from fundflow.plans.intake import check_and_replace, extract_companies, extract_trades
+from fundflow.plans.upkeep import in_latest_years, merge_trades, retire_trades
 from fundflow.quality.crawl import archive_savings
 from fundflow.quality.stored import company_versions
-from fundflow.schemas import ACTIVITY, ACTIVITY_ARCHIVE, ACTIVITY_PAGES, COMPANIES, FUND_SUMMARY, PAGE_FEEDS, TRADE_KEY
+from fundflow.schemas import (
+    ACTIVITY,
+    ACTIVITY_ARCHIVE,
+    ACTIVITY_PAGES,
+    ACTIVITY_UNDATED,
+    COMPANIES,
+    FUND_SUMMARY,
+    PAGE_FEEDS,
+    TRADE_KEY,
+)
 from fundflow.scratch import materialize
 from fundflow.sources.page_archive import PageArchive
 from fundflow.sources.tables import Inputs
 from fundflow.sources.warehouse import Warehouse, partitions_of
 
 # Where retention puts a trade, and the table that takes it.
-DESTINATIONS = {"live": ACTIVITY.name, "archive": ACTIVITY_ARCHIVE.name, "undated": "activity_undated"}
+DESTINATIONS = {"live": ACTIVITY.name, "archive": ACTIVITY_ARCHIVE.name, "undated": ACTIVITY_UNDATED.name}
 
 log = logging.getLogger(__name__)
 
@@ -42,18 +51,15 @@ def merge_activity(
 ) -> DataFrame:
     """Merge a crawl into the stored trades, keeping the history that its pages no longer show.
 
-    The fresh rows of a fund, stock, side and quarter replace the stored ones. Quarters that the crawl does not
-    show are neither read nor rewritten. Returns the merged table with each row's ``origin``.
+    The fresh rows of a fund, stock, side and quarter replace the stored ones. New trades are added in files of
+    their own, and only files with an amended trade are rewritten, so a crawl that changes nothing writes no row.
+    Returns the merged table with each row's ``origin``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     inputs.working_copy(ACTIVITY, warehouse)
     fresh = extract_trades(inputs, warehouse, pages_per_side)
-    quarters = partitions_of(ACTIVITY, fresh)
-    stored = warehouse.read(ACTIVITY.name, quarters)
-    origins = materialize(key_origins(stored, fresh, TRADE_KEY))
-    merged = fresh.unionByName(lookup(stored, origins, TRADE_KEY, "left_anti"))
-    warehouse.patch(ACTIVITY, merged, quarters, token=inputs.fingerprint(ACTIVITY_PAGES))
-    labelled = lookup(warehouse.read(ACTIVITY.name), origins, TRADE_KEY)
+    outcomes = merge_trades(warehouse, ACTIVITY, fresh, inputs.fingerprint(ACTIVITY_PAGES))
+    labelled = lookup(warehouse.read(ACTIVITY.name), outcomes, TRADE_KEY)
     return labelled.select(*ACTIVITY.columns, F.coalesce("origin", F.lit("kept")).alias("origin"))
 
 
@@ -84,11 +90,13 @@ def refresh_fund_summary(
     return warehouse.read(FUND_SUMMARY.name).withColumn("touched", F.col("revision") == revision).drop("revision")
 
 
-def upsert_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, mapping: CompanyMapping = NO_AMENDMENTS
+) -> DataFrame:
     """Upsert the listed companies into the stored ones by symbol, keeping those that have left the lists."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = one_row_per_symbol(inputs.working_copy(COMPANIES, warehouse))
-    outcomes = materialize(upsert_rows(stored, extract_companies(inputs, warehouse), ["symbol"]))
+    outcomes = materialize(upsert_rows(stored, extract_companies(inputs, warehouse, mapping), ["symbol"]))
     check_and_replace(warehouse, COMPANIES, outcomes)
     return outcomes
 
@@ -112,24 +120,7 @@ def retain_five_years(
     tables holds per year.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    last = inputs.working_copy(ACTIVITY, warehouse).where(is_dated()).agg(F.max(period())).first()[0]
-    is_live = is_dated() & (period() > (last or 0) - years * QUARTERS_PER_YEAR)
-    quarters = partitions_of(ACTIVITY, warehouse.read(ACTIVITY.name).where(~is_live))
-    stored = warehouse.read(ACTIVITY.name, quarters)
-    old, undated = stored.where(is_dated() & ~is_live), stored.where(~is_dated())
-
-    # Rows are copied out before they are removed. The token keeps a restart from copying them again.
-    token = f"from{warehouse.revision(ACTIVITY.name)}"
-    old_quarters = partitions_of(ACTIVITY_ARCHIVE, old)
-    if old_quarters and not warehouse.holds(ACTIVITY_ARCHIVE.name, token):
-        warehouse.create(ACTIVITY_ARCHIVE)
-        archived = warehouse.read(ACTIVITY_ARCHIVE.name, old_quarters)
-        warehouse.patch(ACTIVITY_ARCHIVE, replace_groups(archived, old, TRADE_KEY), old_quarters, token)
-    if not undated.isEmpty():
-        warehouse.append(DESTINATIONS["undated"], repacked(undated), token)
-    if quarters:
-        warehouse.patch(ACTIVITY, stored.where(is_live), quarters)
-
+    retire_trades(warehouse, in_latest_years(inputs.working_copy(ACTIVITY, warehouse), years))
     written = [
         warehouse.read(name).withColumn("destination", F.lit(destination))
         for destination, name in DESTINATIONS.items()

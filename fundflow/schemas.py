@@ -17,7 +17,8 @@ class Table:
     A table with a ``key`` takes upserts: of a key's rows, the one with the greatest ``version`` counts, unless it
     meets the SQL condition ``deleted``. ``partition`` is an SQL expression that gives each row a whole number. Rows
     with the same number are stored together, and can be read or replaced without touching the others. In a table
-    with a key it must be the same for all rows of a key.
+    with a key it must be the same for all rows of a key. Each file of a partition is ``sorted_by`` these columns, so
+    that a filter on them skips most of it.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     version: tuple[str, ...] = ()
     deleted: str = "false"
     partition: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -82,6 +84,13 @@ ACTIVITY = Table(
 )
 CORE_TABLES = (FUNDS, COMPANIES, ACTIVITY)
 ACTIVITY_ARCHIVE = Table("activity_archive", ACTIVITY.columns, partition=_BY_QUARTER)
+ACTIVITY_UNDATED = Table("activity_undated", ACTIVITY.columns)
+# The headers and synonyms that backfills have added, as one row of JSON, and the values that they have changed.
+COMPANY_AMENDMENTS = Table("companies_amendments", {"mapping": "string"})
+COMPANY_CHANGES = Table(
+    "companies_changes",
+    {"symbol": "string", "column_name": "string", "old_value": "string", "new_value": "string", "revision": "bigint"},
+)
 # The activity table of a database in which every trade has a serial id.
 NUMBERED_ACTIVITY = Table(ACTIVITY.name, {"id": "bigint", **ACTIVITY.columns}, key=("id",))
 
@@ -113,7 +122,14 @@ _PARSED_PAGE = {
 LOADED_PAGES = Table(
     "loaded_pages", {**_PARSED_PAGE, "attempt": "int"}, key=REQUEST_KEY, version=("attempt",)
 )
-LIVE_PAGES = Table("live_pages", _PARSED_PAGE, key=REQUEST_KEY, version=("succeeded", *FETCH_ORDER), partition=_BY_FUND)
+LIVE_PAGES = Table(
+    "live_pages",
+    _PARSED_PAGE,
+    key=REQUEST_KEY,
+    version=("succeeded", *FETCH_ORDER),
+    partition=_BY_FUND,
+    sorted_by=("fund_code",),
+)
 LIVE_REJECTS = Table(
     "live_rejects", {**_REQUEST, "section_pos": "int", "fetch_id": "bigint", "reason": "string"}, partition=_BY_FUND
 )
@@ -192,6 +208,9 @@ DECLARED = {
     for table in (
         *CORE_TABLES,
         ACTIVITY_ARCHIVE,
+        ACTIVITY_UNDATED,
+        COMPANY_AMENDMENTS,
+        COMPANY_CHANGES,
         LOADED_PAGES,
         LIVE_PAGES,
         LIVE_REJECTS,

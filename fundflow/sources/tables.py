@@ -19,12 +19,13 @@ class Inputs:
 
     ``data_dir`` may list several sources, separated by commas, such as a warehouse and a new crawl. A table
     comes from the first that has it. A source that ends in ``.json`` is a file of JDBC options, and stands for
-    the tables of that database.
+    the tables of that database. Tables that a warehouse has published together are seen all old or all new.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.sources = [source.rstrip("/") for source in str(data_dir).split(",") if source]
+        self._snapshots: dict[str, Warehouse] = {}
 
     def landing_folder(self, table: Table) -> str | None:
         """``NAME.parquet`` if it is a folder, in which more files may yet land."""
@@ -80,7 +81,9 @@ class Inputs:
                 continue
             if filesystem.exists(self.spark, plain := f"{source}/{table.name}.parquet"):
                 return plain
-            warehouse = Warehouse(self.spark, source)
+            if source not in self._snapshots:
+                self._snapshots[source] = Warehouse(self.spark, source).snapshot()
+            warehouse = self._snapshots[source]
             if warehouse.is_loaded(table.name):
                 return warehouse
             if table in schemas.PAGE_FEEDS and (archive := PageArchive(warehouse)).folders():

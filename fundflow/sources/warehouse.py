@@ -9,7 +9,14 @@ goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`
     ROOT/activity/000004-full    no marker: a failed write, which no reader sees
 
 A write to a partitioned table has a subfolder per partition. A "patch" is a full write that takes most of its
-partitions over from earlier writes, by listing their folders in a file instead of copying them.
+partitions, or single files of them, over from earlier writes, by listing them in a file instead of copying them.
+
+Writes to several tables can be made to count together. Their folders then end in the id of a transaction, and
+need one more marker, which they share::
+
+    ROOT/funds/000002-full.5e1f
+    ROOT/activity/000005-patch.5e1f
+    ROOT/_published/5e1f
 
 A write may carry a token, which lets a restarted job see that it has been made already. Nothing is ever
 deleted. A table takes one writer at a time and any number of readers.
@@ -18,17 +25,21 @@ deleted. A table takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow import filesystem
+from fundflow.operators.joins import lookup
 from fundflow.operators.ranking import first_per_key
 from fundflow.schemas import DECLARED, Table
-from fundflow.scratch import scratch_folder
+from fundflow.scratch import is_materialized, materialize, released_afterwards, scratch_folder
 
 # An upserted partition, or a table without partitions, is rewritten once a reader would have to merge this many writes.
 MAX_UPSERT_PARTS = 16
@@ -36,7 +47,8 @@ MAX_UPSERT_PARTS = 16
 # The token of the empty write that creates a table.
 _CREATED = "created"
 _KEPT_FOLDERS = "_KEPT"
-_WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|part|patch)(?:-(?P<token>\w+))?")
+_PUBLISHED = "_published"
+_WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|part|patch)(?:-(?P<token>\w+))?(?:\.(?P<transaction>\w+))?")
 _PARTITION_FOLDER = re.compile(r"partition=(-?\d+)$")
 
 
@@ -44,6 +56,7 @@ class _Write(NamedTuple):
     number: int
     kind: str
     token: str | None
+    transaction: str | None
     path: str
 
 
@@ -53,6 +66,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self._transaction: str | None = None
+        self._visible: set[str] | None = None
+
+    def snapshot(self) -> Warehouse:
+        """This warehouse, blind to transactions that are published later. Use it to read several tables that agree."""
+        pinned = Warehouse(self.spark, self.root)
+        pinned._visible = self._visible
+        if pinned._visible is None:
+            pinned._visible = set(filesystem.child_names(self.spark, f"{self.root}/{_PUBLISHED}"))
+        return pinned
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """Yield a snapshot whose writes others see all at once when the block ends, and never if it fails."""
+        staged = self.snapshot()
+        staged._transaction = uuid.uuid4().hex
+        staged._visible = {*staged._visible, staged._transaction}
+        yield staged
+        filesystem.write_text(self.spark, f"{self.root}/{_PUBLISHED}/{staged._transaction}", "")
 
     def exists(self, name: str) -> bool:
         """Whether the table has a finished write."""
@@ -79,7 +111,7 @@ class Warehouse:
         return next((write.token for write in self._current(name)), None)
 
     def folders(self, name: str) -> list[str]:
-        """The folders whose files hold the table's present rows, newest first."""
+        """The folders that hold the table's present rows, newest first; of a partly rewritten one, the files."""
         return [folder for write in self._current(name) for folder in self._folders_of(name, write)]
 
     def table_names(self) -> list[str]:
@@ -87,12 +119,15 @@ class Warehouse:
         return [name for name in filesystem.child_names(self.spark, self.root) if self.exists(name)]
 
     def obsolete_folders(self, name: str) -> list[str]:
-        """Superseded and failed writes and partitions, which housekeeping may remove once no job reads them."""
+        """Superseded and failed writes, partitions and files, which housekeeping may remove once no job reads them."""
         live, current, obsolete = set(self.folders(name)), self._current(name), []
+        in_use = set(map(_folder, live))
         for write in self._writes(name):
             if write not in current and current and write.number < current[0].number:
                 own = self._own_folders(name, write.path)
-                obsolete += [folder for folder in own if folder not in live] if live.intersection(own) else [write.path]
+                for folder in own if in_use.intersection(own) else [write.path]:
+                    if folder not in live:
+                        obsolete += sorted(set(self._files(folder)) - live) if folder in in_use else [folder]
         return obsolete
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
@@ -109,14 +144,19 @@ class Warehouse:
             rows = rows.where(F.expr(table.partition).isin(list(partitions)))
         return (newest_per_key(table, rows) if len(folders) > 1 else rows).where(f"NOT ({table.deleted})")
 
+    def read_unshared(self, table: Table, other: Warehouse) -> DataFrame:
+        """The rows in those of the table's folders that ``other``, an earlier or later snapshot, does not have too."""
+        return self._scan(table, sorted(set(self.folders(table.name)) - set(other.folders(table.name))))
+
     def partitions(self, name: str) -> list[int]:
         """The partitions of the table that have rows."""
         return sorted({_partition(folder) for folder in self.folders(name)} - {None})
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all of them, queryable by name through ``spark.sql``."""
-        for name in names or self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+        snapshot = self.snapshot()
+        for name in names or snapshot.table_names():
+            snapshot.read(name).createOrReplaceTempView(name)
 
     def create(self, *tables: Table) -> None:
         """Create, empty, those of ``tables`` that are missing."""
@@ -147,6 +187,28 @@ class Warehouse:
         kept = [folder for folder in folders if _partition(folder) not in {None, *replacing}]
         self._write(table.name, rows, "patch", token, kept)
 
+    def exchange(
+        self, table: Table, outdated: DataFrame, rows: DataFrame, partitions: Collection[int], token: str | None = None
+    ) -> None:
+        """In one step, remove the rows that match one of ``outdated`` in all its columns, and add ``rows``.
+
+        Both lie in ``partitions``. Only the files that hold an outdated row are rewritten, and any of these
+        partitions that has come to be scattered over too many writes.
+        """
+        paths = self.folders(table.name) if self.is_loaded(table.name) else []
+        n_writes = Counter(map(_partition, set(map(_folder, paths))))
+        whole = {None, *(partition for partition in partitions if n_writes[partition] >= MAX_UPSERT_PARTS)}
+        with released_afterwards():
+            outdated = outdated if is_materialized(outdated) else materialize(outdated)
+            searched = [path for path in paths if _partition(path) in set(partitions) - whole]
+            stale, kept, rewritten = self._files_holding(table, searched, outdated), [], []
+            opened = set(map(_folder, stale))
+            for path in paths:
+                for part in self._files(path) if path in opened else [path]:
+                    (rewritten if part in stale or _partition(part) in whole else kept).append(part)
+            others = lookup(self._scan(table, rewritten), outdated, outdated.columns, "left_anti")
+            self._write(table.name, table.conform(rows).unionByName(others), "patch", token, kept)
+
     def upsert(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
         """Store ``rows``, which hold at most one row per key, at a cost that follows their number."""
         n_writes = Counter(map(_partition, self.folders(table.name)))
@@ -163,16 +225,17 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, kind: str, token: str | None, kept: Collection[str] = ()) -> DataFrame:
         number = 1 + max((write.number for write in self._writes(name)), default=0)
-        folder = f"{number:06d}-{kind}-{token}" if token else f"{number:06d}-{kind}"
-        if not _WRITE_FOLDER.fullmatch(folder):
+        if token and not re.fullmatch(r"\w+", token):
             raise ValueError(f"a token may hold only letters, digits and underscores, not {token!r}")
+        folder = f"{number:06d}-{kind}-{token}" if token else f"{number:06d}-{kind}"
+        folder += f".{self._transaction}" if self._transaction else ""
         table, home = DECLARED.get(name), f"{self.root}/{name}/"
         rows = table.conform(rows) if table else rows
         writer = rows.write
         if table and table.partition and token != _CREATED:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             labelled = rows.withColumn("partition", F.expr(table.partition)).hint("rebalance", "partition")
-            writer = labelled.write.partitionBy("partition")
+            writer = labelled.sortWithinPartitions("partition", *table.sorted_by).write.partitionBy("partition")
         if kind == "patch":
             listing = "".join(f"{path.removeprefix(home)}\n" for path in kept)
             filesystem.write_text(self.spark, f"{home}{folder}/{_KEPT_FOLDERS}", listing)
@@ -185,6 +248,18 @@ class Warehouse:
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(self.spark)
 
+    def _files(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in filesystem.child_names(self.spark, folder) if name.endswith(".parquet")]
+
+    def _files_holding(self, table: Table, paths: Collection[str], keys: DataFrame) -> set[str]:
+        """The files among ``paths``, which lie in partitions, with a row that matches one of ``keys``."""
+        if not paths:
+            return set()
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        holders = lookup(self._scan(table, paths).select(*keys.columns, file), keys, keys.columns, "left_semi")
+        names = holders.select("file").distinct().collect()
+        return {f"{self.root}/{table.name}/{unquote(name)}" for (name,) in names}
+
     def _folders_of(self, name: str, write: _Write) -> list[str]:
         """The folders of a write, followed by those that it took over."""
         kept = filesystem.read_text(self.spark, f"{write.path}/{_KEPT_FOLDERS}") if write.kind == "patch" else ""
@@ -200,13 +275,20 @@ class Warehouse:
         return [f"{path}/{child}" for child in children if _PARTITION_FOLDER.fullmatch(child)]
 
     def _is_finished(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+        return self._is_published(write.transaction) and filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+
+    def _is_published(self, transaction: str | None) -> bool:
+        if transaction is None:
+            return True
+        if self._visible is not None:
+            return transaction in self._visible
+        return filesystem.exists(self.spark, f"{self.root}/{_PUBLISHED}/{transaction}")
 
     def _writes(self, name: str) -> list[_Write]:
         """All writes to the table, finished or not, oldest first."""
         folder = f"{self.root}/{name}"
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, filesystem.child_names(self.spark, folder)))
-        writes = [_Write(int(m["number"]), m["kind"], m["token"], f"{folder}/{m[0]}") for m in matches]
+        writes = [_Write(int(m["number"]), *m.groups()[1:], f"{folder}/{m[0]}") for m in matches]
         return sorted(writes, key=lambda write: write.number)
 
     def _current(self, name: str) -> list[_Write]:
@@ -230,6 +312,11 @@ def newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
     return first_per_key(rows, table.key, [F.desc(name) for name in table.version]) if table.key else rows
 
 
-def _partition(folder: str) -> int | None:
-    match = _PARTITION_FOLDER.search(folder)
+def _folder(path: str) -> str:
+    """``path`` or, if that is a data file, the folder in which it lies."""
+    return path.rpartition("/")[0] if path.endswith(".parquet") else path
+
+
+def _partition(path: str) -> int | None:
+    match = _PARTITION_FOLDER.search(_folder(path))
     return int(match[1]) if match else None
