@@ -56,10 +56,10 @@ def fund_summary(activity: DataFrame) -> DataFrame:
     return fund_quarterly_activity(activity.where(F.col("fund_code").isNotNull() & is_dated()))
 
 
-def quarterly_leaders(summary: DataFrame, funds: DataFrame, n: int = 20) -> DataFrame:
-    """Each quarter's ``n`` most active funds in a :func:`fund_summary`, with their names."""
+def quarterly_leaders(summary: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:
+    """Each quarter's ``n`` most active funds in a :func:`fund_summary`, labelled from one row of ``names`` each."""
     leaders = top_k(summary, ["year", "quarter"], [F.desc("total_shares"), "fund_code"], n, "fund_rank")
-    named = leaders.join(fund_names(funds), "fund_code", "left")
+    named = leaders.join(names, "fund_code", "left")
     return named.select("year", "quarter", "fund_code", "fund", "fund_rank", "total_shares", "n_trades")
 
 

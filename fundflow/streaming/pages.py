@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fundflow.extract import activity
 from fundflow.extract.manifest import PAGES_PER_SIDE
 from fundflow.operators.joins import even_join, lookup
+from fundflow.operators.merges import row_surplus
 from fundflow.schemas import (
     ACTIVITY,
     ACTIVITY_PAGES,
     FETCH_ORDER,
     LIVE_PAGES,
     LIVE_REJECTS,
+    REQUEST_KEY,
     TRADE_KEY,
     TRADE_SIGHTINGS,
 )
@@ -22,6 +24,9 @@ from fundflow.sources.warehouse import Warehouse, newest_per_key, partitions_of
 from fundflow.streaming.copies import distinct_fetches
 from fundflow.streaming.runner import StreamRunner
 
+# A batch with up to this many funds names them in its scan of the stored pages, which then skips the other funds.
+NAMED_FUNDS = 500
+
 _HISTORY = ["fund_code", "side"]
 
 
@@ -31,7 +36,7 @@ def keep_activity_current(
     """After every batch, make ``activity`` and ``live_rejects`` what a load of all pages so far would make them.
 
     ``live_pages`` keeps each page's best fetch whenever it arrived, so the stream needs no state. A batch reads
-    only the pages of the histories that it touches, and rewrites only the quarters in which their trades change.
+    only the pages of the histories that it touches, and rewrites only the files in which their rows change.
     The first batch replaces whatever ``activity`` held before.
     """
     warehouse = runner.warehouse
@@ -53,20 +58,20 @@ def _publish(warehouse: Warehouse, landed: DataFrame) -> None:
         warehouse.replace(ACTIVITY.name, activity.trades(landed))
         warehouse.replace(LIVE_REJECTS.name, activity.rejects(landed))
         return
-    histories, buckets = landed.select(*_HISTORY).distinct(), partitions_of(LIVE_PAGES, landed)
-    before = materialize(even_join(warehouse.read(LIVE_PAGES.name, buckets), histories, _HISTORY, "left_semi"))
+    histories = landed.select(*_HISTORY).distinct()
+    before = materialize(even_join(_stored_pages_near(warehouse, landed), histories, _HISTORY, "left_semi"))
     after = materialize(newest_per_key(LIVE_PAGES, before.unionByName(LIVE_PAGES.conform(landed))))
+    for table, rows_of, key in (ACTIVITY, activity.trades, TRADE_KEY), (LIVE_REJECTS, activity.rejects, REQUEST_KEY):
+        moved = materialize(row_surplus(rows_of(before), rows_of(after)).select(*key).distinct())
+        if partitions := partitions_of(table, moved):
+            warehouse.exchange(table, moved, lookup(rows_of(after), moved, key, "left_semi"), partitions)
 
-    signed = activity.trades(after, F.lit(1).alias("sign")).union(activity.trades(before, F.lit(-1)))
-    moved = signed.groupBy(*ACTIVITY.columns).agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
-    if quarters := partitions_of(ACTIVITY, moved):
-        history = ["fund_code", "transaction_type"]
-        others = lookup(warehouse.read(ACTIVITY.name, quarters), histories.toDF(*history), history, "left_anti")
-        fresh = activity.trades(after).where(F.expr(ACTIVITY.partition).isin(quarters))
-        warehouse.patch(ACTIVITY, fresh.unionByName(others), quarters)
 
-    others = lookup(warehouse.read(LIVE_REJECTS.name, buckets), histories, _HISTORY, "left_anti")
-    warehouse.patch(LIVE_REJECTS, activity.rejects(after).unionByName(others), buckets)
+def _stored_pages_near(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Some of ``live_pages``, among them all those of the funds with a ``landed`` page."""
+    pages = warehouse.read(LIVE_PAGES.name, partitions_of(LIVE_PAGES, landed))
+    codes = [code for (code,) in landed.select("fund_code").distinct().take(NAMED_FUNDS + 1)]
+    return pages.where(F.col("fund_code").isin(codes)) if len(codes) <= NAMED_FUNDS else pages
 
 
 def live_trades(warehouse: Warehouse) -> DataFrame:

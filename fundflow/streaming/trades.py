@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.analytics.dimensions import with_industry
+from fundflow.analytics.dimensions import fund_names, with_industry
 from fundflow.analytics.funds import fund_summary, quarterly_leaders
 from fundflow.analytics.trades import invalid_trades, valid_trades
 from fundflow.functions.measures import BUY, SELL, net_shares
 from fundflow.operators.joins import lookup
 from fundflow.operators.merges import stack
 from fundflow.schemas import FUND_TOTALS
+from fundflow.scratch import materialize
 from fundflow.sources.warehouse import newest_per_key, partitions_of
 from fundflow.streaming.copies import distinct_rows
 from fundflow.streaming.runner import StreamRunner
@@ -28,7 +29,7 @@ def publish_leaders(runner: StreamRunner, arriving: DataFrame, funds: DataFrame,
     leaders. Any other fund could move up only if a leader's total fell, through a negative amount, so the stored
     totals are read only for the years in which that has happened.
     """
-    warehouse = runner.warehouse
+    warehouse, names = runner.warehouse, materialize(fund_names(funds))
 
     def store(changed: DataFrame, _: int) -> None:
         warehouse.upsert(FUND_TOTALS, changed)
@@ -38,7 +39,7 @@ def publish_leaders(runner: StreamRunner, arriving: DataFrame, funds: DataFrame,
             compared = lookup(changed, leaders.withColumnRenamed("total_shares", "before"), FUND_TOTALS.key, "inner")
             years = partitions_of(FUND_TOTALS, compared.where(F.col("total_shares") < F.col("before")))
             contenders = newest_per_key(FUND_TOTALS, stack(changed, leaders, warehouse.read(FUND_TOTALS.name, years)))
-        warehouse.replace(QUARTERLY_LEADERS, quarterly_leaders(contenders, funds, n))
+        warehouse.replace(QUARTERLY_LEADERS, quarterly_leaders(contenders, names, n))
 
     runner.start_stored(FUND_TOTALS.name, FUND_TOTALS.conform(fund_summary(arriving)), "update", store)
 
