@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +50,13 @@ def _with_position_before(quarters: DataFrame) -> DataFrame:
     below = _wide(F.replace(percent, F.lit("."), F.lit("")))
     quotient = F.try_divide(above - above % below, below).try_cast("bigint")
     fits_decimals = percent.isNull() | (above.isNotNull() & below.isNotNull())
+    if quarters.where(~fits_decimals).isEmpty():
+        return quarters.withColumn("before", quotient)
 
-    @F.udf("string")
-    def long_division(shares, percent):
-        return str(100 * shares // Fraction(percent))
+    @F.arrow_udf("string", F.ArrowUDFType.SCALAR)
+    def long_division(shares, percents):
+        pairs = zip(shares.to_pylist(), percents.to_pylist())
+        return pa.array([str(100 * n // Fraction(percent)) for n, percent in pairs], pa.string())
 
     rest = quarters.where(~fits_decimals).withColumn("before", long_division("shares", percent).try_cast("bigint"))
     return quarters.where(fits_decimals).withColumn("before", quotient).union(rest)
