@@ -47,13 +47,14 @@ def similar_funds(activity: DataFrame, min_similarity: float = 0.5) -> DataFrame
     )
 
 
-def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
+def nearest_funds(activity: DataFrame, k: int = 5, min_similarity: float = 0.3, exact: bool = False) -> DataFrame:
     """Each fund's ``k`` most similar other funds, as far as they reach ``min_similarity``.
 
-    Similarities are exact and no neighbour is missed. Ties go to the smaller code.
+    Similarities are exact. A few neighbours that share only widely traded stocks may be missed, unless the search
+    is ``exact`` too, which can take quadratic time.
     """
     funds, portfolios = collapse_alike_sets(_portfolios(activity))
-    between_crowds = closest_sets(portfolios, min_similarity, k)
+    between_crowds = closest_sets(portfolios, min_similarity, k, exact)
     reachable = materialize(between_crowds.union(similar_within_crowds(funds, min_similarity)))
     closest_first = [F.desc("similarity"), "neighbour"]
 

@@ -11,12 +11,12 @@ they hold little else. The few candidates that survive are then counted exactly.
 
 from __future__ import annotations
 
-import random
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.operators.forest import likely_neighbours
 from fundflow.operators.graphs import both_ways, connected_components
 from fundflow.operators.joins import even_join, lookup, pair_join
 from fundflow.operators.ranking import number_within, top_k
@@ -26,12 +26,8 @@ from fundflow.scratch import materialize
 SIGNATURE_WORDS = 4
 # A set of up to this many tokens has few enough subsets to list.
 SMALL_SET = 6
-# In a search for nearest sets, the holders of a token with more than this many first meet in bands drawn from a
-# set's MinHashes, which gives the exact join a bar to beat. Narrow bands find distant neighbours, and wide ones pick
-# the nearest out of a crowd, so there are some of each width. These settings affect only speed.
+# In a search for nearest sets, the holders of a token with more than this many meet in a MinHash forest.
 POPULAR_TOKEN = 256
-MINHASHES = 64
-BANDS_BY_WIDTH = {1: 4, 2: 8, 3: 20, 4: 36, 5: 28, 7: 24, 12: 8}
 # A popular token's holders are put on shelves that double in length, those with the fewest rarer tokens first.
 FIRST_SHELF = 32
 
@@ -102,13 +98,16 @@ def set_families(members: DataFrame, min_similarity: float) -> DataFrame:
     return lookup(placed, sizes, ["family"], "inner").fillna({"n_links": 0})
 
 
-def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame:
+def closest_sets(members: DataFrame, min_similarity: float, k: int, exact: bool = True) -> DataFrame:
     """Enough of :func:`similar_sets`, from each ``owner``'s side, to hold its ``k`` most similar others.
 
-    None is missed, and ties go to the smaller ``other``. Among sets that share given tokens the smallest are the most
-    similar to any other, so small sets form a group for each of their subsets, which offers only its ``k + 1``
-    smallest to its members. A pair with a larger set is found by its prefixes. On popular tokens that would list
-    most pairs, so MinHash bands make a first guess, and the join keeps just the pairs that could improve on it.
+    Among sets that share given tokens the smallest are the most similar to any other, so small sets form a group for
+    each of their subsets, which offers only its ``k + 1`` smallest to its members. A pair with a larger set is found
+    by its prefixes. On popular tokens that would list most pairs, so there a MinHash forest finds nearly all of the
+    nearest instead, in linear time.
+
+    An ``exact`` search goes on to join whatever could improve on the forest's finds. It misses none and gives ties
+    to the smaller ``other``, but is quadratic if most sets draw on the same few tokens.
     """
     token, size = _token(members), F.col("size")
     ordered = materialize(_rarest_first(members, members, *_signature(token)))
@@ -125,11 +124,11 @@ def closest_sets(members: DataFrame, min_similarity: float, k: int) -> DataFrame
     candidates = _prefix_candidates(ordered.where(~is_popular), token, min_similarity, larger_than=SMALL_SET)
     any_popular = not ordered.where(is_popular & (size > SMALL_SET)).isEmpty()
     if any_popular:
-        candidates = candidates.union(_band_candidates(ordered.where(is_popular), token, min_similarity, k))
+        candidates = candidates.union(_forest_candidates(ordered.where(is_popular), token, min_similarity, k))
     counted = _count_shared(materialize(candidates.distinct()), members, members)
     with_large = both_ways(_keep_similar(counted, min_similarity), "owner", "other")
     found = with_large.unionByName(_keep_similar(among_small, min_similarity))
-    if not any_popular:
+    if not (any_popular and exact):
         return found
 
     found = materialize(found)
@@ -179,19 +178,13 @@ def _prefix_candidates(ordered: DataFrame, token: list[str], min_similarity: flo
     return meetings.select(*_PAIR)
 
 
-def _band_candidates(popular: DataFrame, token: list[str], min_similarity: float, k: int) -> DataFrame:
-    """A first guess, smaller set first: each set's ``k`` likeliest offers in MinHash bands of ``popular`` tokens."""
-    draw, (above, below) = random.Random(0), _as_ratio(min_similarity)
-    bands = [draw.sample(range(MINHASHES), width) for width, n in BANDS_BY_WIDTH.items() for _ in range(n)]
-    minhashes = F.expr(f"array({', '.join(f'min(xxhash64({seed}, hash))' for seed in range(MINHASHES))})")
-    by_owner = popular.withColumn("hash", F.xxhash64(*token)).groupBy("owner", "size", *_WORDS)
-    sets = by_owner.agg(F.count("*").alias("remaining"), minhashes.alias("minhashes"))
-    hopeful = sets.where(F.col("remaining") * below >= F.col("size") * above)
-    banded = hopeful.withColumn("band", F.explode(F.from_json(F.lit(str(bands)), "array<array<int>>")))
-    group = F.xxhash64(F.transform("band", lambda seed: F.col("minhashes")[seed]))
-    met = _offers(banded.withColumn("group", group).drop("band", "minhashes"), k).where(_may_be_similar(min_similarity))
-    promise = F.least("remaining", "other_remaining", _most_shared_by_signature()) / F.expr("size + other_size")
-    guesses = top_k(met.select(*_PAIR, promise.alias("promise")).distinct(), ["owner"], [F.desc("promise"), "other"], k)
+def _forest_candidates(popular: DataFrame, token: list[str], min_similarity: float, k: int) -> DataFrame:
+    """A guess, smaller set first, at each set's ``k`` nearest among those with which it shares ``popular`` tokens."""
+    above, below = _as_ratio(min_similarity)
+    counts = popular.groupBy("owner", "size").agg(F.count("*").alias("n_listed"))
+    hopeful = counts.where(F.col("n_listed") * below >= F.col("size") * above)
+    members = lookup(popular.select("owner", F.xxhash64(*token).alias("hash")), hopeful, ["owner"], "inner")
+    guesses = likely_neighbours(members, min_similarity, k)
     ends = F.struct("size", "owner"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("owner"))
     smaller, larger = F.least(*ends), F.greatest(*ends)
     pairs = guesses.select(smaller["owner"], larger["owner"], smaller["size"], larger["size"]).toDF(*_PAIR)

@@ -168,9 +168,9 @@ def similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.similar_funds(Inputs(spark, data_dir).activity)
 
 
-def approx_nearest_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five look-alike funds for every fund. A few misses would be acceptable, but this search has none."""
-    return networks.nearest_funds(Inputs(spark, data_dir).activity)
+def approx_nearest_funds(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Up to five look-alike funds for every fund, accepting a few misses for speed unless ``exact``."""
+    return networks.nearest_funds(Inputs(spark, data_dir).activity, exact=exact)
 
 
 def fund_families(spark: SparkSession, data_dir: str) -> DataFrame:

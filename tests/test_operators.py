@@ -8,10 +8,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.operators import baskets, graphs, joins, overlap, quantiles, ranking, sizing
+from fundflow.operators import baskets, forest, graphs, joins, overlap, quantiles, ranking, sizing
 from fundflow.scratch import materialize
 from tests.support import in_order, physical_plan, rows_of
 
@@ -188,6 +189,7 @@ def test_closest_sets_holds_each_owners_most_similar(strained, sets):
 
 def test_nearest_sets_are_mostly_found_when_they_share_only_popular_tokens(spark, monkeypatch):
     monkeypatch.setattr(overlap, "POPULAR_TOKEN", 0)
+    monkeypatch.setattr(forest, "LEAF_SETS", 16)
     dice, weights = random.Random(6), [1 / (token + 1) for token in range(60)]
     sets = {owner: set(dice.choices(range(60), weights, k=dice.randint(8, 24))) for owner in range(500)}
 
@@ -196,17 +198,19 @@ def test_nearest_sets_are_mostly_found_when_they_share_only_popular_tokens(spark
 
     exact = {a: five_best(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in sets if b != a) for a in sets}
     found = defaultdict(list)
-    for owner, other, n_shared, n_union in rows_of(overlap.closest_sets(members_of(spark, sets), 0.3, k=5)):
+    guessed = overlap.closest_sets(members_of(spark, sets), 0.3, k=5, exact=False)
+    for owner, other, n_shared, n_union in rows_of(guessed):
         assert (n_shared, n_union) == (len(sets[owner] & sets[other]), len(sets[owner] | sets[other]))
         found[owner].append(n_shared / n_union)
     hits = sum(value >= exact[owner][-1] for owner in found for value in five_best(found[owner]))
     assert hits >= 0.9 * sum(map(len, exact.values()))
 
 
-@pytest.mark.parametrize(("popular_token", "bands"), [(0, overlap.BANDS_BY_WIDTH), (60, {12: 1})])
-def test_no_nearest_set_is_missed_however_little_the_bands_find(strained, monkeypatch, popular_token, bands):
+@pytest.mark.parametrize(("popular_token", "leaf_sets"), [(0, forest.LEAF_SETS), (60, 2)])
+def test_no_nearest_set_is_missed_however_little_the_forest_finds(strained, monkeypatch, popular_token, leaf_sets):
     monkeypatch.setattr(overlap, "POPULAR_TOKEN", popular_token)
-    monkeypatch.setattr(overlap, "BANDS_BY_WIDTH", bands)
+    monkeypatch.setattr(forest, "LEAF_SETS", leaf_sets)
+    monkeypatch.setattr(forest, "SETTLED_SHARE", 1)
     dice, weights = random.Random(6), [1 / (token + 1) for token in range(60)]
     sets = {owner: set(dice.choices(range(60), weights, k=dice.randint(2, 24))) for owner in range(500)}
 
@@ -219,6 +223,24 @@ def test_no_nearest_set_is_missed_however_little_the_bands_find(strained, monkey
     assert best_five(found) == best_five(row for row in sizes if 10 * row[2] >= 3 * row[3])
 
 
+def test_twice_the_sets_over_the_same_few_tokens_take_about_twice_the_comparisons(spark, monkeypatch):
+    dice, weights, plant, compared = random.Random(6), [1 / (token + 1) for token in range(60)], forest.leaves, []
+
+    def counting(*arguments):
+        planted = plant(*arguments)
+        compared[-1] += planted.groupBy("leaf").count().selectExpr("sum(count * count)").first()[0]
+        return planted
+
+    monkeypatch.setattr(forest, "leaves", counting)
+    for n_sets in (4_000, 8_000):
+        sets = [list(set(dice.choices(range(60), weights, k=dice.randint(8, 24)))) for _ in range(n_sets)]
+        listed = spark.createDataFrame(pa.table({"owner": range(n_sets), "tokens": sets, "size": list(map(len, sets))}))
+        members = listed.selectExpr("owner", "size", "size AS n_listed", "explode(tokens) AS token")
+        compared.append(0)
+        forest.likely_neighbours(members.withColumn("hash", F.xxhash64("token")), 0.3, k=5)
+    assert compared[1] <= 2.1 * compared[0]
+
+
 def test_twice_the_sets_with_popular_tokens_give_about_twice_the_pairs(spark):
     def n_pairs(n_sets):
         tokens = "explode(array(-1L, -2L, -3L, -4L, 3 * id, 3 * id + 1, 3 * (id div 2) + 2)) AS token"
