@@ -163,7 +163,10 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is in long repeated passages, and a digest of what is left without them."""
+    """How much of each document is in long repeated passages, and what is left without them.
+
+    The digest covers the remaining bytes. In ``text``, the rest of a character that was cut is a replacement character.
+    """
     n_bytes = F.octet_length(or_empty("text")).cast("bigint")
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -171,6 +174,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

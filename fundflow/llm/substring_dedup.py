@@ -18,8 +18,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundflow.functions.arrays import bind
 from fundflow.llm.documents import DOC, attach, keyed_bytes
-from fundflow.llm.expressions import bind, or_empty
+from fundflow.llm.expressions import or_empty
 from fundflow.llm.suffix_pieces import LISTED_PIECES, SORT_RESULTS, list_pieces, sort_pieces
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
