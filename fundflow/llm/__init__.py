@@ -7,8 +7,8 @@ otherwise, they all treat odd input alike:
 * Every row is a document. Rows that share an id, or are wholly equal, each get their own result.
 * Texts are processed whole, however long. A task needs memory in proportion to its longest text.
 * An empty table gives an empty result with the usual columns.
-* Operators that add columns replace input columns of the same names. Those named ``drop_...`` return exactly
-  the columns they were given, whatever these are called.
+* Operators that add columns replace input columns of the same names, and keep all others. Those named
+  ``drop_...`` return exactly the columns they were given, whatever these are called.
 """
 
 import sys

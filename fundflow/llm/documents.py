@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.bloom import BloomFilter
 from fundflow.llm.expressions import or_empty
 from fundflow.operators.joins import even_join
-from fundflow.operators.sizing import spread
+from fundflow.operators.sizing import fits_broadcast, spread
 from fundflow.scratch import is_materialized, materialize
 
 # Ids may be null or shared, so findings refer to a document by its id together with a hash of its text.
@@ -18,6 +19,8 @@ DOC_FIELD = f"{DOC} struct<id: bigint, text_hash: bigint>"
 # Work on text costs enough that even this little stored input is worth a task of its own.
 BYTES_PER_TASK = 1 << 20
 
+_READ = ("doc_id", "text")
+
 
 def document_key() -> Column:
     """The value of ``DOC`` for a row with ``doc_id`` and ``text``."""
@@ -43,12 +46,45 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     The findings are stored first. Both sides of the join are then plain scans, which lets Spark split the
     partition of a row that is repeated very often.
     """
-    keyed = documents.drop(*findings.columns).withColumn(DOC, document_key())
     stored = findings if is_materialized(findings) else materialize(findings)
-    return even_join(keyed, stored, [DOC], "left").drop(DOC)
+
+    def join(rows: DataFrame) -> DataFrame:
+        return even_join(rows.withColumn(DOC, document_key()), stored, [DOC], "left").drop(DOC)
+
+    return adding_columns(documents, join)
+
+
+def excluding(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``DOC`` is not in ``unwanted``, without shuffling the texts that stay.
+
+    If there are too many to broadcast, the rows are read twice: those that a Bloom filter clears go straight on,
+    and only the others are joined.
+    """
+    unwanted, key = materialize(unwanted.select(DOC).distinct()), F.xxhash64(DOC)
+    if fits_broadcast(unwanted):
+        return keyed.join(F.broadcast(unwanted), [DOC], "left_anti")
+    bloom = BloomFilter.of(unwanted, key)
+    is_suspect = bloom.might_contain(keyed.sparkSession, F.col("_key"))
+    # A generator keeps Spark from hashing the text anew for every use of the key in the filter.
+    hashed = keyed.withColumn("_key", F.explode(F.array(key)))
+    cleared = even_join(hashed.where(is_suspect), unwanted, [DOC], "left_anti")
+    return hashed.where(~is_suspect).unionByName(cleared).drop("_key")
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``step`` remove rows or change texts, and return the columns of ``documents`` under their own names."""
-    names = [name if name in ("doc_id", "text") else f"_other{i}" for i, name in enumerate(documents.columns)]
+    names = _neutral_names(documents, _READ)
     return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
+
+
+def adding_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], read: Sequence[str] = _READ) -> DataFrame:
+    """Let ``step`` add columns, out of reach of all but those it has to ``read``. They replace their namesakes."""
+    names = _neutral_names(rows, read)
+    result, own = step(rows.toDF(*names)), dict(zip(names, rows.columns))
+    added = {name.lower() for name in result.columns if name not in own}
+    result = result.drop(*(neutral for neutral, name in own.items() if name.lower() in added))
+    return result.toDF(*(own.get(name, name) for name in result.columns))
+
+
+def _neutral_names(rows: DataFrame, read: Sequence[str]) -> list[str]:
+    return [name if name in read else f"_column{i}" for i, name in enumerate(rows.columns)]

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.functions.arrays import bind
 from fundflow.llm.arrays import mix, range_sums, run_starts, running_sum, runs, unfold
 from fundflow.llm.documents import DOC, DOC_FIELD, attach, keeping_columns, keyed_bytes, keyed_texts
-from fundflow.llm.expressions import bind, indexes, matches
+from fundflow.llm.expressions import indexes, matches
 from fundflow.llm.texts import PUNCTUATION_ATTACHED, TextBlock, Words, text_blocks
 from fundflow.operators.joins import even_join, lookup
 from fundflow.scratch import materialize, materialized, release
@@ -141,7 +142,10 @@ def drop_repeated_lines(
 def recurring_templates(
     documents: DataFrame, min_documents: int = MIN_DOCUMENTS, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
-    """What :func:`dedup_lines` drops: each ``template``, with ``WILDCARD`` where lines differ, and ``n_documents``."""
+    """What :func:`dedup_lines` drops: each ``template``, with ``WILDCARD`` where lines differ, and ``n_documents``.
+
+    Null and empty texts have no lines, and repeated rows count once. If nothing recurs, the result is empty.
+    """
     lines = _recurring_lines(documents, min_documents, tree)
     wanted = lines.groupBy(DOC).agg(F.collect_set(F.struct("line", "template", "n_documents")).alias("lines"))
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.documents import adding_columns
 from fundflow.operators.joins import even_join
 from fundflow.operators.ranking import number_rows
 from fundflow.scratch import materialize
@@ -51,7 +52,11 @@ def pack(pieces: DataFrame, capacity: Capacity) -> DataFrame:
     Every row is placed exactly once, repeated rows and null ids included, and a null length takes no tokens. Ties
     go to the smaller id and the older sequence. A piece that no sequence could hold fails the job.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    return adding_columns(pieces, lambda rows: _packed(rows, capacity), read=["doc_id", "piece", "length"])
+
+
+def _packed(pieces: DataFrame, capacity: Capacity) -> DataFrame:
+    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(stored.count() / PIECES_PER_SHARD))
     lengths = stored.select("_row", "doc_id", "piece", F.coalesce("length", F.lit(0)).cast("bigint").alias("length"))
     ranked = number_rows(lengths, [F.desc("length"), "doc_id", "piece", "_row"], "rank", start=0)
@@ -71,6 +76,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: ``sequence_id``, ``length``, ``doc_ids``, ``offsets``, ``ids``.
 
     ``offsets`` are where each document begins, which is what a trainer needs to keep attention within documents.
+    Null and repeated ids are listed like any others, and without pieces there are no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.arrays import from_bits, to_bits
-from fundflow.llm.documents import DOC, DOC_FIELD, document_key, keeping_columns, keyed_bytes
+from fundflow.llm.documents import DOC, DOC_FIELD, document_key, excluding, keeping_columns, keyed_bytes
 from fundflow.operators.graphs import connected_components
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
@@ -64,8 +64,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicates`: that with the smallest id, null ids coming last.
 
-    Ties on the id are settled by the rows' contents, so the choice is the same in every run. The texts are
-    shuffled at most once, and not at all if the groups have no such tie and few documents to lose.
+    Ties on the id are settled by the rows' contents, so the choice is the same in every run. The texts that stay
+    are shuffled only if there is such a tie.
     """
 
     @materialized
@@ -79,7 +79,7 @@ def drop_near_duplicates(
         surplus, keyed = surplus_of(rows), rows.withColumn(DOC, document_key())
         if not surplus.where("stays").isEmpty():
             keyed = first_per_key(keyed, [DOC], [F.to_json(F.struct(*rows.drop("text").columns))])
-        return even_join(keyed, surplus.where(~F.col("stays")), [DOC], "left_anti")
+        return excluding(keyed, surplus.where(~F.col("stays")))
 
     return keeping_columns(documents, keep_firsts)
 

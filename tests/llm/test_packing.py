@@ -117,3 +117,8 @@ def test_packing_does_not_depend_on_partitioning(spark, monkeypatch):
 
 def test_an_empty_table_has_no_sequence(spark):
     assert pack(token_pieces(corpus(spark, []), tokenizer_file(WORD_LEVEL), 8, 1), Capacity(8)).count() == 0
+
+
+def test_columns_named_like_working_ones_survive(spark):
+    pieces = spark.sql("SELECT 1L AS doc_id, 0 AS piece, 3L AS length, 'mine' AS _row, 'old' AS offset")
+    assert pack(pieces, Capacity(tokens=4)).select("_row", "offset").collect() == [("mine", 0)]
