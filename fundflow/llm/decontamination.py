@@ -4,58 +4,34 @@ A window of each item's size slides over every document a word at a time. Its fi
 multi-index table (Norouzi, Punjani and Fleet 2012), which yields every item within the Hamming radius. These
 candidates are then verified by the exact weighted Jaccard similarity of their shingles.
 
-Documents are searched where they lie. The benchmark goes to the tasks in blocks of bounded size, one scan per
-block, and a single join brings the matches of all blocks back to the rows.
+The corpus is scanned once, however large the benchmark. A Bloom filter of its shingles shows which windows could
+pass verification, and only the excerpts that hold such windows go on. The benchmark is divided into blocks of
+bounded size, each excerpt is sent to the blocks with which it shares a shingle, and there a task builds the block's
+table and searches. Only the filter and the items' distinct sizes pass through the driver.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import logging
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fundflow.llm.arrays import from_bits, running_sum, to_bits, unfold
-from fundflow.llm.documents import DOC, DOC_FIELD, attach, keeping_columns, keyed_bytes
-from fundflow.llm.expressions import or_empty
-from fundflow.llm.folding import folded
-from fundflow.llm.texts import PUNCTUATION_DROPPED, TextBlock, Words, text_blocks
-from fundflow.operators.joins import lookup
-from fundflow.operators.merges import stack
-from fundflow.scratch import materialize
+from fundflow.llm.bloom import BloomFilter
+from fundflow.llm.documents import DOC, attach, document_key, excluding, keeping_columns, keyed_bytes
+from fundflow.llm.passages import Matching, item_parts, weighted_passages
+from fundflow.llm.window_search import EXCERPTS, FOUND, MATCHES, HammingIndex, cut_excerpts, search_excerpts
+from fundflow.operators.joins import even_join, lookup
+from fundflow.scratch import materialize, materialized
 
-# A block of the benchmark is closed at this many index entries and shingles, which take some 40 MB.
+# A block of the benchmark has about this many index entries and shingles, which take some 40 MB.
 ENTRIES_PER_BLOCK = 4_000_000
+# A block's excerpts are dealt to as many tasks as there are cores, but each gets from this much to that much text.
+MIN_SLICE_BYTES, MAX_SLICE_BYTES = 64 << 10, 16 << 20
 
-_FILTER_BITS = 24
-_WINDOWS_AT_ONCE = 4096
-_FOUND = pa.schema(
-    {"item_id": pa.int64(), "similarity": pa.float64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()}
-)
-_MATCHES = f"{DOC_FIELD}, item_id bigint, similarity double, distance int, start bigint, end bigint"
-
-
-@dataclass(frozen=True)
-class Matching:
-    """When a window counts as a copy of an item.
-
-    Its fingerprint is within ``radius`` bits of the item's, and the similarity of their shingles of
-    ``shingle_words`` is ``min_similarity`` or more. Lines of an item that have ``min_line_words`` are also sought
-    on their own, as a question often leaks without its answer. ``hamming_blocks`` affects only speed and memory.
-    """
-
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 17
-    hamming_blocks: int = 6
-    min_line_words: int = 13
+log = logging.getLogger(__name__)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -64,188 +40,76 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     A match has ``item_id``, ``similarity``, the Hamming ``distance``, and the window's ``start`` and ``end`` in
     UTF-8 bytes. Matches are ordered by item, and the earliest of equally good windows is given.
 
-    Words are compared regardless of case and punctuation, also beyond ASCII. A shingle that ``n`` items have weighs
-    ``1 / n`` in each of them, so an instruction that opens many items does not make a match by itself. Items and
-    documents shorter than a shingle, null ones included, match nothing. Repeated items count once.
+    Words are compared regardless of case and punctuation, also beyond ASCII, and in scripts without spaces each
+    character is a word. A shingle that ``n`` items have weighs ``1 / n`` in each of them, so an instruction that
+    opens many items does not make a match by itself. Null and empty items and documents match nothing, and repeated
+    items count once. A warning is logged if anything is left :func:`unsought`.
     """
-    texts, found = keyed_bytes(documents), [documents.sparkSession.createDataFrame([], _MATCHES)]
-    for passages in _blocks(_passages(benchmark, matching), matching):
-        found.append(materialize(texts.mapInArrow(_Searcher(passages, matching).search, _MATCHES)))
-    match = F.struct(*_FOUND.names)
-    best = F.min_by(match, F.struct(-F.col("similarity"), "start", "end", "distance"))
-    per_item = stack(*found).groupBy(DOC, "item_id").agg(best.alias("best"))
+    best = F.min_by(F.struct(*FOUND.names), F.struct(-F.col("similarity"), "start", "end", "distance"))
+    per_item = _matches(documents, benchmark, matching).groupBy(DOC, "item_id").agg(best.alias("best"))
     marked = attach(documents, per_item.groupBy(DOC).agg(F.sort_array(F.collect_list("best")).alias("matches")))
     return marked.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
-    return keeping_columns(
-        documents, lambda rows: find_contamination(rows, benchmark, matching).where(F.size("matches") == 0)
-    )
 
+    def keep_clean(rows: DataFrame) -> DataFrame:
+        return excluding(rows.withColumn(DOC, document_key()), _matches(rows, benchmark, matching))
 
-class HammingIndex:
-    """Finds all stored 64-bit fingerprints within ``radius`` bits of a query.
+    return keeping_columns(documents, keep_clean)
 
-    Cut into ``n_blocks``, two such fingerprints have a block that differs in at most ``radius // n_blocks`` bits.
-    Each stored block is entered under all values that near to it, so a query needs one lookup per block.
-    """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int, n_blocks: int):
-        self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        for mask, flips in self.layout(radius, n_blocks):
-            keys = ((fingerprints & mask)[:, None] ^ flips).ravel()
-            order = np.argsort(keys)
-            self.tables.append((mask, keys[order], (order // len(flips)).astype(np.min_scalar_type(len(fingerprints)))))
-
-    @staticmethod
-    def layout(radius: int, n_blocks: int) -> Iterator[tuple[np.uint64, np.ndarray]]:
-        """For each block: the mask of its bits, and every way of flipping few enough of them."""
-        for bits in np.array_split(1 << np.arange(64, dtype=np.uint64), n_blocks):
-            choices = (itertools.combinations(bits.tolist(), n) for n in range(radius // n_blocks + 1))
-            yield bits.sum(), np.array([sum(choice) for choice in itertools.chain(*choices)], np.uint64)
-
-    def near(self, queries: np.ndarray) -> list[tuple[int, int, int]]:
-        """Each close pair once: the number of the query, that of the stored fingerprint, and their distance."""
-        pairs = set()
-        for mask, keys, owners in self.tables:
-            first, end = (np.searchsorted(keys, queries & mask, side) for side in ("left", "right"))
-            query, place = unfold(end - first)
-            stored = owners[first[query] + place]
-            distance = np.bitwise_count(queries[query] ^ self.fingerprints[stored])
-            close = distance <= self.radius
-            pairs.update(zip(query[close].tolist(), stored[close].tolist(), distance[close].tolist()))
-        return sorted(pairs)
-
-
-def window_fingerprints(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The SimHash of each ``shingles[start:end]``, from running bit counts. ``starts`` and ``ends`` are in order."""
-    fresh = np.maximum(starts, np.concatenate([[0], ends[:-1]]))
-    window, place = unfold(ends - fresh)
-    counts = np.zeros((len(place) + 1, 64), np.int32)
-    np.cumsum(to_bits(shingles[fresh[window] + place]), axis=0, out=counts[1:])
-    last, sizes = np.cumsum(ends - fresh), ends - starts
-    return from_bits(2 * (counts[last] - counts[last - sizes]) > sizes[:, None])
-
-
-class _Searcher:
-    """Looks for one block of passages in texts."""
-
-    def __init__(self, passages: Sequence[Row], matching: Matching):
-        self.matching = matching
-        self.item_ids = [passage.item_id for passage in passages]
-        self.shingles = np.concatenate([passage.shingles for passage in passages])
-        self.weights = np.concatenate([passage.weights for passage in passages])
-        sizes = np.array([len(passage.shingles) for passage in passages])
-        self.bounds = running_sum(sizes)
-        fingerprints = np.concatenate([from_bits(to_bits(passage.shingles).mean(axis=0) > 0.5) for passage in passages])
-        self.by_size = {}
-        for size in np.unique(sizes).tolist():
-            numbers = np.flatnonzero(sizes == size)
-            self.by_size[size] = numbers, HammingIndex(fingerprints[numbers], matching.radius, matching.hamming_blocks)
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best window for each text and passage that match, as ``_MATCHES``."""
-        shift = np.uint64(64 - _FILTER_BITS)
-        maybe_known = np.zeros(1 << _FILTER_BITS, bool)
-        maybe_known[self.shingles >> shift] = True
-        for rows, block in text_blocks(batches):
-            words = _words(block)
-            text, first_word, shingles = words.ngrams(self.matching.shingle_words)
-            known = np.flatnonzero(maybe_known[(shingles >> shift).view(np.int64)])
-            best = {}
-            for passage, start, end, distance in self._candidates(shingles, text, known):
-                similarity, key = self._similarity(passage, shingles[start:end]), (text[start], passage)
-                if similarity >= self.matching.min_similarity and (key not in best or similarity > best[key][1]):
-                    last_word = first_word[end - 1] + self.matching.shingle_words - 1
-                    span = np.array([words.starts[first_word[start]], words.ends[last_word]]) - block.starts[key[0]]
-                    best[key] = self.item_ids[passage], similarity, distance, *span.tolist()
-            if best:
-                found = pa.record_batch(list(zip(*best.values())), _FOUND)
-                yield found.add_column(0, DOC, rows[DOC].take([number for number, _ in best]))
-
-    def _candidates(self, shingles: np.ndarray, text: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Each passage and window ``(start, end)`` of its size with fingerprints in range, and their distance."""
-        text_starts, text_ends = (np.searchsorted(text, text[known], side) for side in ("left", "right"))
-        for size, (numbers, index) in self.by_size.items():
-            needed = max(1, math.floor(self.matching.min_similarity * size))
-            windows = _promising_windows(known, text_starts, text_ends, size, needed)
-            for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-                starts, ends = windows[first : first + _WINDOWS_AT_ONCE].T
-                for window, stored, distance in index.near(window_fingerprints(shingles, starts, ends)):
-                    yield numbers[stored], starts[window], ends[window], distance
-
-    def _similarity(self, passage: int, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity, repeats included. Any part of the window not in the passage weighs 1."""
-        own = slice(self.bounds[passage], self.bounds[passage + 1])
-        unmatched, shared, n_shared = Counter(window.tolist()), 0.0, 0
-        weights = self.weights[own].tolist()
-        for shingle, weight in zip(self.shingles[own].tolist(), weights):
-            if unmatched.get(shingle):
-                unmatched[shingle] -= 1
-                shared, n_shared = shared + weight, n_shared + 1
-        return round(shared / (sum(weights) + len(weights) - n_shared), 12)
-
-
-def _promising_windows(
-    known: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray, size: int, needed: int
-) -> np.ndarray:
-    """Rows ``(start, end)`` for the windows of ``size`` that hold ``needed`` of the shingles at ``known``.
-
-    No other window could pass verification, so skipping them changes no result. A text shorter than ``size`` is one
-    window. Each window is listed under the first known shingle in it.
+def unsought(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The items, and the lines of items, that are not sought on their own, such as an answer of one word.
+
+    Each has ``item_id``, ``text``, whether it ``is_whole``, and the ``reason``: ``too_short`` or ``shared_by_items``.
     """
-    n = max(0, len(known) - needed + 1)
-    first, last, text_starts, text_ends = known[:n], known[needed - 1 :], text_starts[:n], text_ends[:n]
-    after_previous = np.concatenate([[0], known + 1])[:n]
-    earliest = np.maximum.reduce([last - size + 1, after_previous, text_starts])
-    latest = np.minimum(first, np.maximum(text_ends - size, text_starts))
-    owner, step = unfold(np.maximum(latest - earliest + 1, 0) * (last < text_ends))
-    starts = earliest[owner] + step
-    return np.column_stack([starts, np.minimum(starts + size, text_ends[owner])])
-
-
-def _words(block: TextBlock) -> Words:
-    block.data = folded(block.data)
-    return Words(block, PUNCTUATION_DROPPED)
-
-
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item and each long line of one, as ``item_id`` and the ``shingles`` and ``weights`` of its text."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), or_empty("text").alias("item")).distinct()
-    parts = F.explode(F.array_distinct(F.array_prepend(F.split("item", "\n"), F.col("item"))))
-    texts = items.withColumn("text", parts).select(
-        F.struct("item_id", F.xxhash64("item").alias("item"), F.xxhash64("text").alias("part")).alias("passage"),
-        F.when(F.col("text") == F.col("item"), 0).otherwise(matching.min_line_words).alias("min_words"),
-        F.col("text").cast("binary"),
-    )
-    schema = "passage struct<item_id: bigint, item: bigint, part: bigint>, shingle bigint"
-    shingles = materialize(texts.mapInArrow(partial(_shingle, n=matching.shingle_words), schema))
-    weights = shingles.groupBy("shingle").agg((1 / F.count_distinct("passage.item")).alias("weight"))
-    weighted = lookup(shingles, weights.where(F.col("weight") < 1), ["shingle"]).fillna({"weight": 1.0})
-    terms = weighted.groupBy("passage").agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("terms"))
-    return materialize(terms.select("passage.item_id", "terms.shingle", "terms.weight"))
-
-
-def _shingle(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for rows, block in text_blocks(batches):
-        words = _words(block)
-        text, _, shingles = words.ngrams(n)
-        wanted = (np.diff(words.bounds) >= rows["min_words"].to_numpy())[text]
-        passages = rows["passage"].take(text[wanted])
-        yield pa.record_batch({"passage": passages, "shingle": shingles[wanted].view(np.int64)})
-
-
-def _blocks(passages: DataFrame, matching: Matching) -> Iterator[list[Row]]:
-    """Fetch the passages a partition at a time, and hand them on in blocks of ``ENTRIES_PER_BLOCK``."""
+    skipped = item_parts(benchmark, matching).dropna(subset="reason")
+    return skipped.select("item_id", F.col("text").cast("string"), "is_whole", "reason")
+
+
+@materialized
+def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The best window for each distinct document and passage that match, as ``MATCHES``."""
+    passages = _in_blocks(benchmark, matching)
+    shingles = passages.select("block", F.explode("shingles").alias("shingle"))
+    sizes = dict(passages.groupBy("shingle_words").agg(F.collect_set(F.size("shingles"))).collect())
+    bloom = BloomFilter.of(shingles, F.col("shingle"))
+    scan = partial(cut_excerpts, bloom=bloom, sizes=sizes, min_similarity=matching.min_similarity)
+    excerpts = materialize(keyed_bytes(documents).mapInArrow(scan, EXCERPTS).dropDuplicates([DOC]))
+
+    known = excerpts.select(DOC, F.explode("known").alias("shingle"))
+    routes = lookup(known, shingles.distinct(), ["shingle"], "inner").select(DOC, "block").distinct()
+    return _search_blocks(materialize(even_join(excerpts.drop("known"), routes, [DOC])), passages, matching)
+
+
+def _in_blocks(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The :func:`weighted_passages` of the benchmark, each with the number of its ``block``."""
+    parts = item_parts(benchmark, matching)
+    if n_skipped := parts.dropna(subset="reason").count():
+        log.warning("%d benchmark items or lines are not sought on their own; unsought() lists them.", n_skipped)
+    passages = materialize(weighted_passages(parts, matching))
     index_entries = sum(len(flips) for _, flips in HammingIndex.layout(matching.radius, matching.hamming_blocks))
-    block, n_entries = [], 0
-    for item_id, shingles, weights in passages.toLocalIterator():
-        block.append(Row(item_id=item_id, shingles=np.array(shingles).view(np.uint64), weights=np.array(weights)))
-        n_entries += index_entries + len(shingles)
-        if n_entries >= ENTRIES_PER_BLOCK:
-            yield block
-            block, n_entries = [], 0
-    if block:
-        yield block
+    n_entries = passages.agg(F.sum(F.size("shingles") + index_entries)).first()[0] or 0
+    return passages.withColumn("block", F.pmod(F.xxhash64("item_id", "shingles"), n_entries // ENTRIES_PER_BLOCK + 1))
+
+
+def _search_blocks(excerpts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """Bring each slice of a block's ``excerpts`` together with all its ``passages``, and search it."""
+
+    def search(own_excerpts: pa.Table, own_passages: pa.Table) -> pa.Table:
+        return search_excerpts(own_excerpts, own_passages, matching)
+
+    n_bytes, n_cores = F.sum(F.length("text")), F.lit(excerpts.sparkSession.sparkContext.defaultParallelism)
+    n_slices = F.greatest(F.ceil(n_bytes / MAX_SLICE_BYTES), F.least(F.ceil(n_bytes / MIN_SLICE_BYTES), n_cores))
+    blocks = materialize(excerpts.groupBy("block").agg(n_slices.alias("n_slices")))
+    # Slices land on tasks by hash, so it takes some spare tasks for each to get its own.
+    n_tasks = 4 * (blocks.agg(F.sum("n_slices")).first()[0] or 1)
+
+    def sliced(rows: DataFrame, choice: Column) -> GroupedData:
+        dealt = lookup(rows, blocks, ["block"], "inner").withColumn("slice", choice).drop("n_slices")
+        return dealt.repartition(n_tasks, "block", "slice").groupBy("block", "slice")
+
+    one, every = F.pmod(F.xxhash64(DOC), "n_slices"), F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    return sliced(excerpts, one).cogroup(sliced(passages, every)).applyInArrow(search, MATCHES)

@@ -1,4 +1,4 @@
-"""Removing differences of case and typography from UTF-8 text without moving a byte."""
+"""Removing differences of case and typography from UTF-8 text without moving a byte, and finding its words."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ from fundflow.llm.arrays import eight_bytes, unfold
 
 # No later code point has a case or is a punctuation mark or a space.
 _LAST_CODE_POINT = 0x1FFFF
+# The first and last code points of the Unicode blocks of scripts that put no spaces between words.
+_UNSPACED = {
+    "Thai, Lao, Tibetan and Myanmar": (0x0E00, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "Hiragana, Katakana and Bopomofo": (0x3040, 0x312F),
+    "Han": (0x3400, 0x9FFF),
+    "Han compatibility forms": (0xF900, 0xFAFF),
+    "Half-width Katakana": (0xFF66, 0xFF9F),
+    "Rare Han": (0x20000, 0x3FFFF),
+}
 
 
 def _replacements() -> Iterator[tuple[int, list[int]]]:
@@ -25,6 +35,10 @@ def _replacements() -> Iterator[tuple[int, list[int]]]:
 
 
 _OLD, _NEW = (np.array(column, np.uint64) for column in zip(*_replacements()))
+_UNSPACED_BOUNDS = np.array(
+    [int.from_bytes(chr(edge).encode(), "big") for first, last in _UNSPACED.values() for edge in (first, last + 1)],
+    np.uint64,
+)
 
 
 def folded(data: bytes) -> bytes:
@@ -34,10 +48,23 @@ def folded(data: bytes) -> bytes:
     ``İ``, stay as they are. So do bytes that are not valid UTF-8.
     """
     codes = np.frombuffer(data.lower(), np.uint8).copy()
-    starts = np.flatnonzero(codes >= 0xC0)
-    lengths = 2 + (codes[starts] >= 0xE0) + (codes[starts] >= 0xF0)
-    characters = eight_bytes(data + bytes(8), ">u8")[starts] >> (64 - 8 * lengths).astype(np.uint64)
+    starts, lengths, characters = _beyond_ascii(data)
     entries = np.searchsorted(_OLD, characters, "right") - 1
     changing, step = unfold(lengths * (_OLD[entries] == characters))
     codes[starts[changing] + step] = _NEW[entries[changing], step]
     return codes.tobytes()
+
+
+def unspaced_edges(data: bytes) -> np.ndarray:
+    """The places in ``data`` at which a character of a script without spaces starts or ends."""
+    starts, lengths, characters = _beyond_ascii(data)
+    is_unspaced = np.searchsorted(_UNSPACED_BOUNDS, characters, "right") % 2 == 1
+    return np.concatenate([starts[is_unspaced], (starts + lengths)[is_unspaced]])
+
+
+def _beyond_ascii(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of several bytes: where it starts, its length, and its bytes as a number."""
+    codes = np.frombuffer(data, np.uint8)
+    starts = np.flatnonzero(codes >= 0xC0)
+    lengths = 2 + (codes[starts] >= 0xE0) + (codes[starts] >= 0xF0)
+    return starts, lengths, eight_bytes(data + bytes(8), ">u8")[starts] >> (64 - 8 * lengths).astype(np.uint64)

@@ -42,11 +42,16 @@ class TextBlock:
 
 
 class Words:
-    """The ``starts``, ``ends`` and ``hashes`` of a block's words. Text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+    """The ``starts``, ``ends`` and ``hashes`` of a block's words. Text ``i`` has words ``bounds[i]:bounds[i + 1]``.
 
-    def __init__(self, block: TextBlock, byte_classes: bytes):
+    Besides where the class of the bytes changes, words are parted at the places ``cuts``.
+    """
+
+    def __init__(self, block: TextBlock, byte_classes: bytes, cuts: Sequence[int] | np.ndarray = ()):
         classes = np.frombuffer(block.data.translate(byte_classes), np.uint8)
-        changes = np.flatnonzero(run_starts(classes))
+        is_change = run_starts(classes)
+        is_change[np.asarray(cuts, np.int64)] = True
+        changes = np.flatnonzero(is_change)
         opening = np.flatnonzero(classes[changes])
         self.starts, self.ends = changes[opening], changes[opening + 1]
         self.bounds = np.append(np.searchsorted(self.starts, block.starts), len(self.starts))

@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 
 from fundflow.llm import decontamination
-from fundflow.llm.decontamination import HammingIndex, Matching, drop_contaminated, find_contamination
+from fundflow.llm.decontamination import drop_contaminated, find_contamination, unsought
+from fundflow.llm.passages import Matching
 from fundflow.llm.texts import PUNCTUATION_DROPPED, TextBlock, Words
+from fundflow.llm.window_search import HammingIndex
 from tests.llm.corpora import ODD_ROWS, corpus, prose, table, words
 from tests.support import in_order, rows_of
 
@@ -40,7 +42,8 @@ def simhash_of(shingles: list[int]) -> int:
 
 
 def test_matches_equal_trying_every_window(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ENTRIES_PER_BLOCK", 2_000)
+    monkeypatch.setattr(decontamination, "ENTRIES_PER_BLOCK", 1_000)
+    monkeypatch.setattr(decontamination, "MAX_SLICE_BYTES", 5_000)
     draw, opening = random.Random(6), words(0, 12)
     items = [(opening if i % 2 else []) + words(i + 1, 15 + 9 * i) for i in range(10)]
     rows = []
@@ -80,7 +83,7 @@ ITEMS = [
     (2, f"{prose(2, 20)}\n{prose(3, 20)}"),
     (None, prose(4, 20)),
     (3, None),
-    (4, "the same row"),
+    (4, "the same old row"),
 ]
 
 
@@ -102,7 +105,27 @@ def test_a_leak_is_found_in_capitals_and_in_other_typography(spark):
     assert rows_of(found) == [(i, 7, 1.0, 0, 3, 3 + len(leak.encode())) for i, leak in enumerate(leaks)]
 
 
-def test_leaks_go_and_everything_else_stays(spark):
+def test_short_items_unspaced_items_and_short_questions_are_found_and_the_rest_is_reported(spark, caplog):
+    question, formula = "中国最长的河流是哪一条？", "Choose the best answer below"
+    items = [(1, "Name the largest moon"), (2, question), (3, f"{formula}\nWho built the old mill?\nAnn"), (4, "...")]
+    items.append((5, f"{formula}\n{prose(5, 10)}"))
+    texts = ["So: name the LARGEST moon!", f"请问{question}谢谢", "I ask who built the old mill", "name the largest"]
+    texts += [f"{formula}, Ann", "中国最长的铁路是哪一条？"]
+    found = find_contamination(corpus(spark, enumerate(texts), "_doc"), benchmark(spark, items))
+    expected = [(0, [1]), (1, [2]), (2, [3]), (3, []), (4, []), (5, [])]
+    assert rows_of(found.select("doc_id", "matches.item_id", "_doc")) == [(*row, "_doc") for row in expected]
+    assert "4 benchmark items or lines are not sought" in caplog.text
+    assert rows_of(unsought(benchmark(spark, items))) == [
+        (3, "Ann", False, "too_short"),
+        (3, formula, False, "shared_by_items"),
+        (4, "...", True, "too_short"),
+        (5, formula, False, "shared_by_items"),
+    ]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_leaks_go_and_everything_else_stays(request, session):
+    spark = request.getfixturevalue(session)
     leaks = [(1, prose(1, 30)), (1, prose(1, 30)), (2, f"{prose(8)} {prose(3, 20)}"), (None, prose(4, 20))]
     # A document that ends with half an item and one that begins with the other half hold no copy of it.
     clean = [(3, prose(1, 30)[:90]), (4, prose(1, 30)[90:]), (1, prose(8)), *ODD_ROWS]
