@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.documents import adding_columns
 from fundflow.llm.expressions import ascii_lower, matches, or_empty
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
@@ -78,9 +79,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Learn rules from rows of ``url`` and ``verdict``. Null verdicts are ignored, and repeated rows each count.
 
     A rule has ``tokens``, ``verdict``, ``support`` (the rows that have both), ``confidence``, and its rarest
-    ``token``, under which it is indexed. Redundant rules are pruned: one that does no better than the same rule
-    without one of its tokens, and, of tokens that occur in exactly the same URLs, those with any but the first.
-    Without labelled rows there are no rules.
+    ``token``, under which it is indexed. Tokens that occur in exactly the same URLs would give equal rules, so they
+    are mined as one: ``twins`` maps a rule's token to the others, any of which can stand in for it. A rule that does
+    no better than the same rule without one of its tokens is pruned. Without labelled rows there are no rules.
     """
     baskets = parse_urls(labelled.select("url", F.col("verdict").alias("label")).dropna(subset="label"))
     baskets = materialize(baskets.select("tokens", "label"))
@@ -89,7 +90,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     kinds = materialize(baskets.groupBy("tokens", "label").agg(F.count("*").alias("n_rows")))
     frequent = materialize(_frequent_tokens(kinds, min_count))
 
-    known = lookup(baskets.select(_set_id(), "label"), _known_tokens(kinds, frequent.select("token")), ["set"])
+    vocabulary = frequent.select("token", F.col("token").alias("known"))
+    known = lookup(baskets.select(_set_id(), "label"), _known_tokens(kinds, vocabulary), ["set"])
     known = materialize(known.select(F.sort_array(F.coalesce("known", F.array())).alias("tokens"), "label"))
     # The label is an item too. A rule that fits no long basket has all its support among the short ones.
     is_long = F.size("tokens") + 1 > LONG_BASKET
@@ -102,7 +104,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     measured = _measured(materialize(_indexed(candidates, frequent)), kinds)
     is_strong = (F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence)
-    return materialize(_pruned(materialize(measured.where(is_strong))))
+    return materialize(_with_twins(_pruned(materialize(measured.where(is_strong))), frequent))
 
 
 def judge_urls(
@@ -114,7 +116,11 @@ def judge_urls(
     say which. Ties go to the greater support, the fewer tokens, then sort order. A URL that no rule fits, as a null
     or malformed one, gets the ``default``. Every row is judged, and repeated rows alike.
     """
-    parsed = materialize(parse_urls(pages.drop("mined_rule", "confidence", "_best"), site_rules))
+    return adding_columns(pages, lambda rows: _judged(rows, mined_rules, site_rules, default), read=["url"])
+
+
+def _judged(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRule], default: str) -> DataFrame:
+    parsed = materialize(parse_urls(pages, site_rules))
     undecided = materialize(parsed.where(F.col("rule").isNull()).select("tokens").distinct())
     precedence = F.struct(-F.col("confidence"), -F.col("support"), F.size("rule"), "rule", "verdict")
     best = F.min_by(F.struct("rule", "verdict", "confidence"), precedence).alias("_best")
@@ -140,18 +146,20 @@ def _tokens(part: str, text: Column) -> Column:
 
 
 def _frequent_tokens(kinds: DataFrame, min_count: int) -> DataFrame:
-    """Each ``token`` that could be in a rule, and its ``frequency``. Of those in just the same URLs, only the first."""
+    """Each ``token`` that could be in a rule, with its ``frequency`` and its later ``twins`` in just the same URLs."""
     listed = kinds.select("n_rows", F.xxhash64("tokens", "label").alias("kind"), "tokens")
     by_token = listed.withColumn("token", F.explode("tokens")).groupBy("token")
     counted = by_token.agg(F.sum("n_rows").alias("frequency"), F.bit_xor("kind").alias("kinds"))
     frequent = counted.where(F.col("frequency") >= min_count)
-    return frequent.groupBy("kinds", "frequency").agg(F.min("token").alias("token")).drop("kinds")
+    # Twins all stand in one URL, which bounds their number.
+    classes = frequent.groupBy("kinds", "frequency").agg(F.sort_array(F.collect_list("token")).alias("alike"))
+    return classes.selectExpr("frequency", "alike[0] AS token", "slice(alike, 2, size(alike)) AS twins")
 
 
 def _known_tokens(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each ``set`` of tokens that has any in ``vocabulary``, with those as ``known``."""
+    """Each ``set`` of tokens that has any in ``vocabulary``, with the ``known`` tokens that those stand for."""
     tokens = baskets.select(_set_id(), "tokens").select("set", F.explode("tokens").alias("token"))
-    return lookup(tokens, vocabulary, ["token"], "left_semi").groupBy("set").agg(F.collect_set("token").alias("known"))
+    return lookup(tokens, vocabulary, ["token"], "inner").groupBy("set").agg(F.collect_set("known").alias("known"))
 
 
 def _frequent_rules(baskets: DataFrame, share: float) -> DataFrame:
@@ -190,7 +198,8 @@ def _grown_rules(baskets: DataFrame, kinds: DataFrame, frequent: DataFrame, min_
 
 def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each rule that has any tokens, once, with the rarest as its ``token``."""
-    members = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner", costly=True)
+    listed = rules.withColumn("token", F.explode("tokens"))
+    members = lookup(listed, frequent.drop("twins"), ["token"], "inner", costly=True)
     return members.groupBy("tokens", "verdict").agg(F.min_by("token", F.struct("frequency", "token")).alias("token"))
 
 
@@ -200,9 +209,11 @@ def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     Each posting carries the ``known`` tokens to verify against. Those that no rule has are dropped beforehand, or a
     very long URL would be copied once for every token in it.
     """
-    used = rules.select(F.explode("tokens").alias("token")).distinct()
-    postings = _known_tokens(baskets, used).withColumn("token", F.explode("known"))
-    met = lookup(postings, rules.withColumnRenamed("tokens", "rule"), ["token"], "inner", costly=True)
+    used = rules.select(F.explode("tokens").alias("known")).withColumn("token", F.col("known"))
+    if "twins" in rules.columns:
+        used = used.union(rules.select(F.explode("twins")).select("key", F.explode("value")))
+    postings = _known_tokens(baskets, used.distinct()).withColumn("token", F.explode("known"))
+    met = lookup(postings, rules.drop("twins").withColumnRenamed("tokens", "rule"), ["token"], "inner", costly=True)
     return met.where(F.size(F.array_except("rule", "known")) == 0)
 
 
@@ -227,6 +238,13 @@ def _pruned(rules: DataFrame) -> DataFrame:
     return even_join(rules, redundant, key, "left_anti").select(*_RULE_COLUMNS)
 
 
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add ``twins``, with an entry for each of a rule's tokens that has any."""
+    classes = frequent.where(F.size("twins") > 0).selectExpr("token AS member", "struct(token, twins) AS entry")
+    members = lookup(rules.withColumn("member", F.explode("tokens")), classes, ["member"], costly=True)
+    return members.groupBy(*_RULE_COLUMNS).agg(F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("twins"))
+
+
 def _set_id() -> Column:
     """A short name for a row's sorted ``tokens``."""
     return F.unhex(F.sha2(F.array_join("tokens", " "), 256)).alias("set")

@@ -68,7 +68,8 @@ def test_rules_and_verdicts_equal_brute_force(spark, monkeypatch, long_basket):
     rows = [*zip(map(url, baskets), marks), (url(("free", "bets")), None)]
     rules = mine_rules(labelled(spark, rows), Mining(min_confidence=0.75, min_support=0.05, max_tokens=5))
     assert (("bets", "free"), "block") in kept
-    assert rows_of(rules.drop("token")) == in_order((marked(s), m, support[s, m], v) for (s, m), v in kept.items())
+    expected_rules = in_order((marked(s), m, support[s, m], v) for (s, m), v in kept.items())
+    assert rows_of(rules.drop("token", "twins")) == expected_rules
 
     def verdict(basket: tuple) -> str:
         fitting = [(-v, -support[s, m], len(s), s, m) for (s, m), v in kept.items() if set(s) <= set(basket)]
@@ -88,10 +89,19 @@ def test_a_verdict_that_takes_five_tokens_gets_its_rule(spark, monkeypatch, long
     baskets = [(bad, "block"), *((four, "allow") for four in itertools.combinations(bad, 4))] * 5
     rows = [("http://10.0.0.1/" + "/".join(basket), mark) for basket, mark in baskets]
     rules = mine_rules(labelled(spark, rows))
-    assert rows_of(rules.drop("token")) == in_order([([f"path:{word}" for word in bad], "block", 5, 1.0)])
+    assert rows_of(rules.drop("token", "twins")) == in_order([([f"path:{word}" for word in bad], "block", 5, 1.0)])
     assert rows_of(judge_urls(labelled(spark, rows), rules).select("url", "verdict")) == in_order(rows)
 
 
+def test_either_of_two_tokens_that_always_went_together_is_enough(spark):
+    rows = [("http://10.0.0.1/bonus/casino/", "block"), ("http://10.0.0.1/news/", "allow")] * 5
+    expected = [(f"http://10.0.0.1/{word}/1", "block") for word in ("bonus", "casino", "casino/bonus")]
+    expected.append(("http://10.0.0.1/other/1", "allow"))
+    pages = labelled(spark, expected).withColumns({"tokens": F.lit("mine"), "_best": F.lit("mine")})
+    judged = judge_urls(pages, mine_rules(labelled(spark, rows))).select("url", "verdict", "tokens", "_best")
+    assert rows_of(judged) == in_order((*row, "mine", "mine") for row in expected)
+
+
 def test_a_very_long_url_in_most_rows_does_not_explode_the_mining(spark):
     long_url = "http://long.test/" + "/".join(words(1, 5_000))
     rows = [(long_url, "block")] * 20 + [("http://short.test/", "allow")] * 10 + [(None, "allow")]
