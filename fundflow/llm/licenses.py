@@ -16,14 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundflow.functions.arrays import bind
 from fundflow.llm.documents import DOC, attach, keyed_texts
-from fundflow.llm.expressions import ascii_lower, bind, matches, or_empty
+from fundflow.llm.expressions import ascii_lower, matches, or_empty
 from fundflow.llm.license_templates import TEMPLATES, Template
 from fundflow.operators.sizing import MAX_BROADCAST_ROWS
 
 GRAM_WORDS = 4
-# Diagonals further apart than this are never merged. A template's own similarity may allow less.
-MAX_DRIFT = 12
 
 # Runs of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,7 +58,8 @@ def _index(spark: SparkSession, templates: Sequence[Template], gram_words: int)
     rows, sizes = [], set()
     for number, (template, words) in enumerate(zip(templates, texts)):
         size = gram_words if len(words) >= gram_words else min(map(len, texts))
-        drift = min(MAX_DRIFT, math.floor(len(words) / template.min_similarity) - len(words))
+        # With more inserted words than this, a span would be too long to be similar.
+        drift = math.floor(round(len(words) / template.min_similarity, 6)) - len(words)
         facts = number, template.label, float(template.min_similarity), len(words), drift, size
         rows += [(*facts, offset, words[offset : offset + size]) for offset in range(len(words) - size + 1)]
         sizes.add(size)
@@ -94,7 +94,7 @@ def _diagonals(grams: DataFrame, index: DataFrame) -> DataFrame:
 def _merged(diagonals: DataFrame) -> DataFrame:
     """Each diagonal that outvotes those within ``drift`` of it, with all their ``votes`` in template order."""
     own = F.col("diagonal")
-    around = Window.partitionBy(DOC, "template").orderBy(own).rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    around = Window.partitionBy(DOC, "template").orderBy(F.floor(own / (F.col("drift") + 1))).rangeBetween(-1, 1)
     gathered = diagonals.withColumn("around", F.collect_list(F.struct("diagonal", "offsets")).over(around))
     near = F.filter("around", lambda other: F.abs(other["diagonal"] - own) <= F.col("drift"))
     strongest = F.array_min(F.transform(near, lambda other: F.array(-F.size(other["offsets"]), other["diagonal"])))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -60,6 +61,26 @@ def test_edited_notices_are_joined_across_diagonals_and_verified(spark):
     }
 
 
+def test_spans_in_edited_copies_of_a_long_template_equal_a_plain_alignment(spark):
+    draw, template = random.Random(9), [f"w{i}" for i in range(200)]
+    copies = [[*template[:90], *["new"] * n, *template[90:]] for n in (12, 13, 40, 50, 51)]
+    for _ in range(60):
+        copies.append(list(template))
+        for at in sorted(draw.sample(range(10, 180, 25), 4), reverse=True):
+            copies[-1][at : at + draw.randint(0, 15)] = ["new"] * draw.randint(0, 20)
+
+    def aligned(copy: list[str]) -> list[tuple]:
+        blocks = SequenceMatcher(None, template, copy, autojunk=False).get_matching_blocks()
+        similarity = sum(block.size for block in blocks) / max(len(template), len(copy))
+        return [(1, 1 + len(copy), similarity)] if similarity >= 0.8 else []
+
+    documents = corpus(spark, [(i, " ".join(["before", *copy, "after"])) for i, copy in enumerate(copies)], "_doc")
+    scanned = scan_licenses(documents, [Template("long", " ".join(template), 0.8)]).orderBy("doc_id").collect()
+    assert [[(s.start, s.end, s.similarity) for s in row.licenses] for row in scanned] == list(map(aligned, copies))
+    assert [bool(row.licenses) for row in scanned[:5]] == [True, True, True, True, False]
+    assert scanned[0]["_doc"] == "_doc"
+
+
 def test_every_template_finds_itself(spark):
     scanned = scan_licenses(corpus(spark, [(i, f"{prose(i)} {t.text} {prose(i)}") for i, t in enumerate(TEMPLATES)]))
     for row in scanned.collect():
