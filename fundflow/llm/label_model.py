@@ -7,15 +7,19 @@ probability, independently of the other rules.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.scratch import materialize, released_afterwards
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# The fit needs one count per pattern of votes, and n rules have at most 3 ** n patterns.
-MAX_RULES = 12
+# Up to this many patterns of votes are fetched, so that an iteration need not start a job. The result is the same.
+FETCHED_PATTERNS = 100_000
 
 # Every estimate starts from this many imagined observations with this rate, which steadies it on little data.
 _PRIOR_ROWS, _PRIOR_RATE = 10.0, 0.8
@@ -32,7 +36,7 @@ class LabelModel:
     def probability(self, votes: Sequence[int]) -> float:
         """The probability that a row with these votes is good."""
         evidence = sum(vote * _log_odds(accuracy) for vote, accuracy in zip(votes, self.accuracies))
-        return 1 / (1 + math.exp(-_log_odds(self.good_share) - evidence))
+        return float(_logistic(_log_odds(self.good_share) + evidence))
 
     def posterior(self, votes: Column) -> Column:
         """:meth:`probability` for a column of vote arrays."""
@@ -44,32 +48,43 @@ def fit_label_model(rows: DataFrame, votes: Column, n_rules: int) -> LabelModel:
     """Estimate the model from the ``votes`` of all ``rows`` by expectation-maximisation.
 
     Rows with the same votes are alike to the model. So Spark counts the patterns in one pass, and the iterations
-    run on those counts, whose number does not grow with the rows.
+    run on those counts. There may be any number of rules.
     """
-    if n_rules > MAX_RULES:
-        raise ValueError(f"a label model takes at most {MAX_RULES} rules, not {n_rules}")
-    counts = dict(sorted((tuple(pattern), n) for pattern, n in rows.groupBy(votes).count().collect()))
-    model = LabelModel(_PRIOR_RATE, (_PRIOR_RATE,) * n_rules)
-    for _ in range(_MAX_ITERATIONS):
-        earlier, model = model, _improved(model, counts)
-        if math.dist((earlier.good_share, *earlier.accuracies), (model.good_share, *model.accuracies)) < _TOLERANCE:
-            break
+    with released_afterwards():
+        patterns = materialize(rows.groupBy(votes.alias("votes")).count())
+        if patterns.count() <= FETCHED_PATTERNS:
+            fetched = np.array(sorted([n, *pattern] for pattern, n in patterns.collect())).reshape(-1, 1 + n_rules)
+            expect = partial(_expected_here, fetched[:, 1:], fetched[:, 0])
+        else:
+            expect = partial(_expected_in_spark, patterns)
+        model = LabelModel(_PRIOR_RATE, (_PRIOR_RATE,) * n_rules)
+        for _ in range(_MAX_ITERATIONS):
+            good_share, *accuracies = (_rate(hits, trials) for hits, trials in expect(model))
+            # A rule that does worse than chance is ignored rather than inverted, so the two classes cannot swap.
+            earlier, model = model, LabelModel(good_share, tuple(max(0.5, accuracy) for accuracy in accuracies))
+            if math.dist((earlier.good_share, *earlier.accuracies), (good_share, *model.accuracies)) < _TOLERANCE:
+                break
     return model
 
 
-def _improved(model: LabelModel, counts: Mapping[tuple[int, ...], int]) -> LabelModel:
-    """One iteration: expect each pattern's class under ``model``, then take the rates that this implies."""
-    n_good, n_right, n_cast = 0.0, [0.0] * len(model.accuracies), [0] * len(model.accuracies)
-    for votes, n in counts.items():
-        good = model.probability(votes)
-        n_good += n * good
-        for rule, vote in enumerate(votes):
-            if vote != ABSTAIN:
-                n_cast[rule] += n
-                n_right[rule] += n * (good if vote == GOOD else 1 - good)
-    # A rule that does worse than chance is ignored rather than inverted, so the two classes cannot swap.
-    accuracies = tuple(max(0.5, _rate(right, cast)) for right, cast in zip(n_right, n_cast))
-    return LabelModel(_rate(n_good, sum(counts.values())), accuracies)
+def _expected_here(votes: np.ndarray, counts: np.ndarray, model: LabelModel) -> list[tuple[float, float]]:
+    """What ``model`` expects: the good rows out of all rows, then for each rule its right votes out of those cast."""
+    good = _logistic(_log_odds(model.good_share) + votes @ np.array(list(map(_log_odds, model.accuracies))))
+    n_right = (counts * good) @ (votes == GOOD) + (counts * (1 - good)) @ (votes == BAD)
+    return [(float(counts @ good), float(counts.sum())), *zip(n_right.tolist(), (counts @ (votes != ABSTAIN)).tolist())]
+
+
+def _expected_in_spark(patterns: DataFrame, model: LabelModel) -> list[tuple[float, float]]:
+    """:func:`_expected_here` for a table of patterns. The rows count as a first rule, which always votes for good."""
+    weighed = patterns.withColumn("good", model.posterior(F.col("votes")))
+    cast = weighed.select("count", "good", F.posexplode(F.array_prepend("votes", GOOD)).alias("rule", "vote"))
+    is_right = F.when(F.col("vote") == GOOD, F.col("good")).when(F.col("vote") == BAD, 1 - F.col("good")).otherwise(0)
+    sums = cast.groupBy("rule").agg(F.sum(F.col("count") * is_right), F.sum(F.col("count") * F.abs("vote")))
+    return [(hits, trials) for _, hits, trials in sorted(sums.collect())]
+
+
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _rate(hits: float, trials: float) -> float:

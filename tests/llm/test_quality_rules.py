@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.llm.label_model import MAX_RULES, fit_label_model
+from fundflow.llm import label_model
+from fundflow.llm.label_model import fit_label_model
 from fundflow.llm.quality_rules import assess_quality, drop_low_quality, measure
 from tests.llm.corpora import ODD_ROWS, corpus, prose, runs_python, table, words
 from tests.support import in_order, rows_of
@@ -77,8 +79,32 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.probability([1, 0, -1, -1]) > 0.5
     for pattern, posterior in voted.distinct().select("votes", model.posterior(F.col("votes"))).collect():
         assert posterior == pytest.approx(model.probability(pattern))
-    with pytest.raises(ValueError):
-        fit_label_model(voted, F.col("votes"), MAX_RULES + 1)
+
+
+def plain_fit(votes: list[list[int]], n_iterations: int) -> tuple[list[float], list[float]]:
+    """Expectation-maximisation row by row: the share of good rows and the accuracies, then each row's posterior."""
+    share, accuracies = 0.8, [0.8] * len(votes[0])
+
+    def posterior(row: list[int]) -> float:
+        good, bad = (math.prod(a if v == truth else 1 - a for v, a in zip(row, accuracies) if v) for truth in (1, -1))
+        return share * good / (share * good + (1 - share) * bad)
+
+    for _ in range(n_iterations):
+        good = list(map(posterior, votes))
+        right = [[p if vote == 1 else 1 - p for vote, p in zip(rule, good) if vote] for rule in zip(*votes)]
+        share, *rates = ((sum(hits) + 8) / (len(hits) + 10) for hits in [good, *right])
+        accuracies = [max(0.5, rate) for rate in rates]
+    return [share, *accuracies], list(map(posterior, votes))
+
+
+@pytest.mark.parametrize("fetched_patterns", [0, label_model.FETCHED_PATTERNS])
+def test_twenty_rules_are_fitted_as_row_by_row(spark, monkeypatch, fetched_patterns):
+    monkeypatch.setattr(label_model, "FETCHED_PATTERNS", fetched_patterns)
+    monkeypatch.setattr(label_model, "_MAX_ITERATIONS", 4)
+    draw = random.Random(3)
+    votes = [draw.choices([truth, 0, -truth], [4, 3, 2], k=20) for truth in draw.choices([1, 1, -1], k=200)] * 2
+    model = fit_label_model(table(spark, zip(votes), votes=pa.list_(pa.int32())), F.col("votes"), 20)
+    assert [model.good_share, *model.accuracies] == pytest.approx(plain_fit(votes, 4)[0])
 
 
 def test_junk_goes_and_one_stray_alarm_is_outvoted(spark):
@@ -88,6 +114,10 @@ def test_junk_goes_and_one_stray_alarm_is_outvoted(spark):
     kept = {row.doc_id: row.votes for row in verdicts.where("kept").collect()}
     assert set(kept) == {*range(40), 200}
     assert -1 in kept[200]
+    rows = verdicts.collect()
+    _, posteriors = plain_fit([row.votes for row in rows], 500)
+    assert [row.probability for row in rows] == pytest.approx(posteriors)
+    assert [row.kept for row in rows] == [p >= 0.5 and not row.base_failed for row, p in zip(rows, posteriors)]
     assert rows_of(verdicts.where("NOT kept AND NOT base_failed").select("doc_id")) == [(100,), (101,), (102,)]
 
 
