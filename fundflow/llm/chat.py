@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundflow.llm.expressions import bind, matches, or_empty, total
+from fundflow.functions.arrays import bind
+from fundflow.llm.expressions import matches, or_empty, total
 from fundflow.operators.joins import even_join, lookup
 from fundflow.scratch import materialize, release
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +31,3 @@ def indexes(count: Column) -> Column:
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark computes an expression anew for every element when it stands inside the function of a ``transform`` or
-    ``filter``, and may move it there even from an earlier projection. On a long text that takes quadratic time.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

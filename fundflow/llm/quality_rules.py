@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.functions.arrays import bind
 from fundflow.llm.documents import BYTES_PER_TASK, keeping_columns
-from fundflow.llm.expressions import bind, matches, or_empty, total
+from fundflow.llm.expressions import matches, or_empty, total
 from fundflow.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from fundflow.operators.sizing import spread
 from fundflow.scratch import materialize

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 import zlib
 
 import numpy as np
@@ -13,11 +14,15 @@ import pytest
 
 import corpus_pipeline
 from fundflow.llm import jobs
+from fundflow.llm.line_dedup import dedup_lines
 from fundflow.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, prose, words
+from tests.llm.test_licenses import words_of
 from tests.llm.test_packing import ids_of
 from tests.llm.test_simhash import plain_groups
+from tests.llm.test_spelling import plain_groups as plain_variants
 from tests.llm.test_substring_dedup import by_counting
+from tests.llm.test_token_counts import whole_text_counter
 from tests.support import rows_of
 
 
@@ -75,6 +80,29 @@ def test_license_lines_get_their_labels(spark, sample, texts):
         assert ("mit" in row.base_labels) == ("mit license" in texts[row.doc_id].lower())
         assert ("cc-by-nc" in row.labels) == ("cc by-nc" in texts[row.doc_id].lower())
         assert (row.first_word is None) == (row.n_base == 0) and row.score == bool(row.labels)
+        found, names = words_of(texts[row.doc_id]), ["mit license", "apache license", "general public license"]
+        starts = [i for i in range(len(found)) for name in map(str.split, names) if found[i : i + len(name)] == name]
+        assert row[1:5] == (len(found), len(starts), min(starts, default=None), max(starts, default=None))
+
+
+def test_each_text_loses_just_its_dropped_lines(spark, sample, texts):
+    dropped = dict(dedup_lines(jobs.read_table(spark, sample, "documents")).select("doc_id", "dropped_lines").collect())
+    expected = [
+        (i, "\n".join(line for n, line in enumerate(text.split("\n")) if n not in dropped[i]), len(dropped[i]))
+        for i, text in sorted(texts.items())
+    ]
+    assert any(dropped.values()) and rows_of(jobs.deduplicated_lines(spark, sample)) == expected
+
+
+def test_token_totals_flag_the_texts_that_overflow_a_sequence(spark, sample, texts):
+    counts = {i: whole_text_counter(jobs.COUNTING_TOKENIZER_FILE)(text) for i, text in texts.items()}
+    expected = [(i, len(texts[i].encode()), n, n > 4096) for i, n in sorted(counts.items())]
+    assert rows_of(jobs.token_totals(spark, sample)) == expected
+
+
+def test_spelling_variants_of_the_sample_equal_those_from_all_pairs(spark, sample, texts):
+    runs = [run.encode().lower().decode() for text in texts.values() for run in re.findall("[A-Za-zÀ-ÿ]+", text)]
+    assert rows_of(jobs.spelling_variants(spark, sample)) == plain_variants(runs)
 
 
 def test_just_the_documents_with_a_benchmark_item_are_contaminated(spark, sample, texts):
@@ -84,10 +112,10 @@ def test_just_the_documents_with_a_benchmark_item_are_contaminated(spark, sample
 
 
 def test_repeated_substrings_are_digested(spark, sample, texts):
-    expected = [
-        (i, len(texts[i].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for i, spans, kept in by_counting(list(texts.items()), 400)
-    ]
+    expected = []
+    for i, spans, kept in by_counting(list(texts.items()), 400):
+        figures = len(texts[i].encode()), sum(b - a for a, b in spans), len(spans)
+        expected.append((i, *figures, hashlib.sha256(kept).hexdigest(), bool(spans), kept.decode(errors="replace")))
     assert rows_of(jobs.repeated_substrings(spark, sample)) == sorted(expected)
 
 

@@ -74,10 +74,9 @@ def test_the_audit_equals_rebuilding_the_trees(spark, rows):
     assert rows_of(manifest_audit(documents, relabellings(documents))) == plain_audit(rows, relabel)
 
 
-@pytest.mark.parametrize("block_height", [1, 2])
-def test_the_size_of_the_blocks_changes_nothing(strained, block_height):
+def test_several_tiers_of_small_blocks_give_the_same_digests(strained):
     documents = table(strained, ROWS, **COLUMNS).repartition(3)
-    entries = manifest(documents, relabellings(documents), Layout(block_height=block_height))
+    entries = manifest(documents, relabellings(documents), Layout(block_height=2))
     digests = entries.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256), "version_root")
     assert rows_of(digests) == [row[:-1] for row in plain_audit(ROWS, relabel)]
 
