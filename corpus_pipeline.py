@@ -19,7 +19,10 @@ from fundflow.scratch import materialized, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include all with a null or empty text."""
+    """Drop the documents that the quality rules reject, which include all with a null or empty text.
+
+    Long texts are measured whole. Repeated rows get the same verdict, and a probability of just one half is enough.
+    """
     return drop_low_quality(docs)
 
 
@@ -27,6 +30,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Leave each recurring line in its first document only, and drop the documents that had nothing else.
 
     ``n_chars``, if there is such a column, becomes the length of the new text. Null and empty texts pass as they are.
+    Repeated rows count as one document and are cleaned alike. A tie on the id is settled by a hash of the text, and
+    every line of a long text is read.
     """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
@@ -35,12 +40,18 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Repeated rows are one group, as are all blank texts."""
+    """Keep one row of each group of near duplicates. Repeated rows are one group, as are all blank and null texts.
+
+    The smallest id stays, and a tie on it is settled by the rows' contents. Long texts are fingerprinted whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of the table ``benchmark``, however short. Null and empty texts stay.
+
+    Long texts are searched to their end. Repeated rows go or stay together; rows that only share an id do not.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -48,6 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """A row per piece of every document, with its token ``ids`` and its place in a training sequence.
 
     A null or empty text is one piece with only the end token. Columns other than ``doc_id`` are not carried on.
+    A long text is cut into full pieces and a rest, repeated rows are each packed, and ties go to the smaller id.
     """
     return pack(sequence_pieces(docs), SEQUENCE)
 
