@@ -82,6 +82,41 @@ def test_windows_keep_the_budget_and_give_back_every_turn_once(strained, rows):
     assert seen == expected and n_with_history > 20
 
 
+def plain_windows(costs: list[int], has_system: bool, budget: int, history: int) -> list[tuple[int, int, int]]:
+    """Each window's first own turn, number of repeated turns and tokens, from walking through the turns."""
+    system = costs[0] if has_system else 0
+    room = max(budget - system, 1)
+    stride = room - min(history, room // 2)
+    windows, limit, used, was_alone = [], room, -system, False
+    for turn, cost in enumerate(costs):
+        overflows = used + cost > limit
+        while used + cost > limit:
+            limit += stride
+        if not windows or overflows or was_alone:
+            windows.append([])
+        windows[-1].append(turn)
+        was_alone, used = overflows and used < limit - room, used + cost
+
+    described = []
+    for before, own in zip([[], *windows], windows):
+        n_tokens = sum(costs[turn] for turn in own)
+        repeated = [costs[turn] for turn in before if turn or not has_system]
+        while repeated and sum(repeated) > min(history, room - n_tokens):
+            repeated.pop(0)
+        context = [system] * (has_system and bool(before)) + repeated
+        described.append((own[0], len(context), n_tokens + sum(context)))
+    return described
+
+
+def test_windows_equal_those_from_walking_through_the_turns(spark, rows):
+    windows = format_conversations(conversations(spark, rows), budget=100, history=30, tokens=F.length("text"))
+    expected = []
+    for conv_id, turns in in_turns(rows).items():
+        costs = [len(text) + chat.TOKENS_PER_TURN for _, text in turns]
+        expected += [(conv_id, *window) for window in plain_windows(costs, turns[0][0] == "system", 100, 30)]
+    assert rows_of(windows.select("conv_id", "first_turn", "n_context", "n_tokens")) == in_order(expected)
+
+
 def test_long_conversations_get_the_same_windows_from_many_tasks_as_from_one(strained, monkeypatch, rows):
     given = conversations(strained, [*rows, *((None, turn, "user", "unnamed") for turn in range(2, 40))])
     in_place = format_conversations(given, budget=60, history=20)

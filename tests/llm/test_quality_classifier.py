@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fundflow.llm import quality_classifier
 from fundflow.llm.quality_classifier import Features, Ftrl, train_classifier
-from fundflow.llm.texts import TextBlock
+from fundflow.llm.texts import PUNCTUATION_APART, TextBlock, Words
 from tests.llm.corpora import ODD_ROWS, corpus, prose, table, words
 
 
@@ -82,3 +85,30 @@ def test_without_examples_every_score_is_a_half(spark):
     classifier = train_classifier(corpus(spark, []), labels(spark, []))
     assert classifier.score(corpus(spark, [])).count() == 0
     assert {row.score for row in classifier.score(corpus(spark, ODD_ROWS)).collect()} == {0.5}
+
+
+def plain_vector(text: str, bits: int) -> np.ndarray:
+    """A dense vector of the words and word pairs of a text in which no word follows itself."""
+    found = re.findall(r"\w+|[^\w\s]+", text)
+    vector = np.zeros(1 << bits)
+    for gram, count in Counter([*zip(found), *zip(found, found[1:])]).items():
+        [hashed] = Words(TextBlock([" ".join(gram).encode()]), PUNCTUATION_APART).ngrams(len(gram))[2].tolist()
+        vector[max(1, hashed >> 64 - bits)] += count
+    return np.append(1, vector[1:] / max(1, np.linalg.norm(vector)))
+
+
+def test_scores_equal_those_of_dense_training_shard_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "EXAMPLES_PER_SHARD", 10)
+    draw, ftrl, bits = random.Random(8), Ftrl(epochs=2), 8
+    texts = ["", *(" ".join(draw.sample("Good good poor text !! ? of it".split(), 5)) for _ in range(29))]
+    documents, marks = corpus(spark, enumerate(texts)), [int("!!" not in text) for text in texts]
+    vectors, state = [plain_vector(text, bits) for text in texts], np.zeros((2, 1 << bits))
+    for epoch in range(ftrl.epochs):
+        shards = [state.copy() for _ in range(3)]
+        order = documents.select(F.xxhash64("doc_id", F.lit(epoch)), F.pmod(F.xxhash64("doc_id"), 3), "doc_id")
+        for _, shard, doc_id in sorted(order.collect()):
+            ftrl.update(shards[shard], np.arange(1 << bits), vectors[doc_id], marks[doc_id])
+        state = np.mean(shards, axis=0)
+    trained = train_classifier(documents, labels(spark, enumerate(marks)), features=Features(bits=bits), ftrl=ftrl)
+    expected = [1 / (1 + math.exp(-vector @ ftrl.weights(*state))) for vector in vectors]
+    assert [score for _, score in sorted(trained.score(documents).collect())] == pytest.approx(expected)
