@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fundflow.llm.arrays import mix, running_sum, unfold
 
@@ -78,11 +79,16 @@ def cheapest_disjoint(places: np.ndarray, costs: np.ndarray, n_wanted: int) -> n
     return chosen
 
 
+def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of ``words``, end to end, and how many each word has."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    return points.astype(np.uint64), pc.utf8_length(words).to_numpy().astype(np.int64)
+
+
 def _bigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every bigram of ``words``, in order: the number of its word, its place there and its code."""
-    texts = words.to_pylist()
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
+    points, lengths = code_points(words)
     word, place = unfold(np.maximum(lengths - 1, 0))
     first = running_sum(lengths)[word] + place
     return word, place, (mix(points[first] << np.uint64(32) | points[first + 1]) % np.uint64(N_CODES)).astype(np.int64)

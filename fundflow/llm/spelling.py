@@ -1,14 +1,14 @@
 """Grouping the spellings of a word: rare words are tied to a far more frequent word one edit away.
 
 Near words are found by pivotal prefix filtering. The two pivots of each word are joined to the bigram prefixes of
-the others (see :mod:`fundflow.llm.pivots`), and the candidates are verified by their edit distance.
+the others (see :mod:`fundflow.llm.pivots`), and the candidates are verified character by character.
 
 An alphabet has few bigrams, so a bigram alone would bring together a fixed share of the vocabulary. Position
 limits narrow that down. If the edit lies behind the shared bigram, both words have it at the same distance from
 their start and agree up to there; otherwise the same holds from their end. What is left is a *stretch* that must
 hold the edit, and a posting list has the words that agree outside it. A list that is still crowded is replaced by
-lists for the parts of its stretch, until each is small. That loses no pair, and keeps the work in proportion to
-the vocabulary and the pairs found.
+lists for the parts of its stretch, by Spark until each fits a task, and there until each is small. That loses no
+pair, and keeps the work in proportion to the vocabulary and the pairs found.
 """
 
 from __future__ import annotations
@@ -22,19 +22,20 @@ from pyspark.sql import functions as F
 from fundflow.llm import pivots
 from fundflow.llm.documents import BYTES_PER_TASK
 from fundflow.llm.expressions import ascii_lower, matches, or_empty
-from fundflow.operators.joins import lookup, pair_join
+from fundflow.llm.posting_lists import NEAR_PAIRS, near_in_lists
+from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
+from fundflow.operators.ranking import first_per_key
 from fundflow.operators.sizing import spread
-from fundflow.scratch import materialize, materialized, release
+from fundflow.scratch import materialize, materialized
 
 LETTERS = r"A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
-# A posting list is verified as it is if it makes no more candidates than this for each of its words ...
-CANDIDATES_PER_WORD = 24
-# ... and its stretch is no longer than this. Edit distances are computed on the stretch alone.
-VERIFIED_CHARS = 64
-# Otherwise its stretch is cut into this many parts.
+# A longer posting list is not given to one task: its stretch is first cut into ``_PARTS``.
+POSTINGS_PER_LIST = 20_000
 _PARTS = 4
+# The lengths of the lists are estimated from one word in this many. That affects only where a list is cut.
+_WORDS_PER_COUNT = 64
 
 
 def word_occurrences(documents: DataFrame, letters: str = LETTERS, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -45,7 +46,8 @@ def word_occurrences(documents: DataFrame, letters: str = LETTERS, min_length: i
     """
     texts = spread(documents.select("doc_id", "text"), BYTES_PER_TASK)
     runs = texts.select("doc_id", F.explode(matches(or_empty("text"), f"[{letters}]{{{min_length},}}")).alias("word"))
-    return runs.withColumn("word", ascii_lower(F.col("word")))
+    word = F.col("word")
+    return runs.withColumn("word", F.when(word.rlike("[A-Z]"), ascii_lower(word)).otherwise(word))
 
 
 def group_variants(
@@ -58,24 +60,24 @@ def group_variants(
     count ``form_n`` is ``dominance`` times the word's; otherwise both are null. ``root`` is where following the forms
     ends, so the words of one root are variants of one spelling.
 
-    Null words are ignored, words are compared whole however long, and no other column is read. Without words the
-    result is empty.
+    Null words are ignored, words are compared whole however long, and no other column is read. Bytes that are
+    not UTF-8 count as the replacement character. Without words the result is empty.
     """
     if min_length < pivots.GRAM * pivots.N_PIVOTS:
         raise ValueError(f"a word of {min_length} code points has no two disjoint bigrams")
     if dominance <= 1:
         raise ValueError(f"with a dominance of {dominance}, two words could be each other's form")
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    counts = occurrences.groupBy(F.make_valid_utf8("word").alias("word")).agg(F.count("*").alias("n"))
     vocabulary = materialize(counts.where(F.col("n") >= min_count)).where(F.length("word") >= min_length)
 
     ends = [F.struct(F.col(f"{own}.*"), F.col(other).alias("near")) for own, other in ("ab", "ba")]
-    neighbours = stack(vocabulary, near_pairs(vocabulary).select(F.inline(F.array(*ends))))
-    commonest = F.min_by("near", F.when(F.col("near").isNotNull(), F.struct(-F.col("near.n"), "near.word")))
-    words = neighbours.groupBy("word", "n").agg(F.count("near").alias("n_near"), commonest.alias("near"))
-    form = F.when(F.col("near.n") >= dominance * F.col("n"), F.col("near"))
-    words = materialize(words.withColumns({"form": form["word"], "form_n": form["n"]}).drop("near"))
-    rooted = lookup(words, _roots(words), ["word"])
-    return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    links = near_pairs(vocabulary).select(F.inline(F.array(*ends)))
+    dominated = links.where(F.col("near.n") >= dominance * F.col("n"))
+    offers = dominated.selectExpr("word", "near.word AS form", "near.n AS form_n")
+    forms = _with_roots(materialize(first_per_key(offers, ["word"], [F.desc("form_n"), "form"])))
+    counted = even_join(vocabulary, links.groupBy("word").agg(F.count("*").alias("n_near")), ["word"], "left")
+    words = even_join(counted.fillna({"n_near": 0}), forms, ["word"], "left")
+    return words.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 @materialized
@@ -85,14 +87,14 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     ``vocabulary`` has distinct values of ``word``, each of four or more code points, with a count ``n``.
     """
     grams = vocabulary.mapInArrow(partial(pivots.prefix_grams, counts=_gram_counts(vocabulary)), pivots.PREFIX_GRAMS)
-    postings, found = _postings(materialize(grams)), []
-    while True:
-        listed = _in_useful_lists(postings)
-        found.append(_verified(listed.where(~F.col("is_crowded"))))
-        crowded = listed.where("is_crowded")
-        if crowded.isEmpty():
-            return stack(*found).distinct()
-        postings = _narrowed(crowded)
+    postings, bounded = _listed(_postings(materialize(grams))), []
+    while not (crowded := _crowded_lists(postings)).isEmpty():
+        bounded.append(lookup(postings, crowded, ["list"], "left_anti"))
+        postings = materialize(_listed(_narrowed(lookup(postings, crowded, ["list"], "left_semi"))))
+    lists = stack(*bounded, postings).drop("gram").repartition("list").sortWithinPartitions("list")
+    ends = F.struct("word", "n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"))
+    pairs = lists.mapInArrow(near_in_lists, NEAR_PAIRS)
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _gram_counts(vocabulary: DataFrame) -> np.ndarray:
@@ -122,21 +124,17 @@ def _stretch_length() -> Column:
     return F.col("base") - F.col("head") - F.col("tail")
 
 
-def _in_useful_lists(postings: DataFrame) -> DataFrame:
-    """The postings that meet a candidate, each with its ``list`` and whether that ``is_crowded``."""
+def _listed(postings: DataFrame) -> DataFrame:
+    """Add each posting's ``list``: a hash of its bigram, its position limits and the characters outside its stretch."""
     outside = F.left("word", "head"), F.right("word", "tail")
-    keyed = postings.withColumn("list", F.xxhash64("gram", "base", "head", "tail", *outside))
-    lists = keyed.groupBy("list").agg(
-        F.count("*").alias("size"),
-        F.count_if("is_pivot").alias("n_pivots"),
-        F.bool_or(F.length("word") == F.col("base")).alias("has_base"),
-        F.max(_stretch_length()).alias("stretch"),
-    )
-    # With a stretch of one character, all words of one length are near each other; narrowing would gain nothing.
-    is_busy = (F.col("n_pivots") > CANDIDATES_PER_WORD) & (F.col("stretch") > 1)
-    useful = lists.where("size > 1 AND n_pivots > 0 AND has_base")
-    marked = useful.select("list", (is_busy | (F.col("stretch") > VERIFIED_CHARS)).alias("is_crowded"))
-    return materialize(lookup(keyed, marked, ["list"], "inner"))
+    return postings.withColumn("list", F.xxhash64("gram", "base", "head", "tail", *outside))
+
+
+def _crowded_lists(postings: DataFrame) -> DataFrame:
+    """The lists that are too long for a task. One with a stretch of one character is bounded by the alphabet."""
+    counted = postings.where((F.pmod(F.xxhash64("word"), _WORDS_PER_COUNT) == 0) & (_stretch_length() > 1))
+    sizes = counted.groupBy("list").count()
+    return materialize(sizes.where(F.col("count") * _WORDS_PER_COUNT > POSTINGS_PER_LIST).select("list"))
 
 
 def _narrowed(postings: DataFrame) -> DataFrame:
@@ -145,34 +143,15 @@ def _narrowed(postings: DataFrame) -> DataFrame:
     parts = postings.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     start, end = (F.floor(length * (F.col("part") + step) / n_parts) for step in (0, 1))
     limits = {"head": (F.col("head") + start).cast("int"), "tail": (F.col("tail") + length - end).cast("int")}
-    return parts.withColumns(limits).drop("part", "list", "is_crowded")
-
-
-def _verified(postings: DataFrame) -> DataFrame:
-    """The pairs of a pivot and a prefix in the same list whose words really are one edit apart."""
-    stretch = F.substring("word", F.col("head") + 1, F.length("word") - F.col("head") - F.col("tail"))
-    entry = F.struct(
-        F.struct("word", "n").alias("owner"),
-        "last_gram",
-        stretch.alias("stretch"),
-        (F.length("word") == F.col("base")).alias("is_base"),
-    )
-    prefixes = postings.select("list", entry.alias("prefix"))
-    candidates = pair_join(prefixes, postings.where("is_pivot").select("list", entry.alias("pivot")), ["list"])
-    pivot, prefix = F.col("pivot"), F.col("prefix")
-    is_wanted = (pivot["last_gram"] <= prefix["last_gram"]) & (pivot["is_base"] | prefix["is_base"])
-    near = candidates.where(is_wanted & (F.levenshtein(pivot["stretch"], prefix["stretch"]) == 1))
-    owners = pivot["owner"], prefix["owner"]
-    return near.select(F.least(*owners).alias("a"), F.greatest(*owners).alias("b"))
-
-
-def _roots(words: DataFrame) -> DataFrame:
-    """The ``root`` of each word that has a form. Every pass doubles the number of forms that have been followed."""
-    reached = materialize(words.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root")))
+    return parts.withColumns(limits).drop("part")
+
+
+def _with_roots(forms: DataFrame) -> DataFrame:
+    """Add the ``root`` to each ``word`` with a ``form``. Every pass doubles the number of forms followed."""
+    reached = forms.withColumn("root", F.col("form"))
     while True:
-        onward = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        stepped = lookup(reached.select("word", "root"), onward, ["root"])
-        earlier, reached = reached, materialize(stepped.withColumn("root", F.coalesce("further", "root")))
-        release(earlier)
-        if reached.where(F.col("further").isNotNull()).isEmpty():
-            return reached.select("word", "root")
+        stepped = lookup(reached, reached.selectExpr("word AS root", "root AS further"), ["root"])
+        stored = materialize(stepped.withColumn("root", F.coalesce("further", "root")))
+        reached = stored.drop("further")
+        if stored.where(F.col("further").isNotNull()).isEmpty():
+            return reached

@@ -1,19 +1,19 @@
-"""Spelling variants against comparing every two words. All words are made up."""
+"""Spelling variants against comparing all words that begin or end alike. All words are made up."""
 
 from __future__ import annotations
 
 import itertools
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fundflow.llm import spelling
+from fundflow.llm import pivots, posting_lists, spelling
 from fundflow.llm.pivots import cheapest_disjoint
-from fundflow.llm.spelling import group_variants, near_pairs, word_occurrences
+from fundflow.llm.spelling import group_variants, word_occurrences
 from tests.llm.corpora import ODD_ROWS, corpus, table
 from tests.support import in_order, rows_of
 
@@ -27,7 +27,12 @@ def are_near(a: str, b: str) -> bool:
 
 def plain_groups(words: list[str], min_length: int = 7) -> list[tuple]:
     counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= 2}
-    near = {word: [other for other in counts if are_near(word, other)] for word in counts}
+    # One edit cannot touch both ends of a word.
+    ends, by_end = {word: (word[: min_length // 2], word[-(min_length // 2) :]) for word in counts}, defaultdict(set)
+    for word, (first, last) in ends.items():
+        by_end[first].add(word)
+        by_end[last].add(word)
+    near = {w: [other for other in by_end[a] | by_end[b] if are_near(w, other)] for w, (a, b) in ends.items()}
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
     forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
 
@@ -55,7 +60,8 @@ def test_groups_equal_those_from_all_pairs(spark, alphabet):
 
 
 def test_narrowing_crowded_lists_loses_no_pair(strained, monkeypatch):
-    monkeypatch.setattr(spelling, "CANDIDATES_PER_WORD", 1)
+    monkeypatch.setattr(spelling, "POSTINGS_PER_LIST", 1)
+    strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     words = dense_words(2, "abc", 400)
     assert rows_of(group_variants(occurrences(strained, words), min_length=4)) == plain_groups(words, 4)
 
@@ -78,17 +84,19 @@ def test_very_long_words_are_compared_whole(spark):
 
 
 def test_candidates_stay_in_proportion_to_the_vocabulary(spark, monkeypatch):
-    joined, join = [], spelling.pair_join
+    verified, verify = [], posting_lists._Spellings.one_edit_apart
 
-    def counting_join(*sides):
-        joined.append((candidates := join(*sides)).count())
-        return candidates
+    def counting(self, a, b):
+        verified.append(len(a))
+        return verify(self, a, b)
 
-    monkeypatch.setattr(spelling, "pair_join", counting_join)
+    monkeypatch.setattr(posting_lists._Spellings, "one_edit_apart", counting)
     draw = random.Random(4)
-    words = {"".join(draw.choices("abcdef", k=12)) for _ in range(20_000)}
-    near_pairs(table(spark, [(word, 2) for word in words], word=pa.string(), n=pa.int64()))
-    assert sum(joined) < 40 * len(words)
+    words = sorted({"".join(draw.choices("abcdef", k=12)) for _ in range(20_000)})
+    [grams] = pivots.prefix_grams([pa.record_batch({"word": words, "n": [2] * len(words)})], np.ones(pivots.N_CODES))
+    postings = spelling._listed(spelling._postings(spark.createDataFrame(pa.table(grams))))
+    list(posting_lists.near_in_lists(postings.toArrow().sort_by("list").to_batches()))
+    assert 0 < sum(verified) < 40 * len(words)
 
 
 def test_pivots_are_the_cheapest_disjoint_bigrams():
