@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundflow.llm.bloom import BloomFilter
 from fundflow.llm.expressions import or_empty
 from fundflow.operators.joins import even_join
-from fundflow.operators.sizing import fits_broadcast, spread
+from fundflow.operators.sizing import fits_broadcast, is_tiny, spread
 from fundflow.scratch import is_materialized, materialize
 
 # Ids may be null or shared, so findings refer to a document by its id together with a hash of its text.
@@ -54,21 +54,39 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return adding_columns(documents, join)
 
 
+def attach_to_texts(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """:func:`attach` for a result that carries the texts on. They are read twice, and only those with findings move."""
+    stored = findings if is_materialized(findings) else materialize(findings)
+    if is_tiny(stored):
+        return attach(documents, stored)
+
+    def join(rows: DataFrame) -> DataFrame:
+        others, suspects = sifted(rows.withColumn(DOC, document_key()), stored)
+        return even_join(suspects, stored, [DOC], "left").unionByName(others, allowMissingColumns=True).drop(DOC)
+
+    return adding_columns(documents, join)
+
+
 def excluding(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose ``DOC`` is not in ``unwanted``, without shuffling the texts that stay.
 
     If there are too many to broadcast, the rows are read twice: those that a Bloom filter clears go straight on,
     and only the others are joined.
     """
-    unwanted, key = materialize(unwanted.select(DOC).distinct()), F.xxhash64(DOC)
+    unwanted = materialize(unwanted.select(DOC).distinct())
     if fits_broadcast(unwanted):
         return keyed.join(F.broadcast(unwanted), [DOC], "left_anti")
-    bloom = BloomFilter.of(unwanted, key)
-    is_suspect = bloom.might_contain(keyed.sparkSession, F.col("_key"))
+    others, suspects = sifted(keyed, unwanted)
+    return others.unionByName(even_join(suspects, unwanted, [DOC], "left_anti"))
+
+
+def sifted(keyed: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``keyed`` whose ``DOC`` is certainly not in the table ``stored``, and the rest. Nothing is shuffled."""
+    key = F.xxhash64(DOC)
+    is_suspect = BloomFilter.of(stored, key).might_contain(keyed.sparkSession, F.col("_key"))
     # A generator keeps Spark from hashing the text anew for every use of the key in the filter.
     hashed = keyed.withColumn("_key", F.explode(F.array(key)))
-    cleared = even_join(hashed.where(is_suspect), unwanted, [DOC], "left_anti")
-    return hashed.where(~is_suspect).unionByName(cleared).drop("_key")
+    return hashed.where(~is_suspect).drop("_key"), hashed.where(is_suspect).drop("_key")
 
 
 def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -41,6 +41,8 @@ END_OF_DOCUMENT = 1
 # One document in this many is kept out of the classifier's training, to measure it on.
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
+# A repeated passage of this many words marks a document, however few bytes it has.
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -166,15 +168,19 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is in long repeated passages, and what is left without them.
 
     The digest covers the remaining bytes. In ``text``, the rest of a character that was cut is a replacement character.
+    ``n_passage_words`` counts the words in repeated passages of ``PASSAGE_WORDS`` or more, which may be too short in bytes
+    to be removed. A document ``has_repeats`` if it loses bytes or has such a passage.
     """
     n_bytes = F.octet_length(or_empty("text")).cast("bigint")
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    n_words = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, words: n + words["end"] - words["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        (F.size("spans") + F.size("passages") > 0).alias("has_repeats"),
+        n_words.alias("n_passage_words"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 

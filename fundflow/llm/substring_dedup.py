@@ -9,22 +9,26 @@ its own array by deep-shallow sorting. Hashes only choose the buckets; what is e
 3. Each bucket is sorted. One with too many pieces is sorted in slices, and what is distinct in each slice is cut
    into finer buckets and goes through steps 2 and 3 again. Copies thereby shrink a hundredfold per pass, and
    pieces that merely share a passage drift apart, so no task ever holds more than a bounded group.
+
+Fifty short words take far fewer bytes than fifty long ones. To find passages by their number of words, the same
+steps run on texts in which every word has been replaced by a code of fixed width.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.arrays import bind
-from fundflow.llm.documents import DOC, attach, keyed_bytes
+from fundflow.llm.documents import DOC, attach_to_texts, keyed_bytes, sifted
 from fundflow.llm.expressions import or_empty
-from fundflow.llm.suffix_pieces import LISTED_PIECES, SORT_RESULTS, list_pieces, sort_pieces
+from fundflow.llm.suffix_pieces import CODE_BYTES, LISTED_PIECES, SORT_RESULTS, code_words, list_pieces, sort_pieces
 from fundflow.operators.joins import even_join, lookup
 from fundflow.operators.merges import stack
-from fundflow.scratch import materialize, release, released_afterwards
+from fundflow.scratch import materialize, materialized, release, released_afterwards
 
 MIN_BYTES = 400
 # A bucket with more pieces than this is sorted in slices of about this many.
@@ -33,33 +37,63 @@ PIECES_PER_SLICE = 128
 _NARROWING = 7
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """Add ``spans``, the repeated ranges of each text's UTF-8 bytes, and ``kept``, the bytes outside them.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else in the input, be it
     in the same document or overlapping itself. All occurrences go, and no match crosses documents. ``spans`` holds
     maximal ranges ``(start, end)`` in order. ``kept`` is binary, since a range may end inside a character.
 
-    Null and empty texts have no spans and keep no bytes. A row that comes twice repeats itself, so both lose
+    With ``min_words``, it also adds ``passages``: the maximal ranges of words, numbered from 0, that are covered by
+    repeated runs of that many words. These are reported and not removed. Words are parted by any ASCII white space
+    and compared by a 24-bit hash, so no passage is missed, but one may on rare occasions be taken for a word longer.
+
+    Null and empty texts have no ranges and keep no bytes. A row that comes twice repeats itself, so both lose
     their whole text if it has ``min_bytes``.
     """
-    if min_bytes < 1:
-        raise ValueError(f"min_bytes must be positive, not {min_bytes}")
-    marked = attach(documents, _merged(_repeated_ranges(keyed_bytes(documents), min_bytes)))
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError(f"min_bytes and min_words must be positive, not {min_bytes} and {min_words}")
+    texts = keyed_bytes(documents)
+    findings = _byte_spans(texts, min_bytes)
+    if min_words:
+        findings = even_join(findings, _word_passages(texts, min_words), [DOC], "full")
+    marked = attach_to_texts(documents, findings)
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in findings.drop(DOC).columns})
     return marked.withColumn("kept", bind(or_empty("text").cast("binary"), partial(_outside, F.col("spans"))))
 
 
-def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges ``(DOC, start, end)``, which may overlap, that cover just the repeated strings of ``length`` bytes."""
+@materialized
+def _byte_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``spans`` of each ``DOC`` that has any."""
+    return _merged(_repeated_ranges(texts, min_bytes, lambda rows: rows))
+
+
+@materialized
+def _word_passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``passages`` of each ``DOC`` that may have any. A match that runs into part of a code does not cover its word."""
+
+    def whole_words(span: Column) -> Column:
+        return F.struct(F.ceil(span["start"] / CODE_BYTES).alias("start"), F.floor(span["end"] / CODE_BYTES).alias("end"))
+
+    ranges = _repeated_ranges(texts, CODE_BYTES * min_words, lambda rows: rows.mapInArrow(code_words, rows.schema))
+    passages = F.filter(F.transform("spans", whole_words), lambda words: words["end"] - words["start"] >= min_words)
+    return _merged(ranges).select(DOC, passages.alias("passages"))
+
+
+def _repeated_ranges(texts: DataFrame, length: int, spelt: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Ranges ``(DOC, start, end)``, which may overlap, that cover just the repeated strings of ``length`` bytes.
+
+    They refer to the texts as ``spelt`` rewrites them.
+    """
     reach = length - length // 3
     with released_afterwards() as spared:
-        listed = materialize(texts.mapInArrow(partial(list_pieces, length=length, reach=reach), LISTED_PIECES))
-        spared.append(involved := materialize(_with_their_pieces(texts, _in_groups(listed))))
+        listed = materialize(spelt(texts).mapInArrow(partial(list_pieces, length=length, reach=reach), LISTED_PIECES))
+        spared.append(involved := materialize(_with_their_pieces(texts, _in_groups(listed), spelt)))
     pieces, ranges = _with_bytes(involved), []
     while True:
         reach = max(1, reach // _NARROWING)
-        ordered = pieces.drop("bucket").repartition("group").sortWithinPartitions("group")
+        # Dealt by hash, several full slices could meet in one task. Ranges are cut by their numbers of pieces.
+        ordered = pieces.drop("bucket").repartitionByRange("group").sortWithinPartitions("group")
         results = materialize(ordered.mapInArrow(partial(sort_pieces, length=length, next_reach=reach), SORT_RESULTS))
         release(involved)
         ranges.append(results.where(F.col("end").isNotNull()).select(DOC, "start", "end"))
@@ -79,11 +113,12 @@ def _in_groups(pieces: DataFrame) -> DataFrame:
     return placed.withColumns({"group": group, "sliced": F.col("n_slices") > 1}).drop("n_slices")
 
 
-def _with_their_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+def _with_their_pieces(texts: DataFrame, pieces: DataFrame, spelt: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each distinct text that has any of ``pieces``, with those and with how many of them were listed."""
     piece = F.struct("start", "n_bytes", "lead", "echo", "group", "sliced")
-    wanted = pieces.groupBy(DOC).agg(F.collect_set(piece).alias("pieces"), F.count("*").alias("n_listed"))
-    return even_join(texts.dropDuplicates([DOC]), materialize(wanted), [DOC])
+    wanted = materialize(pieces.groupBy(DOC).agg(F.collect_set(piece).alias("pieces"), F.count("*").alias("n_listed")))
+    _, suspects = sifted(texts, wanted)
+    return even_join(spelt(suspects).dropDuplicates([DOC]), wanted, [DOC])
 
 
 def _with_bytes(texts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Neighbouring windows mostly share an anchor. They travel together as a *piece*,
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,18 +18,29 @@ import xxhash
 from fundflow.llm.arrays import eight_bytes, in_company, run_starts, runs, unfold
 from fundflow.llm.documents import DOC, DOC_FIELD
 from fundflow.llm.suffix_sort import sort_suffixes
-from fundflow.llm.texts import TextBlock, text_blocks
+from fundflow.llm.texts import PUNCTUATION_ATTACHED, TextBlock, Words, text_blocks
 
 # A piece has ``n_bytes`` from ``start`` on, and its anchor lies ``lead`` bytes after ``start``. In periodic text
 # the same piece comes many times in a row. It is then listed once, and ``echo`` counts the windows of its copies.
 LISTED_PIECES = f"{DOC_FIELD}, start bigint, bucket bigint, lead bigint, n_bytes bigint, echo bigint"
 # A row with an ``end`` is a range of repeated bytes. One with a ``text`` is a piece that has to be sorted again.
 SORT_RESULTS = f"{DOC_FIELD}, start bigint, end bigint, bucket bigint, lead bigint, text binary"
+# The width of a word's code.
+CODE_BYTES = 3
 
 _WINDOWS_AT_ONCE = 1 << 16
 _PIECES_AT_ONCE = 4096
 
 
+def code_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by ``CODE_BYTES`` of the hash of each of its words, with nothing between them."""
+    for rows, block in text_blocks(batches):
+        words = Words(block, PUNCTUATION_ATTACHED)
+        codes = words.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -CODE_BYTES:].tobytes()
+        texts = [codes[start:end] for start, end in itertools.pairwise((CODE_BYTES * words.bounds).tolist())]
+        yield pa.record_batch({DOC: rows[DOC], "text": pa.array(texts, pa.binary())})
+
+
 def list_pieces(batches: Iterable[pa.RecordBatch], length: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Cut all windows of all texts into ``LISTED_PIECES``."""
     for rows, block in text_blocks(batches):

@@ -21,7 +21,7 @@ from tests.llm.test_licenses import words_of
 from tests.llm.test_packing import ids_of
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_spelling import plain_groups as plain_variants
-from tests.llm.test_substring_dedup import by_counting
+from tests.llm.test_substring_dedup import by_counting, passages_by_counting
 from tests.llm.test_token_counts import whole_text_counter
 from tests.support import rows_of
 
@@ -112,10 +112,11 @@ def test_just_the_documents_with_a_benchmark_item_are_contaminated(spark, sample
 
 
 def test_repeated_substrings_are_digested(spark, sample, texts):
-    expected = []
+    expected, passages = [], dict(passages_by_counting(list(texts.items()), 51).keys())
     for i, spans, kept in by_counting(list(texts.items()), 400):
         figures = len(texts[i].encode()), sum(b - a for a, b in spans), len(spans)
-        expected.append((i, *figures, hashlib.sha256(kept).hexdigest(), bool(spans), kept.decode(errors="replace")))
+        verdict = bool(spans or passages[i]), sum(b - a for a, b in passages[i])
+        expected.append((i, *figures, hashlib.sha256(kept).hexdigest(), *verdict, kept.decode(errors="replace")))
     assert rows_of(jobs.repeated_substrings(spark, sample)) == sorted(expected)
 
 

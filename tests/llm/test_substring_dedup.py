@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from fundflow.llm import substring_dedup, suffix_pieces
 from fundflow.llm.substring_dedup import remove_repeats
 from fundflow.llm.suffix_sort import sort_suffixes
-from tests.llm.corpora import ODD_ROWS, corpus, prose
+from tests.llm.corpora import ODD_ROWS, corpus, prose, words
 
 FRAGMENTS = st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"ab" * 20, b"a" * 30])
 
@@ -43,6 +43,20 @@ def by_counting(rows: list[tuple], length: int) -> Counter:
     return results
 
 
+def passages_by_counting(rows: list[tuple], length: int) -> Counter:
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    times = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    results = Counter()
+    for (doc_id, _), text in zip(rows, texts):
+        covered = np.zeros(len(text), bool)
+        for i in range(len(text) - length + 1):
+            if times[text[i : i + length]] > 1:
+                covered[i : i + length] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
+        results[doc_id, tuple(zip(edges[::2], edges[1::2]))] += 1
+    return results
+
+
 def removed_from(documents, *length: int) -> Counter:
     found = remove_repeats(documents, *length).collect()
     return Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
@@ -90,5 +104,28 @@ def test_slicing_crowded_buckets_loses_nothing(spark, monkeypatch, length):
     assert removed_from(corpus(spark, rows).repartition(3), length) == by_counting(rows, length)
 
 
+def test_passages_are_found_by_their_words_however_few_bytes_they_have(strained):
+    short = [word[:3] for word in words(1, 51)]
+    fifty = " ".join(word[:3] for word in words(2, 50))
+    rows = [
+        *ODD_ROWS,
+        (1, f"one {' '.join(short)} two"),
+        (2, "three four " + " \n".join(short)),
+        (3, f"five {fifty} six"),
+        (4, f"seven {fifty} eight"),
+        (5, "a " * 51),
+        (6, "b " * 52),
+        (7, prose(3)),
+        (7, prose(3)),
+        (None, prose(4, 20_000)),
+        (8, prose(4, 20_000)[5_000:9_000]),
+    ]
+    found = remove_repeats(corpus(strained, rows, "passages", "_key"), min_words=51).collect()
+    assert Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found) == passages_by_counting(rows, 51)
+    assert Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == by_counting(rows, 400)
+    assert {row.doc_id for row in found if row.passages and not row.spans} == {1, 2, 6}
+    assert {row["_key"] for row in found} == {"_key"}
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert remove_repeats(corpus(spark, [])).count() == 0
+    assert remove_repeats(corpus(spark, []), min_words=51).count() == 0
