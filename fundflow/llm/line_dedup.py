@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.arrays import bind
 from fundflow.llm.arrays import mix, range_sums, run_starts, running_sum, runs, unfold
-from fundflow.llm.documents import DOC, DOC_FIELD, attach, keeping_columns, keyed_bytes, keyed_texts
+from fundflow.llm.documents import DOC, DOC_FIELD, attach_to_texts, keeping_columns, keyed_bytes, keyed_texts
 from fundflow.llm.expressions import indexes, matches
 from fundflow.llm.texts import PUNCTUATION_ATTACHED, TextBlock, Words, text_blocks
 from fundflow.operators.joins import even_join, lookup
@@ -117,7 +117,7 @@ def dedup_lines(
     unchanged. Repeats within a document count once, and so do rows with the same id and text.
     """
     dropped = F.col("dropped_lines")
-    marked = attach(documents, _dropped_lines(documents, min_documents, tree, keep_first))
+    marked = attach_to_texts(documents, _dropped_lines(documents, min_documents, tree, keep_first))
 
     def without_dropped(all_lines: Column) -> Column:
         staying = F.array_except(indexes(F.size(all_lines)), dropped)
