@@ -38,15 +38,30 @@ def column_at(grid: Column, position: Column) -> Column:
 
 
 def cells_by_row(grid: Column) -> Column:
-    """For each row, all cells that cover it: first those that reach down from above, then its own."""
+    """For each row, all cells that cover it: first those that reach down from above, then its own.
 
-    def with_hanging(tall: Column) -> Column:
-        def covering(own: Column, row: Column) -> Column:
-            return F.concat(F.filter(tall, lambda cell: (cell["top"] < row) & (row < cell["bottom"])), own)
+    Each cell is entered once per row that it covers, and the sorted entries are cut at a mark before each row. The
+    cost thus follows the size of the result, where searching all tall cells for every row would be quadratic.
+    """
 
-        return F.transform(grid, covering)
+    def entry(row: Column, order: Column, cell: Column) -> Column:
+        return F.struct(row.cast("int").alias("row"), order.alias("order"), cell.alias("cell"))
 
-    return bind(F.filter(F.flatten(grid), lambda cell: cell["bottom"] > cell["top"] + 1), with_hanging)
+    def covered(cell: Column, order: Column) -> Column:
+        rows = F.sequence(cell["top"], F.least(cell["bottom"], F.size(grid)) - 1)
+        return F.transform(rows, lambda row: entry(row, order, cell))
+
+    def cut_at_marks(cells: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            return F.transform(grid, lambda _, row: F.slice(cells, cuts[row] + 2, cuts[row + 1] - cuts[row] - 1))
+
+        places = F.array_compact(F.transform(cells, lambda cell, place: F.when(cell.isNull(), place)))
+        return bind(F.array_append(places, F.size(cells)), between)
+
+    marks = F.transform(grid, lambda own, row: entry(row, F.lit(-1), F.get(own, F.size(own))))
+    entries = F.sort_array(F.concat(marks, F.flatten(F.transform(F.flatten(grid), covered))))
+    has_tall_cell = F.exists(F.flatten(grid), lambda cell: cell["bottom"] > cell["top"] + 1)
+    return F.when(has_tall_cell, bind(entries["cell"], cut_at_marks)).otherwise(grid)
 
 
 def expanded(cells: Column) -> Column:

@@ -62,6 +62,13 @@ def test_rows_and_company_columns_equal_those_of_the_filled_table(spark):
     ]
 
 
+def test_a_long_table_of_tall_cells_is_expanded(spark):
+    rows = [[("Symbol", 1, 1), ("Security", 1, 1)], *([(f"S{n}", 1, 2)] for n in range(20_000))]
+    fetches = frame(spark, INDEX_PAGES, [index_fetch(markup(rows))])
+    expanded = constituents.table_rows(constituents.latest_pages(fetches, frame(spark, TABLE_SOURCES, SOURCES)))
+    assert rows_of(expanded.select("row_pos", "cells")) == list(enumerate(filled(rows)[1:]))
+
+
 def test_companies_are_loaded_from_pages_with_enormous_spans(spark, tmp_path):
     def page(number: int, width: int) -> tuple:
         def plain(*texts: str) -> list[tuple]:
