@@ -7,7 +7,8 @@ their views, grants and indexes last.
 
 A table created here has one column more than declared: an indexed ``slice`` number, by whose ranges several
 connections can each read a part of it. Any other table or view is measured first, and read by ranges of the
-columns that it has (see :mod:`fundflow.sources.ranges`).
+columns that it has (see :mod:`fundflow.sources.ranges`). So is one whose slices have become uneven, as happens when
+another program adds rows to it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
@@ -37,6 +39,8 @@ STAGING_ATTEMPTS = 3
 SLICE, N_SLICES = "slice", 1024
 # Rows are given a slice in runs of this many, so that a slice lies on few of the database's pages.
 _ROWS_PER_RUN = 1000
+# Slices are used only if no connection would read more than this many times its share of the rows.
+_TOLERATED_LOAD = 2
 
 _NAME_OPTION = "table."
 _TABLE_NAME = re.compile(r'(?:(?P<schema>\w+|"[^"]+")\.)?(?P<table>\w+|"[^"]+")')
@@ -142,7 +146,7 @@ class Database:
         may ignore case or outer spaces. The connections share no snapshot, so nothing should write meanwhile.
         """
         columns, name = self._require(table), self._name(table)
-        if SLICE in columns:
+        if self._is_sliced(name, columns):
             slices = {"partitionColumn": columns[SLICE].name, "lowerBound": "0", "upperBound": str(N_SLICES)}
             rows = self.spark.read.jdbc(self.url, name, properties=self.properties | slices)
         else:
@@ -209,6 +213,18 @@ class Database:
             with suppress(Py4JJavaError):
                 self.execute(f"DROP TABLE {staging}")
 
+    def _is_sliced(self, name: str, columns: Mapping[str, StoredColumn]) -> bool:
+        """Whether slice numbers divide the table. Other programs leave them null, or have their own use for the name."""
+        if SLICE not in columns or _NUMBERS.get(columns[SLICE].kind) != "INTEGER":
+            return False
+        number, n_connections = _quoted(columns[SLICE].name), int(self.properties["numPartitions"])
+        within = f"{number} BETWEEN 0 AND {N_SLICES - 1}"
+        sizes = self._fetch(f"SELECT {number}, COUNT(*) FROM {name} WHERE {within} GROUP BY {number}")
+        loads = Counter({0: self._measure(name).count((f"({number} IS NULL OR NOT {within})",))})
+        for slice_number, n_rows in sizes:
+            loads[int(slice_number) * n_connections // N_SLICES] += int(n_rows)
+        return max(loads.values()) <= _TOLERATED_LOAD * max(_ROWS_PER_RUN, loads.total() / n_connections)
+
     def _fill(self, staging: str, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, staging, "overwrite", self.properties)
 

@@ -126,3 +126,13 @@ def test_an_import_quarantines_what_it_cannot_convert_and_publishes_only_if_all_
     warehouse.append("funds", frame(spark, FUNDS, [("BI", "Birch")]))
     with pytest.raises(FileExistsError):
         import_existing_database(*job)
+
+
+@pytest.mark.parametrize(("kind", "value"), [("INTEGER", None), ("INTEGER", 7), ("INTEGER", 10**6), ("VARCHAR(9)", "thin")])
+def test_a_slice_column_that_does_not_divide_the_rows_is_not_relied_on(database, monkeypatch, kind, value):
+    monkeypatch.setattr("fundflow.sources.database._ROWS_PER_RUN", 1)
+    trades = [trade("AL", f"S{n}", n) for n in range(100)]
+    database.execute(DECLARED, f"ALTER TABLE activity ADD COLUMN slice {kind}")
+    insert(database, "activity", [(n, *row, value) for n, row in enumerate(trades)])
+    read = database.read(ACTIVITY)
+    assert rows_of(read) == in_order(trades) and largest_share(read) == 0.25
