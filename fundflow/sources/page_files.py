@@ -10,10 +10,8 @@ settings and credentials.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from fundflow import filesystem
 from fundflow.operators.joins import even_join, lookup
 from fundflow.schemas import PAGE_LISTING
 from fundflow.scratch import materialize
+from fundflow.sources.arrow_stores import open_store
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -32,9 +31,9 @@ def save_pages(pages: DataFrame, folder: str) -> None:
     """Write each row's ``html`` as a UTF-8 file, empty if it is null, and the listing of all of them.
 
     Spark has no writer for files with given names and exact contents, so tasks write them through Arrow's file
-    systems. A retried task writes the same bytes to the same names, so it does no harm.
+    systems, set up as the session's are. A retried task writes the same bytes to the same names, so it does no harm.
     """
-    store, directory = _html_directory(pages.sparkSession, folder)
+    store, directory = open_store(pages.sparkSession, f"{folder}/html")
     store.create_dir(directory)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,9 +69,3 @@ def read_pages(listing: DataFrame, folder: str) -> DataFrame:
 
 def _listing_path(folder: str) -> str:
     return f"{folder}/{PAGE_LISTING.name}.parquet"
-
-
-def _html_directory(spark: SparkSession, folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The files' directory for Arrow, which calls Hadoop's ``s3a`` scheme ``s3``."""
-    uri = filesystem.qualified(spark, f"{folder}/html").replace("s3a://", "s3://", 1)
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
