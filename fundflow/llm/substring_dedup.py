@@ -118,7 +118,9 @@ def _with_their_pieces(texts: DataFrame, pieces: DataFrame, spelt: Callable[[Dat
     piece = F.struct("start", "n_bytes", "lead", "echo", "group", "sliced")
     wanted = materialize(pieces.groupBy(DOC).agg(F.collect_set(piece).alias("pieces"), F.count("*").alias("n_listed")))
     _, suspects = sifted(texts, wanted)
-    return even_join(spelt(suspects).dropDuplicates([DOC]), wanted, [DOC])
+    # Stored keys are nullable. If the join had to cast these to match, it would shuffle the texts a second time.
+    keyed = spelt(suspects).withColumn(DOC, F.col(DOC).cast(wanted.schema[DOC].dataType))
+    return even_join(keyed.dropDuplicates([DOC]), wanted, [DOC])
 
 
 def _with_bytes(texts: DataFrame) -> DataFrame:
