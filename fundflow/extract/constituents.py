@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.extract import locations
 from fundflow.extract.fetches import best_fetch, is_success, mark_fetches
 from fundflow.extract.html_tables import spread_for_parsing, with_table_grid
 from fundflow.extract.mapping import BUILT_IN, CompanyMapping
@@ -39,10 +40,22 @@ def all_versions(index_pages: DataFrame, table_sources: DataFrame, mapping: Comp
     return _parse(mark_fetches(index_pages.where(is_success())), table_sources, mapping)
 
 
+def table_locations(index_pages: DataFrame, table_sources: DataFrame, mapping: CompanyMapping = BUILT_IN) -> DataFrame:
+    """Where the constituent table stands on the best fetch of every page of a configured list, if that has a body."""
+    readable = best_fetch(mark_fetches(index_pages), PAGE_KEY).where(F.col("fault").isNull())
+    return locations.locate(_configured(readable, table_sources).select(*PAGE_KEY, "table_idx", "html"), mapping)
+
+
+def _configured(fetches: DataFrame, table_sources: DataFrame) -> DataFrame:
+    return lookup(spread_for_parsing(fetches), table_sources, ["list_name"], "inner")
+
+
 def _parse(fetches: DataFrame, table_sources: DataFrame, mapping: CompanyMapping) -> DataFrame:
     """Read each page's configured table into a ``grid``, with the ``positions`` of the company columns in it."""
-    configured = lookup(spread_for_parsing(fetches), table_sources, ["list_name"], "inner")
-    pages, grid = with_table_grid(configured.drop("url", "status", "succeeded")), F.col("grid")
+    configured = _configured(fetches, table_sources).drop("url", "status", "succeeded")
+    if mapping.follow_moved_tables:
+        configured = locations.follow(configured, mapping)
+    pages, grid = with_table_grid(configured), F.col("grid")
     positions = F.struct(*(grids.find_title(grid, mapping.titles(name)).alias(name) for name in COMPANIES.columns))
     fault = F.coalesce("fault", F.when(grid.isNull(), "table_missing"))
     return pages.withColumns({"positions": positions, "fault": fault}).drop("table_idx")

@@ -68,6 +68,7 @@ class _Element:
     first: int = 0
     end: int | None = None
     link: _Element | None = None
+    holds_table: bool = False
 
     def attribute(self, wanted: str) -> str | None:
         """An attribute's value. Only complete entities are decoded, since ``&reg=1`` is part of an address."""
@@ -126,6 +127,8 @@ class _Page:
         for name, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
             tag = (name or "").lower()
             if tag == "table":
+                if outer := enclosing[-1].cell:
+                    outer.holds_table = True
                 style = _Element(tag, attributes).attribute("style") or ""
                 self.tables.append(_Table(hidden=bool(_HIDDEN.search(style))))
                 enclosing.append(self.tables[-1])
@@ -140,6 +143,14 @@ class _Page:
         """The text nodes inside a cell or a link, those of nested tables included."""
         return self.nodes[element.first : element.end]
 
+    def value_of(self, cell: _Element) -> str | None:
+        """A cell's text with its white space collapsed; None if it has no text."""
+        return " ".join("".join(self.nodes_in(cell)).split()) or None
+
+    def shown_tables(self) -> list[_Table]:
+        """The tables that are neither hidden nor without text."""
+        return [table for table in self.tables if table.has_text and not table.hidden]
+
     def _take_text(self, text: str, enclosing: list[_Table]) -> None:
         self.nodes.append(text)
         if not enclosing[-1].has_text and text.strip():
@@ -190,6 +201,16 @@ def data_cells(html: str) -> list[list[tuple[str, str | None, str | None]]]:
     return [[describe(cell) for cell in row if cell.tag == "td"] for row in page.rows]
 
 
+def table_titles(html: str) -> list[list[str | None]]:
+    """The values in the first row of every table that :func:`table_grid` counts.
+
+    A cell with a table inside is layout rather than a title, and is left out. No text is therefore given twice.
+    """
+    page = _Page(html)
+    first_rows = [table.rows[0] if table.rows else [] for table in page.shown_tables()]
+    return [[page.value_of(cell) for cell in row if not cell.holds_table] for row in first_rows]
+
+
 def table_grid(html: str, index: int) -> list[list[Cell]] | None:
     """The cells that start in each row of the page's table number ``index``, not counting hidden or textless tables.
 
@@ -197,7 +218,7 @@ def table_grid(html: str, index: int) -> list[list[Cell]] | None:
     collapsed, and an empty cell's value is None.
     """
     page = _Page(html)
-    shown = [table for table in page.tables if table.has_text and not table.hidden]
+    shown = page.shown_tables()
     if not 0 <= index < len(shown):
         return None
     rows, skyline, grid = shown[index].rows, _Skyline(), []
@@ -206,7 +227,7 @@ def table_grid(html: str, index: int) -> list[list[Cell]] | None:
         for element in row:
             left = skyline.first_free(right, top)
             right, bottom = left + element.span("colspan"), min(top + element.span("rowspan"), len(rows))
-            cells.append(Cell(top, bottom, left, right, " ".join("".join(page.nodes_in(element)).split()) or None))
+            cells.append(Cell(top, bottom, left, right, page.value_of(element)))
             if bottom > top + 1:
                 skyline.cover(cells[-1])
         grid.append(cells)
@@ -238,16 +259,24 @@ def with_table_grid(pages: DataFrame) -> DataFrame:
     return _parse_pages(pages, table_grid, ["table_idx"], pa.field("grid", pa.list_(pa.list_(_GRID_CELL))))
 
 
-def _parse_pages(pages: DataFrame, parse: Callable, arguments: list[str], result: pa.Field) -> DataFrame:
+def with_table_titles(pages: DataFrame, keep_html: bool = False) -> DataFrame:
+    """Add ``titles``, the :func:`table_titles` of ``html``, which comes back from Python only with ``keep_html``."""
+    return _parse_pages(pages, table_titles, [], pa.field("titles", pa.list_(pa.list_(pa.string()))), keep_html)
+
+
+def _parse_pages(
+    pages: DataFrame, parse: Callable, arguments: list[str], result: pa.Field, keep_html: bool = False
+) -> DataFrame:
     """Call ``parse`` once per page with a body. As a UDF, it could be copied into filters and run again."""
+    spent = [] if keep_html else ["html"]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             calls = zip(*(batch[name].to_pylist() for name in ["html", *arguments]))
             parsed = [None if html is None else parse(html, *rest) for html, *rest in calls]
-            yield batch.drop_columns("html").append_column(result, pa.array(parsed, result.type))
+            yield batch.drop_columns(spent).append_column(result, pa.array(parsed, result.type))
 
     # This module travels with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = StructType([*pages.drop("html").schema, StructField(result.name, from_arrow_type(result.type))])
+    schema = StructType([*pages.drop(*spent).schema, StructField(result.name, from_arrow_type(result.type))])
     return pages.mapInArrow(parse_batches, schema)

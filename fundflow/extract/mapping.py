@@ -15,18 +15,24 @@ from fundflow.schemas import COMPANIES
 class CompanyMapping:
     """``headers`` gives the company column for a list's header, ``synonyms`` the warehouse's name for its sector.
 
-    Both match whole values exactly, case included. ``a | b`` has the entries of both, and ``b`` wins a conflict.
+    Both match whole values exactly, case included. With ``follow_moved_tables``, a page's table is chosen by those
+    headers and not only by its number (see :mod:`fundflow.extract.locations`); None leaves that as it was.
+    ``a | b`` has the entries of both, and ``b`` wins a conflict.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
     synonyms: Mapping[str, str] = field(default_factory=dict)
+    follow_moved_tables: bool | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.headers.values()) - set(COMPANIES.columns):
             raise ValueError(f"a header can feed {', '.join(COMPANIES.columns)}, but not {sorted(map(str, unknown))}")
+        if not isinstance(self.follow_moved_tables, bool | None):
+            raise ValueError(f"follow_moved_tables must be true or false, not {self.follow_moved_tables!r}")
 
     def __or__(self, later: CompanyMapping) -> CompanyMapping:
-        return CompanyMapping({**self.headers, **later.headers}, {**self.synonyms, **later.synonyms})
+        follow = self.follow_moved_tables if later.follow_moved_tables is None else later.follow_moved_tables
+        return CompanyMapping({**self.headers, **later.headers}, {**self.synonyms, **later.synonyms}, follow)
 
     @classmethod
     def from_json(cls, text: str) -> CompanyMapping:
@@ -40,7 +46,10 @@ class CompanyMapping:
 
     def to_json(self) -> str:
         """The inverse of :meth:`from_json`. Equal mappings give the same text."""
-        return json.dumps({"headers": dict(self.headers), "synonyms": dict(self.synonyms)}, sort_keys=True)
+        settings = {"headers": dict(self.headers), "synonyms": dict(self.synonyms)}
+        if self.follow_moved_tables is not None:
+            settings["follow_moved_tables"] = self.follow_moved_tables
+        return json.dumps(settings, sort_keys=True)
 
     def fingerprint(self) -> str:
         """A token that changes with the entries."""

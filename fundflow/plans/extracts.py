@@ -61,6 +61,12 @@ def header_usage(spark: SparkSession, data_dir: str, mapping: CompanyMapping = N
     return constituents.header_usage(pages)
 
 
+def index_table_locations(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
+    """Whether each index page still has its constituent table under the configured number, and if not, where."""
+    inputs = Inputs(spark, data_dir)
+    return constituents.table_locations(inputs.index_pages, inputs.table_sources, BUILT_IN | mapping)
+
+
 def company_origins(spark: SparkSession, data_dir: str, mapping: CompanyMapping = NO_AMENDMENTS) -> DataFrame:
     """The list, page and row from which the company load takes each symbol, in that list's own wording."""
     inputs = Inputs(spark, data_dir)
