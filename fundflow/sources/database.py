@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fundflow.schemas import Table
 from fundflow.scratch import materialize, release
 from fundflow.session import is_local
-from fundflow.sources.ranges import RangeFinder, SortKey
+from fundflow.sources.ranges import Conditions, RangeFinder, SortKey
 
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_ROUND_TRIP = 10_000
@@ -41,6 +41,8 @@ SLICE, N_SLICES = "slice", 1024
 _ROWS_PER_RUN = 1000
 # Slices are used only if no connection would read more than this many times its share of the rows.
 _TOLERATED_LOAD = 2
+# Some databases refuse a longer list of values. Spark then applies it alone.
+_LONGEST_VALUE_LIST = 1000
 
 _NAME_OPTION = "table."
 _TABLE_NAME = re.compile(r'(?:(?P<schema>\w+|"[^"]+")\.)?(?P<table>\w+|"[^"]+")')
@@ -135,28 +137,35 @@ class Database:
         """How many rows the database itself counts in the table."""
         return self._measure(self._name(table)).count()
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, **wanted: Collection[str]) -> DataFrame:
         """:meth:`scan`, with the declared columns and types."""
-        return table.conform(self.scan(table))
+        return table.conform(self.scan(table, **wanted))
 
-    def scan(self, table: Table) -> DataFrame:
+    def scan(self, table: Table, **wanted: Collection[str]) -> DataFrame:
         """All rows of a table or view over several connections, with its own types and its names in lower case.
 
         Filters on numbers and the choice of columns reach the database. Filters on text do not, because databases
         may ignore case or outer spaces. The connections share no snapshot, so nothing should write meanwhile.
+
+        To select by text, name the ``wanted`` values of a column, as in ``fund_code=["AL", "BI"]``. The database then
+        measures and sends only the rows that it takes for equal, and Spark keeps those that are equal exactly.
         """
         columns, name = self._require(table), self._name(table)
-        if self._is_sliced(name, columns):
+        scope = _preselection(columns, wanted)
+        if not scope and self._is_sliced(name, columns):
             slices = {"partitionColumn": columns[SLICE].name, "lowerBound": "0", "upperBound": str(N_SLICES)}
             rows = self.spark.read.jdbc(self.url, name, properties=self.properties | slices)
         else:
             n_connections = int(self.properties["numPartitions"])
-            ranges = self._measure(name).ranges(_sort_keys(columns), n_connections)
+            ranges = self._measure(name).ranges(_sort_keys(columns), n_connections, scope)
             rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self.properties)
             rows = rows.coalesce(n_connections)
         # Spark hands a filter over only if it is on a bare column.
         hidden = {column: F.concat(rows[f"`{column}`"]) for column, kind in rows.dtypes if kind == "string"}
-        return rows.withColumns(hidden).toDF(*map(str.lower, rows.columns))
+        rows = rows.withColumns(hidden).toDF(*map(str.lower, rows.columns))
+        for column, values in wanted.items():
+            rows = rows.where(F.col(column).isin(list(values)))
+        return rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add all of ``rows`` to the table, or none."""
@@ -269,6 +278,19 @@ class Database:
             connection.close()
 
 
+def _preselection(columns: Mapping[str, StoredColumn], wanted: Mapping[str, Collection[str]]) -> Conditions:
+    """Conditions that all rows with the ``wanted`` values meet, for those columns where the database can test that."""
+    conditions = []
+    for column, values in wanted.items():
+        if isinstance(values, str):
+            raise TypeError(f"give the wanted values of {column} as a list, not as the text {values!r}")
+        key = SortKey(_quoted(columns[column].name), is_text=True)
+        literals = [key.literal(value) for value in values]
+        if columns[column].kind in _TEXTS and 0 < len(literals) <= _LONGEST_VALUE_LIST and all(literals):
+            conditions.append(f"{key.sql} IN ({', '.join(literals)})")
+    return tuple(conditions)
+
+
 def _sort_keys(columns: Mapping[str, StoredColumn]) -> list[SortKey]:
     """What a table can be divided by, the best first: a numeric ``id``, other numbers, texts, lengths of long texts."""
     ordered = sorted(columns.values(), key=lambda column: column.name.lower() != "id")

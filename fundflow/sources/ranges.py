@@ -51,11 +51,11 @@ class RangeFinder:
     source: str
     ordered_windows: bool = True
 
-    def ranges(self, keys: Sequence[SortKey], n_ranges: int) -> list[str]:
-        """The conditions of about ``n_ranges`` ranges, by the first of ``keys`` as far as that will do."""
-        n_rows = self.count()
+    def ranges(self, keys: Sequence[SortKey], n_ranges: int, scope: Conditions = ()) -> list[str]:
+        """The conditions of about ``n_ranges`` ranges of ``scope``, by the first of ``keys`` as far as that will do."""
+        n_rows = self.count(scope)
         range_rows = max(MIN_ROWS_PER_RANGE, math.ceil(n_rows / n_ranges))
-        return list(map(_all_of, self._divided((), n_rows, keys, range_rows)))
+        return list(map(_all_of, self._divided(scope, n_rows, keys, range_rows)))
 
     def count(self, scope: Conditions = ()) -> int:
         """How many rows meet all conditions of ``scope``."""

@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from fundflow.plans.imports import IncompleteImportError, import_existing_database
@@ -83,6 +84,34 @@ def test_filters_on_numbers_reach_the_database_and_filters_on_text_stay_exact(da
     assert "LessThan(SHARE_CHANGE,5)" in physical_plan(database.read(ACTIVITY).where("share_change < 5"))
 
 
+def test_wanted_texts_are_preselected_by_the_database_and_only_their_rows_are_divided(database, monkeypatch):
+    trades = [trade(fund, f"S{n}", n) for fund in ("AL", "AL ", "al", "it's", "a\\b", None) for n in range(20)]
+    database.execute(DECLARED)
+    insert(database, "activity", [(n, *row) for n, row in enumerate(trades)])
+    fetched, read_jdbc = [], DataFrameReader.jdbc
+
+    def recorded(*args, **kwargs):
+        fetched.append(read_jdbc(*args, **kwargs))
+        return fetched[-1]
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", recorded)
+    for codes, n_sent in ((["AL"], 40), (["it's"], 20), (["al", "a\\b"], 120)):
+        found = database.read(ACTIVITY, fund_code=codes)
+        assert rows_of(found) == in_order(row for row in trades if row[-1] in codes)
+        assert fetched[-1].count() == n_sent
+    assert largest_share(database.read(ACTIVITY, fund_code=["it's"])) == 0.25
+    assert rows_of(database.read(ACTIVITY, fund_code=["AL"], symbol=["S3"])) == [trades[3]]
+    assert database.read(ACTIVITY, fund_code=[]).isEmpty()
+    with pytest.raises(TypeError, match="as a list"):
+        database.read(ACTIVITY, fund_code="AL")
+
+
+def test_wanted_texts_are_found_in_columns_that_the_database_cannot_compare(spark, database):
+    database.create(FUNDS)
+    database.append(FUNDS, frame(spark, FUNDS, [("AL", "Alder"), ("BI", "Birch"), (None, "Cedar")]))
+    assert rows_of(database.read(FUNDS, id=["BI"])) == [("BI", "Birch")]
+
+
 def test_ranges_in_standard_sql_take_every_row_once_even_if_it_came_later(monkeypatch):
     monkeypatch.setattr(ranges, "MIN_ROWS_PER_RANGE", 1)
     with duckdb.connect() as connection:
