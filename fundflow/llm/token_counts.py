@@ -8,6 +8,7 @@ at places that no token can span.
 
 from __future__ import annotations
 
+import base64
 import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,6 +30,10 @@ BATCH_BYTES = 256 << 10
 PART_CHARS = 2048
 # This many characters on either side of a place decide whether a text can be cut there.
 _CONTEXT = 8
+# How byte-level vocabularies in the manner of GPT-2 split a text before they merge its bytes.
+_BYTE_BPE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters that cannot continue a run of letters: ASCII spacing and stops, and the stops of Chinese and Japanese.
+_WORD_ENDS = " \t\n.,;:!?。、，！？"
 
 
 def count_tokens(
@@ -36,9 +41,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` (in UTF-8) and ``n_tokens``: as many as the tokenizer's library gives for the whole text.
 
-    ``tokenizer_file`` is a local ``.model`` file of ``sentencepiece`` or ``.json`` file of ``tokenizers``; it is
-    read once and sent to the tasks. No special token is added, and nothing is truncated or padded. ``batch_bytes``
-    and ``part_chars`` affect only speed and memory.
+    ``tokenizer_file`` is a local ``.model`` file of ``sentencepiece``, ``.json`` file of ``tokenizers`` or
+    ``.tiktoken`` file of ranks; it is read once and sent to the tasks. No special token is added, and nothing is
+    truncated or padded. ``batch_bytes`` and ``part_chars`` affect only speed and memory.
 
     Null and empty texts have no bytes and no tokens. Bytes that are not UTF-8 count as the replacement character.
     Repeated rows each get their counts, and all other columns pass through.
@@ -157,9 +162,30 @@ class WordCounter(TokenCounter):
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
 
-def counter_for(tokenizer_file: str) -> type[PieceCounter | WordCounter]:
+class RankCounter(TokenCounter):
+    """A ``tiktoken`` file of ranks. Such a file does not say how to split a text, so the split of GPT-2 is taken.
+
+    It can be cut where a run of letters ends, since that split never joins a letter to what follows the run.
+    """
+
+    def __init__(self, definition: bytes):
+        # Only this kind of file needs the library.
+        from tiktoken import Encoding
+
+        entries = filter(None, map(bytes.split, definition.splitlines()))
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self.encoding = Encoding("ranks", pat_str=_BYTE_BPE_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def lengths(self, texts: Sequence[str]) -> list[int]:
+        return list(map(len, self.encoding.encode_ordinary_batch(list(texts), num_threads=1)))
+
+    def can_cut(self, before: str, after: str) -> bool:
+        return after[0] in _WORD_ENDS and before[-1].isalpha()
+
+
+def counter_for(tokenizer_file: str) -> type[PieceCounter | WordCounter | RankCounter]:
     """The kind of counter that can read ``tokenizer_file``, going by its extension."""
-    kinds = {".model": PieceCounter, ".json": WordCounter}
+    kinds = {".model": PieceCounter, ".json": WordCounter, ".tiktoken": RankCounter}
     if (extension := Path(tokenizer_file).suffix) not in kinds:
         raise ValueError(f"a tokenizer file must end in {' or '.join(kinds)}, unlike {tokenizer_file}")
     return kinds[extension]

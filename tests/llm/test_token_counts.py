@@ -16,7 +16,7 @@ from fundflow.llm.token_counts import Part, balanced_batches, count_tokens, coun
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import in_order, physical_plan, rows_of
 
-FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
+FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"]
 FRAGMENTS = [*"ab é́▁\n\t.'漢😀\x00İﬁ", "  ", " the", "ing ", "'s", "12", "<s>", "</s>", "<|endoftext|>", "=="]
 
 
@@ -29,7 +29,9 @@ def whole_text_counter(name: str):
     if name.endswith(".model"):
         model = SentencePieceProcessor(model_file=path(name))
         return lambda text: len(model.encode(text or ""))
-    tokenizer = Tokenizer.from_file(path(name))
+    # The file of ranks has the vocabulary of its namesake, without the special token.
+    tokenizer = Tokenizer.from_file(path(name.replace(".tiktoken", ".json")))
+    tokenizer.encode_special_tokens = name.endswith(".tiktoken")
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
@@ -58,8 +60,8 @@ def test_cutting_at_every_safe_place_changes_no_count(name, text, part_chars):
 
 @pytest.mark.parametrize(
     ("name", "text"),
-    [*((name, prose(2, 5_000)) for name in FILES), (FILES[0], "漢字かな交じり文。" * 900)],
-    ids=[*FILES, "without spaces"],
+    [*((name, prose(2, 5_000)) for name in FILES), *((name, "漢字かな交じり文。" * 900) for name in (FILES[0], FILES[-1]))],
+    ids=[*FILES, "pieces without spaces", "ranks without spaces"],
 )
 def test_long_texts_reach_the_tokenizer_in_short_parts(name, text):
     assert max(len(part.text) for part in counter(name).parts([text], 200)) < 260
