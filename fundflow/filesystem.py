@@ -43,12 +43,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """How many files lie in or under ``folder``."""
-    filesystem, hadoop_path = _resolve(spark, folder)
-    return filesystem.getContentSummary(hadoop_path).getFileCount()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, and the folders above it. It must not exist yet."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -42,6 +42,15 @@ def open_store(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, s
     return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
+def can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow finds ``folder``. It may not know the scheme, or lack the store's library or credentials."""
+    try:
+        store, path = open_store(spark, folder)
+        return store.get_file_info(path).type == pyarrow.fs.FileType.Directory
+    except (OSError, pyarrow.ArrowException):
+        return False
+
+
 def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
     """The session's S3A settings as Arrow's options. Those of the ``bucket`` win, and credential stores are asked."""
     settings = _hadoop_settings(spark)

@@ -3,23 +3,39 @@
     FOLDER/html/FETCH_ID.html
     FOLDER/page_listing.parquet
 
-A crawler may write such a folder itself. It is read by Spark's own file source, so with the session's Hadoop
-settings and credentials.
+A crawler may write such a folder itself. It can hold millions of files, and Spark's file source would keep an entry
+for each in the driver's memory. So the folder is never listed: tasks open the files that their rows of the listing
+name, through Arrow's file systems. Only a store that those cannot open is left to the file source, which is then
+given a limited number of names at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow import filesystem
-from fundflow.operators.joins import even_join, lookup
+from fundflow.operators.joins import even_join
 from fundflow.schemas import PAGE_LISTING
-from fundflow.scratch import materialize
-from fundflow.sources.arrow_stores import open_store
+from fundflow.scratch import materialize, scratch_folder
+from fundflow.session import default_settings
+from fundflow.sources.arrow_stores import can_open, open_store
+
+FILES_PER_TASK = 20_000
+# A task hands its documents on once they add up to this much. A larger one still travels whole.
+BYTES_PER_BATCH = 8 << 20
+# How many names Spark's file source is given at a time.
+FILES_PER_SCAN = 10_000
+
+log = logging.getLogger(__name__)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -53,18 +69,77 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_pages(listing: DataFrame, folder: str) -> DataFrame:
-    """Add to each row of ``listing`` its whole file as ``html``, with line ends as they were saved."""
-    spark, directory = listing.sparkSession, f"{folder}/html"
-    if filesystem.count_files(spark, directory) < read_listing(spark, folder).count():
-        raise FileNotFoundError(f"{directory} holds fewer files than its listing names")
-    files = spark.read.format("binaryFile").load(directory, pathGlobFilter="*.html")
-    fetch_id = F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)\.html$", 1).try_cast("bigint")
-    documents = files.select(fetch_id, F.make_valid_utf8(F.col("content").cast("string"))).toDF("fetch_id", "html")
+    """Add to each row of ``listing`` its whole file as ``html``, with line ends as they were saved.
+
+    Fails if the folder lacks any file that its own listing names.
+    """
+    spark, path = listing.sparkSession, f"{folder}/html"
+    listed = read_listing(spark, folder).select("fetch_id").dropna()
     wanted = materialize(PAGE_LISTING.conform(listing))
-    # Spark passes over empty files.
-    empty = even_join(wanted, materialize(documents.select("fetch_id")), ["fetch_id"], "left_anti")
-    found = lookup(documents, wanted, ["fetch_id"], "inner").select(*wanted.columns, "html")
-    return found.union(empty.select(*wanted.columns, F.lit("")))
+    if can_open(spark, path):
+        store, directory = open_store(spark, path)
+        _require_files(listed, store, directory)
+        files = _dealt(wanted).mapInArrow(_file_reader(store, directory), f"{PAGE_LISTING.ddl}, html binary")
+    else:
+        log.warning("Arrow cannot open %s; reading it more slowly, %d files at a time.", path, FILES_PER_SCAN)
+        files = even_join(wanted, _scan_files(listed, path), ["fetch_id"], "left")
+    return files.withColumn("html", F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))))
+
+
+def _dealt(listing: DataFrame) -> DataFrame:
+    """Divide a listing among tasks by its number of files. Its size, by which Spark would go, hides the work."""
+    n_files, cores = listing.count(), listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(1, min(n_files, cores), math.ceil(n_files / FILES_PER_TASK)), "fetch_id")
+
+
+def _require_files(listed: DataFrame, store: FileSystem, directory: str) -> None:
+    def find_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = store.get_file_info([f"{directory}/{fetch_id}.html" for fetch_id in batch["fetch_id"].to_pylist()])
+            yield batch.filter(pa.array([not entry.is_file for entry in found], pa.bool_()))
+
+    missing = _dealt(listed).mapInArrow(find_missing, listed.schema)
+    n_missing, first = missing.agg(F.count("*"), F.min("fetch_id")).first()
+    if n_missing:
+        raise FileNotFoundError(f"{directory} lacks {n_missing} of the files in its listing, such as {first}.html")
+
+
+def _file_reader(store: FileSystem, directory: str, bytes_per_batch: int = BYTES_PER_BATCH) -> Callable:
+    """A function for ``mapInArrow`` that adds to each row the bytes of its file, as ``html``."""
+
+    def read_file(fetch_id: int) -> bytes:
+        with store.open_input_file(f"{directory}/{fetch_id}.html") as file:
+            return file.read()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, n_bytes = [], 0
+            for end, fetch_id in enumerate(batch["fetch_id"].to_pylist(), 1):
+                bodies.append(b"" if fetch_id is None else read_file(fetch_id))
+                n_bytes += len(bodies[-1])
+                if n_bytes >= bytes_per_batch or end == batch.num_rows:
+                    yield batch[end - len(bodies) : end].append_column("html", pa.array(bodies, pa.binary()))
+                    bodies, n_bytes = [], 0
+
+    return read_files
+
+
+def _scan_files(listed: DataFrame, directory: str) -> DataFrame:
+    """The ``fetch_id`` and bytes of the ``listed`` files, by Spark's file source. That passes over empty ones."""
+    spark = listed.sparkSession
+    stored, cores = scratch_folder(spark), spark.sparkContext.defaultParallelism
+    paths = (f"{directory}/{row.fetch_id}.html" for row in _dealt(listed).distinct().toLocalIterator())
+    fetch_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
+        while some := list(islice(paths, FILES_PER_SCAN)):
+            try:
+                files = spark.read.format("binaryFile").load(some)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                raise FileNotFoundError(f"{directory} lacks a file that its listing names") from error
+            files.select(fetch_id, "content").toDF("fetch_id", "html").coalesce(cores).write.parquet(stored, "append")
+    return spark.read.schema("fetch_id bigint, html binary").parquet(stored)
 
 
 def _listing_path(folder: str) -> str:
